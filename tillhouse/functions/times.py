@@ -79,7 +79,7 @@ def calendar_attributes(day: Column) -> dict[str, Column]:
         "day": F.dayofmonth(day),
         "quarter": F.quarter(day),
         "day_of_week": day_of_week,
-        "day_name": F.element_at(F.lit(list(DAY_NAMES)), day_of_week),
+        "day_name": F.get(F.lit(list(DAY_NAMES)), F.weekday(day)),
         "is_weekend": (day_of_week >= 6).cast("int"),
     }
 
