@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.grain import order_totals, with_customer, with_status
+from tillhouse.analytics.grain import dated, order_totals, with_customer, with_status
 from tillhouse.functions.numbers import MONEY_TOTAL, exact_mean, money_total
 from tillhouse.operators.star import DELIVERED, Star
 from tillhouse.runtime import materialize, side_by_side
@@ -19,12 +19,14 @@ log = logging.getLogger(__name__)
 
 
 def revenue_by_month(star: Star, status: str = DELIVERED) -> DataFrame:
-    """The price of delivered items, without freight, per purchase month in calendar order."""
-    daily = with_status(star.facts, status).groupBy("date_key").agg(F.sum("price").alias("revenue"))
+    """The price of delivered items, without freight, per purchase month in calendar order.
+
+    Loads store a purchase day before its facts, so joining the calendar would not change the result.
+    """
     return (
-        daily.join(star.dates, "date_key")
-        .groupBy("year", "month")
-        .agg(money_total("revenue").alias("monthly_revenue"))
+        dated(with_status(star.facts, status))
+        .groupBy(F.year("date").alias("year"), F.month("date").alias("month"))
+        .agg(money_total("price").alias("monthly_revenue"))
         .orderBy("year", "month")
     )
 

@@ -38,10 +38,6 @@ class Location:
         """Whether there is a folder here."""
         return self._file_system.isDirectory(self._hadoop_path)
 
-    def size(self) -> int:
-        """The length of this file in bytes."""
-        return self._file_system.getFileStatus(self._hadoop_path).getLen()
-
     def children(self, reverse: bool = False) -> Iterator["Location"]:
         """The visible entries of this folder in name order; none if it does not exist."""
         everything = self._java("org.apache.hadoop.fs.Path")(f"{self.pattern}/*")

@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.functions.text import extract_whole
+from tillhouse.functions.text import extract_whole, last_byte
 
 MONEY = "decimal(10,2)"
 MONEY_TOTAL = "decimal(20,2)"
@@ -20,8 +20,10 @@ def to_number(text: Column) -> Column:
     """A double from ASCII digits with optional sign, point and exponent.
 
     The pattern keeps out what a plain cast would accept, such as ``inf``, ``1d`` or ``0x1p3``.
+    None of those starts with 1 to 9 and ends in a digit, so such text skips the slow match.
     """
-    return extract_whole(text, _NUMBER).try_cast("double")
+    castable = (text >= "1") & (text < ":") & last_byte(text).between(b"0", b"9")
+    return F.when(castable, text).otherwise(extract_whole(text, _NUMBER)).try_cast("double")
 
 
 def to_integer(text: Column) -> Column:

@@ -28,13 +28,17 @@ def null_if_missing(text: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Col
     return F.when(~text.isin(*tokens), text)
 
 
+def last_byte(text: Column) -> Column:
+    """The last byte of the text's UTF-8 form, which is found without decoding the rest."""
+    return F.substring(text.cast("binary"), -1, 1)
+
+
 def trim(text: Column) -> Column:
     """Strip all outer Unicode white space, where Spark's own ``trim`` strips spaces only.
 
     Most values start and end with visible ASCII. Testing for that costs a tenth of the search.
     """
-    last_byte = F.substring(text.cast("binary"), -1, 1)
-    unpadded = text.between("!", "~") & last_byte.between(b"!", b"~")
+    unpadded = text.between("!", "~") & last_byte(text).between(b"!", b"~")
     return F.when(unpadded, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 

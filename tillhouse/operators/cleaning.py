@@ -5,10 +5,12 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.validation import accepted, judge
+from tillhouse.operators.validation import REASON, judge, valid_rows
 from tillhouse.sources.catalog import Source
 from tillhouse.sources.raw import RawData
 
+RAW_ROW = "raw_row"
+
 
 @cache
 def cleaned_column(source: Source, name: str) -> Column:
@@ -33,4 +35,24 @@ def where_cleaned(rows: DataFrame, condition: Column) -> DataFrame:
 
 def clean_valid(raw: RawData, source: Source) -> DataFrame:
     """Every row of a source that passes its rules, cleaned. Repeated keys stay."""
-    return clean(accepted(judge(raw.rows(source), source)), source)
+    return clean(valid_rows(raw.rows(source), source), source)
+
+
+def screen(rows: DataFrame, source: Source) -> DataFrame:
+    """Judge and clean raw rows in one pass, for a load that stores both the good and the bad.
+
+    Every row is cleaned and gets a ``quarantine_reason``. Only rejected rows also keep their raw
+    values, so the result is small enough to cache.
+    """
+    judged = judge(rows, source).withColumn(RAW_ROW, F.when(F.isnotnull(REASON), raw_row(source)))
+    return clean(judged, source)
+
+
+def raw_row(source: Source) -> Column:
+    """All of a source's columns as one value."""
+    return F.struct(*source.schema.names)
+
+
+def kept_out(screened: DataFrame, reason: str = REASON) -> DataFrame:
+    """The screened rows that have a reason, as they were delivered and followed by that reason."""
+    return screened.where(F.isnotnull(reason)).select(f"{RAW_ROW}.*", reason)

@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_FORCE_SKEW_SPLIT = "spark.sql.adaptive.forceOptimizeSkewedJoin"
-
 
 def lookup(
     many: DataFrame, one: DataFrame, key: str | Sequence[str], how: str = "inner"
@@ -14,16 +12,10 @@ def lookup(
     """Join rows to a frame that has one row per key, such that Spark can split a hot key.
 
     Adaptive execution broadcasts ``one`` if its measured size is small, and otherwise spreads an
-    oversized partition of ``many`` over several tasks. Left to itself it skips that split in two
-    cases that are common here, and this function removes both:
-
-    * ``one`` was just deduplicated or aggregated by the key, so the join reuses that partitioning
-      and has no shuffle to re-plan. Wrapping its key in a neutral expression gives it one.
-    * The next step reuses the join's partitioning, so a split would cost another shuffle. The
-      session is told to accept that cost, unless it has made its own choice.
+    oversized partition of ``many`` over several tasks. It can only do that if both sides come
+    straight from a shuffle. But ``one`` has usually just been deduplicated or aggregated by the key,
+    and a plain join would reuse that partitioning. Wrapping its key in a neutral expression gives
+    it a shuffle of its own.
     """
     names = [key] if isinstance(key, str) else list(key)
-    settings = many.sparkSession.conf
-    if settings.get(_FORCE_SKEW_SPLIT, None) is None:
-        settings.set(_FORCE_SKEW_SPLIT, "true")
     return many.join(one.withColumns({name: F.greatest(name, name) for name in names}), names, how)

@@ -1,7 +1,6 @@
 """From raw rows to the star schema: dimensions, the calendar and order-item facts."""
 
-from functools import cached_property, reduce
-from operator import and_
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,12 +8,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import times
 from tillhouse.functions.numbers import round_money
-from tillhouse.operators.cleaning import clean, clean_valid, cleaned_column, where_cleaned
+from tillhouse.operators.cleaning import RAW_ROW, clean, clean_valid, raw_row, screen, where_cleaned
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.validation import REASON, accepted, judge
+from tillhouse.operators.validation import REASON, accepted, judge, valid_rows
 from tillhouse.operators.versions import latest
 from tillhouse.sources.archive import Archive
-from tillhouse.sources.catalog import CUSTOMERS, ITEMS, ORDERS, PRODUCTS, SELLERS, Source
+from tillhouse.sources.catalog import ARRIVAL, CUSTOMERS, ITEMS, ORDERS, PRODUCTS, SELLERS, Source
 from tillhouse.sources.raw import RawData
 from tillhouse.storage.schema import FACT_ORDERS
 
@@ -27,6 +26,13 @@ FACT_NUMBERS = ("order_item_id", "price", "freight_value")
 # Names the first of them for which a valid item has no usable value.
 UNUSABLE_COLUMN = "unusable_column"
 
+_ORDER_VALUES = (
+    "customer_id",
+    "order_status",
+    "order_purchase_timestamp",
+    "order_delivered_customer_date",
+)
+
 
 class Star(Protocol):
     """The five tables of the star schema, whether stored or derived on the fly."""
@@ -43,11 +49,6 @@ def fact_key(order_id: Column, item_number: Column) -> Column:
     return F.concat(order_id, F.lit("_"), item_number.cast("string"))
 
 
-def current_rows(valid: DataFrame, source: Source) -> DataFrame:
-    """The last version of each id among valid raw rows, cleaned."""
-    return latest(clean(valid, source), source.key)
-
-
 def calendar(orders: DataFrame) -> DataFrame:
     """One calendar row per day on which any of the cleaned orders was bought."""
     days = orders.select(F.col("order_purchase_timestamp").cast("date").alias("date")).distinct()
@@ -56,18 +57,17 @@ def calendar(orders: DataFrame) -> DataFrame:
 
 
 def unusable_column() -> Column:
-    """For a valid raw item, the first fact number that cleaning turns into null, if any."""
-    faults = (F.when(cleaned_column(ITEMS, name).isNull(), name) for name in FACT_NUMBERS)
-    return F.coalesce(*faults)
+    """For a cleaned item, the first of the numbers that a fact needs which it lacks, if any."""
+    return F.coalesce(*(F.when(F.isnull(name), name) for name in FACT_NUMBERS))
 
 
-def loadable_items(valid_items: DataFrame) -> DataFrame:
-    """Valid raw items that have all the numbers of a fact, cleaned.
+def loadable_items(raw_items: DataFrame) -> DataFrame:
+    """The valid items that have all the numbers of a fact, cleaned.
 
     ``order_id`` stays as delivered: an item belongs to an order only if it names it exactly.
     """
-    complete = reduce(and_, map(F.isnotnull, FACT_NUMBERS))
-    return where_cleaned(clean(valid_items, ITEMS, leave=("order_id",)), complete)
+    cleaned = clean(valid_rows(raw_items, ITEMS), ITEMS, leave=("order_id",))
+    return where_cleaned(cleaned, unusable_column().isNull())
 
 
 def with_order(items: DataFrame, orders: DataFrame, *more: str) -> DataFrame:
@@ -80,10 +80,7 @@ def with_order(items: DataFrame, orders: DataFrame, *more: str) -> DataFrame:
     """
     order_values = orders.select(
         "order_id",
-        "customer_id",
-        "order_status",
-        "order_purchase_timestamp",
-        "order_delivered_customer_date",
+        *_ORDER_VALUES,
         F.col("batch_no").alias("order_batch_no"),
         F.col("row_id").alias("order_row_id"),
         *more,
@@ -91,15 +88,29 @@ def with_order(items: DataFrame, orders: DataFrame, *more: str) -> DataFrame:
     return lookup(items, order_values, "order_id")
 
 
+def screen_orders(raw_orders: DataFrame) -> DataFrame:
+    """Screened orders, reduced to what a load needs of them."""
+    return screen(raw_orders, ORDERS).select("order_id", *_ORDER_VALUES, *ARRIVAL, REASON, RAW_ROW)
+
+
 def screen_items(raw_items: DataFrame, orders: DataFrame) -> DataFrame:
-    """The raw items of the given orders, judged, with their order's values and ``unusable_column``."""
-    judged = judge(with_order(raw_items, orders), ITEMS)
-    return judged.withColumn(UNUSABLE_COLUMN, F.when(F.isnull(REASON), unusable_column()))
+    """Screen the items of the valid ones among screened orders, and add each order's last values.
+
+    Valid items that cannot become facts get an ``unusable_column``, and keep their raw values too.
+    """
+    matched = with_order(raw_items, latest(accepted(orders), "order_id"))
+    judged = judge(matched, ITEMS).withColumn(RAW_ROW, raw_row(ITEMS))
+    fault = F.coalesce(REASON, unusable_column())
+    verdicts = {
+        UNUSABLE_COLUMN: F.when(F.isnull(REASON), fault),
+        RAW_ROW: F.when(fault.isNotNull(), F.col(RAW_ROW)),
+    }
+    return clean(judged, ITEMS, leave=("order_id",)).withColumns(verdicts).drop("shipping_limit_date")
 
 
-def unusable(screened_items: DataFrame) -> DataFrame:
-    """The screened items that are valid but cannot become facts."""
-    return screened_items.where(F.isnotnull(UNUSABLE_COLUMN))
+def screened_facts(items: DataFrame) -> DataFrame:
+    """The facts of screened items."""
+    return to_facts(items.where(F.isnull(REASON) & F.isnull(UNUSABLE_COLUMN)))
 
 
 def to_facts(items_with_order: DataFrame, *more: str) -> DataFrame:
@@ -122,8 +133,7 @@ def to_facts(items_with_order: DataFrame, *more: str) -> DataFrame:
 
 def build_facts(raw_items: DataFrame, orders: DataFrame, *more: str) -> DataFrame:
     """The facts of cleaned orders, given one row per order, with ``more`` of the orders' columns."""
-    items = loadable_items(accepted(judge(raw_items, ITEMS)))
-    return to_facts(with_order(items, orders, *more), *more)
+    return to_facts(with_order(loadable_items(raw_items), orders, *more), *more)
 
 
 def pair_facts(items: DataFrame, orders: DataFrame) -> DataFrame:

@@ -49,10 +49,14 @@ def rejected(judged: DataFrame) -> DataFrame:
     return judged.where(F.isnotnull(REASON))
 
 
+def valid_rows(rows: DataFrame, source: Source) -> DataFrame:
+    """The raw rows that pass the rules, uncleaned."""
+    return rows.where(first_failed_rule(source).isNull()).drop(ABSENT_COLUMN)
+
+
 def split(rows: DataFrame, source: Source) -> Split:
     """Separate valid from rejected raw rows, leaving both uncleaned."""
-    judged = judge(rows, source)
-    return Split(accepted(judged), rejected(judged))
+    return Split(valid_rows(rows, source), rejected(judge(rows, source)))
 
 
 def outcome() -> Column:

@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators import star
-from tillhouse.operators.cleaning import clean, cleaned_column
+from tillhouse.operators.cleaning import kept_out, screen
 from tillhouse.operators.incremental import bought_after
-from tillhouse.operators.validation import REASON, accepted, judge, record_counts, rejected
+from tillhouse.operators.validation import REASON, accepted, record_counts
+from tillhouse.operators.versions import latest
 from tillhouse.runtime import cached, side_by_side
 from tillhouse.sources.catalog import ITEMS, ORDERS, Source
 from tillhouse.sources.csv_exports import CsvExports
@@ -29,6 +30,8 @@ from tillhouse.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_NO_RECORDS = Row(total_records=0, valid_records=0, invalid_records=0)
+
 
 class Step(StrEnum):
     """What a run has stored so far."""
@@ -88,27 +91,31 @@ def load(
             while facts, mark and audit are as they were.
     """
     started = utc_now()
-    rows = {source: raw.rows(source) for source in (*dimensions, ORDERS, ITEMS)}
+    sources = (*dimensions, ORDERS, ITEMS)
+    *dimension_rows, orders, items = side_by_side(
+        warehouse.spark, *(partial(raw.rows, source) for source in sources)
+    )
     warehouse.create()
     mark = None if ignore_mark else warehouse.read_mark()
     log.info("Loading %s", f"the orders bought after {mark}" if mark else "all orders")
 
     with ExitStack() as caches:
-        *dimension_counts, sales = side_by_side(
+        sales, *dimension_counts = side_by_side(
             warehouse.spark,
-            *(partial(load_dimension, warehouse, source, rows[source]) for source in dimensions),
-            partial(_screen_sales, warehouse, bought_after(rows[ORDERS], mark), rows[ITEMS], caches),
+            partial(_screen_sales, warehouse, bought_after(orders, mark), items, caches),
+            *(
+                partial(load_dimension, warehouse, source, rows)
+                for source, rows in zip(dimensions, dimension_rows, strict=True)
+            ),
         )
         on_step(Step.DIMENSIONS)
-        if strict and sales.unusable:
-            raise ConstraintViolation(sales.unusable)
-        _store_facts(warehouse, sales)
+        _store_items(warehouse, sales, strict)
         on_step(Step.FACTS)
 
     mark = warehouse.advance_mark(sales.order_counts.last_purchase)
     on_step(Step.MARK)
     all_counts = (*dimension_counts, sales.order_counts, sales.item_counts)
-    counts = {source.name: count for source, count in zip(rows, all_counts, strict=True)}
+    counts = {source.name: count for source, count in zip(sources, all_counts, strict=True)}
     warehouse.record_run(started, counts)
     on_step(Step.AUDIT)
     return LoadResult(started, counts, sum(sales.unusable.values()), mark)
@@ -117,13 +124,12 @@ def load(
 def load_dimension(warehouse: Warehouse, source: Source, rows: DataFrame) -> Row:
     """Quarantine the rejected raw rows, upsert the last version of the others, and count both."""
     dimension = warehouse.table(DIMENSION_OF[source]).create()
-    with cached(judge(rows, source)) as judged:
-        counts = _count(judged, source)
-        side_by_side(
-            warehouse.spark,
-            lambda: _quarantine(warehouse, source, judged, counts),
-            lambda: dimension.upsert(star.current_rows(accepted(judged), source)),
-        )
+    with cached(screen(rows, source)) as screened:
+        counts = _count(screened, source)
+        jobs = [partial(_quarantine, warehouse, source, screened, counts)]
+        if counts.valid_records:
+            jobs.append(partial(dimension.upsert, latest(accepted(screened), source.key)))
+        side_by_side(warehouse.spark, *jobs)
     return counts
 
 
@@ -139,63 +145,58 @@ def utc_now() -> datetime:
 
 @dataclass(frozen=True)
 class _Sales:
-    """The judged items of a run's orders, each with its order's values, and the counts of both."""
+    """The screened items of a run's orders, and the counts of both."""
 
-    items: DataFrame
+    items: DataFrame | None
     order_counts: Row
     item_counts: Row
-
-    @property
-    def unusable(self) -> dict[str, int]:
-        return {name: self.item_counts[name] for name in star.FACT_NUMBERS if self.item_counts[name]}
+    unusable: dict[str, int]
 
 
 def _screen_sales(
     warehouse: Warehouse, raw_orders: DataFrame, raw_items: DataFrame, caches: ExitStack
 ) -> _Sales:
-    """Validate orders and their items, and store their rejects and purchase days."""
-    orders = caches.enter_context(cached(judge(raw_orders, ORDERS)))
-    bought = F.when(F.isnull(REASON), cleaned_column(ORDERS, "order_purchase_timestamp"))
+    """Screen orders and their items, and store the rejected orders and the purchase days."""
+    orders = caches.enter_context(cached(star.screen_orders(raw_orders)))
+    bought = F.when(F.isnull(REASON), F.col("order_purchase_timestamp"))
     order_counts = _count(orders, ORDERS, F.max(bought).alias("last_purchase"))
+    quarantine_orders = partial(_quarantine, warehouse, ORDERS, orders, order_counts)
+    if not order_counts.valid_records:
+        quarantine_orders()
+        return _Sales(None, order_counts, _NO_RECORDS, {})
 
-    # A constant false filter spares a run without new orders the scan of the items.
-    raw_items = raw_items.where(F.lit(order_counts.valid_records > 0))
-    winners = star.current_rows(accepted(orders), ORDERS)
-    items = caches.enter_context(cached(star.screen_items(raw_items, winners)))
-
-    def quarantine_items() -> Row:
+    def screen_items() -> _Sales:
+        items = caches.enter_context(cached(star.screen_items(raw_items, orders)))
         fault = F.col(star.UNUSABLE_COLUMN)
-        faults = (F.count_if(fault == name).alias(name) for name in star.FACT_NUMBERS)
-        counts = _count(items, ITEMS, *faults)
-        _quarantine(warehouse, ITEMS, items, counts)
-        return counts
-
-    item_counts, *_ = side_by_side(
-        warehouse.spark,
-        quarantine_items,
-        lambda: _quarantine(warehouse, ORDERS, orders, order_counts),
-        lambda: load_dates(warehouse, clean(accepted(orders), ORDERS)),
-    )
-    return _Sales(items, order_counts, item_counts)
+        counts = _count(items, ITEMS, *(F.count_if(fault == n).alias(n) for n in star.FACT_NUMBERS))
+        unusable = {name: counts[name] for name in star.FACT_NUMBERS if counts[name]}
+        return _Sales(items, order_counts, counts, unusable)
+
+    store_days = partial(load_dates, warehouse, accepted(orders))
+    return side_by_side(warehouse.spark, screen_items, quarantine_orders, store_days)[0]
 
 
-def _store_facts(warehouse: Warehouse, sales: _Sales) -> None:
-    jobs = []
+def _store_items(warehouse: Warehouse, sales: _Sales, strict: bool) -> None:
+    """Store each screened item as quarantined, as set aside or as a fact."""
+    quarantine_items = partial(_quarantine, warehouse, ITEMS, sales.items, sales.item_counts)
+    if strict and sales.unusable:
+        quarantine_items()
+        raise ConstraintViolation(sales.unusable)
+    jobs = [quarantine_items]
     if sales.item_counts.valid_records:
-        facts = star.to_facts(star.loadable_items(accepted(sales.items)))
-        jobs.append(partial(warehouse.table(FACT_ORDERS).upsert, facts))
+        jobs.append(lambda: warehouse.table(FACT_ORDERS).upsert(star.screened_facts(sales.items)))
     if sales.unusable:
         log.warning("Setting aside items without a usable value: %s", sales.unusable)
-        jobs.append(partial(warehouse.set_aside().append, star.unusable(sales.items)))
+        jobs.append(lambda: warehouse.set_aside().append(kept_out(sales.items, star.UNUSABLE_COLUMN)))
     side_by_side(warehouse.spark, *jobs)
 
 
-def _count(judged: DataFrame, source: Source, *more: Column) -> Row:
-    counts = judged.agg(*record_counts(), *more).first()
+def _count(screened: DataFrame, source: Source, *more: Column) -> Row:
+    counts = screened.agg(*record_counts(), *more).first()
     log.info("%s: %d rows, %d rejected", source.name, counts.total_records, counts.invalid_records)
     return counts
 
 
-def _quarantine(warehouse: Warehouse, source: Source, judged: DataFrame, counts: Row) -> None:
+def _quarantine(warehouse: Warehouse, source: Source, screened: DataFrame, counts: Row) -> None:
     if counts.invalid_records:
-        warehouse.quarantine(source).append(rejected(judged))
+        warehouse.quarantine(source).append(kept_out(screened))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.operators.cleaning import clean
 from tillhouse.operators.incremental import bought_after, of_orders
-from tillhouse.operators.validation import split
+from tillhouse.operators.validation import split, valid_rows
 from tillhouse.runtime import materialize
 from tillhouse.sources.catalog import ORDERS, PAYMENTS
 from tillhouse.sources.raw import RawData
@@ -22,5 +22,5 @@ def screen_payments(warehouse: Warehouse, raw_payments: DataFrame) -> DataFrame:
 
 def extract_new_payments(raw: RawData, warehouse: Warehouse, mark: datetime | None) -> DataFrame:
     """Screen only the payments of valid orders bought after the mark, and return the good ones."""
-    new_orders = clean(split(bought_after(raw.rows(ORDERS), mark), ORDERS).valid, ORDERS)
+    new_orders = clean(valid_rows(bought_after(raw.rows(ORDERS), mark), ORDERS), ORDERS)
     return screen_payments(warehouse, materialize(of_orders(raw.rows(PAYMENTS), new_orders)))

@@ -9,7 +9,7 @@ from tillhouse.functions.numbers import money_total
 from tillhouse.operators.cleaning import clean, clean_valid, cleaned_column
 from tillhouse.operators.incremental import of_orders
 from tillhouse.operators.star import Star, calendar, fact_key
-from tillhouse.operators.validation import split
+from tillhouse.operators.validation import split, valid_rows
 from tillhouse.sources.catalog import ITEMS, ORDERS
 from tillhouse.sources.raw import RawData, union_all
 from tillhouse.storage.schema import DIM_DATE, DIMENSION_OF, FACT_ORDERS, TableSpec
@@ -46,7 +46,7 @@ def check_tables(rows_by_table: Mapping[TableSpec, DataFrame]) -> DataFrame:
 def offered_rows(raw: RawData) -> dict[TableSpec, DataFrame]:
     """What a full load offers to each table, before versions are resolved or items set aside."""
     orders = clean_valid(raw, ORDERS)
-    items = clean(split(of_orders(raw.rows(ITEMS), orders), ITEMS).valid, ITEMS)
+    items = clean(valid_rows(of_orders(raw.rows(ITEMS), orders), ITEMS), ITEMS)
     return {
         **{spec: clean_valid(raw, source) for source, spec in DIMENSION_OF.items()},
         DIM_DATE: calendar(orders),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import MONEY_TOTAL
-from tillhouse.operators.cleaning import clean_valid, cleaned_column
+from tillhouse.operators.cleaning import clean, clean_valid
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.star import fact_key, unusable_column
 from tillhouse.operators.validation import REASON, judge
@@ -25,9 +25,10 @@ def item_reconciliation(raw: RawData) -> DataFrame:
         .when(F.isnotnull(REASON), "quarantined")
         .when(unusable_column().isNotNull(), "set_aside")
     )
-    key = fact_key(F.col("order_id"), cleaned_column(ITEMS, "order_item_id"))
+    key = fact_key(F.col("order_id"), F.col("order_item_id"))
+    cleaned = clean(judge(raw.rows(ITEMS), ITEMS), ITEMS, leave=("order_id",))
     items = materialize(
-        judge(lookup(raw.rows(ITEMS), orders, "order_id", "left"), ITEMS).select(
+        lookup(cleaned, orders, "order_id", "left").select(
             "batch_no", "row_id", kept_out.alias("fate"), key.alias("fact_key")
         )
     )

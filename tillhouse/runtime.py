@@ -12,9 +12,22 @@ from pyspark.sql import functions as F
 
 from tillhouse.files import ScratchFolder
 
+# The jobs rely on these for their speed, though not for their results.
+JOB_SETTINGS = {
+    # Split a hot join key even where the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, and fusing all cleaning of a table can produce one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
 SESSION_DEFAULTS = {
+    **JOB_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Join by hashing instead of sorting wherever the measured partitions are this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Cached rows are mostly random ids, which cost time to compress and get no smaller.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # A load compiles more distinct stages than the default cache of 100 can hold.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression triples the time to build a plan.
@@ -33,11 +46,22 @@ def start_session(
     """
     local = {}
     if local_cores:
-        local = {"spark.master": f"local[{local_cores}]", "spark.sql.shuffle.partitions": local_cores}
+        local = {
+            "spark.master": f"local[{local_cores}]",
+            "spark.sql.shuffle.partitions": str(local_cores),
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+        }
     chosen = {**SESSION_DEFAULTS, **local, **(settings or {})}
     return SparkSession.builder.appName("tillhouse").config(map=chosen).getOrCreate()
 
 
+def apply_job_settings(spark: SparkSession) -> None:
+    """Give a session made elsewhere those ``JOB_SETTINGS`` for which it has no value of its own."""
+    for name, value in JOB_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> ScratchFolder:
     """A new folder that every executor can reach, under ``spark.checkpoint.dir``.
 
@@ -64,6 +88,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def scanned_bytes(scan: DataFrame) -> int:
+    """The total size of the files behind a plain scan, which Spark knows from listing them."""
+    return int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors during a block that sends them to several sinks."""

@@ -5,6 +5,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.runtime import apply_job_settings
 from tillhouse.sources.catalog import Source
 from tillhouse.sources.raw import conform, spread
 
@@ -21,6 +22,9 @@ class Archive:
     after_export: int | None = None
     last_export: int | None = None
 
+    def __post_init__(self) -> None:
+        apply_job_settings(self.spark)
+
     def up_to(self, batch_no: int | None) -> "Archive":
         """The archive as it stood once this export had arrived."""
         return replace(self, last_export=batch_no)

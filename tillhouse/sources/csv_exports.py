@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillhouse.files import Location
+from tillhouse.runtime import apply_job_settings
 from tillhouse.sources.catalog import SOURCES, Source, source_named
 from tillhouse.sources.raw import conform, per_source, spread, union_all
 
@@ -61,6 +62,7 @@ class CsvExports:
     multi_line: bool = True
 
     def __post_init__(self) -> None:
+        apply_job_settings(self.spark)
         for name in self.file_names:
             source_named(name)
 
@@ -81,7 +83,7 @@ class CsvExports:
         if not paths_by_layout:
             raise FileNotFoundError(f"No CSV file for source {source.name!r} in {self.folder}")
         return union_all(
-            conform(spread(self._scan(layout, paths, source)), source)
+            conform(self._scan(layout, paths, source), source)
             for layout, paths in paths_by_layout.items()
         )
 
@@ -133,7 +135,7 @@ class CsvExports:
             rows = rows.withColumn("batch_no", F.lit(layout.implied_batch_no))
         if source.numbered and "row_id" not in names:
             rows = rows.withColumn("row_id", F.monotonically_increasing_id() + 1)
-        return rows
+        return spread(rows, splittable=not self.multi_line)
 
 
 def _layout_of(delivery: Location, number: int) -> _Layout | None:

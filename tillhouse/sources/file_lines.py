@@ -30,11 +30,13 @@ def parse_file_lines(lines: DataFrame, source: Source) -> DataFrame:
         )
     )
     absent = [F.when(F.isnull(f"{name}_place"), name) for name in source.required]
+    # Inlining the record keeps later filters from being pushed down and splitting the line again.
+    record = F.struct(*(F.try_element_at("fields", f"{n}_place").alias(n) for n in source.columns))
     return (
         lookup(lines, headers, "file_name")
         .where(F.col("row_id") > F.col("header_row_id"))
         .withColumn("fields", _fields(F.col("line_text")))
-        .withColumns({name: F.try_element_at("fields", f"{name}_place") for name in source.columns})
+        .select("*", F.inline(F.array(record)))
         .select(
             "row_id",
             "file_name",

@@ -3,19 +3,19 @@
 from collections.abc import Callable, Iterable
 from functools import cache, reduce
 from typing import Protocol
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.files import Location
 from tillhouse.functions.text import null_if_missing
+from tillhouse.runtime import scanned_bytes
 from tillhouse.sources.catalog import Source
 
 # Names the first required column that a row's file lacked altogether; null if it had them all.
 ABSENT_COLUMN = "absent_column"
 
 _SMALLEST_SHARE_BYTES = 512 * 1024
+_LARGEST_UNSPLIT_BYTES = 64 * 1024 * 1024
 
 
 class RawData(Protocol):
@@ -47,19 +47,16 @@ def _conformed_columns(source: Source, delivered: frozenset[str]) -> tuple[Colum
     return (*columns, F.lit(absent).cast("string").alias(ABSENT_COLUMN))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Share out the rows of a scan that has too few files to keep all cores busy.
+def spread(scan: DataFrame, splittable: bool = True) -> DataFrame:
+    """Share out the rows of a scan that would leave most cores idle.
 
     A multi-line CSV file and a Parquet row group are each read by one task, and cleaning rows costs
-    several times as much as moving them. Scans of many files, or of little data, stay as they are.
+    several times as much as moving them. Scans of many files, of large files that Spark can split,
+    or of very little data stay as they are.
     """
-    spark = scan.sparkSession
-    cores, files = spark.sparkContext.defaultParallelism, scan.inputFiles()
-    if 2 * len(files) > cores:
-        return scan
-    size = sum(Location(spark, unquote(file)).size() for file in files)
-    tasks = min(cores, size // _SMALLEST_SHARE_BYTES)
-    if tasks <= 2 * len(files):
+    size = scanned_bytes(scan)
+    tasks = min(scan.sparkSession.sparkContext.defaultParallelism, size // _SMALLEST_SHARE_BYTES)
+    if (splittable and size > _LARGEST_UNSPLIT_BYTES) or tasks <= 2 * len(scan.inputFiles()):
         return scan
     return scan.repartition(tasks, "row_id") if "row_id" in scan.columns else scan.repartition(tasks)
 

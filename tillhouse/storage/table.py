@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 
 from tillhouse.files import Location
-from tillhouse.operators.versions import latest
-from tillhouse.runtime import cached
+from tillhouse.operators.versions import top_per_group
+from tillhouse.runtime import cached, scanned_bytes
 from tillhouse.sources.catalog import ARRIVAL
 from tillhouse.sources.csv_exports import CSV_DIALECT
 from tillhouse.storage.journal import Journal
@@ -51,6 +51,9 @@ class _Commit:
 class Table:
     """A stored table in a folder of its own."""
 
+    # Below this size, writing the whole table again costs less than finding the files to change.
+    SMALL_TABLE_BYTES = 64 * 1024 * 1024
+
     def __init__(self, folder: Location, spec: TableSpec):
         self.spark = folder.spark
         self.folder = folder
@@ -95,7 +98,7 @@ class Table:
         """Add rows. Given a micro-batch that the table has already taken, do nothing."""
         current = self._current()
         if not current.includes(batch):
-            self._commit(current, added=self._write(rows), batch=batch)
+            self._commit(current, added=self._write(rows, resize=True), batch=batch)
 
     def append_unseen(self, rows: DataFrame) -> None:
         """Add the source rows whose ``batch_no`` and ``row_id`` the table does not hold yet.
@@ -127,36 +130,46 @@ class Table:
     def upsert(self, rows: DataFrame, keep_newer: bool = False) -> None:
         """Insert new keys and replace the whole row of known ones, in whichever partition.
 
-        Only the key column of the table is searched, and only files that hold a replaced key are
-        written again.
+        Only the key column of a large table is searched, and only the files that hold an offered
+        key are written again.
 
         Args:
             rows: At most one row per key.
             keep_newer: Keep a stored row that came later in its source than the one offered.
         """
-        current = self._current()
+        current, key = self._current(), list(self.spec.key)
         if not current.files:
             self._commit(current, added=self._write(rows))
             return
-        key = list(self.spec.key)
+        everything = self._scan(current.files)
+        if scanned_bytes(everything) < self.SMALL_TABLE_BYTES:
+            merged = self._merge(everything, self._conform(rows), keep_newer)
+            self._commit(current, added=self._write(merged), removed=current.files)
+            return
         with cached(self._conform(rows)) as offered:
             # Counting fills the cache, so the joins below are planned for the true size.
             if offered.count() == 0:
                 return
-            touched = self._files_holding(offered.select(*key), current.files)
+            holding = everything.select(*key, "_metadata.file_path").join(offered, key, "left_semi")
+            touched = [_relative(path) for (path,) in holding.select("file_path").distinct().collect()]
             stored = self._scan(touched).select(*offered.columns)
+            newest = offered
             if keep_newer:
-                merged = latest(stored.unionByName(offered), *key)
-            else:
-                merged = stored.join(offered, key, "left_anti").unionByName(offered)
-            self._commit(current, added=self._write(merged), removed=touched)
+                newest = self._merge(stored.join(offered, key, "left_semi"), offered, keep_newer)
+            merged = stored.join(offered, key, "left_anti").unionByName(newest)
+            self._commit(current, added=self._write(merged, resize=True), removed=touched)
 
     def compact(self) -> None:
         """Rewrite the many small files of frequent small changes into few large ones."""
         current = self._current()
         if current.files:
-            rows = self._scan(current.files)
-            self._commit(current, added=self._write(rows), removed=current.files)
+            added = self._write(self._scan(current.files), resize=True)
+            self._commit(current, added=added, removed=current.files)
+
+    def _merge(self, stored: DataFrame, offered: DataFrame, keep_newer: bool) -> DataFrame:
+        both = offered.withColumn("_offered", F.lit(True)).unionByName(stored, allowMissingColumns=True)
+        precedence = (*ARRIVAL, "_offered") if keep_newer else ("_offered",)
+        return top_per_group(both, self.spec.key, [F.desc(name) for name in precedence], 1, "_rank")
 
     def _current(self) -> _Commit:
         number = self._commits.last_number()
@@ -187,13 +200,16 @@ class Table:
             )
         )
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, resize: bool = False) -> list[str]:
+        """Write new files. ``resize`` is for rows whose partitions no shuffle has just evened out."""
         target = self._data / f"write={uuid4().hex}"
-        partitions = {name: F.expr(value) for name, value in self.spec.partitions.items()}
-        # Rebalancing merges small partitions and splits large ones, so files have an even size.
-        sized = self._conform(rows).withColumns(partitions).hint("rebalance", *partitions)
-        writer = sized.write.format(self.spec.file_format).options(**self._format_options())
-        writer.partitionBy(*partitions).save(target.path)
+        rows = self._conform(rows)
+        if resize or self.spec.partitions:
+            folders = {name: F.expr(value) for name, value in self.spec.partitions.items()}
+            # Rebalancing merges small partitions and splits large ones, such as a very busy month.
+            rows = rows.withColumns(folders).hint("rebalance", *folders)
+        writer = rows.write.format(self.spec.file_format).options(**self._format_options())
+        writer.partitionBy(*self.spec.partitions).save(target.path)
         return self._files_in(target)
 
     def _scan(self, files: Iterable[str]) -> DataFrame:

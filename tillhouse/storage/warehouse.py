@@ -13,7 +13,7 @@ from tillhouse.functions.numbers import money_total
 from tillhouse.functions.times import time_literal
 from tillhouse.operators.star import UNUSABLE_COLUMN
 from tillhouse.operators.validation import REASON
-from tillhouse.runtime import literal_rows, scratch_folder
+from tillhouse.runtime import apply_job_settings, literal_rows, scratch_folder
 from tillhouse.sources.catalog import ITEMS, Source
 from tillhouse.sources.raw import union_all
 from tillhouse.storage import schema
@@ -29,6 +29,7 @@ class Warehouse:
     """Everything that the loads store, under one folder on any file system."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        apply_job_settings(spark)
         self.spark = spark
         self.folder = Location(spark, folder)
         self.marks = Journal(self.folder / "mark")

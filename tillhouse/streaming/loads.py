@@ -6,52 +6,59 @@ wins whenever it arrives, so results do not depend on how a stream is cut, order
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from tillhouse.operators import star
-from tillhouse.operators.cleaning import clean
-from tillhouse.operators.validation import accepted, judge, record_counts, rejected
+from tillhouse.operators.cleaning import kept_out, screen
+from tillhouse.operators.validation import accepted, record_counts
+from tillhouse.operators.versions import latest
 from tillhouse.plans.load import load_dates, utc_now
 from tillhouse.runtime import cached, side_by_side
 from tillhouse.sources.catalog import ITEMS, ORDERS, Source
+from tillhouse.sources.raw import RawData
 from tillhouse.storage.schema import ACCEPTED_ITEMS, DIMENSION_OF, FACT_ORDERS
 from tillhouse.storage.table import BatchId
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.runner import StreamJob
 
 
-def order_load(raw_orders: DataFrame, raw_items: DataFrame, warehouse: Warehouse) -> StreamJob:
+def order_load(raw_orders: DataFrame, raw: RawData, warehouse: Warehouse) -> StreamJob:
     """Keep the facts and the calendar current from a stream of orders.
 
     Args:
         raw_orders: A stream of raw orders.
-        raw_items: The raw items as a static frame. An order's items must be there before it is.
+        raw: Supplies the items, anew for each micro-batch. They must be there before their order.
         warehouse: Receives facts, days, each rejected row once, and audit counts per micro-batch.
     """
-    warehouse.create()
+    facts = warehouse.create().table(FACT_ORDERS)
 
     def store(batch: DataFrame, batch_id: BatchId) -> None:
         started = utc_now()
         with cached(batch) as orders:
             order_counts = orders.agg(*record_counts()).first()
-            winners = star.current_rows(accepted(orders), ORDERS)
-            with cached(star.screen_items(raw_items, winners)) as items:
-                facts = star.to_facts(star.loadable_items(accepted(items)))
-                item_counts, *_ = side_by_side(
-                    batch.sparkSession,
-                    items.agg(*record_counts()).first,
-                    partial(warehouse.quarantine(ORDERS).append_unseen, rejected(orders)),
-                    partial(load_dates, warehouse, clean(accepted(orders), ORDERS)),
-                )
-                side_by_side(
-                    batch.sparkSession,
-                    partial(warehouse.table(FACT_ORDERS).upsert, facts, keep_newer=True),
-                    partial(warehouse.quarantine(ITEMS).append_unseen, rejected(items)),
-                    partial(warehouse.set_aside().append_unseen, star.unusable(items)),
-                )
+            item_counts, _ = side_by_side(
+                batch.sparkSession,
+                partial(store_facts, orders),
+                partial(warehouse.quarantine(ORDERS).append_unseen, kept_out(orders)),
+            )
         warehouse.record_run(started, {ORDERS.name: order_counts, ITEMS.name: item_counts}, batch_id)
 
-    return StreamJob(judge(raw_orders, ORDERS), store, warehouse.checkpoint(FACT_ORDERS))
+    def store_facts(orders: DataFrame) -> Row:
+        with cached(star.screen_items(raw.rows(ITEMS), orders)) as items:
+            item_counts, _ = side_by_side(
+                warehouse.spark,
+                items.agg(*record_counts()).first,
+                partial(load_dates, warehouse, accepted(orders)),
+            )
+            side_by_side(
+                warehouse.spark,
+                lambda: facts.upsert(star.screened_facts(items), keep_newer=True),
+                lambda: warehouse.quarantine(ITEMS).append_unseen(kept_out(items)),
+                lambda: warehouse.set_aside().append_unseen(kept_out(items, star.UNUSABLE_COLUMN)),
+            )
+        return item_counts
+
+    return StreamJob(star.screen_orders(raw_orders), store, warehouse.checkpoint(FACT_ORDERS))
 
 
 def dimension_load(raw_rows: DataFrame, source: Source, warehouse: Warehouse) -> StreamJob:
@@ -59,14 +66,14 @@ def dimension_load(raw_rows: DataFrame, source: Source, warehouse: Warehouse) ->
     dimension = warehouse.table(DIMENSION_OF[source]).create()
 
     def store(batch: DataFrame, _: BatchId) -> None:
-        with cached(batch) as judged:
+        with cached(batch) as screened:
             side_by_side(
                 batch.sparkSession,
-                partial(warehouse.quarantine(source).append_unseen, rejected(judged)),
-                partial(dimension.upsert, star.current_rows(accepted(judged), source), keep_newer=True),
+                partial(warehouse.quarantine(source).append_unseen, kept_out(screened)),
+                partial(dimension.upsert, latest(accepted(screened), source.key), keep_newer=True),
             )
 
-    return StreamJob(judge(raw_rows, source), store, warehouse.checkpoint(dimension.spec))
+    return StreamJob(screen(raw_rows, source), store, warehouse.checkpoint(dimension.spec))
 
 
 def item_validation(raw_items: DataFrame, warehouse: Warehouse) -> StreamJob:
@@ -74,11 +81,11 @@ def item_validation(raw_items: DataFrame, warehouse: Warehouse) -> StreamJob:
     accepted_items = warehouse.table(ACCEPTED_ITEMS).create()
 
     def store(batch: DataFrame, _: BatchId) -> None:
-        with cached(batch) as judged:
+        with cached(batch) as screened:
             side_by_side(
                 batch.sparkSession,
-                partial(accepted_items.append_unseen, clean(accepted(judged), ITEMS)),
-                partial(warehouse.quarantine(ITEMS).append_unseen, rejected(judged)),
+                partial(accepted_items.append_unseen, accepted(screened)),
+                partial(warehouse.quarantine(ITEMS).append_unseen, kept_out(screened)),
             )
 
-    return StreamJob(judge(raw_items, ITEMS), store, warehouse.checkpoint(ACCEPTED_ITEMS))
+    return StreamJob(screen(raw_items, ITEMS), store, warehouse.checkpoint(ACCEPTED_ITEMS))

@@ -14,7 +14,7 @@ from tillhouse.functions.numbers import MONEY, MONEY_TOTAL, money_total
 from tillhouse.operators.cleaning import clean
 from tillhouse.operators.incremental import of_orders
 from tillhouse.operators.star import loadable_items
-from tillhouse.operators.validation import split
+from tillhouse.operators.validation import valid_rows
 from tillhouse.operators.versions import latest
 from tillhouse.runtime import cached, side_by_side
 from tillhouse.sources.catalog import ITEMS, ORDERS
@@ -55,8 +55,8 @@ def order_matching(raw_orders: DataFrame, raw_items: DataFrame, warehouse: Wareh
     matches, seen_orders, seen_items = (
         warehouse.table(spec).create() for spec in (ORDER_MATCHES, _SEEN_ORDERS, _SEEN_ITEMS)
     )
-    orders = clean(split(raw_orders, ORDERS).valid, ORDERS).select(*_SEEN_ORDERS.stored_columns)
-    items = loadable_items(split(raw_items, ITEMS).valid).select(*_SEEN_ITEMS.stored_columns)
+    orders = clean(valid_rows(raw_orders, ORDERS), ORDERS).select(*_SEEN_ORDERS.stored_columns)
+    items = loadable_items(raw_items).select(*_SEEN_ITEMS.stored_columns)
 
     def remember(table: Table, rows: DataFrame) -> None:
         table.upsert(latest(rows, *table.spec.key), keep_newer=True)

@@ -27,8 +27,7 @@ WAVE_ENDS = (8, 16)
 def micro_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts that a stream of orders stores, batch by batch."""
     archive, warehouse = Archive(spark, data_dir), Warehouse.temporary(spark)
-    items = archive.rows(ITEMS)
-    _feed(archive, lambda orders: loads.order_load(orders, items, warehouse), ORDERS)
+    _feed(archive, lambda orders: loads.order_load(orders, archive, warehouse), ORDERS)
     return warehouse.facts
 
 
@@ -63,8 +62,7 @@ def stream_orders_and_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly delivered revenue, kept current from a stream of orders."""
     archive, warehouse = Archive(spark, data_dir), Warehouse.temporary(spark)
-    items = archive.rows(ITEMS)
-    _feed(archive, lambda orders: totals.monthly_revenue(orders, items, warehouse), ORDERS)
+    _feed(archive, lambda orders: totals.monthly_revenue(orders, archive, warehouse), ORDERS)
     return warehouse.table(totals.MONTHLY_REVENUE).read()
 
 
@@ -82,4 +80,4 @@ def _feed(archive: Archive, make_job: Callable[..., StreamJob], *sources: Source
             wave = archive.after(after).up_to(last)
             deliveries = (partial(inbox.deliver, wave.delivered(source), source) for source in sources)
             side_by_side(archive.spark, *deliveries)
-            make_job(*map(inbox.rows, sources)).catch_up()
+            make_job(*map(inbox.stream, sources)).catch_up()

@@ -3,8 +3,8 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tillhouse.files import Location
 from tillhouse.sources.catalog import Source
@@ -30,19 +30,26 @@ class Inbox:
     file_format: str = "parquet"
     max_bytes_per_batch: str | None = None
 
-    def rows(self, source: Source) -> DataFrame:
+    def stream(self, source: Source) -> DataFrame:
         """The source's rows as a stream, ready for validation."""
-        reader = self.spark.readStream.format(self.file_format).schema(source.schema)
-        reader = reader.options(enforceSchema=False, **self._format_options())
+        reader = self.spark.readStream
         if self.max_bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", self.max_bytes_per_batch)
-        return conform(reader.load(f"{self.folder}/{source.name}"), source)
+        return self._load(reader, source)
+
+    def rows(self, source: Source) -> DataFrame:
+        """The source's rows that have arrived so far, ready for validation."""
+        return self._load(self.spark.read, source)
 
     def deliver(self, rows: DataFrame, source: Source) -> None:
         """Drop rows, unchanged, into the source's folder as new files."""
         writer = rows.select(*source.schema.names).write.format(self.file_format).mode("append")
         writer.options(**self._format_options()).save(f"{self.folder}/{source.name}")
 
+    def _load(self, reader: DataFrameReader | DataStreamReader, source: Source) -> DataFrame:
+        reader = reader.format(self.file_format).options(enforceSchema=False, **self._format_options())
+        return conform(reader.schema(source.schema).load(f"{self.folder}/{source.name}"), source)
+
     def _format_options(self) -> dict:
         return CSV_DIALECT if self.file_format == "csv" else {}
 

@@ -11,10 +11,11 @@ from tillhouse.functions.numbers import MONEY_TOTAL, money_total
 from tillhouse.operators import star
 from tillhouse.operators.cleaning import clean, where_cleaned
 from tillhouse.operators.incremental import of_orders
-from tillhouse.operators.validation import split
+from tillhouse.operators.validation import valid_rows
 from tillhouse.operators.versions import arrival, latest
 from tillhouse.runtime import cached
 from tillhouse.sources.catalog import ARRIVAL, ITEMS, ORDERS
+from tillhouse.sources.raw import RawData
 from tillhouse.storage.schema import TableSpec
 from tillhouse.storage.table import BatchId
 from tillhouse.storage.warehouse import Warehouse
@@ -51,12 +52,12 @@ _BOOKINGS = TableSpec(
 )
 
 
-def monthly_revenue(raw_orders: DataFrame, raw_items: DataFrame, warehouse: Warehouse) -> StreamJob:
+def monthly_revenue(raw_orders: DataFrame, raw: RawData, warehouse: Warehouse) -> StreamJob:
     """Keep ``monthly_revenue`` current, taking revenue back when an order is canceled or rebooked.
 
     Args:
         raw_orders: A stream of raw orders.
-        raw_items: The raw items as a static frame. An order's items must be there before it is.
+        raw: Supplies the items, anew for each micro-batch. They must be there before their order.
         warehouse: Holds the totals, and what each order has added to them.
     """
     totals, bookings = warehouse.table(MONTHLY_REVENUE).create(), warehouse.table(_BOOKINGS).create()
@@ -65,7 +66,7 @@ def monthly_revenue(raw_orders: DataFrame, raw_items: DataFrame, warehouse: Ware
         with cached(latest(batch, "order_id")) as orders:
             # Counting fills the cache, so that a small batch is broadcast to the scan of the items.
             if orders.count():
-                with cached(_bookings_of(orders, raw_items)) as offered:
+                with cached(_bookings_of(orders, raw.rows(ITEMS))) as offered:
                     rebook(offered, batch_id)
 
     def rebook(offered: DataFrame, batch_id: BatchId) -> None:
@@ -81,7 +82,7 @@ def monthly_revenue(raw_orders: DataFrame, raw_items: DataFrame, warehouse: Ware
         totals.overwrite(updated, batch_id)
         bookings.upsert(offered, keep_newer=True)
 
-    orders = clean(split(raw_orders, ORDERS).valid, ORDERS)
+    orders = clean(valid_rows(raw_orders, ORDERS), ORDERS)
     needed = orders.select("order_id", "order_status", "order_purchase_timestamp", *ARRIVAL)
     return StreamJob(needed, store, warehouse.checkpoint(MONTHLY_REVENUE))
 
@@ -106,7 +107,7 @@ def daily_orders(raw_orders: DataFrame, warehouse: Warehouse) -> StreamJob:
     # order is new to its day exactly if it has only ever been seen at one such time.
     is_new = F.min("seen") == F.max("seen")
     sightings = (
-        where_cleaned(clean(split(raw_orders, ORDERS).valid, ORDERS), bought.isNotNull())
+        where_cleaned(clean(valid_rows(raw_orders, ORDERS), ORDERS), bought.isNotNull())
         .withColumn("seen", F.current_timestamp())
         .groupBy(bought.cast("date").alias("purchase_date"), "order_id")
         .agg(
@@ -129,7 +130,7 @@ def _per_day(counts: DataFrame) -> DataFrame:
 def _bookings_of(orders: DataFrame, raw_items: DataFrame) -> DataFrame:
     bought = F.col("order_purchase_timestamp")
     earning = orders.where((F.col("order_status") == star.DELIVERED) & bought.isNotNull())
-    items = star.loadable_items(split(of_orders(raw_items, earning), ITEMS).valid)
+    items = star.loadable_items(of_orders(raw_items, earning))
     revenue = (
         latest(items, "order_id", "order_item_id")
         .groupBy("order_id")
