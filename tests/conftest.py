@@ -11,9 +11,13 @@ from tillhouse.storage.warehouse import Warehouse
 
 @pytest.fixture(scope="session")
 def spark():
-    # This zone has had daylight-saving gaps, so any dependence on the session's zone shows.
-    settings = {"spark.sql.session.timeZone": "America/Sao_Paulo", "spark.sql.shuffle.partitions": "3"}
-    session = start_session(local_cores=4, settings=settings)
+    settings = {
+        # This zone has had daylight-saving gaps, so any dependence on the session's zone shows.
+        "spark.sql.session.timeZone": "America/Sao_Paulo",
+        "spark.sql.shuffle.partitions": "3",
+        "spark.driver.memory": "4g",
+    }
+    session = start_session(local_cores=8, settings=settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

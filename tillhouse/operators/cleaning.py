@@ -48,6 +48,7 @@ def screen(rows: DataFrame, source: Source) -> DataFrame:
     return clean(judged, source)
 
 
+@cache
 def raw_row(source: Source) -> Column:
     """All of a source's columns as one value."""
     return F.struct(*source.schema.names)

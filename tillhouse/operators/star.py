@@ -1,6 +1,6 @@
 """From raw rows to the star schema: dimensions, the calendar and order-item facts."""
 
-from functools import cached_property
+from functools import cache, cached_property
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -56,6 +56,7 @@ def calendar(orders: DataFrame) -> DataFrame:
     return days.dropna().select(*(value.alias(name) for name, value in attributes.items()))
 
 
+@cache
 def unusable_column() -> Column:
     """For a cleaned item, the first of the numbers that a fact needs which it lacks, if any."""
     return F.coalesce(*(F.when(F.isnull(name), name) for name in FACT_NUMBERS))
@@ -119,6 +120,11 @@ def to_facts(items_with_order: DataFrame, *more: str) -> DataFrame:
     Versions are resolved after the join with the orders because the rows are then already
     partitioned by order, so the largest table is shuffled once instead of twice.
     """
+    return latest(items_with_order, "order_id", "order_item_id").select(*_fact_columns(), *more)
+
+
+@cache
+def _fact_columns() -> tuple[Column, ...]:
     bought, delivered = F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date")
     derived = {
         "fact_key": fact_key(F.col("order_id"), F.col("order_item_id")),
@@ -127,8 +133,7 @@ def to_facts(items_with_order: DataFrame, *more: str) -> DataFrame:
         "batch_no": F.col("order_batch_no"),
         "row_id": F.col("order_row_id"),
     }
-    winners = latest(items_with_order, "order_id", "order_item_id")
-    return winners.withColumns(derived).select(*FACT_ORDERS.stored_columns, *more)
+    return tuple(derived.get(name, F.col(name)).alias(name) for name in FACT_ORDERS.stored_columns)
 
 
 def build_facts(raw_items: DataFrame, orders: DataFrame, *more: str) -> DataFrame:

@@ -6,6 +6,7 @@ change the source here, or pass ``dataclasses.replace(source, ...)`` to the oper
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -74,7 +75,7 @@ class Source:
         """All rules, in checking order."""
         return (*map(is_present, self.required), *self.checks)
 
-    @property
+    @cached_property
     def schema(self) -> StructType:
         """The schema of its rows as delivered."""
         row_id = [StructField("row_id", LongType())] if self.numbered else []

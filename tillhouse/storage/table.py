@@ -169,7 +169,8 @@ class Table:
     def _merge(self, stored: DataFrame, offered: DataFrame, keep_newer: bool) -> DataFrame:
         both = offered.withColumn("_offered", F.lit(True)).unionByName(stored, allowMissingColumns=True)
         precedence = (*ARRIVAL, "_offered") if keep_newer else ("_offered",)
-        return top_per_group(both, self.spec.key, [F.desc(name) for name in precedence], 1, "_rank")
+        winners = top_per_group(both, self.spec.key, [F.desc(name) for name in precedence], 1, "_rank")
+        return winners.select(*offered.columns)
 
     def _current(self) -> _Commit:
         number = self._commits.last_number()
