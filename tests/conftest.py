@@ -16,6 +16,8 @@ def spark():
         "spark.sql.session.timeZone": "America/Sao_Paulo",
         "spark.sql.shuffle.partitions": "3",
         "spark.driver.memory": "4g",
+        # Tests spend their time planning, so the JVM's optimising compiler costs more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = start_session(local_cores=8, settings=settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -1,4 +1,4 @@
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -66,6 +66,13 @@ def test_only_orders_strictly_after_the_mark_are_taken(warehouse):
     assert result.mark == warehouse.read_mark() == datetime(2024, 1, 10, 10, 0, 1)
 
 
+def test_a_lookback_picks_up_recent_late_orders(warehouse):
+    warehouse.advance_mark(MARK)
+    orders = [order("recent", "2024-01-04"), order("old", "2024-01-03")]
+    result = load_sales(warehouse, orders, [item("recent"), item("old")], lookback=timedelta(days=7))
+    assert (values(warehouse.facts, "order_id"), result.mark) == (["recent"], MARK)
+
+
 def test_the_mark_moves_with_orders_that_have_no_items_but_never_back(warehouse):
     assert load_sales(warehouse, [order(), order("bad", "2030-01-01", status=None)], []).mark == MARK
     assert load_sales(warehouse, [order(bought="2020-01-01")], [], ignore_mark=True).mark == MARK

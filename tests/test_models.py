@@ -24,8 +24,8 @@ PREDICTIONS = [
 ]
 
 SLOWER_FROM_JULY = """
-    if(order_purchase_timestamp >= '2024-07', '2026-01-01', order_delivered_customer_date)
-    AS order_delivered_customer_date"""
+    if(regexp_matches(order_purchase_timestamp, '2024-(0[789]|1[012])-'), '2026-01-01',
+        order_delivered_customer_date) AS order_delivered_customer_date"""
 
 DEARER_FROM_OCTOBER = r"""
     if(order_id IN (SELECT regexp_extract(order_id, 'o\d+') FROM raw_orders GROUP BY 1

@@ -47,7 +47,7 @@ def test_exact_quantiles_equal_those_of_the_sorted_values(spark):
     counts = [(name, *entry) for name, found in groups.items() for entry in Counter(found).items()]
     histogram = frame(spark, "name string, value long, weight long", counts)
     assert values(exact_quantiles(histogram, ["name"], wanted)) == [
-        (name, *(sorted(found)[math.ceil(q * len(found)) - 1] for q in wanted.values()))
+        (name, len(found), *(sorted(found)[math.ceil(q * len(found)) - 1] for q in wanted.values()))
         for name, found in groups.items()
     ]
 

@@ -1,18 +1,21 @@
 """How long orders take, and where promises are missed."""
 
+from datetime import date
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.grain import order_totals, with_customer, with_status
-from tillhouse.functions.numbers import exact_mean
+from tillhouse.functions.numbers import exact_mean, sum_where
 from tillhouse.functions.times import is_later_day, month_key, seconds_between
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.quantiles import exact_quantiles
-from tillhouse.operators.star import DerivedStar
+from tillhouse.operators.star import DELIVERED, DerivedStar
 from tillhouse.runtime import materialize
 
+ABANDONED = ("canceled", "unavailable")
+
 STAGES = {
     "approval": ("order_purchase_timestamp", "order_approved_at"),
     "handling": ("order_approved_at", "order_delivered_carrier_date"),
@@ -37,7 +40,7 @@ def delivery_by_route(star: DerivedStar) -> DataFrame:
             F.count_distinct("order_id").alias("order_count"),
             exact_mean(F.sum("item_days"), items).alias("avg_delivery_time_days"),
             exact_mean(F.sum("freight"), items).alias("avg_freight"),
-            F.sum(F.when(F.col("late"), F.col("item_count")).otherwise(0)).alias("late_items"),
+            sum_where(F.col("late"), "item_count").alias("late_items"),
         )
     )
 
@@ -66,8 +69,50 @@ def order_stage_times(orders: DataFrame) -> DataFrame:
     )
     in_order = F.col("value") >= 0
     counts = histogram.groupBy(*group).agg(
-        F.sum(F.when(in_order, F.col("weight")).otherwise(0)).alias("order_count"),
-        F.sum(F.when(~in_order, F.col("weight")).otherwise(0)).alias("negative_count"),
+        sum_where(in_order, "weight").alias("order_count"),
+        sum_where(~in_order, "weight").alias("negative_count"),
     )
     wanted = {"median_seconds": Fraction(1, 2), "p90_seconds": Fraction(9, 10)}
-    return counts.join(exact_quantiles(histogram.where(in_order), group, wanted), group, "left")
+    quantiles = exact_quantiles(histogram.where(in_order), group, wanted).drop("total")
+    return counts.join(quantiles, group, "left")
+
+
+def order_backlog(orders: DataFrame) -> DataFrame:
+    """How many orders were on their way, and how many of those overdue, at the end of each day.
+
+    Each order adds one on the day it opens and takes one away on the day it arrives, so a running
+    total gives the backlog without joining orders to days. Days without such events have no row.
+    Abandoned orders are left out, and so are those whose times do not tell when they were open.
+
+    Args:
+        orders: Cleaned orders, one row per order.
+    """
+    bought = F.col("order_purchase_timestamp").cast("date")
+    arrived = F.col("order_delivered_customer_date").cast("date")
+    promised = F.col("order_estimated_delivery_date").cast("date")
+    datable = F.coalesce(arrived >= bought, F.col("order_status") != DELIVERED) & bought.isNotNull()
+    missed = (promised >= bought) & F.coalesce(arrived > promised, F.lit(True))
+
+    def change(day: Column, opened: int = 0, overdue: int = 0) -> Column:
+        return F.struct(day.alias("date"), F.lit(opened).alias("opened"), F.lit(overdue).alias("overdue"))
+
+    changes = F.array(
+        change(bought, opened=1),
+        change(arrived, opened=-1),
+        change(F.when(missed, F.date_add(promised, 1)), overdue=1),
+        change(F.when(missed, arrived), overdue=-1),
+    )
+    # This window has one row per day.
+    so_far = Window.orderBy("date")
+    return (
+        orders.where(datable & ~F.col("order_status").isin(*ABANDONED))
+        .select(F.inline(changes))
+        .where(F.col("date") <= F.lit(date.max.isoformat()).cast("date"))
+        .groupBy("date")
+        .agg(F.sum("opened").alias("opened"), F.sum("overdue").alias("overdue"))
+        .select(
+            "date",
+            F.sum("opened").over(so_far).alias("open_orders"),
+            F.sum("overdue").over(so_far).alias("overdue_orders"),
+        )
+    )

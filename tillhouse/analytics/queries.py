@@ -79,6 +79,11 @@ def order_stage_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.order_stage_times(archive_star(spark, data_dir).orders)
 
 
+def order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open and overdue orders at the end of each day."""
+    return delivery.order_backlog(archive_star(spark, data_dir).orders)
+
+
 def buyer_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, revenue and recency for each buyer, across all of their customer records."""
     return buyers.buyer_value(archive_star(spark, data_dir))

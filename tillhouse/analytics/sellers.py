@@ -35,8 +35,9 @@ def top_sellers_by_month(star: Star, count: int = 10) -> DataFrame:
         F.add_months("first_day", 1).alias("first_day"), "seller_id", standing.alias("standing")
     )
     leader = ["first_day", "seller_id"]
+    # Both broadcasts hold at most ``count`` rows per month.
     previous = (
-        month_before.join(leaders, leader, "left_semi")
+        F.broadcast(month_before.join(F.broadcast(leaders), leader, "left_semi"))
         .join(month_before.select("first_day", F.col("standing").alias("rival")), "first_day")
         .where(F.col("rival") <= F.col("standing"))
         .groupBy(*leader)

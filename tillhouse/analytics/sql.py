@@ -156,6 +156,23 @@ ORDER_STAGE_TIMES = _report(
         FROM last_orders WHERE order_purchase_timestamp IS NOT NULL""",
 )
 
+ORDER_BACKLOG = _report(
+    """
+    SELECT date, count(bought) AS open_orders,
+        count(bought) FILTER (promised >= bought AND promised < date) AS overdue_orders
+    FROM (SELECT bought AS date FROM spans UNION SELECT arrived FROM spans
+        UNION SELECT promised + 1 FROM spans
+            WHERE promised >= bought AND (arrived IS NULL OR arrived > promised))
+    LEFT JOIN spans ON bought <= date AND date < coalesce(arrived, 'infinity')
+    WHERE date <= '9999-12-31' GROUP BY date""",
+    spans="""
+        SELECT order_purchase_timestamp::DATE AS bought, order_delivered_customer_date::DATE AS arrived,
+            order_estimated_delivery_date::DATE AS promised
+        FROM last_orders
+        WHERE order_status NOT IN ('canceled', 'unavailable') AND bought IS NOT NULL
+            AND if(arrived IS NULL, order_status <> 'delivered', arrived >= bought)""",
+)
+
 BUYER_VALUE = _report(f"""
     SELECT customer_unique_id, count(DISTINCT order_id) AS order_count, {total("price")} AS revenue,
         min(order_purchase_timestamp) AS first_purchase, max(order_purchase_timestamp) AS last_purchase,

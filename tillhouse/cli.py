@@ -3,7 +3,7 @@
 import argparse
 import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +11,7 @@ from tillhouse.analytics import baskets, buyers, estimates, kpis, revenue, selle
 from tillhouse.plans import corrections
 from tillhouse.plans.export import export_wide_facts
 from tillhouse.plans.load import ConstraintViolation, load
-from tillhouse.quality import cities, constraints, exports, late_data, reconciliation
+from tillhouse.quality import cities, exports, late_data, plausibility, reconciliation
 from tillhouse.runtime import start_session
 from tillhouse.sources.archive import Archive
 from tillhouse.sources.catalog import ITEMS, ORDERS, WAREHOUSE_SOURCES, source_named
@@ -42,6 +42,7 @@ WAREHOUSE_REPORTS = {
         baskets.products_bought_together,
         estimates.approx_orders_by_state,
         estimates.approx_delivery_percentiles,
+        plausibility.price_outliers,
         cities.merge_city_spellings,
     )
 }
@@ -76,8 +77,13 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the dimensions and the orders bought after the mark."""
-    warehouse = Warehouse(spark, args.warehouse)
-    result = load(_raw(spark, args), warehouse, strict=args.strict, ignore_mark=args.ignore_mark)
+    result = load(
+        _raw(spark, args),
+        Warehouse(spark, args.warehouse),
+        strict=args.strict,
+        ignore_mark=args.ignore_mark,
+        lookback=timedelta(days=args.lookback_days),
+    )
     log.info("The mark is now %s", result.mark)
 
 
@@ -197,6 +203,7 @@ def _parser() -> argparse.ArgumentParser:
     loading = command("load", _load, sources, warehouse)
     loading.add_argument("--strict", action="store_true", help="fail instead of setting items aside")
     loading.add_argument("--ignore-mark", action="store_true", help="load all orders again")
+    loading.add_argument("--lookback-days", type=int, default=0, help="start so long before the mark")
 
     backfilling = command("backfill", _backfill, sources, warehouse)
     backfilling.add_argument("start", type=date.fromisoformat, help="first day")

@@ -52,6 +52,11 @@ def money_total(amount: Column | str) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0)).cast(MONEY_TOTAL)
 
 
+def sum_where(condition: Column, column: str) -> Column:
+    """The sum of a column over those rows of a group that meet a condition; zero if none does."""
+    return F.sum(F.when(condition, F.col(column)).otherwise(0))
+
+
 def exact_mean(total: Column, count: Column, result_type: str = MONEY) -> Column:
     """``total / count`` rounded once, half away from zero, to two places; null for no values.
 

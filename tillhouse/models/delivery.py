@@ -19,8 +19,10 @@ from tillhouse.analytics.grain import with_customer, with_status
 from tillhouse.functions.times import SECONDS_PER_DAY, is_later_day, seconds_between, time_literal
 from tillhouse.models.features import centre_on, log_of_positive
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.star import DerivedStar, Star
+from tillhouse.operators.star import DerivedStar, Star, loadable_items
+from tillhouse.operators.versions import arrival, top_per_group
 from tillhouse.runtime import materialize
+from tillhouse.sources.catalog import ITEMS
 
 _NUMBERS = ("promised", "weight", "freight", "within_state")
 _CATEGORIES = ("seller_state", "customer_state", "season")
@@ -63,12 +65,8 @@ def predict_late_risk(star: DerivedStar, cutoff: date) -> DataFrame:
     first item, if it has any.
     """
     arrived, promised = "order_delivered_customer_date", "order_estimated_delivery_date"
-    first_items = star.facts.groupBy("order_id").agg(
-        *(
-            F.min_by(name, "order_item_id").alias(name)
-            for name in ("seller_id", "product_id", "freight_value")
-        )
-    )
+    first_and_latest = [F.asc("order_item_id"), arrival().desc()]
+    first_items = top_per_group(loadable_items(star.raw.rows(ITEMS)), ["order_id"], first_and_latest, 1)
     delivered = (
         with_status(star.orders)
         .dropna(subset=["order_purchase_timestamp", arrived, promised])

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.revenue import daily_revenue_by_state
-from tillhouse.functions.numbers import MONEY_TOTAL
+from tillhouse.functions.numbers import MONEY_TOTAL, sum_where
 from tillhouse.operators.star import Star
 from tillhouse.runtime import materialize
 
@@ -30,7 +30,7 @@ def forecast_revenue(star: Star, start: date, days: int = 28) -> DataFrame:
     age = F.datediff(F.lit(start), "date")
 
     def recent(span: int, column: str = "order_count", only: Column | bool = True) -> Column:
-        return F.sum(F.when((age <= span) & only, F.col(column)).otherwise(0)).cast("double")
+        return sum_where((age <= span) & only, column).cast("double")
 
     history = (
         daily.where(age > 0)

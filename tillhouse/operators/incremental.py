@@ -28,6 +28,9 @@ def of_orders(raw_rows: DataFrame, orders: DataFrame) -> DataFrame:
     return lookup(raw_rows, orders.select("order_id").distinct(), "order_id", "left_semi")
 
 
-def mark_after_loading(raw: RawData) -> datetime | None:
-    """The mark that a full load of this data leaves: its latest valid purchase time."""
-    return clean_valid(raw, ORDERS).agg(F.max("order_purchase_timestamp")).first()[0]
+def mark_after_loading(raw: RawData, last_export: int | None = None) -> datetime | None:
+    """The mark that loading the exports up to this one, or all, leaves: the last valid purchase."""
+    orders = clean_valid(raw, ORDERS)
+    if last_export is not None:
+        orders = orders.where(F.col("batch_no") <= last_export)
+    return orders.agg(F.max("order_purchase_timestamp")).first()[0]

@@ -21,6 +21,9 @@ def exact_quantiles(
             read twice.
         group: The group columns.
         quantiles: Fractions above 0 and up to 1, by the name of their result column.
+
+    Returns:
+        The group columns, the group's ``total`` weight, and one column per quantile.
     """
     bucket = [*group, "bucket"]
     values = histogram.withColumn("bucket", F.floor(F.sqrt("value")))
@@ -50,4 +53,5 @@ def exact_quantiles(
         ).alias(name)
         for place, name in enumerate(quantiles)
     )
-    return values.join(wanted, bucket).withColumn("reached", reached).groupBy(*group).agg(*picks)
+    located = values.join(wanted, bucket).withColumn("reached", reached)
+    return located.groupBy(*group, "total").agg(*picks)

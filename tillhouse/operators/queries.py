@@ -94,7 +94,7 @@ def watermark_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def watermark_advance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mark before and after the second load, and the valid order rows that move it."""
     archive = Archive(spark, data_dir)
-    mark = mark_after_loading(archive.up_to(FIRST_LOAD_EXPORT))
+    mark = mark_after_loading(archive, FIRST_LOAD_EXPORT)
     bought = cleaned_column(ORDERS, "order_purchase_timestamp")
     return split(bought_after(archive.rows(ORDERS), mark), ORDERS).valid.agg(
         times.time_literal(mark).alias("old_mark"),
@@ -207,4 +207,4 @@ def _failing(archive: Archive, source: Source, **fewer_rules: tuple) -> DataFram
 
 
 def _second_load_orders(archive: Archive) -> DataFrame:
-    return bought_after(archive.rows(ORDERS), mark_after_loading(archive.up_to(FIRST_LOAD_EXPORT)))
+    return bought_after(archive.rows(ORDERS), mark_after_loading(archive, FIRST_LOAD_EXPORT))

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import money_total
+from tillhouse.functions.numbers import money_total, sum_where
 from tillhouse.functions.times import month_key, time_literal
 from tillhouse.operators.cleaning import clean_valid
 from tillhouse.operators.incremental import of_orders
@@ -82,20 +82,16 @@ def monthly_movements(before: DataFrame, after: DataFrame) -> DataFrame:
     was_here = F.col("old_month").eqNullSafe(F.col("purchase_month"))
     is_here = F.col("new_month").eqNullSafe(F.col("purchase_month"))
     is_new = F.isnull("old_month")
-
-    def count(condition: Column, measure: str = "facts") -> Column:
-        return F.sum(F.when(condition, F.col(measure)).otherwise(0))
-
     return (
         moves.withColumn("purchase_month", F.explode(months))
         .groupBy("purchase_month")
         .agg(
-            count(was_here).alias("rows_before"),
-            count(is_new).alias("inserted"),
-            count(was_here & is_here, "different").alias("changed"),
-            count(~was_here & ~is_new).alias("moved_in"),
-            count(~is_here).alias("moved_out"),
-            count(is_here).alias("rows_after"),
+            sum_where(was_here, "facts").alias("rows_before"),
+            sum_where(is_new, "facts").alias("inserted"),
+            sum_where(was_here & is_here, "different").alias("changed"),
+            sum_where(~was_here & ~is_new, "facts").alias("moved_in"),
+            sum_where(~is_here, "facts").alias("moved_out"),
+            sum_where(is_here, "facts").alias("rows_after"),
             money_total(F.when(is_here, F.col("price"))).alias("price_after"),
         )
     )

@@ -30,7 +30,8 @@ def wide_facts(star: Star) -> DataFrame:
         schema.DIM_SELLER: star.sellers,
         schema.DIM_PRODUCT: star.products,
         schema.DIM_CUSTOMER: star.customers,
-        schema.DIM_DATE: star.dates,
+        # However large the facts grow, the calendar has at most one row per day of a 4-digit year.
+        schema.DIM_DATE: star.dates.hint("broadcast"),
     }
     wide = star.facts
     for spec, rows in dimensions.items():

@@ -9,7 +9,7 @@ import logging
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from enum import StrEnum
 from functools import partial
 
@@ -72,6 +72,7 @@ def load(
     *,
     strict: bool = False,
     ignore_mark: bool = False,
+    lookback: timedelta = timedelta(0),
     dimensions: Sequence[Source] = tuple(DIMENSION_OF),
     on_step: Callable[[Step], None] = partial(log.info, "Stored the %s"),
 ) -> LoadResult:
@@ -82,6 +83,7 @@ def load(
         warehouse: Where they go. Its tables are created if they are absent.
         strict: Fail on an item that lacks a number that facts need, instead of setting it aside.
         ignore_mark: Take all orders, which picks up the late ones and later changes.
+        lookback: Start this long before the mark, which picks up the recent ones among them.
         dimensions: The dimension sources to load. Leave out those that a stream maintains.
         on_step: Told of each completed step. It can stop the run there by raising.
 
@@ -97,12 +99,13 @@ def load(
     )
     warehouse.create()
     mark = None if ignore_mark else warehouse.read_mark()
-    log.info("Loading %s", f"the orders bought after {mark}" if mark else "all orders")
+    since = mark and mark - lookback
+    log.info("Loading %s", f"the orders bought after {since}" if since else "all orders")
 
     with ExitStack() as caches:
         sales, *dimension_counts = side_by_side(
             warehouse.spark,
-            partial(_screen_sales, warehouse, bought_after(orders, mark), items, caches),
+            partial(_screen_sales, warehouse, bought_after(orders, since), items, caches),
             *(
                 partial(load_dimension, warehouse, source, rows)
                 for source, rows in zip(dimensions, dimension_rows, strict=True)

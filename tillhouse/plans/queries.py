@@ -220,7 +220,7 @@ def check_min_payment(spark: SparkSession, data_dir: str) -> DataFrame:
 def payments_of_new_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned payments of the orders bought after the first load's mark."""
     archive = Archive(spark, data_dir)
-    mark = mark_after_loading(archive.up_to(FIRST_LOAD_EXPORT))
+    mark = mark_after_loading(archive, FIRST_LOAD_EXPORT)
     return payments.extract_new_payments(archive, Warehouse.temporary(spark), mark)
 
 
@@ -263,7 +263,7 @@ def sink_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def watermark_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored mark after the first exports, after all, and after the first ones once more."""
     archive, warehouse = Archive(spark, data_dir), Warehouse.temporary(spark)
-    first, whole = mark_after_loading(archive.up_to(FIRST_LOAD_EXPORT)), mark_after_loading(archive)
+    first, whole = mark_after_loading(archive, FIRST_LOAD_EXPORT), mark_after_loading(archive)
     states = []
     for run_no, offered in enumerate((first, whole, first), start=1):
         warehouse.advance_mark(offered)

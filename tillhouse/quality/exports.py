@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import share, to_integer, to_money
+from tillhouse.functions.numbers import share, sum_where, to_integer, to_money
 from tillhouse.functions.times import to_time
 from tillhouse.operators.cleaning import clean_valid, cleaned_column
 from tillhouse.operators.joins import lookup
@@ -29,8 +29,8 @@ def validation_counts(raw: RawData) -> DataFrame:
         .groupBy("source_table", "batch_no")
         .agg(
             F.sum("count").alias("total_records"),
-            F.sum(F.when(~failed, F.col("count")).otherwise(0)).alias("valid_records"),
-            F.sum(F.when(failed, F.col("count")).otherwise(0)).alias("invalid_records"),
+            sum_where(~failed, "count").alias("valid_records"),
+            sum_where(failed, "count").alias("invalid_records"),
             F.min_by(REASON, commonest_first).alias("top_reason"),
         )
         .select(

@@ -1,12 +1,17 @@
 """What the high-water mark silently drops: late orders, and later changes to loaded ones."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import seconds_between, time_literal
+from tillhouse.functions.numbers import sum_where
+from tillhouse.functions.times import SECONDS_PER_DAY, seconds_between, time_literal
 from tillhouse.operators.cleaning import clean_valid, cleaned_column
+from tillhouse.operators.incremental import mark_after_loading
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.validation import REASON, judge
+from tillhouse.runtime import materialize
 from tillhouse.sources.catalog import ORDERS
 from tillhouse.sources.raw import RawData
 
@@ -22,7 +27,7 @@ def watermark_history(raw: RawData) -> DataFrame:
     # This window has one row per export.
     so_far = Window.orderBy("batch_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
-    marks = (
+    marks = materialize(
         rows.groupBy("batch_no")
         .agg(F.max("bought").alias("latest"))
         .select(
@@ -47,7 +52,7 @@ def late_orders(raw: RawData, loaded_export: int) -> DataFrame:
     """
     orders = clean_valid(raw, ORDERS)
     bought, seen_first = F.col("order_purchase_timestamp"), F.col("batch_no") <= loaded_export
-    mark = time_literal(orders.where(seen_first).agg(F.max(bought)).first()[0])
+    mark = time_literal(mark_after_loading(raw, loaded_export))
     held_back = orders.where(~seen_first & mark.isNotNull() & F.coalesce(bought <= mark, F.lit(True)))
     loaded = orders.where(seen_first | (bought > mark)).select("order_id", F.lit(True).alias("found"))
     return lookup(held_back, loaded.distinct(), "order_id", "left").select(
@@ -58,3 +63,34 @@ def late_orders(raw: RawData, loaded_export: int) -> DataFrame:
         seconds_between(bought, mark).alias("seconds_behind"),
         F.isnotnull("found").alias("order_loaded"),
     )
+
+
+def mark_lookback(raw: RawData, loaded_export: int, days: Sequence[int] = (0, 1, 7, 30, 90, 365)) -> DataFrame:
+    """What each of several lookbacks would gain and cost in the load after ``loaded_export``.
+
+    A load with a lookback starts that many days before the mark. Of the valid rows that the mark
+    holds back it takes ``recovered_rows`` and still leaves ``missed_rows``, at the price of taking
+    ``reloaded_rows`` a second time.
+    """
+    mark = time_literal(mark_after_loading(raw, loaded_export))
+    behind = seconds_between(F.col("order_purchase_timestamp"), mark)
+    by_age = (
+        clean_valid(raw, ORDERS)
+        .where(mark.isNotNull())
+        .groupBy(
+            (F.col("batch_no") > loaded_export).alias("late"),
+            F.floor(behind / SECONDS_PER_DAY).alias("days_behind"),
+        )
+        .count()
+    )
+    taken = F.col("days_behind").between(0, F.col("lookback_days") - 1)
+    left = F.isnull("days_behind") | (F.col("days_behind") >= F.col("lookback_days"))
+    return (
+        by_age.withColumn("lookback_days", F.explode(F.lit(list(days))))
+        .groupBy("lookback_days")
+        .agg(
+            sum_where(F.col("late") & taken, "count").alias("recovered_rows"),
+            sum_where(F.col("late") & left, "count").alias("missed_rows"),
+            sum_where(~F.col("late") & taken, "count").alias("reloaded_rows"),
+        )
+    )

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.operators.cleaning import clean_valid
 from tillhouse.operators.star import archive_star
 from tillhouse.operators.versions import history
-from tillhouse.quality import cities, constraints, exports, late_data, reconciliation
+from tillhouse.quality import cities, constraints, exports, late_data, plausibility, reconciliation
 from tillhouse.sources.archive import FIRST_LOAD_EXPORT, Archive
 from tillhouse.sources.catalog import CUSTOMERS, PAYMENTS
 
@@ -57,6 +57,21 @@ def late_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_data.late_orders(Archive(spark, data_dir), FIRST_LOAD_EXPORT)
 
 
+def mark_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many late order rows the second load would recover by starting before the mark."""
+    return late_data.mark_lookback(Archive(spark, data_dir), FIRST_LOAD_EXPORT)
+
+
+def order_timeline_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders whose last version has times out of order or a contradicting status."""
+    return plausibility.order_timeline_faults(archive_star(spark, data_dir).orders)
+
+
+def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts priced far above or below their product's median."""
+    return plausibility.price_outliers(archive_star(spark, data_dir))
+
+
 def item_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fate of every raw item row in a full load."""
     return reconciliation.item_reconciliation(Archive(spark, data_dir))

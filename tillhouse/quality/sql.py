@@ -137,6 +137,47 @@ LATE_ORDERS = statement(f"""
             AS order_loaded
     FROM clean_orders ANTI JOIN second_orders USING (row_id) WHERE batch_no > 21""")
 
+MARK_LOOKBACK = statement("""
+    SELECT lookback_days, count(*) FILTER (batch_no > 21 AND held_back AND taken) AS recovered_rows,
+        count(*) FILTER (batch_no > 21 AND taken IS NOT TRUE) AS missed_rows,
+        count(*) FILTER (batch_no <= 21 AND taken) AS reloaded_rows
+    FROM (SELECT lookback_days, batch_no, order_purchase_timestamp <= mark AS held_back,
+            order_purchase_timestamp > mark - to_days(lookback_days) AS taken
+        FROM clean_orders, first_mark, (SELECT unnest([0, 1, 7, 30, 90, 365]) AS lookback_days)
+        WHERE mark IS NOT NULL)
+    GROUP BY lookback_days""")
+
+ORDER_TIMELINE_FAULTS = statement(
+    stacked(
+        f"SELECT order_id, row_id, '{fault}' AS fault FROM timelines WHERE {condition}"
+        for fault, condition in (
+            ("unreadable_purchase_time", "bought IS NULL"),
+            ("approved_before_purchase", "approved < bought"),
+            ("shipped_before_approval", "shipped < approved"),
+            ("arrived_before_shipping", "arrived < shipped"),
+            ("arrived_before_purchase", "arrived < bought"),
+            ("promised_before_purchase", "promised < bought::DATE"),
+            ("delivered_without_arrival", "order_status = 'delivered' AND arrived IS NULL"),
+            ("arrived_but_not_delivered", "order_status <> 'delivered' AND arrived IS NOT NULL"),
+        )
+    ),
+    {
+        "timelines": """
+            SELECT order_id, row_id, order_status, order_purchase_timestamp AS bought,
+                order_approved_at AS approved, order_delivered_carrier_date AS shipped,
+                order_delivered_customer_date AS arrived, order_estimated_delivery_date AS promised
+            FROM last_orders"""
+    },
+)
+
+PRICE_OUTLIERS = statement("""
+    SELECT fact_key, product_id, price, median_price, product_sales
+    FROM facts JOIN (
+        SELECT product_id, list(price ORDER BY price)[(count(*) + 1) // 2] AS median_price,
+            count(*) AS product_sales
+        FROM facts GROUP BY product_id HAVING count(*) >= 5) USING (product_id)
+    WHERE price > 5 * median_price OR 5 * price < median_price""")
+
 ITEM_RECONCILIATION = statement(
     """
     SELECT row_id,

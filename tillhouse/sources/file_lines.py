@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import null_if_missing
 from tillhouse.operators.joins import lookup
+from tillhouse.runtime import materialize
 from tillhouse.sources.catalog import Source
 from tillhouse.sources.raw import ABSENT_COLUMN
 
@@ -17,9 +18,10 @@ def parse_file_lines(lines: DataFrame, source: Source) -> DataFrame:
     Blank lines are skipped, and the first other line of a file is its header. Columns are bound by
     exact header name: unknown ones are dropped, and those that a header or a short line lacks are
     null. Headers are found by aggregation and joined back, so no file passes through one task.
+    They are computed first: if they turn out small enough to broadcast, no line is shuffled.
     """
     lines = lines.where(F.trim("line_text") != "")
-    headers = (
+    headers = materialize(
         lines.groupBy("file_name")
         .agg(F.min("row_id").alias("header_row_id"), F.min_by("line_text", "row_id").alias("text"))
         .withColumn("names", F.transform(_fields(F.regexp_replace("text", "^\ufeff", "")), _unquote))

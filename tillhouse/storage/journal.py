@@ -11,11 +11,19 @@ class Journal:
 
     def __init__(self, folder: Location):
         self.folder = folder
+        self._last_seen: int | None = None
 
     def last_number(self) -> int | None:
         """The number of the current record, or None if there are no records."""
-        stems = (entry.name.removesuffix(".json") for entry in self.folder.children(reverse=True))
-        return next((int(stem) for stem in stems if stem.isdigit()), None)
+        last = self._last_seen
+        if last is None:
+            stems = (entry.name.removesuffix(".json") for entry in self.folder.children(reverse=True))
+            last = next((int(stem) for stem in stems if stem.isdigit()), None)
+        # A long-running stream leaves many records, so the folder is listed only the first time.
+        while last is not None and self.entry(last + 1).exists():
+            last += 1
+        self._last_seen = last
+        return last
 
     def next_number(self) -> int:
         """The number that the next record gets. The first is 0."""
@@ -33,3 +41,4 @@ class Journal:
     def write(self, number: int, record: Any) -> None:
         """Add a record. A number that another writer has taken is a ``FileExistsError``."""
         self.entry(number).publish_text(json.dumps(record, indent=1))
+        self._last_seen = number

@@ -33,6 +33,7 @@ class Warehouse:
         self.spark = spark
         self.folder = Location(spark, folder)
         self.marks = Journal(self.folder / "mark")
+        self._tables: dict[str, Table] = {}
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -54,7 +55,7 @@ class Warehouse:
 
     def table(self, spec: schema.TableSpec) -> Table:
         """The table with this definition, which may not have been created yet."""
-        return Table(self.folder / spec.name, spec)
+        return self._tables.setdefault(spec.name, Table(self.folder / spec.name, spec))
 
     @property
     def facts(self) -> DataFrame:
