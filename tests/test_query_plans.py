@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tests.support import RawRows, item, order, write_archive
 from tillhouse.analytics import queries as analytics
 from tillhouse.operators import queries as operators
+from tillhouse.operators.incremental import of_orders
+from tillhouse.operators.star import archive_star, build_facts
 from tillhouse.plans.load import load
 from tillhouse.quality import queries as quality
 from tillhouse.sources import queries as sources
@@ -54,14 +56,12 @@ def test_no_python_workers_and_no_cross_joins(at_scale, odd_archive, query):
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan_of(query(at_scale, odd_archive)))
 
 
-def test_versions_are_reduced_before_the_shuffle(at_scale, odd_archive):
-    plan = plan_of(operators.dedupe_last_wins(at_scale, odd_archive))
-    assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*1, Partial", plan)
-
-
-def test_items_are_shuffled_once_on_their_way_to_facts(at_scale, odd_archive):
-    # The other two shuffles are those of the orders: to pick their last version, and to join.
-    assert plan_of(operators.fact_orders(at_scale, odd_archive)).count("Exchange") == 3
+def test_versions_of_orders_and_items_are_reduced_before_their_shuffle(at_scale, odd_archive):
+    star = archive_star(at_scale, odd_archive)
+    of_chosen_orders = build_facts(of_orders(star.raw.rows(ITEMS), star.orders), star.orders)
+    for facts in (star.facts, of_chosen_orders):
+        reduced = re.findall(r"Exchange hashpartitioning(.*)\n.*WindowGroupLimit.*Partial", plan_of(facts))
+        assert {"order_item_id" in key for key in reduced} == {True, False}
 
 
 def test_a_hot_order_is_split_across_tasks(at_scale, tmp_path):

@@ -31,7 +31,7 @@ _CORRECTED_GROUPS = (("seller_state", "customer_state"), ("seller_id",))
 
 # How much evidence, in units of the loss's curvature, it takes to move an effect half way.
 _DAYS_PRIOR = 15.0
-_RISK_PRIOR = 3.0
+_RISK_PRIOR = 5.0
 
 _LONGEST_PROMISE_DAYS = 120
 _LONGEST_LOG_DAYS = 16.0

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import time_literal
 from tillhouse.operators.cleaning import clean_valid, cleaned_column
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import forget_partitioning, lookup
 from tillhouse.sources.catalog import ORDERS
 from tillhouse.sources.raw import RawData
 
@@ -23,9 +23,10 @@ def bought_after(raw_orders: DataFrame, mark: datetime | None) -> DataFrame:
     return raw_orders.where(cleaned_column(ORDERS, "order_purchase_timestamp") > time_literal(mark))
 
 
-def of_orders(raw_rows: DataFrame, orders: DataFrame) -> DataFrame:
-    """Raw items or payments whose untrimmed ``order_id`` names one of the cleaned orders."""
-    return lookup(raw_rows, orders.select("order_id").distinct(), "order_id", "left_semi")
+def of_orders(rows: DataFrame, orders: DataFrame) -> DataFrame:
+    """The rows whose ``order_id``, exactly as it stands, names one of the cleaned orders."""
+    matching = lookup(rows, orders.select("order_id").distinct(), "order_id", "left_semi")
+    return forget_partitioning(matching, "order_id")
 
 
 def mark_after_loading(raw: RawData, last_export: int | None = None) -> datetime | None:

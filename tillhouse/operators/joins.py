@@ -6,16 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def lookup(
-    many: DataFrame, one: DataFrame, key: str | Sequence[str], how: str = "inner"
-) -> DataFrame:
+def lookup(many: DataFrame, one: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a frame that has one row per key, such that Spark can split a hot key.
 
     Adaptive execution broadcasts ``one`` if its measured size is small, and otherwise spreads an
     oversized partition of ``many`` over several tasks. It can only do that if both sides come
     straight from a shuffle. But ``one`` has usually just been deduplicated or aggregated by the key,
-    and a plain join would reuse that partitioning. Wrapping its key in a neutral expression gives
-    it a shuffle of its own.
+    and a plain join would reuse that partitioning instead.
     """
     names = [key] if isinstance(key, str) else list(key)
-    return many.join(one.withColumns({name: F.greatest(name, name) for name in names}), names, how)
+    return many.join(forget_partitioning(one, *names), names, how)
+
+
+def forget_partitioning(rows: DataFrame, *key: str) -> DataFrame:
+    """The same rows, for which the next step that groups or joins by the key plans its own shuffle.
+
+    Unlike ``repartition``, that shuffle can be preceded by a map-side reduction, be split where it
+    is skewed, or give way to a broadcast.
+    """
+    return rows.withColumns({name: F.greatest(name, name) for name in key})

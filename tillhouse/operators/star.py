@@ -19,6 +19,7 @@ from tillhouse.storage.schema import FACT_ORDERS
 
 DELIVERED = "delivered"
 DEFAULT_DATE_KEY = 19700101
+ITEM_KEY = ("order_id", "order_item_id")
 
 # Item columns that a fact must have, and that validation lets through without a usable value.
 FACT_NUMBERS = ("order_item_id", "price", "freight_value")
@@ -110,17 +111,18 @@ def screen_items(raw_items: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def screened_facts(items: DataFrame) -> DataFrame:
-    """The facts of screened items."""
-    return to_facts(items.where(F.isnull(REASON) & F.isnull(UNUSABLE_COLUMN)))
+    """The facts of screened items, each traced to the version of its order.
 
+    The items should be cached. They are then not shuffled again unless a hot order had to be split.
+    """
+    loadable = items.where(F.isnull(REASON) & F.isnull(UNUSABLE_COLUMN))
+    return latest(loadable, *ITEM_KEY).select(*_fact_columns())
 
-def to_facts(items_with_order: DataFrame, *more: str) -> DataFrame:
-    """One fact from the last version of each loadable item, traced to its order's version.
 
-    Versions are resolved after the join with the orders because the rows are then already
-    partitioned by order, so the largest table is shuffled once instead of twice.
-    """
-    return latest(items_with_order, "order_id", "order_item_id").select(*_fact_columns(), *more)
+def build_facts(raw_items: DataFrame, orders: DataFrame, *more: str) -> DataFrame:
+    """The facts of cleaned orders, given one row per order, with ``more`` of the orders' columns."""
+    items = latest(loadable_items(raw_items), *ITEM_KEY)
+    return with_order(items, orders, *more).select(*_fact_columns(), *more)
 
 
 @cache
@@ -136,11 +138,6 @@ def _fact_columns() -> tuple[Column, ...]:
     return tuple(derived.get(name, F.col(name)).alias(name) for name in FACT_ORDERS.stored_columns)
 
 
-def build_facts(raw_items: DataFrame, orders: DataFrame, *more: str) -> DataFrame:
-    """The facts of cleaned orders, given one row per order, with ``more`` of the orders' columns."""
-    return to_facts(with_order(loadable_items(raw_items), orders, *more), *more)
-
-
 def pair_facts(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Fact rows for every version of a cleaned item with every version of its cleaned order.
 

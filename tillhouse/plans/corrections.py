@@ -42,7 +42,8 @@ def rebuild_facts(raw: RawData, warehouse: Warehouse, orders: DataFrame) -> None
     """Upsert the purchase days and then the facts of cleaned orders, given one row per order."""
     with cached(orders):
         load_dates(warehouse, orders)
-        warehouse.table(FACT_ORDERS).create().upsert(build_facts(raw.rows(ITEMS), orders))
+        facts = build_facts(of_orders(raw.rows(ITEMS), orders), orders)
+        warehouse.table(FACT_ORDERS).create().upsert(facts)
 
 
 def changed_facts(before: DataFrame, after: DataFrame) -> DataFrame:

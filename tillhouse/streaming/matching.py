@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import MONEY, MONEY_TOTAL, money_total
 from tillhouse.operators.cleaning import clean
 from tillhouse.operators.incremental import of_orders
-from tillhouse.operators.star import loadable_items
+from tillhouse.operators.star import ITEM_KEY, loadable_items
 from tillhouse.operators.validation import valid_rows
 from tillhouse.operators.versions import latest
 from tillhouse.runtime import cached, side_by_side
@@ -45,7 +45,7 @@ _SEEN_ORDERS = TableSpec(
 _SEEN_ITEMS = TableSpec(
     name="stream_state/seen_items",
     columns={"order_id": "string", "order_item_id": "int", "price": MONEY},
-    key=("order_id", "order_item_id"),
+    key=ITEM_KEY,
     traced=True,
 )
 

@@ -131,11 +131,7 @@ def _bookings_of(orders: DataFrame, raw_items: DataFrame) -> DataFrame:
     bought = F.col("order_purchase_timestamp")
     earning = orders.where((F.col("order_status") == star.DELIVERED) & bought.isNotNull())
     items = star.loadable_items(of_orders(raw_items, earning))
-    revenue = (
-        latest(items, "order_id", "order_item_id")
-        .groupBy("order_id")
-        .agg(money_total("price").alias("revenue"))
-    )
+    revenue = latest(items, *star.ITEM_KEY).groupBy("order_id").agg(money_total("price").alias("revenue"))
     month = {"year": F.year(bought), "month": F.month(bought)}
     return orders.join(revenue, "order_id", "left").withColumns(month).select(*_BOOKINGS.stored_columns)
 
