@@ -10,9 +10,9 @@ from tests.support import write_archive
 from tillhouse.sources.catalog import ORDER_TIMES, PRODUCT_FIGURES
 
 MISSING = [None, "", "NA", "null", "#N/A N/A", "-1.#IND"]
-PADDING = [" ", "\t", "\xa0", "\n", "\r\n", "　", "  "]
+PADDING = [" ", "\t", "\xa0", "\n", "\r\n", "\u3000", "\u2028 "]
 CITIES = [
-    "porto novo", "PORTO  NOVO", "vila d'ém-KA 2a", "são joão", 'a "quoted", town', "back\\slash\\",
+    "porto novo", "PORTO  NOVO", "vila d'ém-KA 2a", "sa\u0303o joão", 'a "quoted", town', "back\\slash\\",
     "two\nlines", "car\rriage", "#hash", '"', "👍 city", "   ", "x" * 3000,
 ]
 STATES = ["SP", "sp", "RJ", "RJ", "mg", "é👍", "S", "SPA", "  "]
@@ -32,7 +32,7 @@ FILES = {
     "plain.csv": [
         "",
         "  ",
-        "﻿customer_id,customer_unique_id,customer_zip_code_prefix,customer_city,customer_state",
+        "\ufeffcustomer_id,customer_unique_id,customer_zip_code_prefix,customer_city,customer_state",
         'c1,u1,007," a, ""b"" ",sp',
         'c1,u2,NA,"NA", rj ,surplus',
         "",
@@ -66,7 +66,7 @@ def write_odd_archive(folder: Path, seed: int = 7) -> str:
         return chance.choice(PADDING) + value + chance.choice(PADDING) if luck < 0.12 else value
 
     def some_id(prefix: str, count: int) -> str | None:
-        return pick([f"{prefix}{n}" for n in range(count)] + [f"{prefix.upper()}1", "  ", "￮", "👍"])
+        return pick([f"{prefix}{n}" for n in range(count)] + [f"{prefix.upper()}1", "  ", "\uffee", "👍"])
 
     def moment(month: int) -> str | None:
         day, hour = chance.randint(1, 28), chance.randint(0, 23)

@@ -8,7 +8,7 @@ def test_spellings_are_merged_and_different_cities_are_not(spark):
     addresses = [
         ("são brano", "SP", "1000", 9),
         ("sao brano", "SP", "1001", 2),
-        ("são  brano", "SP", None, 1),
+        ("sa\u0303o  brano", "SP", None, 1),
         ("são brano, centro", "SP", "1002", 12),
         ("são bano", "SP", "1003", 1),
         ("são barno", "SP", None, 1),
@@ -27,7 +27,7 @@ def test_spellings_are_merged_and_different_cities_are_not(spark):
     assert {row[:2]: row[2:4] for row in values(merge_city_spellings(star))} == {
         ("SP", "São Brano"): ("São Brano", "canonical"),
         ("SP", "Sao Brano"): ("São Brano", "variant"),
-        ("SP", "SãO  Brano"): ("São Brano", "variant"),
+        ("SP", "Sa\u0303O  Brano"): ("São Brano", "variant"),
         ("SP", "São-Brano"): ("São Brano", "variant"),
         ("SP", "São Brano, Centro"): ("São Brano", "district"),
         ("SP", "São Bano"): ("São Brano", "slip"),

@@ -22,7 +22,8 @@ def data_dir(request):
     ],
 )
 def test_distinct_counts(spark, data_dir, query, statement):
-    for found, exact in zip(values(query(spark, data_dir)), sorted(sql_rows(data_dir, statement)), strict=True):
+    exact_rows = sorted(sql_rows(data_dir, statement))
+    for found, exact in zip(values(query(spark, data_dir)), exact_rows, strict=True):
         assert found[:2] == exact[:2]
         for estimate, count in zip(found[2:], exact[2:], strict=True):
             assert estimate >= 1
@@ -58,7 +59,7 @@ def test_heavy_keys(spark, data_dir):
 
 
 def test_heavy_keys_among_far_more_values_than_the_sketch_holds(spark):
-    seller = "CASE WHEN id % 3 = 0 THEN '' WHEN id % 3 = 1 THEN string(id % 499 div 3) ELSE concat('x', id) END"
+    seller = "CASE id % 3 WHEN 0 THEN '' WHEN 1 THEN string(id % 499 div 3) ELSE concat('x', id) END"
     rows = spark.range(0, 600_000, 1, 5).selectExpr(f"{seller} AS seller_id")
     counts = rows.groupBy("seller_id").count().where("count > 1")
     exact = {("seller_id", value): count for value, count in counts.collect()}

@@ -37,7 +37,8 @@ def test_missing_tokens_count_only_untrimmed_and_in_their_own_case(check):
 
 
 def test_trim_strips_what_python_strips(check):
-    check(text.trim, {value: value.strip() for value in random_texts(text.WHITE_SPACE + "a~!é​\0à👍" * 4)})
+    texts = random_texts(text.WHITE_SPACE + "a~!é\u200b\0à👍" * 4)
+    check(text.trim, {value: value.strip() for value in texts})
 
 
 def test_title_case_capitalises_every_run_of_letters(check):
@@ -45,7 +46,7 @@ def test_title_case_capitalises_every_run_of_letters(check):
         runs = ["".join(run) for _, run in groupby(value, str.isalpha)]
         return "".join(run[0].upper() + run[1:].lower() if run.isalpha() else run for run in runs)
 
-    expected = {value: by_hand(value) for value in random_texts("aZéÇãжЖ  '-2_́\tⅧ")}
+    expected = {value: by_hand(value) for value in random_texts("aZéÇãжЖ  '-2_\u0301\tⅧ")}
     check(text.title_case, {**expected, "vila d'ém-KA 2a": "Vila D'Ém-Ka 2A", None: None})
 
 
@@ -61,7 +62,8 @@ def test_numbers_are_exactly_the_decimal_forms(check):
             return None
 
     refused = ["inf", "NaN", "Infinity", "1d", "1f", "0x1p3", "12,50", "$5", "٣", "1_0", "\x011", "1\x01"]
-    check(numbers.to_number, {**{v: by_hand(v) for v in random_texts("0119..+-eE ")}, **dict.fromkeys(refused)})
+    expected = {value: by_hand(value) for value in random_texts("0119..+-eE ")}
+    check(numbers.to_number, {**expected, **dict.fromkeys(refused)})
 
 
 def test_integers_are_whole_and_fit_32_bits(check):

@@ -39,7 +39,8 @@ def test_a_failing_kpi_is_reported_and_the_others_still_run(spark, warehouse, ca
     def broken(star):
         return kpis.top_sellers(star).withColumn("seller_city", F.raise_error("broken on purpose"))
 
-    load(RawRows(spark, customers=[customer()], sellers=[seller()], orders=[order()], items=[item()]), warehouse)
+    raw = RawRows(spark, customers=[customer()], sellers=[seller()], orders=[order()], items=[item()])
+    load(raw, warehouse)
     sections = {**kpis.SECTIONS, "top_sellers": replace(kpis.SECTIONS["top_sellers"], compute=broken)}
     report = kpis.kpi_report(warehouse, sections)
     assert list(report.failures) == ["top_sellers"]

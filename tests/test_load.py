@@ -58,7 +58,7 @@ def test_a_load_stores_the_whole_star_and_a_rerun_only_adds_to_the_logs(spark, w
 
 def test_only_orders_strictly_after_the_mark_are_taken(warehouse):
     first = [order("first"), order("undated", bought="junk")]
-    later = [order(name, f"2024-01-10 {clock}") for name, clock in [("at", "10:00:00"), ("after", "10:00:01")]]
+    later = [order("at", "2024-01-10 10:00:00"), order("after", "2024-01-10 10:00:01")]
     items = [item(name) for name in ("first", "undated", "at", "after", "undated too")]
     load_sales(warehouse, first, items)
     result = load_sales(warehouse, [*first, *later, order("undated too", bought="junk")], items)
@@ -92,7 +92,8 @@ def test_a_load_after_a_damaged_mark_repairs_what_the_mark_held_back(warehouse):
     before = warehouse.facts
     # These made-up bytes no longer match the file's checksum.
     Path(warehouse.marks.entry(0).path).write_bytes(b"\xff\xfe")
-    load_sales(warehouse, [order(status="shipped"), order(), order("late", "2024-01-01")], [item(), item("late")])
+    orders = [order(status="shipped"), order(), order("late", "2024-01-01")]
+    load_sales(warehouse, orders, [item(), item("late")])
     changes = values(changed_facts(before, warehouse.facts), "fact_key", "change", "old_status")
     assert changes == [("late_1", "added", None), ("o1_1", "changed", "shipped")]
     assert warehouse.read_mark() == MARK
@@ -157,7 +158,8 @@ def test_the_audit_counts_what_reaches_validation(spark, request, archive):
 
 def test_backfills_and_corrections_are_repeatable_and_leave_the_mark(spark, warehouse):
     orders = [order(), order("june", "2023-06-30 23:59:59"), order("july", "2023-07-01", batch_no=2)]
-    raw = RawRows(spark, orders=orders, items=[item(), item("june"), item("july"), item(price="7", batch_no=2)])
+    items = [item(), item("june"), item("july"), item(price="7", batch_no=2)]
+    raw = RawRows(spark, orders=orders, items=items)
     load_sales(warehouse, orders[:1], [item()])
     for _ in range(2):
         backfill(raw, warehouse, date(2023, 6, 1), date(2023, 7, 1))
@@ -173,7 +175,8 @@ def test_exporting_again_replaces_the_wide_table(spark, tmp_path):
     for name in ("first", "second"):
         star = DerivedStar(RawRows(spark, orders=[order(name)], items=[item(name)], sellers=[seller()]))
         table = export_wide_facts(star, str(tmp_path))
-    assert values(table.read(), "fact_key", "seller_state", "product_category_name") == [("second_1", "RJ", None)]
+    exported = values(table.read(), "fact_key", "seller_state", "product_category_name")
+    assert exported == [("second_1", "RJ", None)]
 
 
 def test_only_payments_of_new_orders_are_quarantined(spark, warehouse):

@@ -78,7 +78,8 @@ def test_a_single_training_example_is_enough(spark, promised, risk):
         order("old", arrived="2024-01-13 10:00:00", promised=promised),
         order("new", "2024-08-01", arrived="2024-08-09", promised="2024-08-05"),
     ]
-    star, cutoff = DerivedStar(RawRows(spark, orders=orders, items=[item("old"), item("new")])), date(2024, 7, 1)
+    star = DerivedStar(RawRows(spark, orders=orders, items=[item("old"), item("new")]))
+    cutoff = date(2024, 7, 1)
     assert values(predict_delivery_days(star, cutoff)) == [("new_1", 8, pytest.approx(3))]
     assert values(predict_late_risk(star, cutoff)) == [("new", True, risk)]
 
@@ -105,7 +106,8 @@ def test_products_without_figures_get_a_category_if_any_is_known(spark, category
 def test_segments_are_tight_clusters_numbered_by_spending(spark, request, archive):
     data_dir = request.getfixturevalue(archive)
     rows = values(queries.buyer_segments(spark, data_dir))
-    assert [row[:4] for row in rows] == sorted((r[0], r[5], r[1], r[2]) for r in sql_rows(data_dir, BUYER_VALUE))
+    buyers = sorted(sql_rows(data_dir, BUYER_VALUE))
+    assert [row[:4] for row in rows] == [(who, days, count, spent) for who, count, spent, *_, days in buyers]
 
     points = np.array([(days, np.log(orders), np.log1p(float(spent))) for _, days, orders, spent, _ in rows])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
@@ -121,5 +123,5 @@ def test_segments_are_tight_clusters_numbered_by_spending(spark, request, archiv
 @pytest.mark.parametrize(("spent", "segments"), [([], []), ([5, 5], [1, 1]), ([90, 5, 90], [2, 1, 2])])
 def test_fewer_distinct_buyers_than_segments(spark, spent, segments):
     schema = "customer_unique_id string, recency_days int, order_count long, revenue decimal(20,2)"
-    buyers = frame(spark, schema, [(f"u{place}", 3, 1, Decimal(amount)) for place, amount in enumerate(spent)])
+    buyers = frame(spark, schema, [(f"u{n}", 3, 1, Decimal(amount)) for n, amount in enumerate(spent)])
     assert [row[-1] for row in values(segment_buyers(buyers))] == segments

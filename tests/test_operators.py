@@ -32,8 +32,8 @@ def test_history_does_not_depend_on_how_a_key_is_sliced(spark, slice_rows):
         starts = [(value, next(run)[1]) for value, run in groupby(own, lambda row: row[3])]
         for number, ((value, since), (_, until)) in enumerate(pairwise([*starts, (None, None)]), start=1):
             expected.append((key, number, value, since, until))
-    found = history(frame(spark, "id string, batch_no int, row_id long, v string", rows), "id", ["v"], slice_rows)
-    assert values(found) == expected
+    versions = frame(spark, "id string, batch_no int, row_id long, value string", rows)
+    assert values(history(versions, "id", ["value"], slice_rows)) == expected
 
 
 def test_exact_quantiles_equal_those_of_the_sorted_values(spark):
@@ -69,7 +69,9 @@ def test_components_join_long_chains_cycles_and_hubs(spark):
     assert values(connected_components(frame(spark, "a int, b int", links))) == expected
 
 
-@pytest.mark.parametrize(("minimum", "large_basket", "block_size"), [(3, 16, 1024), (3, 1, 4), (1, 3, 5), (4, 6, 9)])
+@pytest.mark.parametrize(
+    ("minimum", "large_basket", "block_size"), [(3, 16, 1024), (3, 1, 4), (1, 3, 5), (4, 6, 9)]
+)
 def test_frequent_pairs_are_exact_whatever_is_held_back(spark, minimum, large_basket, block_size):
     chance = random.Random(8)
     sizes = [70, 60, 60, 40, 20, *(chance.randint(1, 8) for _ in range(60))]
@@ -88,5 +90,6 @@ def test_frequent_pairs_are_exact_whatever_is_held_back(spark, minimum, large_ba
 
 def test_a_huge_basket_is_never_paired_up(spark):
     # All 100,000 items are frequent and share one basket, whose five billion pairs would never finish.
-    lines = spark.range(100_000).selectExpr("explode(array(-1, id div 2 * 2, id div 2 * 2 + 1)) basket", "id item")
+    baskets = "explode(array(-1, id div 2 * 2, id div 2 * 2 + 1)) AS basket"
+    lines = spark.range(100_000).selectExpr(baskets, "id AS item")
     assert frequent_pairs(lines, 3).count() == 50_000

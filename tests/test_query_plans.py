@@ -75,7 +75,8 @@ def test_a_hot_order_is_split_across_tasks(at_scale, tmp_path):
 
 
 def test_scans_read_only_the_columns_and_exports_needed(at_scale, odd_archive):
-    columns_read = " ".join(re.findall("ReadSchema: .*", plan_of(analytics.top_sellers(at_scale, odd_archive))))
+    plan = plan_of(analytics.top_sellers(at_scale, odd_archive))
+    columns_read = " ".join(re.findall("ReadSchema: .*", plan))
     assert not re.search("shipping_limit_date|order_approved_at|order_delivered|zip_code", columns_read)
     assert "LessThanOrEqual(batch_no,5)" in plan_of(Archive(at_scale, odd_archive).up_to(5).rows(ORDERS))
 

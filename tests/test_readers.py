@@ -25,7 +25,7 @@ def put(folder, name: str, content: str | bytes) -> None:
 
 def test_any_text_survives_the_round_trip(spark, exports):
     chance = random.Random(3)
-    alphabet = ['"', "\\", ",", "\n", "\r", "\r\n", " ", "\t", "a", "#", "\0", "﻿", "\xa0", "👍"]
+    alphabet = ['"', "\\", ",", "\n", "\r", "\r\n", " ", "\t", "a", "#", "\0", "\ufeff", "\xa0", "👍"]
     texts = ["".join(chance.choices(alphabet, k=chance.randint(1, 6))) for _ in range(3000)]
     raw = RawRows(spark, customers=[customer(text, state=text[::-1]) for text in [*texts, "x" * 100_000]])
     exports.deliver(raw.delivered(CUSTOMERS), CUSTOMERS, "first")
@@ -34,7 +34,7 @@ def test_any_text_survives_the_round_trip(spark, exports):
 
 @pytest.mark.parametrize("multi_line", [True, False])
 def test_columns_are_bound_by_name_in_every_delivery(spark, tmp_path, multi_line):
-    put(tmp_path, "sellers/a [1].csv", "﻿seller_state,note,seller_id\r\nSP,x, s1\r\nNA,y,s2\r\n")
+    put(tmp_path, "sellers/a [1].csv", "\ufeffseller_state,note,seller_id\r\nSP,x, s1\r\nNA,y,s2\r\n")
     put(tmp_path, "sellers/b.csv.gz", gzip.compress(b'\n"seller_id",seller_state,seller_city\ns3,RJ\n'))
     put(tmp_path, "sellers/c.csv", "seller_id,SELLER_STATE,seller_id,\ns4,MG,other,\n")
     put(tmp_path, "sellers/d.csv", "")

@@ -87,7 +87,7 @@ def test_item_validation(archive, warehouse, rough_ride):
 
 
 def test_order_matching(archive, warehouse, rough_ride):
-    rough_ride(lambda *streams: matching.order_matching(*streams, warehouse), [ORDERS, ITEMS], "order_matches")
+    rough_ride(lambda *both: matching.order_matching(*both, warehouse), [ORDERS, ITEMS], "order_matches")
     stored = warehouse.table(matching.ORDER_MATCHES).read()
     assert_matches_sql(stored, archive.folder, sql.STREAM_ORDERS_AND_ITEMS)
 

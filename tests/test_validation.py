@@ -48,7 +48,8 @@ def test_a_source_without_rules_passes_every_row(spark):
 
 def test_a_rule_can_be_added(spark):
     stricter = replace(ITEMS, checks=(*ITEMS.checks, at_least("freight_value", "Freight")))
-    assert reasons(spark, stricter, [item(), item(freight=None)]) == [None, "Freight less than 0.0 or invalid"]
+    rows = [item(), item(freight=None)]
+    assert reasons(spark, stricter, rows) == [None, "Freight less than 0.0 or invalid"]
 
 
 def test_both_sides_of_the_split_stay_uncleaned(spark):

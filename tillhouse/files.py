@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterator
+from contextlib import closing
 from functools import cached_property
 from uuid import uuid4
 
@@ -50,27 +51,28 @@ class Location:
 
     def first_line(self) -> str | None:
         """The first line that is not blank, up to its line feed. The file may be compressed."""
-        stream = self._file_system.open(self._hadoop_path)
-        try:
-            codecs = self._java("org.apache.hadoop.io.compress.CompressionCodecFactory")
-            if codec := codecs(self._configuration).getCodec(self._hadoop_path):
-                stream = codec.createInputStream(stream)
+        codecs = self._java("org.apache.hadoop.io.compress.CompressionCodecFactory")
+        codec = codecs(self._configuration).getCodec(self._hadoop_path)
+        content = self._file_system.open(self._hadoop_path)
+        with closing(codec.createInputStream(content) if codec else content) as stream:
             as_text = self._java("java.io.InputStreamReader")(stream, "UTF-8")
             lines = self._java("java.util.Scanner")(as_text).useDelimiter("\n")
             while lines.hasNext():
                 if (line := lines.next()).strip():
                     return line
-            return None
-        finally:
-            stream.close()
+        return None
+
+    def row_groups(self) -> int:
+        """How many row groups this Parquet file has. Each is read by one task."""
+        file = self._java("org.apache.parquet.hadoop.util.HadoopInputFile")
+        reader = self._java("org.apache.parquet.hadoop.ParquetFileReader")
+        with closing(reader.open(file.fromPath(self._hadoop_path, self._configuration))) as parquet:
+            return parquet.getRowGroups().size()
 
     def read_text(self) -> str:
         """The whole content of a small UTF-8 file."""
-        stream = self._file_system.open(self._hadoop_path)
-        try:
+        with closing(self._file_system.open(self._hadoop_path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def publish_text(self, text: str) -> None:
         """Create this file so that readers see all of it or nothing.
@@ -79,11 +81,8 @@ class Location:
             FileExistsError: If it is already there. Nothing is ever overwritten.
         """
         draft = Location(self.spark, self.path.rpartition("/")[0]) / f".draft-{uuid4().hex}"
-        stream = self._file_system.create(draft._hadoop_path, False)
-        try:
+        with closing(self._file_system.create(draft._hadoop_path, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         if self.exists() or not self._file_system.rename(draft._hadoop_path, self._hadoop_path):
             raise FileExistsError(f"{self.path} has been written by someone else")
 

@@ -58,12 +58,12 @@ def merge_city_spellings(star: Star, zip_margin: int = 25, dominance: int = 5) -
 
     uses = F.col("customer_count") + F.col("seller_count")
     well_formed = ~F.col("city").rlike(r"\p{M}|\s\s")
-    preference = F.struct("plain", uses, well_formed, F.octet_length("city"), "city")
+    merit = F.struct("plain", uses, well_formed, F.octet_length("city"), "city")
     names = materialize(
         spellings.groupBy("state", "name").agg(
             F.sum(uses).alias("uses"),
-            F.max_by("city", preference).alias("usual_city"),
-            F.max_by("zips", preference).alias("zips"),
+            F.max_by("city", merit).alias("usual_city"),
+            F.max_by("zips", merit).alias("zips"),
         )
     )
     targets = names.join(_slips(names, zip_margin, dominance), ["state", "name"], "left")

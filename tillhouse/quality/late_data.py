@@ -65,7 +65,9 @@ def late_orders(raw: RawData, loaded_export: int) -> DataFrame:
     )
 
 
-def mark_lookback(raw: RawData, loaded_export: int, days: Sequence[int] = (0, 1, 7, 30, 90, 365)) -> DataFrame:
+def mark_lookback(
+    raw: RawData, loaded_export: int, days: Sequence[int] = (0, 1, 7, 30, 90, 365)
+) -> DataFrame:
     """What each of several lookbacks would gain and cost in the load after ``loaded_export``.
 
     A load with a lookback starts that many days before the mark. Of the valid rows that the mark

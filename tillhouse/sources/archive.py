@@ -5,6 +5,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.files import Location
 from tillhouse.runtime import apply_job_settings
 from tillhouse.sources.catalog import Source
 from tillhouse.sources.raw import conform, spread
@@ -44,7 +45,7 @@ class Archive:
 
     def rows(self, source: Source) -> DataFrame:
         """The source's rows, ready for validation."""
-        return conform(spread(self.delivered(source)), source)
+        return conform(spread(self.delivered(source), Location.row_groups), source)
 
     def customer_file_lines(self) -> DataFrame:
         """The unparsed lines of the customer files that affiliated shops have sent."""

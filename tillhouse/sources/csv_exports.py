@@ -135,7 +135,7 @@ class CsvExports:
             rows = rows.withColumn("batch_no", F.lit(layout.implied_batch_no))
         if source.numbered and "row_id" not in names:
             rows = rows.withColumn("row_id", F.monotonically_increasing_id() + 1)
-        return spread(rows, splittable=not self.multi_line)
+        return spread(rows) if self.multi_line else rows
 
 
 def _layout_of(delivery: Location, number: int) -> _Layout | None:

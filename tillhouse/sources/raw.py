@@ -2,11 +2,14 @@
 
 from collections.abc import Callable, Iterable
 from functools import cache, reduce
+from itertools import accumulate
 from typing import Protocol
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.files import Location
 from tillhouse.functions.text import null_if_missing
 from tillhouse.runtime import scanned_bytes
 from tillhouse.sources.catalog import Source
@@ -15,7 +18,6 @@ from tillhouse.sources.catalog import Source
 ABSENT_COLUMN = "absent_column"
 
 _SMALLEST_SHARE_BYTES = 512 * 1024
-_LARGEST_UNSPLIT_BYTES = 64 * 1024 * 1024
 
 
 class RawData(Protocol):
@@ -39,7 +41,7 @@ def conform(rows: DataFrame, source: Source) -> DataFrame:
 def _conformed_columns(source: Source, delivered: frozenset[str]) -> tuple[Column, ...]:
     columns = []
     for field in source.schema:
-        value = (F.col(field.name) if field.name in delivered else F.lit(None)).cast(field.dataType)
+        value = (F.col(field.name) if field.name in delivered else F.lit(None)).try_cast(field.dataType)
         if field.name in source.columns:
             value = null_if_missing(value)
         columns.append(value.alias(field.name))
@@ -47,16 +49,22 @@ def _conformed_columns(source: Source, delivered: frozenset[str]) -> tuple[Colum
     return (*columns, F.lit(absent).cast("string").alias(ABSENT_COLUMN))
 
 
-def spread(scan: DataFrame, splittable: bool = True) -> DataFrame:
+def spread(scan: DataFrame, pieces: Callable[[Location], int] = lambda file: 1) -> DataFrame:
     """Share out the rows of a scan that would leave most cores idle.
 
-    A multi-line CSV file and a Parquet row group are each read by one task, and cleaning rows costs
-    several times as much as moving them. Scans of many files, of large files that Spark can split,
-    or of very little data stay as they are.
+    Cleaning rows costs several times as much as moving them, so a shuffle pays where a few tasks
+    would have to do all of it. Scans of many pieces, or of very little data, stay as they are.
+
+    Args:
+        scan: Rows read straight from files.
+        pieces: How many tasks can share the reading of a file.
     """
-    size = scanned_bytes(scan)
-    tasks = min(scan.sparkSession.sparkContext.defaultParallelism, size // _SMALLEST_SHARE_BYTES)
-    if (splittable and size > _LARGEST_UNSPLIT_BYTES) or tasks <= 2 * len(scan.inputFiles()):
+    spark = scan.sparkSession
+    tasks = min(spark.sparkContext.defaultParallelism, scanned_bytes(scan) // _SMALLEST_SHARE_BYTES)
+    if tasks <= 2:
+        return scan
+    readers = accumulate(pieces(Location(spark, unquote(file))) for file in scan.inputFiles())
+    if any(2 * so_far >= tasks for so_far in readers):
         return scan
     return scan.repartition(tasks, "row_id") if "row_id" in scan.columns else scan.repartition(tasks)
 

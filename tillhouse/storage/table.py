@@ -52,7 +52,7 @@ class Table:
     """A stored table in a folder of its own."""
 
     # Below this size, writing the whole table again costs less than finding the files to change.
-    SMALL_TABLE_BYTES = 64 * 1024 * 1024
+    SMALL_TABLE_BYTES = 16 * 1024 * 1024
 
     def __init__(self, folder: Location, spec: TableSpec):
         self.spark = folder.spark
@@ -233,11 +233,6 @@ class Table:
     def _files_in(self, folder: Location) -> list[str]:
         return sorted(map(_relative, self._reader().load(folder.path).inputFiles()))
 
-    def _files_holding(self, keys: DataFrame, files: Iterable[str]) -> list[str]:
-        stored = self._scan(files).select(*keys.columns, "_metadata.file_path")
-        holding = stored.join(keys, keys.columns, "left_semi").select("file_path").distinct()
-        return [_relative(row.file_path) for row in holding.collect()]
-
 
 def _relative(file_path: str) -> str:
     return file_path[file_path.rindex("write=") :]
