@@ -73,24 +73,24 @@ class Section:
 
     Attributes:
         compute: The KPI.
-        ranked_by: SQL expressions, ascending, that give its rows their positions.
+        ranked_by: A numeric SQL expression that orders its rows, lowest first and ties by label.
         columns: SQL expressions by report column. Other report columns are null.
     """
 
     compute: Callable[[Star], DataFrame]
-    ranked_by: tuple[str, ...]
+    ranked_by: str
     columns: Mapping[str, str]
 
 
 SECTIONS = {
     "revenue_by_month": Section(
         revenue_by_month,
-        ("year", "month"),
-        {"label": "format_string('%04d-%02d', year, month)", "amount": "monthly_revenue"},
+        "year",
+        {"label": "left(string(make_date(year, month, 1)), 7)", "amount": "monthly_revenue"},
     ),
     "top_sellers": Section(
         top_sellers,
-        ("-total_revenue", "seller_id"),
+        "-total_revenue",
         {
             "label": "seller_id",
             "seller_city": "seller_city",
@@ -100,7 +100,7 @@ SECTIONS = {
     ),
     "delivery_time_by_state": Section(
         delivery_time_by_state,
-        ("avg_delivery_time_days", "customer_state"),
+        "avg_delivery_time_days",
         {
             "label": "customer_state",
             "amount": "avg_delivery_time_days",
@@ -109,7 +109,7 @@ SECTIONS = {
     ),
     "orders_by_state": Section(
         orders_by_state,
-        ("-total_orders", "customer_state"),
+        "-total_orders",
         {"label": "customer_state", "order_count": "total_orders"},
     ),
 }
@@ -154,17 +154,17 @@ def kpi_report(warehouse: Warehouse, sections: Mapping[str, Section] = SECTIONS)
     failures = {name: error for name, error in results.items() if isinstance(error, Exception)}
     if len(failures) == len(sections):
         raise ExceptionGroup("Every KPI failed", list(failures.values()))
-    return Report(union_all(results[name] for name in sections if name not in failures), failures)
+    rows = union_all(results[name] for name in sections if name not in failures)
+    position = F.row_number().over(Window.partitionBy("kpi").orderBy("ranked_by", "label"))
+    return Report(rows.select("kpi", position.alias("position"), *_REPORT_COLUMNS), failures)
 
 
 def _section_rows(star: Star, name: str, section: Section) -> DataFrame:
     def value(column: str) -> Column:
         return F.expr(section.columns.get(column, "NULL")).cast(_REPORT_COLUMNS[column])
 
-    # One window over the whole result is fine here: it has a row per month, state or top seller.
-    position = F.row_number().over(Window.orderBy(*map(F.expr, section.ranked_by)))
     return section.compute(star).select(
         F.lit(name).alias("kpi"),
-        position.alias("position"),
+        F.expr(section.ranked_by).cast(MONEY_TOTAL).alias("ranked_by"),
         *(value(column).alias(column) for column in _REPORT_COLUMNS),
     )

@@ -32,40 +32,28 @@ def forecast_revenue(star: Star, start: date, days: int = 28) -> DataFrame:
     def recent(span: int, column: str = "order_count", only: Column | bool = True) -> Column:
         return sum_where((age <= span) & only, column).cast("double")
 
-    history = (
-        daily.where(age > 0)
-        .groupBy("customer_state")
-        .agg(
-            (recent(_LEVEL_DAYS) / _LEVEL_DAYS).alias("level"),
-            recent(_PATTERN_DAYS).alias("pattern_orders"),
-            recent(_PATTERN_DAYS // 2).alias("later_half"),
-            recent(_VALUE_DAYS).alias("orders"),
-            recent(_VALUE_DAYS, "revenue").alias("spent"),
-            *(recent(_PATTERN_DAYS, only=F.weekday("date") == n).alias(f"day_{n}") for n in range(7)),
-        )
+    history = daily.where(age > 0)
+    all_orders, all_spent, later_half, *by_weekday = (
+        total or 0.0
+        for total in history.agg(
+            recent(_VALUE_DAYS),
+            recent(_VALUE_DAYS, "revenue"),
+            recent(_PATTERN_DAYS // 2),
+            *(recent(_PATTERN_DAYS, only=F.weekday("date") == day) for day in range(7)),
+        ).first()
     )
+    growth = (later_half + _PRIOR_ORDERS) / (sum(by_weekday) - later_half + _PRIOR_ORDERS)
+    rhythm = [(7 * orders + _PRIOR_ORDERS) / (sum(by_weekday) + _PRIOR_ORDERS) for orders in by_weekday]
+    prior_spent = _PRIOR_ORDERS * all_spent / max(all_orders, 1)
 
-    def overall(column: str) -> Column:
-        # This window has one row per state.
-        return F.sum(column).over(Window.partitionBy())
-
-    usual_value = F.zeroifnull(F.try_divide(overall("spent"), overall("orders")))
-    earlier_half = overall("pattern_orders") - overall("later_half")
-    rhythm = (
-        (7 * overall(f"day_{n}") + _PRIOR_ORDERS) / (overall("pattern_orders") + _PRIOR_ORDERS)
-        for n in range(7)
-    )
-    fitted = history.withColumns(
-        {
-            "value": (F.col("spent") + _PRIOR_ORDERS * usual_value) / (F.col("orders") + _PRIOR_ORDERS),
-            "growth": (overall("later_half") + _PRIOR_ORDERS) / (earlier_half + _PRIOR_ORDERS),
-            "rhythm": F.array(*rhythm),
-        }
+    value = (recent(_VALUE_DAYS, "revenue") + prior_spent) / (recent(_VALUE_DAYS) + _PRIOR_ORDERS)
+    fitted = history.groupBy("customer_state").agg(
+        (recent(_LEVEL_DAYS) / _LEVEL_DAYS).alias("level"), value.alias("value")
     )
 
     # The level describes the middle of its span, and growth is per half of the pattern's span.
-    growth_since = F.pow("growth", (F.col("ahead") + _LEVEL_DAYS / 2) / (_PATTERN_DAYS / 2))
-    orders = F.col("level") * growth_since * F.get("rhythm", F.weekday("date"))
+    growth_since = F.pow(growth, (F.col("ahead") + _LEVEL_DAYS / 2) / (_PATTERN_DAYS / 2))
+    orders = F.col("level") * growth_since * F.get(F.lit(rhythm), F.weekday("date"))
     return (
         fitted.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .withColumn("date", F.date_add(F.lit(start), "ahead"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from tillhouse.functions.numbers import to_integer, to_money, to_number
-from tillhouse.functions.text import category_label, city_name, lower_code, trim, upper_code
+from tillhouse.functions.text import MISSING_TOKENS, category_label, city_name, lower_code, trim, upper_code
 from tillhouse.functions.times import to_time
 
 Cleaner = Callable[[Column], Column]
@@ -60,6 +60,7 @@ class Source:
         checks: Further rules, applied after the required columns.
         key: The id column, for sources in which a later row replaces an earlier one.
         numbered: Whether its rows carry a ``row_id``. All rows carry a ``batch_no``.
+        missing_tokens: The spellings that it uses for "no value".
     """
 
     name: str
@@ -69,6 +70,7 @@ class Source:
     checks: tuple[Rule, ...] = ()
     key: str | None = None
     numbered: bool = True
+    missing_tokens: tuple[str, ...] = MISSING_TOKENS
 
     @property
     def rules(self) -> tuple[Rule, ...]:

@@ -42,7 +42,7 @@ def parse_file_lines(lines: DataFrame, source: Source) -> DataFrame:
         .select(
             "row_id",
             "file_name",
-            *(null_if_missing(_unquote(F.col(name))).alias(name) for name in source.columns),
+            *(null_if_missing(_unquote(F.col(n)), source.missing_tokens).alias(n) for n in source.columns),
             F.lit(None).cast("int").alias("batch_no"),
             F.coalesce(*absent, F.lit(None).cast("string")).alias(ABSENT_COLUMN),
         )

@@ -43,7 +43,7 @@ def _conformed_columns(source: Source, delivered: frozenset[str]) -> tuple[Colum
     for field in source.schema:
         value = (F.col(field.name) if field.name in delivered else F.lit(None)).try_cast(field.dataType)
         if field.name in source.columns:
-            value = null_if_missing(value)
+            value = null_if_missing(value, source.missing_tokens)
         columns.append(value.alias(field.name))
     absent = next((name for name in source.required if name not in delivered), None)
     return (*columns, F.lit(absent).cast("string").alias(ABSENT_COLUMN))
