@@ -32,6 +32,7 @@ def test_load_then_ask(run):
     assert all(text in report for text in ("2024-03", "19.90", "Vila Alta", "SP"))
     assert "Tuesday" in run("report", "OUT", "revenue_by_weekday")[1]
     assert "o1_1" in run("sql", "OUT", "SELECT fact_key FROM fact_orders WHERE purchase_month = 202403")[1]
+    assert "sellers" in run("sql", "OUT", "SELECT source_table FROM run_audit")[1]
     assert "c1" in run("check", "IN", "repeated_keys")[1]
 
 

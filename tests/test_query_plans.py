@@ -27,6 +27,7 @@ def at_scale(spark):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.maxMetadataStringLength": "10000",
     }
@@ -66,10 +67,8 @@ def test_versions_of_orders_and_items_are_reduced_before_their_shuffle(at_scale,
 
 def test_a_hot_order_is_split_across_tasks(at_scale, tmp_path):
     items = [item("hot", str(number)) for number in range(4000)] + [item(f"o{n}") for n in range(100)]
-    data_dir = write_archive(tmp_path, orders=[order("hot"), *(order(f"o{n}") for n in range(100))])
-    delivered = RawRows(at_scale, items=items).delivered(ITEMS)
-    delivered.repartition(4).write.mode("overwrite").parquet(f"{data_dir}/{ITEMS.archive_table}.parquet")
-    facts = operators.fact_orders(at_scale, data_dir)
+    orders = [order("hot"), *(order(f"o{n}") for n in range(100))]
+    facts = operators.fact_orders(at_scale, write_archive(tmp_path, orders=orders, items=items))
     assert len(facts.collect()) == len(items)
     assert "skew=true" in plan_of(facts)
 

@@ -20,8 +20,8 @@ MONTHLY_BUYERS = TableSpec(
 # 2^14 HyperLogLog registers: 16 KiB per sketch, for a standard error of 0.8%.
 _HLL_BITS = 14
 
-# Quantiles are off by at most one ten-thousandth of the rows in rank.
-_QUANTILE_ACCURACY = 10_000
+# Quantiles are off by at most one two-thousandth of the rows in rank.
+_QUANTILE_ACCURACY = 2_000
 
 # Frequent-item sketches are first merged in this many groups, so that no task merges them all.
 _MERGE_GROUPS = 256

@@ -128,7 +128,7 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a Spark SQL query over the five star tables."""
+    """Run a Spark SQL query over the star tables, the audit and the quarantines."""
     _existing(spark, args).register_views()
     _present(spark.sql(args.query), args)
 

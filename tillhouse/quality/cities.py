@@ -1,6 +1,7 @@
 """Map the spellings of a city that survive cleaning to one name."""
 
 import unicodedata
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -92,36 +93,46 @@ def _fold(city: Column) -> Column:
 
 
 def _slips(names: DataFrame, zip_margin: int, dominance: int) -> DataFrame:
-    """The names that are typing slips, with the ``meant_city``.
-
-    Names one keystroke apart become equal when at most one letter is dropped from each. A name is
-    compared only with the commonest name under each such key, so pairs are never listed.
-    """
-    name = F.col("name")
-    shortened = F.transform(
-        F.sequence(F.lit(0), F.length(name)),
-        lambda kept: F.concat(F.left(name, kept), F.substr(name, kept + 2)),
+    """The names that are typing slips for a commoner one, with the ``meant_city``."""
+    commonness = F.struct("uses", F.length("name").alias("length"), "name", "usual_city", "zips")
+    described = names.where(F.length("name").between(*_SLIP_LENGTHS)).select(
+        "state", "name", commonness.alias("one")
     )
-    keyed = names.where(F.length(name).between(*_SLIP_LENGTHS)).select(
-        "*", F.explode(F.array_distinct(shortened)).alias("key")
+    key = ["state", "neighbour"]
+    others = described.toDF(*key, "other")
+    # Spark underrates the size of exploded rows. A semi join cannot be tempted to broadcast them.
+    existing = lookup(_one_keystroke_away(described), others, key, "left_semi")
+    neighbours = (
+        existing.join(others, key)
+        .where(F.col("one.name") != F.col("other.name"))
+        .select("state", F.least("one", "other").alias("slip"), F.greatest("one", "other").alias("meant"))
     )
-    candidate = F.struct("uses", F.length(name).alias("length"), "name", "usual_city", "zips")
-    commonest = keyed.groupBy("state", "key").agg(F.max(candidate).alias("meant"))
-
-    meant = F.col("meant")
-    one_keystroke = (F.levenshtein(name, meant["name"]) == 1) | (
-        F.array_sort(F.split(name, "")) == F.array_sort(F.split(meant["name"], ""))
-    )
-    same_numbers = F.regexp_replace(name, r"\D", "") == F.regexp_replace(meant["name"], r"\D", "")
-    nearby = F.col("zips")[1].between(meant["zips"][0] - zip_margin, meant["zips"][2] + zip_margin)
-    plausible = F.coalesce(nearby, meant["uses"] >= dominance * F.col("uses"))
+    slip, meant = F.col("slip"), F.col("meant")
+    nearby = slip["zips"][1].between(meant["zips"][0] - zip_margin, meant["zips"][2] + zip_margin)
     slips = materialize(
-        lookup(keyed, commonest, ["state", "key"])
-        .where((name != meant["name"]) & one_keystroke & same_numbers & plausible)
-        .groupBy("state", "name")
-        .agg(F.max("meant").alias("meant"))
+        neighbours.where(F.coalesce(nearby, meant["uses"] >= dominance * slip["uses"]))
+        .groupBy("state", slip["name"].alias("name"))
+        .agg(F.max(meant).alias("meant"))
         .select("state", "name", meant["name"].alias("target"), meant["usual_city"].alias("meant_city"))
     )
     # A slip of a slip stays apart, so that every canonical name maps to itself.
-    merged_away = slips.select("state", name.alias("target"))
+    merged_away = slips.select("state", F.col("name").alias("target"))
     return slips.join(merged_away, ["state", "target"], "left_anti").drop("target")
+
+
+def _one_keystroke_away(names: DataFrame) -> DataFrame:
+    """Each name with every ``neighbour`` that dropping, replacing or swapping one letter gives.
+
+    Looking these up finds all close names without comparing names in pairs. An added letter is found
+    from the other name's side. Digits are never edited, since they tell numbered districts apart.
+    """
+    place = F.col("place")
+    letter, following = F.substring("name", place, 1), F.substring("name", place + 1, 1)
+    swap = "swap"
+    edited = F.when(F.col("edit") == swap, F.concat(following, letter)).otherwise(F.concat("edit", following))
+    return (
+        names.withColumn("place", F.explode(F.sequence(F.lit(1), F.length("name"))))
+        .where(~letter.between("0", "9"))
+        .withColumn("edit", F.explode(F.lit([swap, "", *ascii_lowercase])))
+        .withColumn("neighbour", F.concat(F.left("name", place - 1), edited, F.substr("name", place + 2)))
+    )

@@ -82,10 +82,20 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The copy outlives any executor, cuts the lineage and gives the optimizer its true size.
     """
-    spark = rows.sparkSession
-    path = (scratch_folder(spark, "step") / "rows").path
+    return _written_to(scratch_folder(rows.sparkSession, "step"), rows)
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for long-running jobs: the copy is removed after the block."""
+    with scratch_folder(rows.sparkSession, "step") as folder:
+        yield _written_to(folder, rows)
+
+
+def _written_to(folder: ScratchFolder, rows: DataFrame) -> DataFrame:
+    path = (folder / "rows").path
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def scanned_bytes(scan: DataFrame) -> int:

@@ -75,6 +75,10 @@ class Table:
         """How many changes have been committed since the table was created."""
         return self._current().number
 
+    def has_taken(self, batch: BatchId) -> bool:
+        """Whether a change has already been committed for this micro-batch."""
+        return self._current().includes(batch)
+
     def read(self) -> DataFrame:
         """The table's declared columns as they are now."""
         return self.read_stored().select(*self.spec.columns)
@@ -137,27 +141,21 @@ class Table:
             rows: At most one row per key.
             keep_newer: Keep a stored row that came later in its source than the one offered.
         """
-        current, key = self._current(), list(self.spec.key)
+        current = self._current()
         if not current.files:
             self._commit(current, added=self._write(rows))
             return
-        everything = self._scan(current.files)
-        if scanned_bytes(everything) < self.SMALL_TABLE_BYTES:
-            merged = self._merge(everything, self._conform(rows), keep_newer)
+        stored, offered = self._scan(current.files), self._conform(rows)
+        if scanned_bytes(stored) < self.SMALL_TABLE_BYTES:
+            merged = self._merge(stored, offered, keep_newer)
             self._commit(current, added=self._write(merged), removed=current.files)
             return
-        with cached(self._conform(rows)) as offered:
-            # Counting fills the cache, so the joins below are planned for the true size.
-            if offered.count() == 0:
-                return
-            holding = everything.select(*key, "_metadata.file_path").join(offered, key, "left_semi")
-            touched = [_relative(path) for (path,) in holding.select("file_path").distinct().collect()]
-            stored = self._scan(touched).select(*offered.columns)
-            newest = offered
-            if keep_newer:
-                newest = self._merge(stored.join(offered, key, "left_semi"), offered, keep_newer)
-            merged = stored.join(offered, key, "left_anti").unionByName(newest)
-            self._commit(current, added=self._write(merged, resize=True), removed=touched)
+        with cached(offered):
+            # Counting fills the cache, so the joins that follow are planned for the true size.
+            if offered.count():
+                touched = self._files_holding(offered, stored)
+                merged = self._merge_into_files(touched, offered, keep_newer)
+                self._commit(current, added=self._write(merged, resize=True), removed=touched)
 
     def compact(self) -> None:
         """Rewrite the many small files of frequent small changes into few large ones."""
@@ -172,6 +170,19 @@ class Table:
         winners = top_per_group(both, self.spec.key, [F.desc(name) for name in precedence], 1, "_rank")
         return winners.select(*offered.columns)
 
+    def _files_holding(self, offered: DataFrame, stored: DataFrame) -> list[str]:
+        key = list(self.spec.key)
+        matches = stored.select(*key, "_metadata.file_path").join(offered, key, "left_semi")
+        return [_relative(row.file_path) for row in matches.select("file_path").distinct().collect()]
+
+    def _merge_into_files(self, files: list[str], offered: DataFrame, keep_newer: bool) -> DataFrame:
+        """Like ``_merge``, but the many stored rows whose key is not offered bypass the window."""
+        key, stored = list(self.spec.key), self._scan(files).select(*offered.columns)
+        unaffected = stored.join(offered, key, "left_anti")
+        if keep_newer:
+            offered = self._merge(stored.join(offered, key, "left_semi"), offered, keep_newer)
+        return unaffected.unionByName(offered)
+
     def _current(self) -> _Commit:
         number = self._commits.last_number()
         if number is None:

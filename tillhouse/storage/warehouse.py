@@ -14,7 +14,7 @@ from tillhouse.functions.times import time_literal
 from tillhouse.operators.star import UNUSABLE_COLUMN
 from tillhouse.operators.validation import REASON
 from tillhouse.runtime import apply_job_settings, literal_rows, scratch_folder
-from tillhouse.sources.catalog import ITEMS, Source
+from tillhouse.sources.catalog import ITEMS, SOURCES, Source
 from tillhouse.sources.raw import union_all
 from tillhouse.storage import schema
 from tillhouse.storage.journal import Journal
@@ -23,6 +23,11 @@ from tillhouse.storage.table import BatchId, MissingTableError, Table
 log = logging.getLogger(__name__)
 
 _MARK_FIELD = "last_processed_timestamp"
+_SET_ASIDE = schema.holding_table("set_aside", ITEMS, UNUSABLE_COLUMN)
+
+
+def _quarantine_of(source: Source) -> schema.TableSpec:
+    return schema.holding_table("quarantine", source, REASON)
 
 
 class Warehouse:
@@ -83,18 +88,22 @@ class Warehouse:
         return self.table(schema.DIM_DATE).read()
 
     def register_views(self) -> None:
-        """Make the five star tables, as they are now, available to ``spark.sql`` by name."""
-        for spec in schema.STAR_TABLES:
-            rows = self.table(spec).read_stored().select(*spec.columns, *spec.partitions)
-            rows.createOrReplaceTempView(spec.name)
+        """Make the tables that loads have stored, as they are now, available to ``spark.sql``.
+
+        Views are named after their folder, such as ``fact_orders`` or ``quarantine_items``.
+        """
+        for spec in (*schema.STAR_TABLES, schema.RUN_AUDIT, _SET_ASIDE, *map(_quarantine_of, SOURCES)):
+            if self.table(spec).exists():
+                rows = self.table(spec).read_stored().select(*spec.columns, *spec.partitions)
+                rows.createOrReplaceTempView(spec.name.replace("/", "_"))
 
     def quarantine(self, source: Source) -> Table:
         """The rows of a source that were rejected, raw and with their reason."""
-        return self.table(schema.holding_table("quarantine", source, REASON)).create()
+        return self.table(_quarantine_of(source)).create()
 
     def set_aside(self) -> Table:
         """Valid items that could not become facts, raw and with the column at fault."""
-        return self.table(schema.holding_table("set_aside", ITEMS, UNUSABLE_COLUMN)).create()
+        return self.table(_SET_ASIDE).create()
 
     def audit(self) -> Table:
         """The record counts of every completed run, per source."""

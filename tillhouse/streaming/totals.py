@@ -13,7 +13,7 @@ from tillhouse.operators.cleaning import clean, where_cleaned
 from tillhouse.operators.incremental import of_orders
 from tillhouse.operators.validation import valid_rows
 from tillhouse.operators.versions import arrival, latest
-from tillhouse.runtime import cached
+from tillhouse.runtime import staged
 from tillhouse.sources.catalog import ARRIVAL, ITEMS, ORDERS
 from tillhouse.sources.raw import RawData
 from tillhouse.storage.schema import TableSpec
@@ -63,24 +63,11 @@ def monthly_revenue(raw_orders: DataFrame, raw: RawData, warehouse: Warehouse) -
     totals, bookings = warehouse.table(MONTHLY_REVENUE).create(), warehouse.table(_BOOKINGS).create()
 
     def store(batch: DataFrame, batch_id: BatchId) -> None:
-        with cached(latest(batch, "order_id")) as orders:
-            # Counting fills the cache, so that a small batch is broadcast to the scan of the items.
-            if orders.count():
-                with cached(_bookings_of(orders, raw.rows(ITEMS))) as offered:
-                    rebook(offered, batch_id)
-
-    def rebook(offered: DataFrame, batch_id: BatchId) -> None:
-        booked = bookings.read_stored().join(offered, "order_id", "left_semi")
-        updated = (
-            totals.read()
-            .unionByName(_rebooking(booked, offered))
-            .groupBy("year", "month")
-            .agg(*(F.sum(name).alias(name) for name in ("monthly_revenue", "delivered_orders")))
-            .where(F.col("delivered_orders") > 0)
-        )
-        # Totals first: their difference is only right while the bookings are still the old ones.
-        totals.overwrite(updated, batch_id)
-        bookings.upsert(offered, keep_newer=True)
+        with staged(_bookings_of(batch, raw.rows(ITEMS))) as offered:
+            booked = bookings.read_stored().join(offered, "order_id", "left_semi")
+            # Totals first: their difference is only right while the bookings are still the old ones.
+            totals.overwrite(_per_month(totals.read().unionByName(_rebooking(booked, offered))), batch_id)
+            bookings.upsert(offered, keep_newer=True)
 
     orders = clean(valid_rows(raw_orders, ORDERS), ORDERS)
     needed = orders.select("order_id", "order_status", "order_purchase_timestamp", *ARRIVAL)
@@ -97,10 +84,11 @@ def daily_orders(raw_orders: DataFrame, warehouse: Warehouse) -> StreamJob:
     totals = warehouse.table(DAILY_ORDERS).create()
 
     def store(batch: DataFrame, batch_id: BatchId) -> None:
-        with cached(_per_day(batch)) as days:
-            # Reading the batch commits its state, so it is read even if the totals have it already.
-            days.count()
-            totals.overwrite(_per_day(totals.read().unionByName(days)), batch_id)
+        if totals.has_taken(batch_id):
+            # The batch must still be read, because reading it is what commits its state.
+            batch.write.format("noop").mode("append").save()
+        else:
+            totals.overwrite(_per_day(totals.read().unionByName(batch.drop("order_id"))), batch_id)
 
     bought = F.col("order_purchase_timestamp")
     # All rows of a micro-batch get the same current_timestamp, also when it is run again. So an
@@ -119,6 +107,11 @@ def daily_orders(raw_orders: DataFrame, warehouse: Warehouse) -> StreamJob:
     return StreamJob(sightings, store, warehouse.checkpoint(DAILY_ORDERS), output_mode="update")
 
 
+def _per_month(amounts: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("monthly_revenue", "delivered_orders"))
+    return amounts.groupBy("year", "month").agg(*sums).where(F.col("delivered_orders") > 0)
+
+
 def _per_day(counts: DataFrame) -> DataFrame:
     return counts.groupBy("purchase_date").agg(
         F.sum("order_count").alias("order_count"),
@@ -128,12 +121,14 @@ def _per_day(counts: DataFrame) -> DataFrame:
 
 
 def _bookings_of(orders: DataFrame, raw_items: DataFrame) -> DataFrame:
-    bought = F.col("order_purchase_timestamp")
-    earning = orders.where((F.col("order_status") == star.DELIVERED) & bought.isNotNull())
-    items = star.loadable_items(of_orders(raw_items, earning))
+    """What the last of the given versions of each order adds to the totals."""
+    items = star.loadable_items(of_orders(raw_items, orders))
     revenue = latest(items, *star.ITEM_KEY).groupBy("order_id").agg(money_total("price").alias("revenue"))
-    month = {"year": F.year(bought), "month": F.month(bought)}
-    return orders.join(revenue, "order_id", "left").withColumns(month).select(*_BOOKINGS.stored_columns)
+    bought = F.col("order_purchase_timestamp")
+    earns = (F.col("order_status") == star.DELIVERED) & bought.isNotNull()
+    booking = {"year": F.year(bought), "month": F.month(bought), "revenue": F.when(earns, F.col("revenue"))}
+    priced = latest(orders, "order_id").join(revenue, "order_id", "left")
+    return priced.withColumns(booking).select(*_BOOKINGS.stored_columns)
 
 
 def _rebooking(booked: DataFrame, offered: DataFrame) -> DataFrame:
