@@ -36,6 +36,11 @@ def test_load_then_ask(run):
     assert "c1" in run("check", "IN", "repeated_keys")[1]
 
 
+def test_a_ready_made_query_writes_its_whole_result(run, spark, odd_archive, tmp_path):
+    assert run("query", odd_archive, "watermark_history", "--output", "OUT")[0] == 0
+    assert spark.read.parquet(str(tmp_path / "warehouse")).count() == 5
+
+
 def test_missing_inputs_end_with_an_error_status(run, caplog):
     assert run("load", "IN", "OUT")[0] == 1
     assert run("kpis", "OUT")[0] == 1

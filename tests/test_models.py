@@ -2,18 +2,19 @@
 
 import shutil
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 import duckdb
 import numpy as np
 import pytest
 
-from tests.support import RawRows, frame, item, order, product, sql_rows, values
+from tests.support import RawRows, customer, frame, item, order, product, sql_rows, values
 from tillhouse.analytics.sql import BUYER_VALUE
 from tillhouse.models import queries, sql
 from tillhouse.models.categories import suggest_categories
-from tillhouse.models.delivery import predict_delivery_days, predict_late_risk
+from tillhouse.models.delivery import predict_delivery_days, predict_late_risk, predict_open_order_risk
+from tillhouse.models.forecast import forecast_revenue
 from tillhouse.models.segments import segment_buyers
 from tillhouse.operators.star import DerivedStar
 
@@ -84,6 +85,35 @@ def test_a_single_training_example_is_enough(spark, promised, risk):
     assert values(predict_late_risk(star, cutoff)) == [("new", True, risk)]
 
 
+def test_open_orders_get_the_risk_of_delivered_orders_like_them(spark):
+    def sent(name: str, to: str, **more) -> dict:
+        return order(name, customer_id=to, promised="2024-01-20", **more)
+
+    late_in_ten = {"near": 1, "far": 7}
+    delivered = [
+        sent(f"{to}{n}", to, arrived="2024-01-21" if n % 10 < late else "2024-01-20 23:59:59")
+        for to, late in late_in_ten.items()
+        for n in range(300)
+    ]
+    others = [
+        *(sent(to, to, status="shipped") for to in late_in_ten),
+        sent("given up", "far", status="canceled"),
+        order("no promise", status="shipped"),
+    ]
+    customers = [customer("near", state="SP"), customer("far", state="AM")]
+    star = DerivedStar(RawRows(spark, customers=customers, orders=delivered + others))
+    risks = dict(values(predict_open_order_risk(star), "order_id", "late_probability"))
+    assert risks == pytest.approx({"near": 0.1, "far": 0.7}, abs=0.02)
+
+
+def test_one_bulk_order_barely_moves_the_forecast(spark):
+    start = date(2024, 10, 1)
+    orders = [order(f"o{age}", str(start - timedelta(age))) for age in range(1, 365)]
+    items = [*(item(row["order_id"]) for row in orders), item("o100", "2", price="1000000")]
+    star = DerivedStar(RawRows(spark, customers=[customer()], orders=orders, items=items))
+    assert values(forecast_revenue(star, start), "forecast_revenue") == pytest.approx([10] * 28, rel=0.03)
+
+
 def test_categories_are_learned_from_the_figures(spark, sample_archive):
     rows = queries.category_model(spark, sample_archive).collect()
     train, test = ([row for row in rows if row.split == name] for name in ("train", "test"))

@@ -1,4 +1,5 @@
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
@@ -35,3 +36,15 @@ def test_jobs_side_by_side_all_finish_before_an_error_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, lambda: 1 / 0, lambda: finished.append(spark.range(3).count()))
     assert finished == [3]
+
+
+def test_jobs_side_by_side_inherit_the_callers_properties_but_do_not_share_them(spark):
+    context, both_have_set = spark.sparkContext, Barrier(2, timeout=60)
+
+    def job(name: str) -> tuple[str, str]:
+        context.setLocalProperty("own", name)
+        both_have_set.wait()
+        return context.getLocalProperty("inherited"), context.getLocalProperty("own")
+
+    context.setLocalProperty("inherited", "yes")
+    assert side_by_side(spark, lambda: job("a"), lambda: job("b")) == [("yes", "a"), ("yes", "b")]

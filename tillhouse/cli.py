@@ -1,9 +1,11 @@
 """The command line: ``python -m tillhouse <command>``, or the same under ``spark-submit``."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
 from datetime import date, timedelta
+from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,6 +61,13 @@ SOURCE_CHECKS = {
     )
 }
 
+ARCHIVE_QUERIES = {
+    name: query
+    for package in ("sources", "operators", "plans", "quality", "analytics", "models", "streaming")
+    for name, query in inspect.getmembers(import_module(f"tillhouse.{package}.queries"), inspect.isfunction)
+    if query.__module__.endswith(".queries") and not name.startswith("_")
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
@@ -127,6 +136,11 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> None:
     _present(SOURCE_CHECKS[args.name](_raw(spark, args)), args)
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run one of the ready-made queries on a Parquet archive."""
+    _present(ARCHIVE_QUERIES[args.name](spark, args.archive), args)
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a Spark SQL query over the star tables, the audit and the quarantines."""
     _existing(spark, args).register_views()
@@ -220,6 +234,10 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     streaming.add_argument("--max-bytes-per-batch", help="bound a micro-batch, such as 500g")
 
+    querying = command("query", _query, result)
+    querying.add_argument("archive", help="folder of raw Parquet tables")
+    querying.add_argument("name", choices=ARCHIVE_QUERIES, metavar="name", help="one of %(choices)s")
+
     command("kpis", _kpis, warehouse, result)
     command("report", _report, warehouse, result).add_argument("name", choices=WAREHOUSE_REPORTS)
     command("check", _check, sources, result).add_argument("name", choices=SOURCE_CHECKS)

@@ -6,8 +6,11 @@ coefficients, then each get a correction from their own residuals, computed by a
 shrunk towards zero where they have few examples.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass, field, replace
 from datetime import date
 
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -15,122 +18,187 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.analytics.delivery import ABANDONED
 from tillhouse.analytics.grain import with_customer, with_status
 from tillhouse.functions.times import SECONDS_PER_DAY, is_later_day, seconds_between, time_literal
 from tillhouse.models.features import centre_on, log_of_positive
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.star import DerivedStar, Star, loadable_items
+from tillhouse.operators.star import DELIVERED, DerivedStar, Star, loadable_items
 from tillhouse.operators.versions import arrival, top_per_group
 from tillhouse.runtime import materialize
 from tillhouse.sources.catalog import ITEMS
 
+_BOUGHT = "order_purchase_timestamp"
+_ARRIVED = "order_delivered_customer_date"
+_PROMISED = "order_estimated_delivery_date"
+
 _NUMBERS = ("promised", "weight", "freight", "within_state")
 _CATEGORIES = ("seller_state", "customer_state", "season")
 _CATEGORY_SLOTS = 256
 _CORRECTED_GROUPS = (("seller_state", "customer_state"), ("seller_id",))
 
-# How much evidence, in units of the loss's curvature, it takes to move an effect half way.
-_DAYS_PRIOR = 15.0
-_RISK_PRIOR = 5.0
-
+# A longer promise is taken for a wrong date.
 _LONGEST_PROMISE_DAYS = 120
-_LONGEST_LOG_DAYS = 16.0
 
 
-def predict_delivery_days(star: DerivedStar, cutoff: date) -> DataFrame:
-    """Learn from delivered items bought before the cutoff, and predict those bought from then on.
+@dataclass(frozen=True)
+class Objective:
+    """What a model is fitted for.
 
-    The model is fitted to the logarithm of the days, so it aims at the typical delivery and is not
-    pulled up by the few that go astray.
+    Attributes:
+        regression: Makes the first stage, given its L2 penalty.
+        score: Reads the linear score from that stage's output.
+        expected: The expected label for a score.
+        curvature: The second derivative of the loss, given the expected label.
+        prior: How much summed curvature it takes to move an effect half way from zero.
     """
-    days = F.col("delivery_time_days")
-    delivered = with_status(star.promised_facts).where(days >= 0)
-    count, examples = _examples(delivered, star, cutoff, F.log1p(days), "fact_key", "delivery_time_days")
-    if count:
-        regression = LinearRegression(
-            predictionCol="score", regParam=_DAYS_PRIOR / count, standardization=False
-        )
-        scored = regression.fit(examples.where("training")).transform(examples)
-        scored = _corrected(scored, F.col("label") - F.col("score"), F.lit(1.0), _DAYS_PRIOR)
-    else:
-        scored = _nothing_scored(examples)
-    predicted = F.expm1(F.least(F.greatest("score", F.lit(0.0)), F.lit(_LONGEST_LOG_DAYS)))
-    return scored.select("fact_key", days.alias("actual_days"), predicted.alias("predicted_days"))
-
-
-def predict_late_risk(star: DerivedStar, cutoff: date) -> DataFrame:
-    """Learn from orders bought before the cutoff which arrive late, and score the later ones.
 
-    An order is late if it arrives on a later calendar day than promised. It is described by its
-    first item, if it has any.
-    """
-    arrived, promised = "order_delivered_customer_date", "order_estimated_delivery_date"
-    first_and_latest = [F.asc("order_item_id"), arrival().desc()]
-    first_items = top_per_group(loadable_items(star.raw.rows(ITEMS)), ["order_id"], first_and_latest, 1)
-    delivered = (
-        with_status(star.orders)
-        .dropna(subset=["order_purchase_timestamp", arrived, promised])
-        .withColumn("is_late", is_later_day(F.col(arrived), F.col(promised)))
-        .join(first_items, "order_id", "left")
-    )
-    count, examples = _examples(delivered, star, cutoff, F.col("is_late"), "order_id", "is_late")
-    risk = 1 / (1 + F.exp(-F.col("score")))
-    if count:
-        regression = LogisticRegression(
-            family="binomial", regParam=_RISK_PRIOR / count, standardization=False, maxIter=20, tol=1e-4
-        )
-        scored = regression.fit(examples.where("training")).transform(examples)
-        scored = scored.withColumn("score", vector_to_array(F.col("rawPrediction"))[1])
-        scored = _corrected(scored, F.col("label") - risk, risk * (1 - risk), _RISK_PRIOR)
-    else:
-        scored = _nothing_scored(examples)
-    return scored.select("order_id", "is_late", risk.alias("late_probability"))
-
-
-def _examples(
-    shipments: DataFrame, star: Star, cutoff: date, label: Column, *kept: str
-) -> tuple[int, DataFrame]:
-    """The number of training examples, and all examples with ``features``, ``label``, ``training``."""
-    bought = F.col("order_purchase_timestamp")
-    promised_days = seconds_between(bought, F.col("order_estimated_delivery_date")) / SECONDS_PER_DAY
-    described = lookup(shipments, star.sellers, "seller_id", "left")
-    described = lookup(described, star.products, "product_id", "left")
-    examples = materialize(
-        with_customer(described, star, "left")
+    regression: Callable[[float], Estimator]
+    score: Callable[[], Column]
+    expected: Callable[[Column], Column]
+    curvature: Callable[[Column], Column]
+    prior: float
+
+
+LEAST_SQUARES = Objective(
+    regression=lambda penalty: LinearRegression(regParam=penalty, standardization=False),
+    score=lambda: F.col("prediction"),
+    expected=lambda score: score,
+    curvature=lambda _: F.lit(1.0),
+    prior=15.0,
+)
+
+LOG_LOSS = Objective(
+    regression=lambda penalty: LogisticRegression(
+        family="binomial", regParam=penalty, standardization=False, maxIter=20, tol=1e-4
+    ),
+    score=lambda: vector_to_array(F.col("rawPrediction"))[1],
+    expected=lambda score: 1 / (1 + F.exp(-score)),
+    curvature=lambda risk: risk * (1 - risk),
+    prior=3.0,
+)
+
+
+@dataclass(frozen=True)
+class DeliveryModel:
+    """A fitted model, which can be applied to any shipments that :func:`describe` has prepared."""
+
+    objective: Objective
+    centred: dict[str, Column]
+    regression: Model
+    corrections: dict[tuple[str, ...], DataFrame] = field(default_factory=dict)
+
+    @classmethod
+    def fit(cls, examples: DataFrame, objective: Objective) -> "DeliveryModel | None":
+        """Fit to described shipments that have a ``label`` and an ``importance``; None if there are none."""
+        count, centred = centre_on(examples, _NUMBERS)
+        if not count:
+            return None
+        regression = objective.regression(objective.prior / count).setWeightCol("importance")
+        first_stage = cls(objective, centred, regression.fit(_vectorise(examples, centred)))
+
+        expected, importance = F.col("expected"), F.col("importance")
+        evidence = F.sum(importance * objective.curvature(expected)) + objective.prior
+        newton_step = (F.sum(importance * (F.col("label") - expected)) / evidence).alias("correction")
+        fitted = first_stage.predict(examples)
+        corrections = {group: fitted.groupBy(*group).agg(newton_step) for group in _CORRECTED_GROUPS}
+        return replace(first_stage, corrections=corrections)
+
+    def predict(self, shipments: DataFrame) -> DataFrame:
+        """Add the ``expected`` label to described shipments."""
+        scored = self.regression.transform(_vectorise(shipments, self.centred))
+        scored = scored.withColumn("score", self.objective.score())
+        for group, corrections in self.corrections.items():
+            scored = (
+                lookup(scored, corrections, group, "left")
+                .withColumn("score", F.col("score") + F.zeroifnull("correction"))
+                .drop("correction")
+            )
+        return scored.select(*shipments.columns, self.objective.expected(F.col("score")).alias("expected"))
+
+
+def describe(shipments: DataFrame, star: Star, *kept: Column | str) -> DataFrame:
+    """The ``kept`` columns of items or orders, with what is known about them at purchase."""
+    promised = seconds_between(F.col(_BOUGHT), F.col(_PROMISED)) / SECONDS_PER_DAY
+    known = lookup(shipments, star.sellers, "seller_id", "left")
+    known = lookup(known, star.products, "product_id", "left")
+    return (
+        with_customer(known, star, "left")
         .select(
             *kept,
-            label.cast("double").alias("label"),
-            (bought < time_literal(cutoff)).alias("training"),
-            F.when(promised_days.between(1, _LONGEST_PROMISE_DAYS), F.ln(promised_days)).alias("promised"),
+            _BOUGHT,
+            F.when(promised.between(1, _LONGEST_PROMISE_DAYS), F.ln(promised)).alias("promised"),
             log_of_positive(F.col("product_weight_g")).alias("weight"),
             log_of_positive(F.col("freight_value")).alias("freight"),
             (F.col("seller_state") == F.col("customer_state")).cast("double").alias("within_state"),
-            F.month(bought).cast("string").alias("season"),
+            F.month(_BOUGHT).cast("string").alias("season"),
             "seller_id",
             "seller_state",
             "customer_state",
         )
         .fillna("unknown", ["seller_id", "seller_state", "customer_state"])
     )
-    count, centred = centre_on(examples.where("training"), _NUMBERS)
-    hasher = FeatureHasher(inputCols=list(_CATEGORIES), outputCol="hashed", numFeatures=_CATEGORY_SLOTS)
-    assembler = VectorAssembler(inputCols=[*_NUMBERS, "hashed"], outputCol="features")
-    return count, assembler.transform(hasher.transform(examples.withColumns(centred)))
-
-
-def _corrected(scored: DataFrame, residual: Column, curvature: Column, prior: float) -> DataFrame:
-    """The examples to predict, with one Newton step per route and seller added to their score."""
-    correction = F.sum(residual) / (F.sum(curvature) + prior)
-    training, later = scored.where("training"), scored.where(~F.col("training"))
-    for group in _CORRECTED_GROUPS:
-        corrections = training.groupBy(*group).agg(correction.alias("correction"))
-        later = (
-            lookup(later, corrections, group, "left")
-            .withColumn("score", F.col("score") + F.zeroifnull("correction"))
-            .drop("correction")
-        )
-    return later
 
 
-def _nothing_scored(examples: DataFrame) -> DataFrame:
-    return examples.limit(0).withColumn("score", F.lit(0.0))
+def predict_delivery_days(star: DerivedStar, cutoff: date) -> DataFrame:
+    """Learn from delivered items bought before the cutoff, and predict those bought from then on.
+
+    The model is fitted to the logarithm of the days, so it aims at the typical delivery and is not
+    pulled up by the few that go astray. The items of an order arrive together, so together they count
+    as one example.
+    """
+    days = F.col("delivery_time_days")
+    delivered = with_status(star.promised_facts).where(days >= 0)
+    outcome = (days.alias("actual_days"), F.log1p(days).alias("label"))
+    examples = describe(delivered, star, "fact_key", "order_id", *outcome)
+    earlier, later = _split(examples, F.col(_BOUGHT) < time_literal(cutoff))
+    shares = earlier.groupBy("order_id").agg((1 / F.count("*")).alias("importance"))
+    predicted = _fit_and_predict(materialize(lookup(earlier, shares, "order_id")), later, LEAST_SQUARES)
+    predicted_days = F.greatest(F.expm1("expected"), F.lit(0.0))
+    return predicted.select("fact_key", "actual_days", predicted_days.alias("predicted_days"))
+
+
+def predict_late_risk(star: DerivedStar, cutoff: date) -> DataFrame:
+    """Learn from delivered orders bought before the cutoff which arrive late, and score later ones."""
+    examples = _promised_orders(star).where(F.isnotnull("is_late"))
+    predicted = _fit_and_predict(*_split(examples, F.col(_BOUGHT) < time_literal(cutoff)), LOG_LOSS)
+    return predicted.select("order_id", "is_late", F.col("expected").alias("late_probability"))
+
+
+def predict_open_order_risk(star: DerivedStar) -> DataFrame:
+    """Learn from all delivered orders which arrive late, and score those still on their way."""
+    is_open = ~F.col("order_status").isin(DELIVERED, *ABANDONED)
+    orders = _promised_orders(star).where(is_open | F.isnotnull("is_late"))
+    predicted = _fit_and_predict(*_split(orders, ~is_open), LOG_LOSS)
+    return predicted.select("order_id", "order_status", F.col("expected").alias("late_probability"))
+
+
+def _promised_orders(star: DerivedStar) -> DataFrame:
+    """The orders that have a promised day, each described by its first item if it has one.
+
+    A delivered order ``is_late`` if it arrived on a later calendar day.
+    """
+    first_and_latest = [F.asc("order_item_id"), arrival().desc()]
+    first_items = top_per_group(loadable_items(star.raw.rows(ITEMS)), ["order_id"], first_and_latest, 1)
+    orders = star.orders.dropna(subset=[_BOUGHT, _PROMISED]).join(first_items, "order_id", "left")
+    is_late = F.when(F.col("order_status") == DELIVERED, is_later_day(F.col(_ARRIVED), F.col(_PROMISED)))
+    outcome = (is_late.alias("is_late"), is_late.cast("double").alias("label"))
+    return describe(orders, star, "order_id", "order_status", *outcome, F.lit(1.0).alias("importance"))
+
+
+def _split(described: DataFrame, is_training: Column) -> tuple[DataFrame, DataFrame]:
+    rows = materialize(described)
+    return rows.where(is_training), rows.where(~is_training)
+
+
+def _fit_and_predict(training: DataFrame, others: DataFrame, objective: Objective) -> DataFrame:
+    """Without training rows nothing can be predicted, and the result has no rows."""
+    model = DeliveryModel.fit(training, objective)
+    return model.predict(others) if model else others.limit(0).withColumn("expected", F.lit(0.0))
+
+
+def _vectorise(described: DataFrame, centred: dict[str, Column]) -> DataFrame:
+    hasher = FeatureHasher(inputCols=list(_CATEGORIES), outputCol="hashed", numFeatures=_CATEGORY_SLOTS)
+    numbers = {f"centred_{name}": value for name, value in centred.items()}
+    assembler = VectorAssembler(inputCols=[*numbers, "hashed"], outputCol="features")
+    return assembler.transform(hasher.transform(described.withColumns(numbers)))

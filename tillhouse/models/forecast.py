@@ -18,6 +18,9 @@ _VALUE_DAYS = 364
 # Imaginary average orders added to each estimate, which keep a thin history from swinging it.
 _PRIOR_ORDERS = 100
 
+# A day this many times above its state's median, such as one with a bulk order, is a one-off.
+_ONE_OFF_FACTOR = 8
+
 
 def forecast_revenue(star: Star, start: date, days: int = 28) -> DataFrame:
     """Forecast each state's revenue for ``days`` days from ``start``, using only earlier days.
@@ -32,7 +35,7 @@ def forecast_revenue(star: Star, start: date, days: int = 28) -> DataFrame:
     def recent(span: int, column: str = "order_count", only: Column | bool = True) -> Column:
         return sum_where((age <= span) & only, column).cast("double")
 
-    history = daily.where(age > 0)
+    history = _tamed(daily.where(age > 0))
     all_orders, all_spent, later_half, *by_weekday = (
         total or 0.0
         for total in history.agg(
@@ -65,3 +68,16 @@ def forecast_revenue(star: Star, start: date, days: int = 28) -> DataFrame:
             (orders * F.col("value")).alias("forecast_revenue"),
         )
     )
+
+
+def _tamed(daily: DataFrame) -> DataFrame:
+    """Limit how far one-off days can pull the estimates, by their orders or their order value."""
+
+    def limited(measure: Column) -> Column:
+        median = F.percentile_approx(measure, 0.5).over(Window.partitionBy("customer_state"))
+        return F.least(measure, _ONE_OFF_FACTOR * median)
+
+    orders, order_value = F.col("order_count"), F.col("revenue").cast("double") / F.col("order_count")
+    return daily.withColumns(
+        {"order_count": limited(orders), "revenue": limited(orders) * limited(order_value)}
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics.buyers import buyer_value
 from tillhouse.models.categories import suggest_categories
-from tillhouse.models.delivery import predict_delivery_days, predict_late_risk
+from tillhouse.models.delivery import predict_delivery_days, predict_late_risk, predict_open_order_risk
 from tillhouse.models.forecast import forecast_revenue
 from tillhouse.models.segments import segment_buyers
 from tillhouse.operators.star import archive_star
@@ -25,6 +25,11 @@ def late_delivery_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_late_risk(archive_star(spark, data_dir), TRAINING_CUTOFF)
 
 
+def open_order_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted risk of arriving late for every order that is still on its way."""
+    return predict_open_order_risk(archive_star(spark, data_dir))
+
+
 def category_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested category for every product, learned from sizes and listing figures."""
     return suggest_categories(archive_star(spark, data_dir).products)

@@ -1,7 +1,7 @@
 """The warehouse load: from raw exports to stored facts, with quarantine, mark and audit.
 
-A run stores its results in a fixed order: dimensions and quarantines, facts, mark, audit. Each
-table changes all or nothing, and the mark moves only after the facts. So a run that stops anywhere
+A run stores its results in a fixed order: dimensions, facts, mark, audit. Each table changes all or
+nothing, and the mark moves only after the facts and every quarantine are stored. So a run that stops
 is simply run again: it takes the same orders, and upserting them a second time changes nothing.
 """
 

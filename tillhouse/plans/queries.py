@@ -10,9 +10,9 @@ from tillhouse.functions.times import time_literal
 from tillhouse.operators.cleaning import clean_valid
 from tillhouse.operators.incremental import mark_after_loading
 from tillhouse.operators.star import archive_star
-from tillhouse.operators.validation import REASON, judge, outcome, record_counts, rejected
-from tillhouse.operators.versions import arrival
+from tillhouse.operators.validation import REASON, judge, record_counts, rejected
 from tillhouse.plans import corrections, payments
+from tillhouse.plans.customer_files import check_customer_files, merge_customer_files
 from tillhouse.plans.export import export_wide_facts
 from tillhouse.plans.load import (
     ConstraintViolation,
@@ -38,9 +38,8 @@ from tillhouse.sources.catalog import (
     Source,
 )
 from tillhouse.sources.csv_exports import CsvExports, source_volumes
-from tillhouse.sources.file_lines import parse_file_lines
 from tillhouse.sources.raw import per_source, union_all
-from tillhouse.storage.schema import DIM_CUSTOMER, DIMENSION_OF, STAR_TABLES
+from tillhouse.storage.schema import DIMENSION_OF, STAR_TABLES
 from tillhouse.storage.warehouse import Warehouse
 
 TWO_LOADS = (FIRST_LOAD_EXPORT,)
@@ -162,26 +161,14 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the shops' customer files, quarantine their rejects, and count outcomes per file."""
-    records = parse_file_lines(Archive(spark, data_dir).customer_file_lines(), CUSTOMERS)
-    judged = judge(records, CUSTOMERS)
-    Warehouse.temporary(spark).quarantine(CUSTOMERS).append(rejected(judged))
-    return judged.groupBy("file_name", outcome()).agg(F.count("*").alias("record_count"))
+    return check_customer_files(Archive(spark, data_dir).customer_file_lines(), Warehouse.temporary(spark))
 
 
 def upsert_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension after merging in the shops' files, with what happened to each row."""
     archive, warehouse = Archive(spark, data_dir), Warehouse.temporary(spark)
-    dimension = warehouse.table(DIM_CUSTOMER)
     load_dimension(warehouse, CUSTOMERS, archive.rows(CUSTOMERS))
-    before = dimension.read_stored().select("customer_id", arrival().alias("old_origin"))
-    load_dimension(warehouse, CUSTOMERS, parse_file_lines(archive.customer_file_lines(), CUSTOMERS))
-    action = (
-        F.when(F.isnull("old_origin"), "inserted")
-        .when(F.col("old_origin") == arrival(), "kept")
-        .otherwise("replaced")
-    )
-    merged = dimension.read_stored().join(before, "customer_id", "left")
-    return merged.select(*DIM_CUSTOMER.columns, action.alias("action"))
+    return merge_customer_files(archive.customer_file_lines(), warehouse)
 
 
 def upsert_fact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ SESSION_DEFAULTS = {
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # A load compiles more distinct stages than the default cache of 100 can hold.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # Recording the Python call site of every column expression makes plans much slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -118,9 +118,9 @@ def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
 
     Every job runs to its end. Then their results are returned, or the first error is raised.
     """
-    in_callers_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
-        running = [pool.submit(in_callers_job_group(job)) for job in jobs]
+        # Each job gets its own copy of the caller's job group, scheduler pool and tags.
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]
 
 
