@@ -24,7 +24,7 @@ from tillhouse.plans.load import (
     utc_now,
 )
 from tillhouse.plans.replay import growing_source, replay, restore_exports
-from tillhouse.runtime import literal_rows, scratch_folder
+from tillhouse.runtime import scratch_folder
 from tillhouse.sources.archive import FIRST_LOAD_EXPORT, Archive
 from tillhouse.sources.catalog import (
     CUSTOMERS,
@@ -246,15 +246,21 @@ def sink_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def watermark_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored mark after the first exports, after all, and after the first ones once more."""
+    """The stored mark after loading the first exports, all, and the first again; and what it leaves."""
     archive, warehouse = Archive(spark, data_dir), Warehouse.temporary(spark)
     first, whole = mark_after_loading(archive, FIRST_LOAD_EXPORT), mark_after_loading(archive)
-    states = []
+    marks = []
     for run_no, offered in enumerate((first, whole, first), start=1):
         warehouse.advance_mark(offered)
-        stored = time_literal(warehouse.read_mark())
-        states.append({"run_no": run_no, "last_purchase": time_literal(offered), "mark": stored})
-    return literal_rows(spark, states)
+        marks.append(F.struct(F.lit(run_no), time_literal(offered), time_literal(warehouse.read_mark())))
+    state = ("run_no", "last_purchase", "mark")
+    pending = F.isnull("mark") | (F.col("order_purchase_timestamp") > F.col("mark"))
+    return (
+        clean_valid(archive, ORDERS)
+        .select("order_purchase_timestamp", F.inline(F.array(*marks)).alias(*state))
+        .groupBy(*state)
+        .agg(F.count_if(pending).alias("pending_rows"))
+    )
 
 
 def _loaded_dimension(archive: Archive, source: Source) -> DataFrame:

@@ -220,5 +220,8 @@ SINK_RUN_AUDIT = statement(
 
 WATERMARK_STATE = statement(f"""
     SELECT run_no, if(run_no = 2, {_LAST_MARK}, {_FIRST_MARK}) AS last_purchase,
-        if(run_no = 1, {_FIRST_MARK}, {_LAST_MARK}) AS mark
-    FROM (VALUES (1), (2), (3)) runs(run_no)""")
+        if(run_no = 1, {_FIRST_MARK}, {_LAST_MARK}) AS mark,
+        count(*) FILTER (pending OR {_LAST_MARK} IS NULL) AS pending_rows
+    FROM (SELECT run_no, run_no = 1 AND row_id IN (SELECT row_id FROM second_orders) AS pending
+        FROM clean_orders, (VALUES (1), (2), (3)) runs(run_no))
+    GROUP BY run_no""")
