@@ -22,7 +22,6 @@ from tillhouse.storage.schema import FACT_ORDERS
 def at_scale(spark):
     """A session that plans small data as if it were large: no broadcasts, and a low bar for skew."""
     session = spark.newSession()
-    session.conf.unset("spark.sql.adaptive.forceOptimizeSkewedJoin")
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "8",

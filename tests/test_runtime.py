@@ -25,7 +25,6 @@ def test_a_cluster_must_name_a_shared_folder():
 def test_a_session_keeps_the_settings_that_it_has_chosen(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.codegen.hugeMethodLimit", "12345")
-    session.conf.unset("spark.sql.adaptive.forceOptimizeSkewedJoin")
     apply_job_settings(session)
     assert session.conf.get("spark.sql.codegen.hugeMethodLimit") == "12345"
     assert session.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"

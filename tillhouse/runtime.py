@@ -20,44 +20,42 @@ JOB_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
-SESSION_DEFAULTS = {
-    **JOB_SETTINGS,
-    "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
+# Further tuning, for sessions that belong to this library alone.
+OWN_SESSION_SETTINGS = {
     # Join by hashing instead of sorting wherever the measured partitions are this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Cached rows are mostly random ids, which cost time to compress and get no smaller.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
-    # A load compiles more distinct stages than the default cache of 100 can hold.
+}
+
+# On one machine, planning takes much of a job's time. These settings cut it.
+LOCAL_SETTINGS = {
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every column expression makes plans much slower to build.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def start_session(
-    local_cores: int | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
-    """A session with the library's defaults. The library also works in any other session.
+def start_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session tuned for the library's jobs, without a web UI. They also work in any other session.
 
     Args:
         local_cores: Run locally on this many cores. Leave it out under ``spark-submit``.
-        settings: Spark settings that add to or replace the defaults.
+        settings: Spark settings that add to or replace the library's.
     """
-    local = {}
+    builder = SparkSession.builder.appName("tillhouse").config("spark.ui.enabled", "false")
     if local_cores:
-        local = {
-            "spark.master": f"local[{local_cores}]",
-            "spark.sql.shuffle.partitions": str(local_cores),
-            "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
-        }
-    chosen = {**SESSION_DEFAULTS, **local, **(settings or {})}
-    return SparkSession.builder.appName("tillhouse").config(map=chosen).getOrCreate()
-
-
-def apply_job_settings(spark: SparkSession) -> None:
-    """Give a session made elsewhere those ``JOB_SETTINGS`` for which it has no value of its own."""
-    for name, value in JOB_SETTINGS.items():
+        builder = builder.master(f"local[{local_cores}]").config(map=LOCAL_SETTINGS)
+        builder = builder.config("spark.sql.shuffle.partitions", local_cores)
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    apply_job_settings(spark, {**JOB_SETTINGS, **OWN_SESSION_SETTINGS})
+    return spark
+
+
+def apply_job_settings(spark: SparkSession, settings: Mapping[str, str] = JOB_SETTINGS) -> None:
+    """Give a session those of the settings for which it has no value of its own."""
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
 
