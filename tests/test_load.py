@@ -82,7 +82,7 @@ def test_the_mark_moves_with_orders_that_have_no_items_but_never_back(warehouse)
 def test_an_unreadable_mark_counts_as_none(warehouse, caplog, content):
     warehouse.advance_mark(MARK)
     # The content is corrupt on purpose.
-    warehouse.marks.entry(1).publish_text(content)
+    warehouse.marks.entry(1).publish(content)
     assert warehouse.read_mark() is None
     assert "unreadable mark" in caplog.text
 

@@ -11,7 +11,7 @@ from tillhouse.runtime import apply_job_settings, scratch_folder, side_by_side
 def test_a_scratch_folder_removes_only_itself(spark, tmp_path):
     (tmp_path / "precious").write_text("keep me")
     with ScratchFolder(spark, str(tmp_path), "test") as folder:
-        (folder / "note").publish_text("temporary")
+        (folder / "note").publish("temporary")
         assert Path(folder.path).parent == tmp_path
     assert [entry.name for entry in tmp_path.iterdir()] == ["precious"]
 

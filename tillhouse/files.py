@@ -74,7 +74,7 @@ class Location:
         with closing(self._file_system.open(self._hadoop_path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def publish_text(self, text: str) -> None:
+    def publish(self, content: str | bytes) -> None:
         """Create this file so that readers see all of it or nothing.
 
         Raises:
@@ -82,7 +82,7 @@ class Location:
         """
         draft = Location(self.spark, self.path.rpartition("/")[0]) / f".draft-{uuid4().hex}"
         with closing(self._file_system.create(draft._hadoop_path, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         if self.exists() or not self._file_system.rename(draft._hadoop_path, self._hadoop_path):
             raise FileExistsError(f"{self.path} has been written by someone else")
 

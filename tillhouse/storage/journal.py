@@ -40,5 +40,5 @@ class Journal:
 
     def write(self, number: int, record: Any) -> None:
         """Add a record. A number that another writer has taken is a ``FileExistsError``."""
-        self.entry(number).publish_text(json.dumps(record, indent=1))
+        self.entry(number).publish(json.dumps(record, indent=1))
         self._last_seen = number
