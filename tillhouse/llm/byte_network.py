@@ -69,7 +69,7 @@ class ByteNetwork(NamedTuple):
         peaks = np.empty((len(chunks), _FILTERS))
         for at in range(0, len(chunks), _CHUNKS_IN_CACHE):
             peaks[at : at + _CHUNKS_IN_CACHE] = self._convolve(chunks[at : at + _CHUNKS_IN_CACHE]).max(axis=0)
-        log_odds = self._activate(peaks) @ self.output + self.output_bias
+        log_odds = _product(self._activate(peaks), self.output) + self.output_bias
         return _sigmoid(np.bincount(owners(per_text), log_odds) / per_text)
 
     def gradient(self, chunks: np.ndarray, labels: np.ndarray) -> "ByteNetwork":
@@ -99,7 +99,7 @@ class ByteNetwork(NamedTuple):
         return responses
 
     def _activate(self, peaks: np.ndarray) -> np.ndarray:
-        return np.maximum(peaks @ self.hidden + self.hidden_bias, 0)
+        return np.maximum(_product(peaks, self.hidden) + self.hidden_bias, 0)
 
 
 def train_network(texts: pa.Array, labels: np.ndarray, steps: int, seed: int) -> ByteNetwork:
@@ -123,5 +123,10 @@ def train_network(texts: pa.Array, labels: np.ndarray, steps: int, seed: int) ->
     return network
 
 
+def _product(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """``rows @ weights``, added in a fixed order. BLAS rounds a row differently depending on its neighbours."""
+    return sum(np.multiply.outer(column, weight) for column, weight in zip(rows.T, weights))
+
+
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))

@@ -34,6 +34,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.runtime import materialize, staged
 
 _SIGNATURES = "doc_id long, size long, group_hash long, set_hash long, prefix array<long>"
+_LINKS = "owner long, node long, root long"
 # A block holds this many shingles for each document that it may hold.
 _SHINGLES_PER_PLACE = 1024
 _COLUMNS_PER_PRODUCT = 4096
@@ -158,7 +159,7 @@ def _links(members: DataFrame, texts: DataFrame, measure: "_Measure", block_docs
     def verify(placed: DataFrame, partners: Column) -> DataFrame:
         paired = lookup(placed, texts, "node").withColumn("partner", F.explode(partners))
         tiles = paired.select("owner", "node", "block", "text", F.sort_array(F.array(block, "partner")).alias("tile"))
-        return materialize(tiles.groupBy("owner", "tile").applyInArrow(measure.links, "owner long, node long, root long"))
+        return materialize(tiles.groupBy("owner", "tile").applyInArrow(lambda tile: measure.links(tile), _LINKS))
 
     counts = materialize(members.groupBy("owner").agg(block_count(F.lit(True)).alias("blocks")))
     placed = lookup(members, counts, "owner").withColumn("block", F.pmod(F.xxhash64("node"), blocks))
