@@ -1,6 +1,5 @@
 """Learning what a good document looks like from labelled ones, and scoring a corpus with that."""
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,9 +46,8 @@ def fit_quality_model(
         sizes = sizes.distinct().orderBy("draw").limit(sample_rows)
         fitting = sizes.withColumn("total", F.sum("size").over(Window.orderBy("draw")))
         fitting = F.broadcast(fitting.where(F.col("total") <= sample_bytes))
-        sample = sorted(examples.join(fitting, "draw", "left_semi").distinct().collect())
-    texts = pa.array([row.text for row in sample], pa.string())
-    return train_network(texts, np.array([row.label for row in sample]), steps, seed)
+        sample = examples.join(fitting, "draw", "left_semi").distinct().toArrow().sort_by("draw")
+    return train_network(sample["text"].combine_chunks(), sample["label"].to_numpy(), steps, seed)
 
 
 def score_quality(docs: DataFrame, model: ByteNetwork) -> DataFrame:

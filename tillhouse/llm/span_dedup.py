@@ -5,8 +5,9 @@ each, on the map side first, so a passage in a third of all documents is no spec
 a later occurrence covers is then cut out. Only hashes and offsets are exchanged until that last step.
 """
 
+from collections.abc import Callable
 from functools import partial
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +33,10 @@ def remove_repeated_spans(
 ) -> DataFrame:
     """Keep the first occurrence of every span of sentences, and cut the sentences of all others.
 
-    A sentence ends at a line break, or with a word that ends in ``.``, ``!`` or ``?``. Spans are compared
-    word by word, whatever the white space between. The first occurrence is the earliest in the document with
-    the lowest id, so a text also loses its own repeats. A cut takes the white space after it along.
+    A sentence ends at a line break, or with a word that ends in ``.``, ``!`` or ``?``. A span starts at every
+    sentence and one ends at every sentence, so a repeated passage goes from its first sentence to its last.
+    Spans are compared word by word, whatever the white space between. The first occurrence is the earliest in
+    the document with the lowest id, so a text also loses its own repeats. A cut takes the white space after it.
 
     Null and empty texts, and those shorter than a span, stay as they are; long ones are searched in full.
     Null ids come last. Rows with the same id tie: neither loses anything to the other, and repeated rows get
@@ -52,7 +54,8 @@ def remove_repeated_spans(
     """
     doc_id, text = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)), F.col("text").cast("string")
     rows = wrap_rows(docs, doc_id=doc_id, version=F.xxhash64(text))
-    find_spans = partial(_find_spans, sentences=sentences, min_words=min_words, enough_words=enough_words)
+    span_lengths = partial(_span_lengths, sentences=sentences, min_words=min_words, enough_words=enough_words)
+    find_spans = partial(_find_spans, span_lengths=span_lengths)
     original = F.col("row.text").cast("string")
     spans = map_texts(rows.select("doc_id", "version", original.alias("text")), find_spans, _SPANS)
     repeated = (
@@ -78,12 +81,12 @@ def remove_repeated_spans(
 
 
 def _cut_out(texts: pa.Array, cuts: pa.Array) -> pa.Array:
-    """The bytes between each text's sorted cuts. These may overlap, but none ends before an earlier one."""
+    """The bytes between each text's sorted cuts, which may overlap."""
     starts, ends = (cuts.flatten().field(name).to_numpy().tolist() for name in ("start", "end"))
     bounds = offsets_of(cuts.value_lengths().fill_null(0).to_numpy()).tolist()
     rests = []
     for text, (first, after) in zip(texts.to_pylist(), pairwise(bounds)):
-        gaps = zip([0, *ends[first:after]], [*starts[first:after], None])
+        gaps = zip(accumulate([0, *ends[first:after]], max), [*starts[first:after], None])
         rests.append(text and b"".join(text[start:end] for start, end in gaps))
     return pa.array(rests, pa.binary())
 
@@ -98,18 +101,33 @@ def _sentence_offsets(data: np.ndarray, words: Words) -> np.ndarray:
     return np.flatnonzero(opens)
 
 
-def _find_spans(docs: pa.RecordBatch, sentences: int, min_words: int, enough_words: int) -> pa.RecordBatch:
-    """The span that starts at each sentence: its 128-bit hash and its bytes within its text."""
+def _span_lengths(sentence_words: np.ndarray, sentences: int, min_words: int, enough_words: int) -> np.ndarray:
+    """How many sentences the span that starts at each one takes. It may run past the last."""
+    offsets, first = offsets_of(sentence_words), np.arange(len(sentence_words))
+    after = np.minimum(first + sentences, np.searchsorted(offsets, offsets[:-1] + enough_words))
+    return np.maximum(after, np.searchsorted(offsets, offsets[:-1] + max(min_words, 1))) - first
+
+
+def _slide(
+    sentence_words: np.ndarray, text_bounds: np.ndarray, span_lengths: Callable[[np.ndarray], np.ndarray]
+) -> np.ndarray:
+    """The text, the first sentence and the sentence after the last of all spans, in order, as three rows."""
+    sentence, rows = np.arange(len(sentence_words)), owners(np.diff(text_bounds))
+    after = sentence + span_lengths(sentence_words)
+    first = sentence + 1 - span_lengths(sentence_words[::-1])[::-1]
+    opens, closes = after <= text_bounds[rows + 1], first >= text_bounds[rows]
+    closes[after[opens] - 1] = False
+    spans = np.hstack((np.array([rows, sentence, after])[:, opens], np.array([rows, first, sentence + 1])[:, closes]))
+    return spans[:, np.argsort(spans[1], kind="stable")]
+
+
+def _find_spans(docs: pa.RecordBatch, span_lengths: Callable[[np.ndarray], np.ndarray]) -> pa.RecordBatch:
+    """Every span: its 128-bit hash and its bytes within its text."""
     data, text_offsets = bytes_of(docs["text"])
     words = split_words(docs["text"])
     offsets = _sentence_offsets(data, words)
-    first = np.arange(len(offsets) - 1)
-    after = np.minimum(first + sentences, np.searchsorted(offsets, offsets[:-1] + enough_words))
-    after = np.maximum(after, np.searchsorted(offsets, offsets[:-1] + max(min_words, 1)))
     text_bounds = np.searchsorted(offsets, offsets_of(words.per_text))
-    rows = owners(np.diff(text_bounds))
-    complete = after <= text_bounds[rows + 1]
-    first, after, rows = first[complete], after[complete], rows[complete]
+    rows, first, after = _slide(np.diff(offsets), text_bounds, span_lengths)
 
     members = ranges(first, after - first)
     high, low = (

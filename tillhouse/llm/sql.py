@@ -1,12 +1,12 @@
 """What the corpus queries return, in plain SQL for DuckDB. It compares all pairs, so it suits small tables only."""
 
 _WORD = r"'[^\x20\x09-\x0D]+'"
-_FINITE = "len(list_filter(embedding, x -> x IS NULL OR NOT isfinite(x))) = 0"
+_FINITE = "len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0"
 
 EMBEDDING_DUPLICATES = f"""
     WITH RECURSIVE usable AS (
         SELECT vec_id, label, embedding::DOUBLE[] AS v FROM embeddings
-        WHERE {_FINITE} AND len(list_filter(embedding, x -> x <> 0)) > 0),
+        WHERE {_FINITE} AND len(list_filter(embedding, lambda x: x <> 0)) > 0),
     links AS MATERIALIZED (
         SELECT a.vec_id, b.vec_id AS other FROM usable a JOIN usable b ON a.label = b.label
         WHERE a.vec_id <> b.vec_id AND if(len(a.v) = len(b.v), list_cosine_similarity(a.v, b.v), 0) >= 0.93),
@@ -23,9 +23,7 @@ SIMILAR_DOCUMENTS = f"""
             translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), {_WORD}) AS w
         FROM documents),
     shingles AS MATERIALIZED (
-        SELECT DISTINCT doc_id,
-            unnest(list_transform(range(1, greatest(len(w) - 1, 2)), i -> concat_ws(' ', w[i], w[i + 1], w[i + 2])))
-            AS shingle
+        SELECT DISTINCT doc_id, unnest(list_zip(w, w[2:], w[3:])[:greatest(len(w) - 2, 1)]) AS shingle
         FROM words WHERE len(w) > 0),
     sizes AS (SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
     links AS MATERIALIZED (
@@ -41,7 +39,7 @@ SIMILAR_DOCUMENTS = f"""
 
 NEAREST_VECTORS = f"""
     WITH vectors AS (
-        SELECT vec_id, list_transform(embedding, x -> floor(1024 * x::DOUBLE)) AS v FROM embeddings WHERE {_FINITE}),
+        SELECT vec_id, list_transform(embedding, lambda x: floor(1024 * x::DOUBLE)) AS v FROM embeddings WHERE {_FINITE}),
     scores AS (
         SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.v, c.v)::BIGINT AS score
         FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id WHERE q.vec_id % 100 = 0)
