@@ -37,6 +37,9 @@ _SIGNATURES = "doc_id long, size long, group_hash long, set_hash long, prefix ar
 _LINKS = "owner long, node long, root long"
 # A block holds this many shingles for each document that it may hold.
 _SHINGLES_PER_PLACE = 1024
+# Neighbourhoods of so few places are verified several at a time, since a call costs more than their pairs.
+_POOLED_PLACES = 8
+_NEIGHBOURHOODS_PER_POOL = 16
 _COLUMNS_PER_PRODUCT = 4096
 
 
@@ -151,18 +154,22 @@ def _shared_values(groups: DataFrame, threshold: Fraction) -> DataFrame:
 def _links(members: DataFrame, texts: DataFrame, measure: "_Measure", block_docs: int) -> DataFrame:
     """Links ``(node, root)`` that connect whatever the members of each neighbourhood connect."""
     block, blocks = F.col("block"), F.col("blocks")
+    places = F.greatest(F.col("size") / _SHINGLES_PER_PLACE, F.lit(1))
 
     def block_count(included: Column) -> Column:
-        load = F.sum(F.when(included, F.greatest("size", F.lit(_SHINGLES_PER_PLACE))))
-        return F.least(F.ceil(load / (_SHINGLES_PER_PLACE * block_docs)), F.count_if(included))
+        return F.least(F.ceil(F.sum(F.when(included, places)) / block_docs), F.count_if(included))
 
     def verify(placed: DataFrame, partners: Column) -> DataFrame:
         paired = lookup(placed, texts, "node").withColumn("partner", F.explode(partners))
         tiles = paired.select("owner", "node", "block", "text", F.sort_array(F.array(block, "partner")).alias("tile"))
         return materialize(tiles.groupBy("owner", "tile").applyInArrow(lambda tile: measure.links(tile), _LINKS))
 
-    counts = materialize(members.groupBy("owner").agg(block_count(F.lit(True)).alias("blocks")))
-    placed = lookup(members, counts, "owner").withColumn("block", F.pmod(F.xxhash64("node"), blocks))
+    pooled = (F.sum(places) <= min(_POOLED_PLACES, block_docs)).alias("pooled")
+    counts = materialize(members.groupBy("owner").agg(block_count(F.lit(True)).alias("blocks"), pooled))
+    pool = F.xxhash64(F.pmod(F.xxhash64("owner"), F.lit(counts.count() // _NEIGHBOURHOODS_PER_POOL + 1)))
+    placed = lookup(members, counts, "owner").withColumns(
+        {"block": F.pmod(F.xxhash64("node"), blocks), "owner": F.when(F.col("pooled"), pool).otherwise(F.col("owner"))}
+    )
     with_pilot = F.when(block == 0, F.sequence(F.lit(1), F.greatest(blocks - 1, F.lit(1)))).otherwise(F.array(F.lit(0)))
     first = verify(placed, with_pilot)
     large = counts.where(blocks > 2).select("owner")
