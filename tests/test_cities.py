@@ -17,6 +17,15 @@ def test_spellings_are_merged_and_different_cities_are_not(spark):
         ("vila 2a zona", "SP", "2000", 9),
         ("vila 3a zona", "SP", "2001", 1),
         ("??", "SP", "1000", 1),
+        ("ab" * 100, "AM", "1000", 9),
+        ("ab" * 99 + "ac", "AM", "1000", 1),
+        ("новград", "AM", "1000", 9),
+        ("новгрод", "AM", "1000", 3),
+        ("навгрод", "AM", "1000", 2),
+        ("навгрот", "AM", "1000", 1),
+        ("ita", "AM", "1000", 9),
+        ("itu", "AM", "1000", 8),
+        ("ica", "AM", "1000", 1),
     ]
     customers = [
         customer(f"{city}{state}{number}", state=state, city=city, customer_zip_code_prefix=zip_prefix)
@@ -37,6 +46,13 @@ def test_spellings_are_merged_and_different_cities_are_not(spark):
         ("SP", "Vila 2A Zona"): ("Vila 2A Zona", "canonical"),
         ("SP", "Vila 3A Zona"): ("Vila 3A Zona", "canonical"),
         ("SP", "??"): ("??", "canonical"),
+        ("AM", "Ab" + "ab" * 99): ("Ab" + "ab" * 99, "canonical"),
+        ("AM", "Ab" + "ab" * 98 + "ac"): ("Ab" + "ab" * 99, "slip"),
+        ("AM", "Новград"): ("Новград", "canonical"),
+        **{("AM", slip): ("Новград", "slip") for slip in ("Новгрод", "Навгрод", "Навгрот")},
+        ("AM", "Ita"): ("Ita", "canonical"),
+        ("AM", "Itu"): ("Itu", "canonical"),
+        ("AM", "Ica"): ("Ita", "slip"),
     }
 
 

@@ -1,7 +1,6 @@
 """Map the spellings of a city that survive cleaning to one name."""
 
 import unicodedata
-from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,22 +20,21 @@ _UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACC
 # A district or remark after the name, set off by punctuation.
 _ADDITION = r'(?s)(?<=.)(?:[,;/\\("]| - ).*'
 
-# Shorter names differ by one letter all the time, and longer texts are not place names.
-_SLIP_LENGTHS = (4, 80)
 
-
-def merge_city_spellings(star: Star, zip_margin: int = 25, dominance: int = 5) -> DataFrame:
+def merge_city_spellings(star: Star, zip_margin: int = 25, dominance: int = 5, short_name: int = 3) -> DataFrame:
     """One row per state and spelling used by customers or sellers, with its ``canonical_city``.
 
     Spellings are merged if they differ only in accents, spacing and punctuation (``match`` is then
     ``variant``) or in an added district (``district``). A name is also merged into a commoner one
     that is one keystroke away (``slip``), if their zip prefixes agree: two real cities may well
-    have such names. The commonest plain spelling of each group is its name (``canonical``).
+    have such names. That holds for any alphabet and length, and a slip of a slip joins the same group.
+    The commonest plain spelling of each group is its name (``canonical``).
 
     Args:
         star: The star schema.
         zip_margin: How far a slip's zip prefix may lie outside the usual range of the city.
         dominance: How many times commoner the city must be, where zip prefixes are unknown.
+        short_name: Names of up to so many letters are often a keystroke apart, so they always need that too.
     """
     columns = ("state", "city", "zip", "is_customer")
     customers = star.customers.select(
@@ -67,7 +65,7 @@ def merge_city_spellings(star: Star, zip_margin: int = 25, dominance: int = 5) -
             F.max_by("zips", merit).alias("zips"),
         )
     )
-    targets = names.join(_slips(names, zip_margin, dominance), ["state", "name"], "left")
+    targets = names.join(_to_roots(_slips(names, zip_margin, dominance, short_name)), ["state", "name"], "left")
 
     canonical = F.coalesce("meant_city", "usual_city")
     match = (
@@ -92,47 +90,59 @@ def _fold(city: Column) -> Column:
     return F.coalesce(F.nullif(F.regexp_replace(letters, r"[^\p{L}\p{N}]+", ""), F.lit("")), city)
 
 
-def _slips(names: DataFrame, zip_margin: int, dominance: int) -> DataFrame:
-    """The names that are typing slips for a commoner one, with the ``meant_city``."""
+def _slips(names: DataFrame, zip_margin: int, dominance: int, short_name: int) -> DataFrame:
+    """The names that are typing slips for a commoner ``target``, with its ``meant_city``."""
     commonness = F.struct("uses", F.length("name").alias("length"), "name", "usual_city", "zips")
-    described = names.where(F.length("name").between(*_SLIP_LENGTHS)).select(
-        "state", "name", commonness.alias("one")
-    )
-    key = ["state", "neighbour"]
-    others = described.toDF(*key, "other")
-    # Spark underrates the size of exploded rows. A semi join cannot be tempted to broadcast them.
-    existing = lookup(_one_keystroke_away(described), others, key, "left_semi")
-    neighbours = (
-        existing.join(others, key)
-        .where(F.col("one.name") != F.col("other.name"))
-        .select("state", F.least("one", "other").alias("slip"), F.greatest("one", "other").alias("meant"))
+    described = names.select(F.xxhash64("state", "name").alias("id"), "state", "name", commonness.alias("facts"))
+    keys = materialize(_keystroke_keys(described))
+    # The names that share a key differ in one letter, so they are no more than an alphabet.
+    pairs = keys.join(keys.toDF("other_id", "key"), "key").where(F.col("id") < F.col("other_id"))
+    others = described.select("id", "facts").toDF("other_id", "other")
+    neighbours = lookup(lookup(pairs, described, "id"), others, "other_id").select(
+        "state", F.least("facts", "other").alias("slip"), F.greatest("facts", "other").alias("meant")
     )
     slip, meant = F.col("slip"), F.col("meant")
     nearby = slip["zips"][1].between(meant["zips"][0] - zip_margin, meant["zips"][2] + zip_margin)
-    slips = materialize(
-        neighbours.where(F.coalesce(nearby, meant["uses"] >= dominance * slip["uses"]))
+    dominated = meant["uses"] >= dominance * slip["uses"]
+    return (
+        neighbours.where(F.coalesce(nearby, dominated) & (dominated | (slip["length"] > short_name)))
         .groupBy("state", slip["name"].alias("name"))
         .agg(F.max(meant).alias("meant"))
         .select("state", "name", meant["name"].alias("target"), meant["usual_city"].alias("meant_city"))
     )
-    # A slip of a slip stays apart, so that every canonical name maps to itself.
-    merged_away = slips.select("state", F.col("name").alias("target"))
-    return slips.join(merged_away, ["state", "target"], "left_anti").drop("target")
 
 
-def _one_keystroke_away(names: DataFrame) -> DataFrame:
-    """Each name with every ``neighbour`` that dropping, replacing or swapping one letter gives.
+def _keystroke_keys(names: DataFrame) -> DataFrame:
+    """``(id, key)`` such that two names share a key if adding, replacing or swapping a letter turns one into the other.
 
-    Looking these up finds all close names without comparing names in pairs. An added letter is found
-    from the other name's side. Digits are never edited, since they tell numbered districts apart.
+    A key hashes what stands before and after a letter, a gap between letters, or two letters in either
+    order. Digits are never edited, since they tell numbered districts apart.
     """
     place = F.col("place")
     letter, following = F.substring("name", place, 1), F.substring("name", place + 1, 1)
-    swap = "swap"
-    edited = F.when(F.col("edit") == swap, F.concat(following, letter)).otherwise(F.concat("edit", following))
-    return (
-        names.withColumn("place", F.explode(F.sequence(F.lit(1), F.length("name"))))
-        .where(~letter.between("0", "9"))
-        .withColumn("edit", F.explode(F.lit([swap, "", *ascii_lowercase])))
-        .withColumn("neighbour", F.concat(F.left("name", place - 1), edited, F.substr("name", place + 2)))
-    )
+
+    def around(letters: int, *between: Column) -> Column:
+        return F.xxhash64("state", F.left("name", place - 1), F.substr("name", place + letters), *between)
+
+    editable = (letter != "") & ~letter.between("0", "9")
+    swapped = around(2, F.least(letter, following), F.greatest(letter, following))
+    swappable = (following != "") & (editable | ~following.between("0", "9"))
+    keys = F.array_compact(F.array(around(0), F.when(editable, around(1)), F.when(swappable, swapped)))
+    places = F.explode(F.sequence(F.lit(1), F.length("name") + 1))
+    return names.withColumn("place", places).select("id", F.explode(keys).alias("key"))
+
+
+def _to_roots(slips: DataFrame) -> DataFrame:
+    """Follow chains of slips to a name that is none. Each pass halves them, and none is a circle."""
+    while True:
+        slips = materialize(slips)
+        onward = slips.toDF("state", "target", "next_target", "next_city")
+        followed = lookup(slips, onward, ["state", "target"], "left")
+        if followed.where(F.isnotnull("next_target")).isEmpty():
+            return slips
+        slips = followed.select(
+            "state",
+            "name",
+            F.coalesce("next_target", "target").alias("target"),
+            F.coalesce("next_city", "meant_city").alias("meant_city"),
+        )
