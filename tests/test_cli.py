@@ -36,6 +36,15 @@ def test_load_then_ask(run):
     assert "c1" in run("check", "IN", "repeated_keys")[1]
 
 
+def test_day_first_times_load_incrementally_and_the_log_shows_what_is_held_back(run, tmp_path, caplog):
+    orders = "order_id,customer_id,order_status,order_purchase_timestamp\no0,c1,delivered,05/03/2024 10:00\n"
+    for content in (orders, orders + "o1,c1,delivered,01/04/2024 09:30\n"):
+        (tmp_path / "orders.csv").write_text(content)
+        assert run("load", "IN", "OUT", "--file", "items=sold.csv", "--time-format", "orders=dd/MM/yyyy HH:mm")[0] == 0
+    assert "orders: read 2 rows, kept 1, held back 1" in caplog.text
+    assert "2024-04-01 09:30:00" in run("sql", "OUT", "SELECT order_purchase_timestamp FROM fact_orders")[1]
+
+
 def test_a_ready_made_query_writes_its_whole_result(run, spark, odd_archive, tmp_path):
     assert run("query", odd_archive, "watermark_history", "--output", "OUT")[0] == 0
     assert spark.read.parquet(str(tmp_path / "warehouse")).count() == 5

@@ -71,6 +71,20 @@ def test_integers_are_whole_and_fit_32_bits(check):
     check(numbers.to_integer, {**good, **dict.fromkeys(["1.5", "2147483648", "1e999", "A1", " "])})
 
 
+def test_what_a_double_would_round_away_still_counts(check):
+    check(numbers.to_integer, {"1.00000000000000001": None, "1e-400": None, "1.00000000000000000": 1, "0e-400": 0})
+    check(lambda price: numbers.is_at_least(price, 0), {"-1e-400": False, "-0.00": True, "1e-400": True, "-0e-1": True})
+
+
+def test_a_declared_time_format_is_the_only_one_read(check):
+    unreadable = ["9/03/2024 17:05", "2024-03-09", "30/02/2024 10:00", "01/01/0000 10:00", "01/01/2024 24:00"]
+    expected = {" 09/03/2024 17:05\n": datetime(2024, 3, 9, 17, 5), "15/10/2017 00:30": datetime(2017, 10, 15, 0, 30)}
+    check(times.time_reader("dd/MM/yyyy HH:mm"), expected | dict.fromkeys(unreadable))
+    for refused in ("MM/yyyy", "dd MMM yyyy", "dd/MM/yyyy dd"):
+        with pytest.raises(ValueError, match="must have yyyy"):
+            times.time_reader(refused)
+
+
 def test_money_is_rounded_half_to_even_after_scaling(check):
     good = {"0.125": "0.12", "1.015": "1.01", "0.135": "0.14", "-4.5": "-4.50", "99999999.99": "99999999.99"}
     too_large = ["99999999.999", "1e30", "1e999"]

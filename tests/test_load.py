@@ -9,10 +9,11 @@ from tillhouse.operators.star import DerivedStar
 from tillhouse.plans import queries, sql
 from tillhouse.plans.corrections import apply_corrections, backfill, changed_facts
 from tillhouse.plans.export import export_wide_facts
-from tillhouse.plans.load import ConstraintViolation, Step, load, run_load
+from tillhouse.plans.load import Step, load, run_load
 from tillhouse.plans.payments import extract_new_payments
 from tillhouse.sources.catalog import CUSTOMERS, ITEMS, PAYMENTS
-from tillhouse.storage.schema import FACT_ORDERS
+from tillhouse.storage.constraints import ConstraintViolation
+from tillhouse.storage.schema import STAR_TABLES
 from tillhouse.storage.table import Table
 
 MARK = datetime(2024, 1, 10, 10)
@@ -33,7 +34,6 @@ def test_a_load_stores_the_whole_star_and_a_rerun_only_adds_to_the_logs(spark, w
         items=[item(price="100", freight="15"), item("unknown order", price="junk")],
     )
     load(raw, warehouse)
-    fact_version = warehouse.table(FACT_ORDERS).version()
     load(raw, warehouse)
 
     bought, arrived = datetime(2026, 6, 24, 10), datetime(2026, 6, 26, 12)
@@ -43,7 +43,8 @@ def test_a_load_stores_the_whole_star_and_a_rerun_only_adds_to_the_logs(spark, w
     assert values(warehouse.customers) == [("c1", "u1", 1234, "Porto Novo", "SP")]
     assert values(warehouse.products, "product_category_name") == ["Unknown"]
     assert values(warehouse.dates) == [(20260624, date(2026, 6, 24), 2026, 6, 24, 2, 3, "Wednesday", 0)]
-    assert (warehouse.read_mark(), warehouse.table(FACT_ORDERS).version()) == (bought, fact_version)
+    assert warehouse.read_mark() == bought
+    assert [warehouse.table(spec).version() for spec in STAR_TABLES] == [1] * 5
 
     assert values(warehouse.quarantine(CUSTOMERS).read(), "customer_city") == [' "Padded" '] * 2
     header = Path(warehouse.quarantine(CUSTOMERS).data_files()[0]).read_text().splitlines()[0]
@@ -64,6 +65,7 @@ def test_only_orders_strictly_after_the_mark_are_taken(warehouse):
     result = load_sales(warehouse, [*first, *later, order("undated too", bought="junk")], items)
     assert values(warehouse.facts, "order_id") == ["after", "first", "undated"]
     assert result.mark == warehouse.read_mark() == datetime(2024, 1, 10, 10, 0, 1)
+    assert result.extractions == {"orders": (5, 1, 2), "items": (5, 1, 0)}
 
 
 def test_a_lookback_picks_up_recent_late_orders(warehouse):
@@ -73,6 +75,13 @@ def test_a_lookback_picks_up_recent_late_orders(warehouse):
     assert (values(warehouse.facts, "order_id"), result.mark) == (["recent"], MARK)
 
 
+def test_a_lookback_does_not_bring_back_a_superseded_version(warehouse):
+    orders = [order(status="processing"), order(" o1", bought="2023-06-01")]
+    for days in (0, 7):
+        load_sales(warehouse, orders, [item()], lookback=timedelta(days=days))
+        assert values(warehouse.facts, "order_status", "date_key") == [("delivered", 20230601)]
+
+
 def test_the_mark_moves_with_orders_that_have_no_items_but_never_back(warehouse):
     assert load_sales(warehouse, [order(), order("bad", "2030-01-01", status=None)], []).mark == MARK
     assert load_sales(warehouse, [order(bought="2020-01-01")], [], ignore_mark=True).mark == MARK
@@ -125,10 +134,14 @@ def test_a_stopped_load_is_simply_run_again(warehouse, last_step):
         if step is last_step:
             raise InterruptedError
 
+    items = [item(), item(number="2", freight="free")]
     with pytest.raises(InterruptedError):
-        load_sales(warehouse, [order()], [item()], on_step=stop)
-    assert load_sales(warehouse, [order()], [item()]).mark == MARK
+        load_sales(warehouse, [order()], items, on_step=stop)
+    assert load_sales(warehouse, [order()], items).mark == MARK
     assert values(warehouse.facts, "fact_key") == ["o1_1"]
+    assert values(warehouse.set_aside().read(), "freight_value") == ["free"]
+    audited = warehouse.audit().read().where("total_records > 0")
+    assert values(audited, "source_table", "total_records") == [("items", 2), ("orders", 1)]
 
 
 @pytest.mark.parametrize("failing", ["quarantine/items", "run_audit"])
@@ -174,9 +187,12 @@ def test_backfills_and_corrections_are_repeatable_and_leave_the_mark(spark, ware
 def test_exporting_again_replaces_the_wide_table(spark, tmp_path):
     for name in ("first", "second"):
         star = DerivedStar(RawRows(spark, orders=[order(name)], items=[item(name)], sellers=[seller()]))
-        table = export_wide_facts(star, str(tmp_path))
-    exported = values(table.read(), "fact_key", "seller_state", "product_category_name")
+        export_wide_facts(star, str(tmp_path / "wide"))
+    exported = values(spark.read.parquet(str(tmp_path / "wide")), "fact_key", "seller_state", "product_category_name")
     assert exported == [("second_1", "RJ", None)]
+    assert len(list((tmp_path / "wide").rglob("*.parquet"))) == 1
+    with pytest.raises(FileExistsError, match="neither empty nor an earlier export"):
+        export_wide_facts(star, str(tmp_path))
 
 
 def test_only_payments_of_new_orders_are_quarantined(spark, warehouse):

@@ -106,6 +106,24 @@ def test_open_orders_get_the_risk_of_delivered_orders_like_them(spark):
     assert risks == pytest.approx({"near": 0.1, "far": 0.7}, abs=0.02)
 
 
+def test_risk_rises_with_the_wait_and_with_a_tight_promise_and_is_certain_once_overdue(spark):
+    def delivered(number: int) -> dict:
+        allowed, taken = (2, 5, 19)[number % 3], 30 if number % 20 == 0 else 1 + number % 7
+        return order(f"o{number}", "2024-01-01", arrived=f"2024-01-{1 + taken:02d}", promised=f"2024-01-{1 + allowed:02d}")
+
+    waiting = {
+        "fresh": ("2024-03-10", "2024-03-29"),
+        "same day": ("2024-03-10", "2024-03-10"),
+        "due today": ("2024-02-20", "2024-03-10"),
+        "overdue": ("2024-02-19", "2024-03-09"),
+    }
+    orders = [order(name, bought, "shipped", promised=promised) for name, (bought, promised) in waiting.items()]
+    star = DerivedStar(RawRows(spark, orders=[*map(delivered, range(600)), *orders]))
+    risks = dict(values(predict_open_order_risk(star), "order_id", "late_probability"))
+    assert risks["fresh"] < 0.1 and risks["same day"] > 0.7
+    assert 0.8 < risks["due today"] < risks["overdue"] == 1
+
+
 def test_one_bulk_order_barely_moves_the_forecast(spark):
     start = date(2024, 10, 1)
     orders = [order(f"o{age}", str(start - timedelta(age))) for age in range(1, 365)]

@@ -72,6 +72,17 @@ def test_a_hot_order_is_split_across_tasks(at_scale, tmp_path):
     assert "skew=true" in plan_of(facts)
 
 
+@pytest.mark.parametrize(
+    ("query", "exchanges"),
+    [(analytics.revenue_by_month, 4), (analytics.orders_by_state, 6), (analytics.delivery_time_by_state, 6)],
+)
+def test_items_are_rolled_up_before_they_meet_their_order(at_scale, odd_archive, query, exchanges):
+    plan = plan_of(query(at_scale, odd_archive))
+    feeding = re.findall(r"Exchange hashpartitioning.*\n[ :+-]*(\w+)", plan)
+    assert len(feeding) == exchanges
+    assert set(feeding) == {"HashAggregate", "WindowGroupLimit"}
+
+
 def test_scans_read_only_the_columns_and_exports_needed(at_scale, odd_archive):
     plan = plan_of(analytics.top_sellers(at_scale, odd_archive))
     columns_read = " ".join(re.findall("ReadSchema: .*", plan))

@@ -6,6 +6,7 @@ import random
 import pytest
 
 from tests.support import RawRows, customer, frame, values
+from tillhouse.operators.versions import latest
 from tillhouse.sources.catalog import CUSTOMERS, SELLERS
 from tillhouse.sources.csv_exports import CsvExports, source_volumes
 from tillhouse.sources.file_lines import parse_file_lines
@@ -53,6 +54,22 @@ def test_rows_without_numbers_get_them_in_file_order(spark, tmp_path):
     assert values(rows, "row_id", "seller_id") == [(1, "b"), (2, "a"), (3, "c")]
 
 
+@pytest.mark.parametrize("larger", ["part-0", "part-1"])
+def test_the_last_part_wins_whatever_its_size(exports, tmp_path, larger):
+    for name in ("part-0", "part-1"):
+        padding = "other,x,SP\n" * 50 * (name == larger)
+        put(tmp_path, f"sellers/é 100%/{name}.csv", f"seller_id,seller_city,seller_state\n{padding}s1,{name},SP\n")
+    assert values(latest(exports.rows(SELLERS), "seller_id"), "seller_city", "batch_no") == [("part-1", 1), ("x", 1)]
+
+
+def test_deliveries_with_one_header_share_one_scan(exports, tmp_path):
+    for number in range(1, 61):
+        put(tmp_path, f"sellers/{number:02d}.csv", f"seller_id,seller_state\n{number},SP\n")
+    rows = exports.rows(SELLERS)
+    assert rows._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    assert values(rows, "batch_no", "row_id", "seller_id") == [(n, 1, str(n)) for n in range(1, 61)]
+
+
 def test_parts_of_one_delivery_must_share_their_header(exports, tmp_path):
     put(tmp_path, "sellers/monday/part-0.csv", "seller_id,seller_state\ns1,SP\n")
     put(tmp_path, "sellers/monday/part-1.csv", "seller_state,seller_id\nRJ,s2\n")

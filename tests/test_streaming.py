@@ -1,7 +1,10 @@
 """Streams end in the batch result, however their rows arrive and wherever they are stopped."""
 
+import os
+import time
 from collections import Counter
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,7 +16,6 @@ from tillhouse.sources.archive import Archive
 from tillhouse.sources.catalog import CUSTOMERS, ITEMS, ORDERS
 from tillhouse.storage.journal import Journal
 from tillhouse.storage.schema import ACCEPTED_ITEMS, DIM_CUSTOMER
-from tillhouse.storage.table import Table
 from tillhouse.streaming import loads, matching, sql, totals
 from tillhouse.streaming.runner import Inbox
 
@@ -30,8 +32,10 @@ def archive(spark, odd_archive):
 
 @pytest.fixture
 def rough_ride(archive, inbox, monkeypatch):
-    """Feed a job two overlapping waves out of order, and stop it once in the middle of the second."""
-    monkeypatch.setattr(Table, "SMALL_TABLE_BYTES", 0)
+    """Feed a job two overlapping waves out of order, and stop it once in the middle of the second.
+
+    The files of the second wave were modified 30 days before those of the first.
+    """
     write = Journal.write
 
     def feed(make_job, sources, stop_at: str) -> None:
@@ -50,7 +54,10 @@ def rough_ride(archive, inbox, monkeypatch):
 
         deliver(0, 1)
         catch_up()
+        first_wave = set(Path(inbox.folder).rglob("part-*"))
         deliver(1, 2)
+        for file in set(Path(inbox.folder).rglob("part-*")) - first_wave:
+            os.utime(file, (time.time() - 30 * 86_400,) * 2)
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
             patch.setattr(Journal, "write", write_unless_stopped)
             catch_up()
@@ -102,6 +109,8 @@ def test_monthly_revenue(archive, warehouse, rough_ride, stop_at):
 def test_daily_orders(archive, warehouse, rough_ride):
     rough_ride(lambda orders: totals.daily_orders(orders, warehouse), [ORDERS], "daily_orders")
     assert_matches_sql(warehouse.table(totals.DAILY_ORDERS).read(), archive.folder, sql.STREAM_ORDERS_PER_DAY)
+    assert "RocksDB" in Path(warehouse.checkpoint(totals.DAILY_ORDERS).path, "offsets", "0").read_text()
+    assert warehouse.spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def test_a_batch_stored_just_before_a_stop_is_not_counted_again(spark, inbox, warehouse):

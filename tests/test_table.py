@@ -1,7 +1,10 @@
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, values
+from tillhouse.storage.constraints import ConstraintViolation
 from tillhouse.storage.journal import Journal
 from tillhouse.storage.schema import TableSpec
 from tillhouse.storage.table import BatchId, MissingTableError, Table
@@ -15,13 +18,16 @@ STOCK = TableSpec(
 )
 
 
-@pytest.fixture(params=[Table.SMALL_TABLE_BYTES, 0], ids=["small", "large"])
-def table(request, warehouse, monkeypatch):
-    """A table that is upserted into as a small one is, or as a large one."""
-    monkeypatch.setattr(Table, "SMALL_TABLE_BYTES", request.param)
+@pytest.fixture
+def table(warehouse):
     return warehouse.table(STOCK).create()
 
 
+@pytest.fixture
+def log(warehouse):
+    return warehouse.table(replace(STOCK, name="movements", key=())).create()
+
+
 @pytest.fixture
 def stock(spark):
     def build(*rows, row_id=1):
@@ -36,7 +42,7 @@ def test_a_table_must_be_created_and_creating_it_again_keeps_its_rows(warehouse,
         warehouse.table(STOCK).read()
     table = warehouse.table(STOCK).create()
     assert (table.read().dtypes, values(table.read())) == (list(STOCK.columns.items()), [])
-    table.append(stock(("a", 1, "x")))
+    table.upsert(stock(("a", 1, "x")))
     assert values(table.create().read()) == [("a", 1, "x")]
 
 
@@ -61,11 +67,9 @@ def test_an_older_version_does_not_replace_a_newer_one(table, stock):
     assert values(table.read(), "note") == ["middle", "newer"]
 
 
-def test_only_files_with_an_offered_key_are_rewritten(warehouse, stock, monkeypatch):
-    monkeypatch.setattr(Table, "SMALL_TABLE_BYTES", 0)
-    table = warehouse.table(STOCK).create()
+def test_only_files_with_a_changed_row_are_rewritten(table, stock):
     table.upsert(stock(("a", 10, "x"), ("b", 20, "x"), ("c", 30, "x")))
-    table.upsert(stock(("b", 20, "y"), ("d", 30, "y")))
+    table.upsert(stock(("a", 10, "x"), ("b", 20, "y"), ("d", 30, "y")))
     (retired,) = table.retired_files()
     assert "aisle=2" in retired
     assert len(table.data_files()) == 4
@@ -101,19 +105,56 @@ def test_a_frame_keeps_showing_the_rows_of_its_time(table, stock):
     assert (values(before, "note"), values(table.read(), "note")) == (["old"], ["new"])
 
 
-def test_a_micro_batch_is_taken_once_per_stream(warehouse, stock):
-    table = warehouse.table(STOCK).create()
+def test_empty_or_unchanged_rows_write_nothing(table, stock):
+    table.upsert(stock())
+    assert (table.version(), table.retired_files()) == (0, [])
+    for _ in range(2):
+        table.upsert(stock(("a", 1, None), ("b", 2, "x")))
+    assert (table.version(), table.retired_files()) == (1, [])
+
+
+@pytest.mark.parametrize(
+    ("row", "fault"),
+    [((None, 1, "x"), "NOT NULL.*stock.sku"), (("c", 1, None), "NOT NULL.*stock.note"), (("b", 2, "y"), "UNIQUE.*stock.sku")],
+)
+def test_a_write_that_breaks_a_constraint_is_refused_whole(warehouse, stock, row, fault):
+    table = warehouse.table(replace(STOCK, not_null=("note",))).create()
+    for write in (table.upsert, table.overwrite):
+        with pytest.raises(ConstraintViolation, match=fault):
+            write(stock(("b", 1, "fine"), row))
+    assert table.version() == 0
+
+
+def test_a_row_replaces_the_one_that_has_its_unique_value(warehouse, stock):
+    table = warehouse.table(replace(STOCK, unique=("note",))).create()
+    table.upsert(stock(("a", 10, "taken"), ("b", 10, "kept")))
+    table.upsert(stock(("c", 20, "first"), ("c", 20, "taken")), last_by=["row_id"])
+    assert values(table.read()) == [("b", 10, "kept"), ("c", 20, "taken")]
+
+
+def test_a_table_with_a_key_cannot_be_appended_to(table, stock):
+    with pytest.raises(TypeError, match="use upsert"):
+        table.append(stock(("a", 1, "x")))
+
+
+def test_wildcard_characters_in_the_folder_are_plain_text(warehouse, stock):
+    table = Table(warehouse.folder / "w[1]{a}*", STOCK).create()
+    for note in ("old", "new"):
+        table.upsert(stock(("a", 1, note)))
+    assert values(table.read()) == [("a", 1, "new")]
+
+
+def test_a_micro_batch_is_taken_once_per_stream(log, stock):
     for batch in (BatchId("one", 0), BatchId("one", 0), BatchId("two", 0), BatchId("one", 1)):
-        table.append(stock((batch.stream, batch.number, "x")), batch)
-    assert values(table.read(), "sku", "shelf") == [("one", 0), ("one", 1), ("two", 0)]
+        log.append(stock((batch.stream, batch.number, "x")), batch)
+    assert values(log.read(), "sku", "shelf") == [("one", 0), ("one", 1), ("two", 0)]
 
 
-def test_source_rows_are_appended_once(warehouse, stock):
-    table = warehouse.table(STOCK).create()
+def test_source_rows_are_appended_once(log, stock):
     first = stock(("a", 1, "x"), ("a", 1, "x"))
-    table.append_unseen(first.union(first))
-    table.append_unseen(stock(("a", 1, "x"), ("b", 1, "x"), row_id=2))
-    assert values(table.read_stored(), "row_id") == [1, 2, 3]
+    log.append_unseen(first.union(first))
+    log.append_unseen(stock(("a", 1, "x"), ("b", 1, "x"), row_id=2))
+    assert values(log.read_stored(), "row_id") == [1, 2, 3]
 
 
 def test_a_second_writer_of_the_same_version_fails(warehouse):

@@ -13,7 +13,7 @@ def products_bought_together(star: Star, minimum_orders: int = 3) -> DataFrame:
 
     ``lift`` says how many times more often the two meet than they would by chance.
     """
-    lines = materialize(star.facts.select("order_id", "product_id").distinct().toDF("basket", "item"))
+    lines = materialize(star.order_totals("product_id").select("order_id", "product_id").toDF("basket", "item"))
     all_orders = lines.agg(F.count_distinct("basket")).scalar()
     by_chance = F.col("orders_a").cast("double") * F.col("orders_b")
     return (

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.grain import dated, order_totals, with_customer, with_status
+from tillhouse.analytics.grain import dated, with_customer, with_status
 from tillhouse.functions.numbers import money_total, share
 from tillhouse.functions.times import month_key, month_start
 from tillhouse.operators.components import connected_components
@@ -84,5 +84,4 @@ def buyer_identity_groups(customer_versions: DataFrame) -> DataFrame:
 
 
 def _delivered_orders(star: Star) -> DataFrame:
-    orders = order_totals(dated(with_status(star.facts)), "order_purchase_timestamp")
-    return with_customer(orders, star)
+    return with_customer(dated(with_status(star.order_totals())), star)

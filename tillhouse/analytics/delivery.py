@@ -1,12 +1,11 @@
 """How long orders take, and where promises are missed."""
 
-from datetime import date
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.grain import order_totals, with_customer, with_status
+from tillhouse.analytics.grain import item_days, with_customer, with_status
 from tillhouse.functions.numbers import exact_mean, sum_where
 from tillhouse.functions.times import is_later_day, month_key, seconds_between
 from tillhouse.operators.joins import lookup
@@ -29,8 +28,7 @@ def delivery_by_route(star: DerivedStar) -> DataFrame:
     An item is late if it arrives on a later calendar day than promised.
     """
     late = is_later_day(F.col("order_delivered_customer_date"), F.col("order_estimated_delivery_date"))
-    timed = with_status(star.promised_facts).where(F.isnotnull("delivery_time_days"))
-    shipments = order_totals(timed.withColumn("late", late), "seller_id", "late")
+    shipments = with_status(star.order_totals("seller_id")).where(F.isnotnull("delivery_time_days"))
     items = F.sum("item_count")
     return (
         with_customer(lookup(shipments, star.sellers, "seller_id"), star)
@@ -38,9 +36,9 @@ def delivery_by_route(star: DerivedStar) -> DataFrame:
         .agg(
             items.alias("item_count"),
             F.count_distinct("order_id").alias("order_count"),
-            exact_mean(F.sum("item_days"), items).alias("avg_delivery_time_days"),
+            exact_mean(F.sum(item_days()), items).alias("avg_delivery_time_days"),
             exact_mean(F.sum("freight"), items).alias("avg_freight"),
-            sum_where(F.col("late"), "item_count").alias("late_items"),
+            sum_where(late, "item_count").alias("late_items"),
         )
     )
 
@@ -81,8 +79,9 @@ def order_backlog(orders: DataFrame) -> DataFrame:
     """How many orders were on their way, and how many of those overdue, at the end of each day.
 
     Each order adds one on the day it opens and takes one away on the day it arrives, so a running
-    total gives the backlog without joining orders to days. Days without such events have no row.
-    Abandoned orders are left out, and so are those whose times do not tell when they were open.
+    total gives the backlog without joining orders to days. Every day from the first purchase to the
+    last purchase or arrival has a row. Abandoned orders are left out, and so are those whose times do
+    not tell when they were open.
 
     Args:
         orders: Cleaned orders, one row per order.
@@ -102,17 +101,28 @@ def order_backlog(orders: DataFrame) -> DataFrame:
         change(F.when(missed, F.date_add(promised, 1)), overdue=1),
         change(F.when(missed, arrived), overdue=-1),
     )
-    # This window has one row per day.
+    # These windows have one row per day.
     so_far = Window.orderBy("date")
+    last_day = F.max(F.when(F.col("observed"), F.col("date"))).over(Window.partitionBy())
+    quiet_days = F.zeroifnull(F.datediff(F.lead("date").over(so_far), "date") - 1)
     return (
         orders.where(datable & ~F.col("order_status").isin(*ABANDONED))
         .select(F.inline(changes))
-        .where(F.col("date") <= F.lit(date.max.isoformat()).cast("date"))
+        .where(F.isnotnull("date"))
         .groupBy("date")
-        .agg(F.sum("opened").alias("opened"), F.sum("overdue").alias("overdue"))
+        .agg(
+            F.sum("opened").alias("opened"),
+            F.sum("overdue").alias("overdue"),
+            F.bool_or(F.col("opened") != 0).alias("observed"),
+        )
+        .withColumn("last_day", last_day)
+        .where(F.col("date") <= F.col("last_day"))
         .select(
             "date",
+            quiet_days.alias("quiet_days"),
             F.sum("opened").over(so_far).alias("open_orders"),
             F.sum("overdue").over(so_far).alias("overdue_orders"),
         )
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), "quiet_days")))
+        .select(F.date_add("date", "offset").alias("date"), "open_orders", "overdue_orders")
     )

@@ -30,10 +30,10 @@ _MERGE_GROUPS = 256
 def approx_orders_by_state(star: Star) -> DataFrame:
     """Exact items and estimated distinct orders and buyers per customer state."""
     return (
-        with_customer(star.facts, star)
+        with_customer(star.order_totals(), star)
         .groupBy("customer_state")
         .agg(
-            F.count("*").alias("item_count"),
+            F.sum("item_count").alias("item_count"),
             F.hll_sketch_estimate(_distinct_sketch("order_id")).alias("approx_orders"),
             F.hll_sketch_estimate(_distinct_sketch("customer_unique_id")).alias("approx_buyers"),
         )
@@ -43,9 +43,9 @@ def approx_orders_by_state(star: Star) -> DataFrame:
 def store_monthly_buyers(star: Star, warehouse: Warehouse) -> None:
     """Store one sketch of the buyers of each purchase month, replacing that month's earlier one."""
     sketches = (
-        with_customer(dated(star.facts), star)
+        with_customer(dated(star.order_totals()), star)
         .groupBy(month_start(F.col("date")).alias("month"))
-        .agg(F.count("*").alias("item_count"), _distinct_sketch("customer_unique_id").alias("buyers"))
+        .agg(F.sum("item_count").alias("item_count"), _distinct_sketch("customer_unique_id").alias("buyers"))
     )
     warehouse.table(MONTHLY_BUYERS).create().upsert(sketches)
 

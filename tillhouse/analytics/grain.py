@@ -1,6 +1,6 @@
-"""Steps that most reports start with: narrow the facts, roll them up, and add the customer."""
+"""Steps that most reports start with: narrow the facts or their order totals, and add the customer."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
@@ -18,19 +18,14 @@ def dated(facts: DataFrame) -> DataFrame:
     return facts.where(F.isnotnull("order_purchase_timestamp")).withColumn("date", day)
 
 
-def order_totals(facts: DataFrame, *by: str) -> DataFrame:
-    """Roll facts up to one row per order, or per order and each value of the columns ``by``.
+def item_days() -> Column:
+    """The delivery days of a row of order totals, counted once for each of its items."""
+    return F.col("delivery_time_days") * F.col("item_count")
 
-    Rolling up first shrinks what later joins have to shuffle, removes the skew of a huge order,
-    and turns counting distinct orders into counting rows. Unused measures are pruned away.
-    """
-    return facts.groupBy("order_id", "customer_id", *by).agg(
-        F.count("*").alias("item_count"),
-        F.sum("price").alias("revenue"),
-        F.sum("freight_value").alias("freight"),
-        F.count("delivery_time_days").alias("timed_items"),
-        F.sum("delivery_time_days").alias("item_days"),
-    )
+
+def per_customer(orders: DataFrame, star: Star, *totals: Column) -> DataFrame:
+    """Totals per known customer, with the customer's columns. The join is one to one."""
+    return orders.groupBy("customer_id").agg(*totals).join(star.customers, "customer_id")
 
 
 def with_customer(rows: DataFrame, star: Star, how: str = "inner") -> DataFrame:

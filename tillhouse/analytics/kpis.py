@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.grain import dated, order_totals, with_customer, with_status
+from tillhouse.analytics.grain import dated, item_days, per_customer, with_status
 from tillhouse.functions.numbers import MONEY_TOTAL, exact_mean, money_total
 from tillhouse.operators.star import DELIVERED, Star
 from tillhouse.runtime import materialize, side_by_side
@@ -24,19 +24,19 @@ def revenue_by_month(star: Star, status: str = DELIVERED) -> DataFrame:
     Loads store a purchase day before its facts, so joining the calendar would not change the result.
     """
     return (
-        dated(with_status(star.facts, status))
+        dated(with_status(star.order_totals(), status))
         .groupBy(F.year("date").alias("year"), F.month("date").alias("month"))
-        .agg(money_total("price").alias("monthly_revenue"))
+        .agg(money_total("revenue").alias("monthly_revenue"))
         .orderBy("year", "month")
     )
 
 
 def top_sellers(star: Star, count: int = 10, status: str = DELIVERED) -> DataFrame:
     """The known sellers with the most delivered revenue; ties go to the lower id."""
-    revenue = money_total("price").alias("total_revenue")
+    sales = with_status(star.order_totals("seller_id"), status)
     return (
         star.sellers.select("seller_id", "seller_city", "seller_state")
-        .join(with_status(star.facts, status).groupBy("seller_id").agg(revenue), "seller_id")
+        .join(sales.groupBy("seller_id").agg(money_total("revenue").alias("total_revenue")), "seller_id")
         .orderBy(F.desc("total_revenue"), "seller_id")
         .limit(count)
     )
@@ -47,12 +47,13 @@ def delivery_time_by_state(star: Star, status: str = DELIVERED) -> DataFrame:
 
     The mean is over items, so an order of three items weighs three times.
     """
-    timed = with_status(star.facts, status).where(F.isnotnull("delivery_time_days"))
-    mean_days = exact_mean(F.sum("item_days"), F.sum("item_count"))
+    timed = with_status(star.order_totals(), status).where(F.isnotnull("delivery_time_days"))
+    totals = (F.sum(item_days()).alias("days"), F.sum("item_count").alias("items"), F.count("*").alias("orders"))
+    mean_days = exact_mean(F.sum("days"), F.sum("items"))
     return (
-        with_customer(order_totals(timed), star)
+        per_customer(timed, star, *totals)
         .groupBy("customer_state")
-        .agg(mean_days.alias("avg_delivery_time_days"), F.count("*").alias("delivered_orders_count"))
+        .agg(mean_days.alias("avg_delivery_time_days"), F.sum("orders").alias("delivered_orders_count"))
         .orderBy("avg_delivery_time_days", "customer_state")
     )
 
@@ -60,9 +61,9 @@ def delivery_time_by_state(star: Star, status: str = DELIVERED) -> DataFrame:
 def orders_by_state(star: Star) -> DataFrame:
     """Orders of any status per customer state, largest first."""
     return (
-        with_customer(order_totals(star.facts), star)
+        per_customer(star.order_totals(), star, F.count("*").alias("orders"))
         .groupBy("customer_state")
-        .agg(F.count("*").alias("total_orders"))
+        .agg(F.sum("orders").alias("total_orders"))
         .orderBy(F.desc("total_orders"), "customer_state")
     )
 

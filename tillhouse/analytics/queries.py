@@ -58,6 +58,11 @@ def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.revenue_trend(archive_star(spark, data_dir))
 
 
+def revenue_by_state_as_sold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered revenue under each customer's state at the time, against that under the latest state."""
+    return revenue.revenue_by_state_as_sold(archive_star(spark, data_dir))
+
+
 def top_sellers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best sellers of each month, with their place in the month before."""
     return sellers.top_sellers_by_month(archive_star(spark, data_dir))

@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.grain import dated, order_totals, with_customer, with_status
+from tillhouse.analytics.grain import dated, with_customer, with_status
 from tillhouse.functions.numbers import MONEY_TOTAL, exact_mean, money_total, share
 from tillhouse.functions.times import enclosing_periods, month_start
+from tillhouse.operators.cleaning import clean_valid
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.star import Star
+from tillhouse.operators.star import DerivedStar, Star
+from tillhouse.sources.catalog import CUSTOMERS, ORDERS
 
 ALL_STATES = "ALL"
 
@@ -16,13 +18,13 @@ def revenue_by_category(star: Star) -> DataFrame:
     """Items, orders, revenue and freight per year and category, with its share of the year."""
     year_revenue = F.sum("revenue").over(Window.partitionBy("year"))
     return (
-        lookup(dated(with_status(star.facts)), star.products, "product_id")
+        lookup(dated(with_status(star.order_totals("product_id"))), star.products, "product_id")
         .groupBy(F.year("date").alias("year"), "product_category_name")
         .agg(
-            F.count("*").alias("item_count"),
+            F.sum("item_count").alias("item_count"),
             F.count_distinct("order_id").alias("order_count"),
-            money_total("price").alias("revenue"),
-            money_total("freight_value").alias("freight"),
+            money_total("revenue").alias("revenue"),
+            money_total("freight").alias("freight"),
         )
         .withColumn("revenue_share", share(F.col("revenue"), year_revenue))
     )
@@ -34,10 +36,10 @@ def revenue_rollup(star: Star) -> DataFrame:
     An order has one month and one state, so even the order counts add up, and every subtotal can
     be summed from the small month-by-state table instead of from the facts.
     """
-    facts = dated(with_status(star.facts)).withColumn("month", month_start(F.col("date")))
+    orders = dated(with_status(star.order_totals())).withColumn("month", month_start(F.col("date")))
     totals = (money_total("revenue").alias("revenue"), F.sum("item_count").alias("item_count"))
     return (
-        with_customer(order_totals(facts, "month"), star)
+        with_customer(orders, star)
         .groupBy("month", "customer_state")
         .agg(*totals, F.count("*").alias("order_count"))
         .withColumn("period", F.explode(enclosing_periods(F.col("month"))))
@@ -50,7 +52,7 @@ def revenue_rollup(star: Star) -> DataFrame:
 def revenue_by_weekday(star: Star) -> DataFrame:
     """Orders and revenue per day of the week, and the revenue of an average such day."""
     daily = (
-        order_totals(with_status(star.facts), "date_key")
+        with_status(star.order_totals())
         .groupBy("date_key")
         .agg(F.count("*").alias("orders"), F.sum("revenue").alias("revenue"))
     )
@@ -66,10 +68,10 @@ def revenue_by_weekday(star: Star) -> DataFrame:
     )
 
 
-def daily_revenue_by_state(facts: DataFrame, star: Star) -> DataFrame:
-    """The revenue and orders of the given facts per customer state and day with a sale."""
+def daily_revenue_by_state(orders: DataFrame, star: Star) -> DataFrame:
+    """The revenue and orders of the given order totals per customer state and day with a sale."""
     return (
-        with_customer(order_totals(dated(facts), "date"), star)
+        with_customer(dated(orders), star)
         .groupBy("customer_state", "date")
         .agg(money_total("revenue").alias("revenue"), F.count("*").alias("order_count"))
     )
@@ -88,7 +90,7 @@ def revenue_trend(star: Star) -> DataFrame:
         return F.sum("revenue").over(by_day.rowsBetween(1 - days, 0)).cast(MONEY_TOTAL)
 
     return (
-        daily_revenue_by_state(with_status(star.facts), star)
+        daily_revenue_by_state(with_status(star.order_totals()), star)
         .withColumn("quiet_days", quiet_days)
         .withColumn("offset", F.explode(F.sequence(F.lit(0), "quiet_days")))
         .select(
@@ -103,3 +105,42 @@ def revenue_trend(star: Star) -> DataFrame:
             F.sum("revenue").over(by_day_of_year).cast(MONEY_TOTAL).alias("revenue_ytd"),
         )
     )
+
+
+def revenue_by_state_as_sold(star: DerivedStar) -> DataFrame:
+    """Revenue under the state that the customer had when the order first arrived, and under the latest one.
+
+    The dimension overwrites states, so a customer who moves takes past revenue along. ``revenue_moved_out``
+    and ``revenue_moved_in`` show how much. An order that came before its customer gets the first state known.
+    """
+    arrivals = clean_valid(star.raw, ORDERS).groupBy("order_id").agg(F.min("batch_no").alias("arrived"))
+    sales = (
+        with_status(star.order_totals())
+        .join(arrivals, "order_id")
+        .groupBy("customer_id", "arrived")
+        .agg(F.sum("revenue").alias("revenue"))
+    )
+    # A customer's list has one entry per export, however many versions there are.
+    histories = (
+        clean_valid(star.raw, CUSTOMERS)
+        .groupBy("customer_id", "batch_no")
+        .agg(F.min_by("customer_state", "row_id").alias("first"), F.max_by("customer_state", "row_id").alias("last"))
+        .groupBy("customer_id")
+        .agg(F.sort_array(F.collect_list(F.struct("batch_no", "first", "last")), asc=False).alias("states"))
+    )
+    known_then = F.filter("states", lambda export: export["batch_no"] <= F.col("arrived"))
+    as_sold = F.coalesce(F.get(known_then, 0)["last"], F.element_at("states", -1)["first"])
+    sold_here, now_here = (F.col("customer_state") == F.col(name) for name in ("as_sold", "latest"))
+    shares = {
+        "revenue_as_sold": sold_here,
+        "revenue_latest": now_here,
+        "revenue_moved_out": ~now_here,
+        "revenue_moved_in": ~sold_here,
+    }
+    return (
+        sales.join(histories, "customer_id")
+        .select("revenue", as_sold.alias("as_sold"), F.col("states")[0]["last"].alias("latest"))
+        .withColumn("customer_state", F.explode(F.array_distinct(F.array("as_sold", "latest"))))
+        .groupBy("customer_state")
+        .agg(*(money_total(F.when(counts, F.col("revenue"))).alias(name) for name, counts in shares.items()))
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.grain import dated, order_totals, with_customer, with_status
+from tillhouse.analytics.grain import dated, item_days, with_customer, with_status
 from tillhouse.functions.numbers import MONEY_TOTAL, exact_mean, money_total
 from tillhouse.functions.times import month_start
 from tillhouse.operators.cleaning import clean
@@ -22,9 +22,9 @@ def top_sellers_by_month(star: Star, count: int = 10) -> DataFrame:
     well, so no month's sellers are ever sorted in one task.
     """
     monthly = (
-        dated(with_status(star.facts))
+        dated(with_status(star.order_totals("seller_id")))
         .groupBy(month_start(F.col("date")).alias("first_day"), "seller_id")
-        .agg(money_total("price").alias("revenue"))
+        .agg(money_total("revenue").alias("revenue"))
     )
     states = star.sellers.select("seller_id", "seller_state")
     monthly = materialize(lookup(monthly, states, "seller_id"))
@@ -65,9 +65,10 @@ def seller_scorecard(star: Star, delivered_reviews: DataFrame) -> DataFrame:
         delivered_reviews: Review rows exactly as they were delivered.
     """
     delivered = F.col("order_status") == DELIVERED
-    deliveries = ("revenue", "timed_items", "item_days")
-    seller_orders = order_totals(star.facts, "seller_id", "order_status").withColumns(
-        {name: F.when(delivered, F.col(name)) for name in deliveries}
+    timed_items = F.when(F.isnotnull("delivery_time_days"), F.col("item_count"))
+    deliveries = {"revenue": F.col("revenue"), "timed_items": timed_items, "item_days": item_days()}
+    seller_orders = star.order_totals("seller_id").withColumns(
+        {name: F.when(delivered, value) for name, value in deliveries.items()}
     )
     reviewed = lookup(seller_orders, _scores_by_order(delivered_reviews), "order_id", "left")
     totals = (
@@ -92,8 +93,9 @@ def seller_scorecard(star: Star, delivered_reviews: DataFrame) -> DataFrame:
 
 def _scores_by_order(delivered_reviews: DataFrame) -> DataFrame:
     """Count and sum the scores from 1 to 5 per order. Identical raw rows are one review."""
+    reviews = delivered_reviews.withColumn("review_comment", F.sha2("review_comment", 256)).distinct()
     return (
-        clean(conform(delivered_reviews.distinct(), REVIEWS), REVIEWS)
+        clean(conform(reviews, REVIEWS), REVIEWS)
         .where(F.col("review_score").between(1, 5))
         .groupBy("order_id")
         .agg(F.count("*").alias("reviews"), F.sum("review_score").alias("score"))

@@ -160,11 +160,10 @@ ORDER_BACKLOG = _report(
     """
     SELECT date, count(bought) AS open_orders,
         count(bought) FILTER (promised >= bought AND promised < date) AS overdue_orders
-    FROM (SELECT bought AS date FROM spans UNION SELECT arrived FROM spans
-        UNION SELECT promised + 1 FROM spans
-            WHERE promised >= bought AND (arrived IS NULL OR arrived > promised))
+    FROM (SELECT unnest(generate_series(min(bought), max(coalesce(arrived, bought)), INTERVAL 1 DAY))::DATE AS date
+        FROM spans)
     LEFT JOIN spans ON bought <= date AND date < coalesce(arrived, 'infinity')
-    WHERE date <= '9999-12-31' GROUP BY date""",
+    GROUP BY date""",
     spans="""
         SELECT order_purchase_timestamp::DATE AS bought, order_delivered_customer_date::DATE AS arrived,
             order_estimated_delivery_date::DATE AS promised
@@ -173,6 +172,22 @@ ORDER_BACKLOG = _report(
             AND if(arrived IS NULL, order_status <> 'delivered', arrived >= bought)""",
 )
 
+REVENUE_BY_STATE_AS_SOLD = _report(
+    f"""
+    SELECT state AS customer_state, {total("if(then_state = state, price, 0)")} AS revenue_as_sold,
+        {total("if(now_state = state, price, 0)")} AS revenue_latest,
+        {total("if(now_state <> state, price, 0)")} AS revenue_moved_out,
+        {total("if(then_state <> state, price, 0)")} AS revenue_moved_in
+    FROM (SELECT *, unnest(list_distinct([then_state, now_state])) AS state FROM placed) GROUP BY state""",
+    placed="""
+        SELECT price, d.customer_state AS now_state, coalesce(
+            last(v.customer_state ORDER BY v.batch_no, v.row_id) FILTER (v.batch_no <= came_in),
+            first(v.customer_state ORDER BY v.batch_no, v.row_id)) AS then_state
+        FROM facts JOIN (SELECT order_id, min(batch_no) AS came_in FROM clean_orders GROUP BY 1) USING (order_id)
+        JOIN dim_customer d USING (customer_id) JOIN clean_customers v USING (customer_id)
+        WHERE order_status = 'delivered' GROUP BY fact_key, price, now_state""",
+)
+
 BUYER_VALUE = _report(f"""
     SELECT customer_unique_id, count(DISTINCT order_id) AS order_count, {total("price")} AS revenue,
         min(order_purchase_timestamp) AS first_purchase, max(order_purchase_timestamp) AS last_purchase,

@@ -10,15 +10,17 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import baskets, buyers, estimates, kpis, revenue, sellers
+from tillhouse.functions.times import time_reader
 from tillhouse.plans import corrections
 from tillhouse.plans.export import export_wide_facts
-from tillhouse.plans.load import ConstraintViolation, load
+from tillhouse.plans.load import load
 from tillhouse.quality import cities, exports, late_data, plausibility, reconciliation
 from tillhouse.runtime import start_session
 from tillhouse.sources.archive import Archive
-from tillhouse.sources.catalog import ITEMS, ORDERS, WAREHOUSE_SOURCES, source_named
+from tillhouse.sources.catalog import ITEMS, ORDERS, WAREHOUSE_SOURCES, Source, source_named
 from tillhouse.sources.csv_exports import CsvExports
 from tillhouse.sources.raw import RawData
+from tillhouse.storage.constraints import ConstraintViolation
 from tillhouse.storage.schema import STAR_TABLES
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming import loads
@@ -79,7 +81,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         return args.run(start_session(args.local_cores), args) or 0
-    except (FileNotFoundError, ConstraintViolation) as error:
+    except (FileExistsError, FileNotFoundError, ConstraintViolation) as error:
         log.error("%s", error)
         return 1
 
@@ -92,18 +94,19 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
         strict=args.strict,
         ignore_mark=args.ignore_mark,
         lookback=timedelta(days=args.lookback_days),
+        time_formats=dict(args.time_format),
     )
     log.info("The mark is now %s", result.mark)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Reload the orders of a purchase period, whatever the mark."""
-    corrections.backfill(_raw(spark, args), _existing(spark, args), args.start, args.end)
+    corrections.backfill(_raw(spark, args), _existing(spark, args), args.start, args.end, _orders(args))
 
 
 def _correct(spark: SparkSession, args: argparse.Namespace) -> None:
     """Reload the orders that later exports name, whatever the mark."""
-    corrections.apply_corrections(_raw(spark, args), _existing(spark, args), args.after_export)
+    corrections.apply_corrections(_raw(spark, args), _existing(spark, args), args.after_export, _orders(args))
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -167,6 +170,10 @@ def _raw(spark: SparkSession, args: argparse.Namespace) -> RawData:
     return CsvExports(spark, args.sources, dict(args.file), multi_line=not args.single_line)
 
 
+def _orders(args: argparse.Namespace) -> Source:
+    return ORDERS.with_time_format(dict(args.time_format).get(ORDERS.name))
+
+
 def _existing(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse).require()
 
@@ -178,9 +185,15 @@ def _present(rows: DataFrame, args: argparse.Namespace) -> None:
         rows.show(args.rows, truncate=False)
 
 
-def _file_name(option: str) -> tuple[str, str]:
-    source, name = option.split("=", 1)
-    return source_named(source).name, name
+def _by_source(option: str) -> tuple[str, str]:
+    source, value = option.split("=", 1)
+    return source_named(source).name, value
+
+
+def _time_format(option: str) -> tuple[str, str]:
+    source, time_format = _by_source(option)
+    time_reader(time_format)
+    return source, time_format
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -189,7 +202,7 @@ def _parser() -> argparse.ArgumentParser:
     sources.add_argument("--archive", action="store_true", help="it is a Parquet archive instead")
     sources.add_argument(
         "--file",
-        type=_file_name,
+        type=_by_source,
         action="append",
         default=[],
         metavar="SOURCE=NAME",
@@ -198,6 +211,15 @@ def _parser() -> argparse.ArgumentParser:
     sources.add_argument(
         "--single-line", action="store_true", help="no value holds a line break: split large files"
     )
+    times = argparse.ArgumentParser(add_help=False)
+    times.add_argument(
+        "--time-format",
+        type=_time_format,
+        action="append",
+        default=[],
+        metavar="SOURCE=FORMAT",
+        help="how a source writes its times, if not in ISO form: 'orders=dd/MM/yyyy HH:mm'",
+    )
     warehouse = argparse.ArgumentParser(add_help=False)
     warehouse.add_argument("warehouse", help="warehouse folder")
     result = argparse.ArgumentParser(add_help=False)
@@ -214,16 +236,16 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    loading = command("load", _load, sources, warehouse)
+    loading = command("load", _load, sources, times, warehouse)
     loading.add_argument("--strict", action="store_true", help="fail instead of setting items aside")
     loading.add_argument("--ignore-mark", action="store_true", help="load all orders again")
     loading.add_argument("--lookback-days", type=int, default=0, help="start so long before the mark")
 
-    backfilling = command("backfill", _backfill, sources, warehouse)
+    backfilling = command("backfill", _backfill, sources, times, warehouse)
     backfilling.add_argument("start", type=date.fromisoformat, help="first day")
     backfilling.add_argument("end", type=date.fromisoformat, help="the day after the last")
 
-    correcting = command("correct", _correct, sources, warehouse)
+    correcting = command("correct", _correct, sources, times, warehouse)
     correcting.add_argument("after_export", type=int, help="the last batch_no that is fully loaded")
 
     streaming = command("stream", _stream)

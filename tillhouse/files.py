@@ -31,6 +31,11 @@ class Location:
         """The path with wildcard characters escaped, for readers that expand them."""
         return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
 
+    @property
+    def uri(self) -> str:
+        """The full address, encoded as Spark encodes those of the files that it reads."""
+        return self._file_system.makeQualified(self._hadoop_path).toUri().toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._file_system.exists(self._hadoop_path)
@@ -83,8 +88,12 @@ class Location:
         draft = Location(self.spark, self.path.rpartition("/")[0]) / f".draft-{uuid4().hex}"
         with closing(self._file_system.create(draft._hadoop_path, False)) as stream:
             stream.write(content.encode() if isinstance(content, str) else content)
-        if self.exists() or not self._file_system.rename(draft._hadoop_path, self._hadoop_path):
-            raise FileExistsError(f"{self.path} has been written by someone else")
+        draft.rename(self)
+
+    def rename(self, target: "Location") -> None:
+        """Give this file or folder another path. One that is taken is a ``FileExistsError``."""
+        if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise FileExistsError(f"{target.path} has been written by someone else")
 
     def _java(self, class_name: str):
         return getattr(self.spark._jvm, class_name)

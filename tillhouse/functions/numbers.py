@@ -14,6 +14,7 @@ MONEY = "decimal(10,2)"
 MONEY_TOTAL = "decimal(20,2)"
 
 _NUMBER = r"([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?)"
+_NEGATIVE = r"^[^eE]*-[0.]*[1-9]"
 
 
 def to_number(text: Column) -> Column:
@@ -29,7 +30,19 @@ def to_number(text: Column) -> Column:
 def to_integer(text: Column) -> Column:
     """A 32-bit integer from any spelling of a whole number, such as ``007`` or ``225.0``."""
     number = to_number(text)
-    return F.when(number % 1 == 0, number.try_cast("int"))
+    # A double rounds a tiny fraction away, but the digits of the text still show it.
+    exact = (F.octet_length(text) < len("1e-400")) | (_significant_digits(text) <= F.when(number == 0, 0).otherwise(10))
+    return F.when((number % 1 == 0) & exact, number.try_cast("int"))
+
+
+def is_at_least(text: Column, minimum: float) -> Column:
+    """Whether the text is a number that is not below the minimum. ``-1e-400`` is below zero, and ``-0`` is not."""
+    reaches = to_number(text) >= minimum
+    return reaches & ~(text.contains("-") & text.rlike(_NEGATIVE)) if minimum == 0 else reaches
+
+
+def _significant_digits(text: Column) -> Column:
+    return F.length(F.btrim(F.regexp_replace(text, r"[eE].*|\D", ""), F.lit("0")))
 
 
 def from_hundredths(hundredths: Column) -> Column:

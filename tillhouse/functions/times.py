@@ -5,6 +5,8 @@ time zone, which shifts them around daylight-saving changes. The expressions her
 functions, so they give the same answers in every session.
 """
 
+import re
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column
@@ -19,6 +21,7 @@ DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
 
 # The group is a date with an optional clock time. A fraction may follow the seconds, outside it.
 _TIME = r"(?!0000)(\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2})?+)(?:(?<=:\d{2})\.\d++)?+"
+_TIME_FIELD = re.compile("(yyyy|MM|dd|HH|mm|ss)")
 
 
 def to_time(text: Column) -> Column:
@@ -26,6 +29,28 @@ def to_time(text: Column) -> Column:
     return extract_whole(text, _TIME).try_cast("timestamp_ntz")
 
 
+def time_reader(time_format: str) -> Callable[[Column], Column]:
+    """Like :func:`to_time`, for text of exactly one other form, such as ``dd/MM/yyyy HH:mm``.
+
+    The fields are ``yyyy``, ``MM``, ``dd``, ``HH``, ``mm`` and ``ss``, all padded with zeros. Other
+    letters go in single quotes.
+
+    Raises:
+        ValueError: If the format has no whole date, repeats a field or has an unknown one.
+    """
+    parts = _TIME_FIELD.split(time_format)
+    fields = parts[1::2]
+    unknown = any(re.search("[A-Za-z]", re.sub("'[^']*'", "", between)) for between in parts[::2])
+    if unknown or len(set(fields)) < len(fields) or not {"yyyy", "MM", "dd"} <= set(fields):
+        raise ValueError(f"{time_format!r} must have yyyy, MM and dd, and may have HH, mm and ss, once each")
+    pattern = "".join(
+        rf"(\d{{{len(part)}}})" if part in fields else re.escape(part.replace("'", "")) for part in parts
+    )
+    groups = {field: f"${number}" for number, field in enumerate(fields, start=1)}
+    as_iso = _TIME_FIELD.sub(lambda field: groups.get(field[0], "00"), "yyyy-MM-dd HH:mm:ss")
+    return lambda text: to_time(F.regexp_replace(extract_whole(text, f"({pattern})"), pattern, as_iso))
+
+
 def format_time(time: Column) -> Column:
     """A time as ``YYYY-MM-DD HH:MM:SS``, without any fraction."""
     return F.substring(time.cast("string"), 1, len("YYYY-MM-DD HH:MM:SS"))

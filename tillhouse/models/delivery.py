@@ -6,6 +6,7 @@ coefficients, then each get a correction from their own residuals, computed by a
 shrunk towards zero where they have few examples.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 from datetime import date
@@ -32,13 +33,16 @@ _BOUGHT = "order_purchase_timestamp"
 _ARRIVED = "order_delivered_customer_date"
 _PROMISED = "order_estimated_delivery_date"
 
-_NUMBERS = ("promised", "weight", "freight", "within_state")
+_NUMBERS = ("promised", "rushed", "distant", "unpromised", "weight", "freight", "within_state")
 _CATEGORIES = ("seller_state", "customer_state", "season")
 _CATEGORY_SLOTS = 256
 _CORRECTED_GROUPS = (("seller_state", "customer_state"), ("seller_id",))
 
-# A longer promise is taken for a wrong date.
-_LONGEST_PROMISE_DAYS = 120
+# Promises outside this range are often wrong dates, so their effect gets a slope of its own on each side.
+_USUAL_PROMISE_DAYS = (1, 120)
+
+# The time from purchase to the end of the promised day is measured in so many steps.
+_WAIT_STEPS = 20
 
 
 @dataclass(frozen=True)
@@ -119,7 +123,9 @@ class DeliveryModel:
 
 def describe(shipments: DataFrame, star: Star, *kept: Column | str) -> DataFrame:
     """The ``kept`` columns of items or orders, with what is known about them at purchase."""
-    promised = seconds_between(F.col(_BOUGHT), F.col(_PROMISED)) / SECONDS_PER_DAY
+    days = seconds_between(F.col(_BOUGHT), F.col(_PROMISED)) / SECONDS_PER_DAY
+    promised = F.signum(days) * F.log1p(F.abs(days))
+    shortest, longest = map(math.log1p, _USUAL_PROMISE_DAYS)
     known = lookup(shipments, star.sellers, "seller_id", "left")
     known = lookup(known, star.products, "product_id", "left")
     return (
@@ -127,7 +133,10 @@ def describe(shipments: DataFrame, star: Star, *kept: Column | str) -> DataFrame
         .select(
             *kept,
             _BOUGHT,
-            F.when(promised.between(1, _LONGEST_PROMISE_DAYS), F.ln(promised)).alias("promised"),
+            promised.alias("promised"),
+            F.least(promised - shortest, F.lit(0.0)).alias("rushed"),
+            F.greatest(promised - longest, F.lit(0.0)).alias("distant"),
+            promised.isNull().cast("double").alias("unpromised"),
             log_of_positive(F.col("product_weight_g")).alias("weight"),
             log_of_positive(F.col("freight_value")).alias("freight"),
             (F.col("seller_state") == F.col("customer_state")).cast("double").alias("within_state"),
@@ -165,12 +174,27 @@ def predict_late_risk(star: DerivedStar, cutoff: date) -> DataFrame:
     return predicted.select("order_id", "is_late", F.col("expected").alias("late_probability"))
 
 
-def predict_open_order_risk(star: DerivedStar) -> DataFrame:
-    """Learn from all delivered orders which arrive late, and score those still on their way."""
-    is_open = ~F.col("order_status").isin(DELIVERED, *ABANDONED)
-    orders = _promised_orders(star).where(is_open | F.isnotnull("is_late"))
-    predicted = _fit_and_predict(*_split(orders, ~is_open), LOG_LOSS)
-    return predicted.select("order_id", "order_status", F.col("expected").alias("late_probability"))
+def predict_open_order_risk(star: DerivedStar, as_of: date | None = None) -> DataFrame:
+    """Learn from all delivered orders which arrive late, and score those still on their way.
+
+    An order whose promised day is over is late for certain. The risk of any other grows as it waits,
+    because ever fewer punctual orders take that long.
+
+    Args:
+        star: The star schema.
+        as_of: The day on which the orders are still open; by default that of the last purchase.
+    """
+    today = F.lit(as_of or star.orders.agg(F.max(F.col(_BOUGHT).cast("date"))).first()[0]).cast("date")
+    is_open = ~F.col("order_status").isin(DELIVERED, *ABANDONED) & F.isnull(_ARRIVED)
+    delivered, waiting = _split(_promised_orders(star).where(is_open | F.isnotnull("is_late")), ~is_open)
+    overdue, at_purchase = is_later_day(today, F.col(_PROMISED)), F.col("expected")
+    under_way = F.get(F.lit(_still_under_way(delivered.where(~F.col("is_late")))), _steps_waited(today))
+    risk = F.coalesce(at_purchase / (at_purchase + (1 - at_purchase) * under_way), F.lit(1.0))
+    return (
+        _fit_and_predict(delivered, waiting.where(~overdue), LOG_LOSS)
+        .unionByName(waiting.where(overdue), allowMissingColumns=True)
+        .select("order_id", "order_status", risk.alias("late_probability"))
+    )
 
 
 def _promised_orders(star: DerivedStar) -> DataFrame:
@@ -183,7 +207,22 @@ def _promised_orders(star: DerivedStar) -> DataFrame:
     orders = star.orders.dropna(subset=[_BOUGHT, _PROMISED]).join(first_items, "order_id", "left")
     is_late = F.when(F.col("order_status") == DELIVERED, is_later_day(F.col(_ARRIVED), F.col(_PROMISED)))
     outcome = (is_late.alias("is_late"), is_late.cast("double").alias("label"))
-    return describe(orders, star, "order_id", "order_status", *outcome, F.lit(1.0).alias("importance"))
+    kept = ("order_id", "order_status", _PROMISED, _ARRIVED, *outcome, F.lit(1.0).alias("importance"))
+    return describe(orders, star, *kept)
+
+
+def _steps_waited(day: Column) -> Column:
+    """How much of an order's time to arrive is used up when a day begins."""
+    allowed = F.greatest(F.datediff(F.col(_PROMISED).cast("date"), F.col(_BOUGHT).cast("date")) + 1, F.lit(1))
+    waited = F.greatest(F.datediff(day.cast("date"), F.col(_BOUGHT).cast("date")), F.lit(0))
+    return F.floor(_WAIT_STEPS * waited / allowed).cast("int")
+
+
+def _still_under_way(punctual: DataFrame) -> list[float]:
+    """For each step of the wait, the share of punctual orders that had not arrived before it."""
+    arrivals = dict(punctual.groupBy(_steps_waited(F.col(_ARRIVED))).count().collect())
+    later = [sum(count for at, count in arrivals.items() if at >= step) for step in range(_WAIT_STEPS)]
+    return [(count + 1) / (later[0] + 1) for count in later]
 
 
 def _split(described: DataFrame, is_training: Column) -> tuple[DataFrame, DataFrame]:

@@ -1,62 +1,75 @@
 """Forecast daily ordered revenue per customer state."""
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.revenue import daily_revenue_by_state
-from tillhouse.functions.numbers import MONEY_TOTAL, sum_where
+from tillhouse.functions.numbers import MONEY_TOTAL
 from tillhouse.operators.star import Star
 from tillhouse.runtime import materialize
 
-# Spans of history in days. All are whole weeks, so that every weekday weighs the same.
-_LEVEL_DAYS = 56
-_PATTERN_DAYS = 182
-_VALUE_DAYS = 364
-
 # Imaginary average orders added to each estimate, which keep a thin history from swinging it.
 _PRIOR_ORDERS = 100
 
-# A day this many times above its state's median, such as one with a bulk order, is a one-off.
-_ONE_OFF_FACTOR = 8
+
+class HalfLives(NamedTuple):
+    """After how many weeks a day counts half: for a state's level, for growth and rhythm, and for order value."""
+
+    level: float = 4
+    pattern: float = 13
+    value: float = 26
 
 
-def forecast_revenue(star: Star, start: date, days: int = 28) -> DataFrame:
-    """Forecast each state's revenue for ``days`` days from ``start``, using only earlier days.
+def forecast_revenue(
+    star: Star, start: date, days: int = 28, half_lives: HalfLives = HalfLives(), one_off: float = 8
+) -> DataFrame:
+    """Forecast each state's revenue for ``days`` days from ``start``, using all earlier days and no others.
 
     Revenue is forecast as orders times order value, since a count of orders is far less noisy than
     a sum of prices. A state supplies its recent level of orders and its order value. Growth and
     the weekly rhythm are taken from all states together. ``actual_revenue`` is there to compare.
-    """
-    daily = materialize(daily_revenue_by_state(star.facts, star))
-    age = F.datediff(F.lit(start), "date")
-
-    def recent(span: int, column: str = "order_count", only: Column | bool = True) -> Column:
-        return sum_where((age <= span) & only, column).cast("double")
-
-    history = _tamed(daily.where(age > 0))
-    all_orders, all_spent, later_half, *by_weekday = (
-        total or 0.0
-        for total in history.agg(
-            recent(_VALUE_DAYS),
-            recent(_VALUE_DAYS, "revenue"),
-            recent(_PATTERN_DAYS // 2),
-            *(recent(_PATTERN_DAYS, only=F.weekday("date") == day) for day in range(7)),
-        ).first()
-    )
-    growth = (later_half + _PRIOR_ORDERS) / (sum(by_weekday) - later_half + _PRIOR_ORDERS)
-    rhythm = [(7 * orders + _PRIOR_ORDERS) / (sum(by_weekday) + _PRIOR_ORDERS) for orders in by_weekday]
-    prior_spent = _PRIOR_ORDERS * all_spent / max(all_orders, 1)
 
-    value = (recent(_VALUE_DAYS, "revenue") + prior_spent) / (recent(_VALUE_DAYS) + _PRIOR_ORDERS)
+    Args:
+        star: The star schema.
+        start: The first day to forecast.
+        days: How many days to forecast.
+        half_lives: How fast old days lose weight. They do so week by week, so all weekdays weigh the same.
+        one_off: A day more than this many times above its state's median, such as one with a bulk
+            order, loses weight with the square of the excess.
+    """
+    daily = materialize(daily_revenue_by_state(star.order_totals(), star))
+    history = _with_trust(daily.where(F.col("date") < start), one_off)
+    history = history.withColumn("week", F.floor((F.datediff(F.lit(start), "date") - 1) / 7))
+
+    def faded(value: Column, half_life: float) -> Column:
+        return F.zeroifnull(F.sum(value * F.pow(0.5, F.col("week") / half_life)))
+
+    orders = F.col("order_count") * F.col("count_trust")
+    valued = faded(orders * F.col("value_trust"), half_lives.value)
+    spent = faded(orders * F.col("value_trust") * F.col("order_value"), half_lives.value)
+    last_week, all_valued, all_spent, lately, *by_weekday = history.agg(
+        F.zeroifnull(F.max("week")),
+        valued,
+        spent,
+        faded(orders, half_lives.level),
+        *(faded(F.when(F.weekday("date") == day, orders), half_lives.pattern) for day in range(7)),
+    ).first()
+
+    level_days, level_age = _weight_and_age(last_week + 1, half_lives.level)
+    pattern_days, pattern_age = _weight_and_age(last_week + 1, half_lives.pattern)
+    rise = (lately + _PRIOR_ORDERS) / (sum(by_weekday) * level_days / pattern_days + _PRIOR_ORDERS)
+    daily_growth = rise ** (1 / max(pattern_age - level_age, days))
+    rhythm = [(7 * count + _PRIOR_ORDERS) / (sum(by_weekday) + _PRIOR_ORDERS) for count in by_weekday]
+
+    trusted_days = level_days - faded(1 - F.col("count_trust"), half_lives.level)
     fitted = history.groupBy("customer_state").agg(
-        (recent(_LEVEL_DAYS) / _LEVEL_DAYS).alias("level"), value.alias("value")
+        (faded(orders, half_lives.level) / trusted_days).alias("level"),
+        ((spent + _PRIOR_ORDERS * all_spent / (all_valued or 1)) / (valued + _PRIOR_ORDERS)).alias("value"),
     )
-
-    # The level describes the middle of its span, and growth is per half of the pattern's span.
-    growth_since = F.pow(growth, (F.col("ahead") + _LEVEL_DAYS / 2) / (_PATTERN_DAYS / 2))
-    orders = F.col("level") * growth_since * F.get(F.lit(rhythm), F.weekday("date"))
+    growth = F.pow(daily_growth, F.col("ahead") + level_age)
     return (
         fitted.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .withColumn("date", F.date_add(F.lit(start), "ahead"))
@@ -65,19 +78,27 @@ def forecast_revenue(star: Star, start: date, days: int = 28) -> DataFrame:
             "customer_state",
             "date",
             F.zeroifnull("revenue").cast(MONEY_TOTAL).alias("actual_revenue"),
-            (orders * F.col("value")).alias("forecast_revenue"),
+            (F.col("level") * growth * F.get(F.lit(rhythm), F.weekday("date")) * F.col("value")).alias(
+                "forecast_revenue"
+            ),
         )
     )
 
 
-def _tamed(daily: DataFrame) -> DataFrame:
-    """Limit how far one-off days can pull the estimates, by their orders or their order value."""
+def _weight_and_age(weeks: int, half_life: float) -> tuple[float, float]:
+    """The summed weight of all days of so many weeks, quiet ones too, and their mean age in days."""
+    weights = [0.5 ** (week / half_life) for week in range(weeks)]
+    return 7 * sum(weights), sum((7 * week + 4) * weight for week, weight in enumerate(weights)) / sum(weights)
+
+
+def _with_trust(daily: DataFrame, one_off: float) -> DataFrame:
+    """Add each day's ``order_value``, and weights up to 1 for how ordinary that and its order count are."""
 
-    def limited(measure: Column) -> Column:
-        median = F.percentile_approx(measure, 0.5).over(Window.partitionBy("customer_state"))
-        return F.least(measure, _ONE_OFF_FACTOR * median)
+    def trust(measure: Column) -> Column:
+        median = F.percentile_approx(F.when(measure > 0, measure), 0.5).over(Window.partitionBy("customer_state"))
+        return F.least(F.pow(F.try_divide(one_off * median, measure), 2), F.lit(1.0))
 
-    orders, order_value = F.col("order_count"), F.col("revenue").cast("double") / F.col("order_count")
+    value = F.col("revenue").cast("double") / F.col("order_count")
     return daily.withColumns(
-        {"order_count": limited(orders), "revenue": limited(orders) * limited(order_value)}
+        {"order_value": value, "count_trust": trust(F.col("order_count")), "value_trust": trust(value)}
     )

@@ -6,21 +6,38 @@ to do with the event-time watermarks of Structured Streaming.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import time_literal
 from tillhouse.operators.cleaning import clean_valid, cleaned_column
 from tillhouse.operators.joins import forget_partitioning, lookup
-from tillhouse.sources.catalog import ORDERS
+from tillhouse.operators.validation import first_failed_rule
+from tillhouse.sources.catalog import ORDERS, Source
 from tillhouse.sources.raw import RawData
 
 
-def bought_after(raw_orders: DataFrame, mark: datetime | None) -> DataFrame:
+def purchase_time(source: Source = ORDERS) -> Column:
+    """The purchase time of a raw order, read as its source declares."""
+    return cleaned_column(source, "order_purchase_timestamp")
+
+
+def bought_after(raw_orders: DataFrame, mark: datetime | None, source: Source = ORDERS) -> DataFrame:
     """Raw orders with a readable purchase time strictly after the mark; all without a mark."""
-    if mark is None:
-        return raw_orders
-    return raw_orders.where(cleaned_column(ORDERS, "order_purchase_timestamp") > time_literal(mark))
+    return raw_orders if mark is None else raw_orders.where(purchase_time(source) > time_literal(mark))
+
+
+def with_other_versions(raw_orders: DataFrame, since: datetime, source: Source = ORDERS) -> DataFrame:
+    """Like :func:`bought_after`, plus every other valid row of those orders.
+
+    An order's last version may have an earlier purchase time than one before it, and must still win.
+    """
+    valid, order_id = first_failed_rule(source).isNull(), cleaned_column(source, "order_id")
+    taken = bought_after(raw_orders, since, source)
+    others = raw_orders.where(valid & F.coalesce(purchase_time(source) <= time_literal(since), F.lit(True)))
+    taken_ids = taken.where(valid).select(order_id.alias("cleaned_id")).distinct()
+    versions = lookup(others.withColumn("cleaned_id", order_id), taken_ids, "cleaned_id", "left_semi")
+    return taken.unionByName(versions.drop("cleaned_id"))
 
 
 def of_orders(rows: DataFrame, orders: DataFrame) -> DataFrame:

@@ -44,6 +44,14 @@ class Star(Protocol):
     sellers: DataFrame
     dates: DataFrame
 
+    def order_totals(self, *by: str) -> DataFrame:
+        """The facts rolled up to one row per order, or per order and each value of the item columns ``by``.
+
+        A row has the order's columns, ``item_count``, ``revenue`` and ``freight``. Rolling up first shrinks
+        what joins have to shuffle, removes the skew of a huge order, and turns counting distinct orders
+        into counting rows.
+        """
+
 
 def fact_key(order_id: Column, item_number: Column) -> Column:
     """The order id, an underscore and the item number; null if either is."""
@@ -90,18 +98,19 @@ def with_order(items: DataFrame, orders: DataFrame, *more: str) -> DataFrame:
     return lookup(items, order_values, "order_id")
 
 
-def screen_orders(raw_orders: DataFrame) -> DataFrame:
+def screen_orders(raw_orders: DataFrame, source: Source = ORDERS) -> DataFrame:
     """Screened orders, reduced to what a load needs of them."""
-    return screen(raw_orders, ORDERS).select("order_id", *_ORDER_VALUES, *ARRIVAL, REASON, RAW_ROW)
+    return screen(raw_orders, source).select("order_id", *_ORDER_VALUES, *ARRIVAL, REASON, RAW_ROW)
 
 
-def screen_items(raw_items: DataFrame, orders: DataFrame) -> DataFrame:
-    """Screen the items of the valid ones among screened orders, and add each order's last values.
+def with_last_order(items: DataFrame, screened_orders: DataFrame) -> DataFrame:
+    """The items of the valid ones among screened orders, with each order's last values."""
+    return with_order(items, latest(accepted(screened_orders), "order_id"))
 
-    Valid items that cannot become facts get an ``unusable_column``, and keep their raw values too.
-    """
-    matched = with_order(raw_items, latest(accepted(orders), "order_id"))
-    judged = judge(matched, ITEMS).withColumn(RAW_ROW, raw_row(ITEMS))
+
+def screen_items(raw_items: DataFrame) -> DataFrame:
+    """Screen raw items. Valid ones that cannot become facts get an ``unusable_column`` and keep their raw row."""
+    judged = judge(raw_items, ITEMS).withColumn(RAW_ROW, raw_row(ITEMS))
     fault = F.coalesce(REASON, unusable_column())
     verdicts = {
         UNUSABLE_COLUMN: F.when(F.isnull(REASON), fault),
@@ -116,28 +125,44 @@ def screened_facts(items: DataFrame) -> DataFrame:
     The items should be cached. They are then not shuffled again unless a hot order had to be split.
     """
     loadable = items.where(F.isnull(REASON) & F.isnull(UNUSABLE_COLUMN))
-    return latest(loadable, *ITEM_KEY).select(*_fact_columns())
+    return latest(loadable, *ITEM_KEY).select(*fact_columns())
 
 
 def build_facts(raw_items: DataFrame, orders: DataFrame, *more: str) -> DataFrame:
     """The facts of cleaned orders, given one row per order, with ``more`` of the orders' columns."""
     items = latest(loadable_items(raw_items), *ITEM_KEY)
-    return with_order(items, orders, *more).select(*_fact_columns(), *more)
+    return with_order(items, orders, *more).select(*fact_columns(), *more)
 
 
 @cache
-def _fact_columns() -> tuple[Column, ...]:
-    bought, delivered = F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date")
+def fact_columns() -> tuple[Column, ...]:
+    """The stored columns of a fact, from a cleaned item that has been given its order."""
     derived = {
+        **_order_figures(),
         "fact_key": fact_key(F.col("order_id"), F.col("order_item_id")),
-        "date_key": times.date_key(bought),
-        "delivery_time_days": times.days_between(bought, delivered),
         "batch_no": F.col("order_batch_no"),
         "row_id": F.col("order_row_id"),
     }
     return tuple(derived.get(name, F.col(name)).alias(name) for name in FACT_ORDERS.stored_columns)
 
 
+def roll_up_facts(facts: DataFrame, *by: str) -> DataFrame:
+    """``Star.order_totals`` from facts that are already built."""
+    of_order = ("order_purchase_timestamp", "order_delivered_customer_date", *_order_figures())
+    # As aggregates, unlike grouping columns, these are pruned away where a report does not use them.
+    carried = (F.max(name).alias(name) for name in of_order)
+    return facts.groupBy("order_id", "customer_id", "order_status", *by).agg(*_item_totals(), *carried)
+
+
+def _order_figures() -> dict[str, Column]:
+    bought, delivered = F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date")
+    return {"date_key": times.date_key(bought), "delivery_time_days": times.days_between(bought, delivered)}
+
+
+def _item_totals() -> list[Column]:
+    return [F.count("*").alias("item_count"), F.sum("price").alias("revenue"), F.sum("freight_value").alias("freight")]
+
+
 def pair_facts(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Fact rows for every version of a cleaned item with every version of its cleaned order.
 
@@ -200,6 +225,14 @@ class DerivedStar:
         """The rows of ``dim_date``."""
         return calendar(clean_valid(self.raw, ORDERS))
 
+    def order_totals(self, *by: str) -> DataFrame:
+        """See ``Star.order_totals``. The items are rolled up before they meet their order."""
+        items = latest(loadable_items(self.raw.rows(ITEMS)), *ITEM_KEY)
+        totals = items.groupBy("order_id", *by).agg(*_item_totals())
+        orders = self.orders.drop(*ARRIVAL).withColumns(_order_figures())
+        # One to one, both sides are already partitioned for the join and no key can be hot.
+        return lookup(totals, orders, "order_id") if by else totals.join(orders, "order_id")
+
     def _current(self, source: Source) -> DataFrame:
         return latest(clean_valid(self.raw, source), source.key)
 

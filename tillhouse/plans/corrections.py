@@ -9,33 +9,33 @@ from tillhouse.functions.numbers import money_total, sum_where
 from tillhouse.functions.times import month_key, time_literal
 from tillhouse.operators.cleaning import clean_valid
 from tillhouse.operators.incremental import of_orders
-from tillhouse.operators.star import DELIVERED, DerivedStar, build_facts
+from tillhouse.operators.star import DELIVERED, build_facts
 from tillhouse.operators.versions import latest
 from tillhouse.plans.load import load_dates
 from tillhouse.runtime import cached
-from tillhouse.sources.catalog import ITEMS, ORDERS
+from tillhouse.sources.catalog import ITEMS, ORDERS, Source
 from tillhouse.sources.raw import RawData, union_all
 from tillhouse.storage.schema import FACT_ORDERS
 from tillhouse.storage.warehouse import Warehouse
 
 
-def apply_corrections(raw: RawData, warehouse: Warehouse, after_export: int) -> None:
+def apply_corrections(raw: RawData, warehouse: Warehouse, after_export: int, orders: Source = ORDERS) -> None:
     """Rebuild the facts of every order that a valid order or item row of a later export names."""
     named = union_all(
         clean_valid(raw, source).where(F.col("batch_no") > after_export).select("order_id")
-        for source in (ORDERS, ITEMS)
+        for source in (orders, ITEMS)
     )
-    rebuild_facts(raw, warehouse, latest(of_orders(clean_valid(raw, ORDERS), named), "order_id"))
+    rebuild_facts(raw, warehouse, latest(of_orders(clean_valid(raw, orders), named), "order_id"))
 
 
-def backfill(raw: RawData, warehouse: Warehouse, start: date, end: date) -> None:
+def backfill(raw: RawData, warehouse: Warehouse, start: date, end: date, orders: Source = ORDERS) -> None:
     """Rebuild the facts of the orders whose last version was bought from ``start`` until ``end``.
 
-    The period includes its start and excludes its end.
+    The period includes its start and excludes its end. ``orders`` says how their rows are read.
     """
     bought = F.col("order_purchase_timestamp")
     in_period = (bought >= time_literal(start)) & (bought < time_literal(end))
-    rebuild_facts(raw, warehouse, DerivedStar(raw).orders.where(in_period))
+    rebuild_facts(raw, warehouse, latest(clean_valid(raw, orders), "order_id").where(in_period))
 
 
 def rebuild_facts(raw: RawData, warehouse: Warehouse, orders: DataFrame) -> None:

@@ -1,12 +1,15 @@
 """Publish the star schema as one wide table for reporting tools."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.files import Location
+from tillhouse.functions.times import month_key
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.star import Star
 from tillhouse.storage import schema
-from tillhouse.storage.table import Table
 
 _TAKEN = {
     schema.FACT_ORDERS: ("fact_key", "order_status", "price", "freight_value", "delivery_time_days"),
@@ -16,12 +19,8 @@ _TAKEN = {
     schema.DIM_DATE: ("date", "quarter", "is_weekend"),
 }
 
-WIDE_FACTS = schema.TableSpec(
-    name="wide_facts",
-    columns={name: spec.columns[name] for spec, names in _TAKEN.items() for name in names},
-    key=("fact_key",),
-    partitions={"purchase_month": "coalesce(year(`date`) * 100 + month(`date`), 0)"},
-)
+# Readers skip this file. It tells an earlier export from a folder that holds anything else.
+_EXPORT_MARKER = "_WIDE_FACTS"
 
 
 def wide_facts(star: Star) -> DataFrame:
@@ -36,12 +35,28 @@ def wide_facts(star: Star) -> DataFrame:
     wide = star.facts
     for spec, rows in dimensions.items():
         wide = lookup(wide, rows.select(*spec.key, *_TAKEN[spec]), spec.key, "left")
-    return wide.select(*WIDE_FACTS.columns)
-
-
-def export_wide_facts(star: Star, folder: str) -> Table:
-    """Write the wide table to a folder. A rerun replaces it at once, never showing half of it."""
-    rows = wide_facts(star)
-    table = Table(Location(rows.sparkSession, folder), WIDE_FACTS).create()
-    table.overwrite(rows)
-    return table
+    return wide.select(*(name for names in _TAKEN.values() for name in names))
+
+
+def export_wide_facts(star: Star, folder: str) -> DataFrame:
+    """Publish the wide table as a plain Parquet folder, partitioned by ``purchase_month``, and read it back.
+
+    The table is written beside the folder and then takes its place, so a rerun replaces it and a failed
+    one leaves it whole. The earlier export is kept as ``<folder>.replaced-<id>``, for a retention job.
+
+    Raises:
+        FileExistsError: If the folder holds anything but an earlier export.
+    """
+    rows, run = wide_facts(star), uuid4().hex
+    target = Location(rows.sparkSession, folder)
+    draft, replaced = (Location(target.spark, f"{target.path}.{state}-{run}") for state in ("draft", "replaced"))
+    occupied = any(target.children()) if target.is_folder() else target.exists()
+    if occupied and not (target / _EXPORT_MARKER).exists():
+        raise FileExistsError(f"{target.path} is neither empty nor an earlier export")
+    by_month = rows.withColumn("purchase_month", month_key(F.col("date"))).hint("rebalance", "purchase_month")
+    by_month.write.partitionBy("purchase_month").parquet(draft.path)
+    (draft / _EXPORT_MARKER).publish(run)
+    if target.exists():
+        target.rename(replaced)
+    draft.rename(target)
+    return target.spark.read.schema(by_month.schema).parquet(target.pattern).drop("purchase_month")

@@ -2,29 +2,32 @@
 
 A run stores its results in a fixed order: dimensions, facts, mark, audit. Each table changes all or
 nothing, and the mark moves only after the facts and every quarantine are stored. So a run that stops
-is simply run again: it takes the same orders, and upserting them a second time changes nothing.
+is simply run again: it takes the same orders, and upserting them a second time changes nothing. If it
+had moved the mark, the next run completes its audit from the counts stored with the mark.
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from enum import StrEnum
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators import star
 from tillhouse.operators.cleaning import kept_out, screen
-from tillhouse.operators.incremental import bought_after
+from tillhouse.operators.incremental import bought_after, purchase_time, with_other_versions
 from tillhouse.operators.validation import REASON, accepted, record_counts
 from tillhouse.operators.versions import latest
 from tillhouse.runtime import cached, side_by_side
-from tillhouse.sources.catalog import ITEMS, ORDERS, Source
+from tillhouse.sources.catalog import ITEMS, ORDERS, Source, source_named
 from tillhouse.sources.csv_exports import CsvExports
 from tillhouse.sources.raw import RawData
+from tillhouse.storage.constraints import ConstraintViolation
 from tillhouse.storage.schema import DIM_DATE, DIMENSION_OF, FACT_ORDERS
 from tillhouse.storage.warehouse import Warehouse
 
@@ -42,20 +45,25 @@ class Step(StrEnum):
     AUDIT = "audit"
 
 
-class ConstraintViolation(ValueError):
-    """A strict load met items without a value for a NOT NULL column of the fact table."""
+class Extraction(NamedTuple):
+    """How many rows of a source a run read, and how many it handed on to validation."""
 
-    def __init__(self, rows_by_column: dict[str, int]):
-        self.breaking_rows = sum(rows_by_column.values())
-        faults = (f"{FACT_ORDERS.name}.{name} ({rows} rows)" for name, rows in rows_by_column.items())
-        super().__init__(f"NOT NULL constraint failed: {', '.join(faults)}")
+    rows_read: int
+    rows_kept: int
+    held_without_time: int = 0
+
+    @property
+    def rows_held_back(self) -> int:
+        """Orders that did not pass the mark, or items that name no order of the run."""
+        return self.rows_read - self.rows_kept
 
 
 @dataclass(frozen=True)
 class LoadResult:
-    """The outcome of a completed run. ``counts`` holds the audited counts by source name."""
+    """The outcome of a completed run. ``extractions`` and the audited ``counts`` are by source name."""
 
     started: datetime
+    extractions: dict[str, Extraction]
     counts: dict[str, Row]
     items_set_aside: int
     mark: datetime | None
@@ -73,6 +81,7 @@ def load(
     strict: bool = False,
     ignore_mark: bool = False,
     lookback: timedelta = timedelta(0),
+    time_formats: Mapping[str, str] | None = None,
     dimensions: Sequence[Source] = tuple(DIMENSION_OF),
     on_step: Callable[[Step], None] = partial(log.info, "Stored the %s"),
 ) -> LoadResult:
@@ -84,6 +93,7 @@ def load(
         strict: Fail on an item that lacks a number that facts need, instead of setting it aside.
         ignore_mark: Take all orders, which picks up the late ones and later changes.
         lookback: Start this long before the mark, which picks up the recent ones among them.
+        time_formats: By source name, how its times are written if not in ISO form: ``dd/MM/yyyy HH:mm``.
         dimensions: The dimension sources to load. Leave out those that a stream maintains.
         on_step: Told of each completed step. It can stop the run there by raising.
 
@@ -93,35 +103,49 @@ def load(
             while facts, mark and audit are as they were.
     """
     started = utc_now()
+    formats = {source_named(name): time_format for name, time_format in (time_formats or {}).items()}
+    order_source = ORDERS.with_time_format(formats.get(ORDERS))
     sources = (*dimensions, ORDERS, ITEMS)
     *dimension_rows, orders, items = side_by_side(
         warehouse.spark, *(partial(raw.rows, source) for source in sources)
     )
-    warehouse.create()
+    warehouse.create().audit_marked_run()
     mark = None if ignore_mark else warehouse.read_mark()
     since = mark and mark - lookback
     log.info("Loading %s", f"the orders bought after {since}" if since else "all orders")
+    take = with_other_versions if since and lookback else bought_after
 
     with ExitStack() as caches:
         sales, *dimension_counts = side_by_side(
             warehouse.spark,
-            partial(_screen_sales, warehouse, bought_after(orders, since), items, caches),
+            partial(_screen_sales, warehouse, take(orders, since, order_source), order_source, items, caches),
             *(
                 partial(load_dimension, warehouse, source, rows)
                 for source, rows in zip(dimensions, dimension_rows, strict=True)
             ),
         )
         on_step(Step.DIMENSIONS)
-        _store_items(warehouse, sales, strict)
+        _, *sales_read = side_by_side(
+            warehouse.spark,
+            partial(_store_items, warehouse, sales, strict),
+            partial(_orders_read, orders, order_source, sales, since),
+            partial(_items_read, items, sales),
+        )
         on_step(Step.FACTS)
 
-    mark = warehouse.advance_mark(sales.order_counts.last_purchase)
+    names = [source.name for source in sources]
+    dimensions_read = (Extraction(count.total_records, count.total_records) for count in dimension_counts)
+    extractions = dict(zip(names, (*dimensions_read, *sales_read), strict=True))
+    for name, rows in extractions.items():
+        log.info("%s: read %d rows, kept %d, held back %d", name, rows.rows_read, rows.rows_kept, rows.rows_held_back)
+
+    counts = dict(zip(names, (*dimension_counts, sales.order_counts, sales.item_counts), strict=True))
+    mark = warehouse.advance_mark(sales.order_counts.last_purchase, started, counts)
     on_step(Step.MARK)
-    all_counts = (*dimension_counts, sales.order_counts, sales.item_counts)
-    counts = {source.name: count for source, count in zip(sources, all_counts, strict=True)}
-    warehouse.record_run(started, counts)
+    if not warehouse.audit_marked_run():
+        warehouse.record_run(started, counts)
     on_step(Step.AUDIT)
-    return LoadResult(started, counts, sum(sales.unusable.values()), mark)
+    return LoadResult(started, extractions, counts, sum(sales.unusable.values()), mark)
 
 
 def load_dimension(warehouse: Warehouse, source: Source, rows: DataFrame) -> Row:
@@ -157,19 +181,20 @@ class _Sales:
 
 
 def _screen_sales(
-    warehouse: Warehouse, raw_orders: DataFrame, raw_items: DataFrame, caches: ExitStack
+    warehouse: Warehouse, raw_orders: DataFrame, order_source: Source, raw_items: DataFrame, caches: ExitStack
 ) -> _Sales:
     """Screen orders and their items, and store the rejected orders and the purchase days."""
-    orders = caches.enter_context(cached(star.screen_orders(raw_orders)))
+    orders = caches.enter_context(cached(star.screen_orders(raw_orders, order_source)))
     bought = F.when(F.isnull(REASON), F.col("order_purchase_timestamp"))
-    order_counts = _count(orders, ORDERS, F.max(bought).alias("last_purchase"))
+    untimed = F.count_if(F.isnull("order_purchase_timestamp"))
+    order_counts = _count(orders, ORDERS, F.max(bought).alias("last_purchase"), untimed.alias("untimed"))
     quarantine_orders = partial(_quarantine, warehouse, ORDERS, orders, order_counts)
     if not order_counts.valid_records:
         quarantine_orders()
         return _Sales(None, order_counts, _NO_RECORDS, {})
 
     def screen_items() -> _Sales:
-        items = caches.enter_context(cached(star.screen_items(raw_items, orders)))
+        items = caches.enter_context(cached(star.screen_items(star.with_last_order(raw_items, orders))))
         fault = F.col(star.UNUSABLE_COLUMN)
         counts = _count(items, ITEMS, *(F.count_if(fault == n).alias(n) for n in star.FACT_NUMBERS))
         unusable = {name: counts[name] for name in star.FACT_NUMBERS if counts[name]}
@@ -184,16 +209,29 @@ def _store_items(warehouse: Warehouse, sales: _Sales, strict: bool) -> None:
     quarantine_items = partial(_quarantine, warehouse, ITEMS, sales.items, sales.item_counts)
     if strict and sales.unusable:
         quarantine_items()
-        raise ConstraintViolation(sales.unusable)
+        raise ConstraintViolation("NOT NULL", FACT_ORDERS.name, sales.unusable, sum(sales.unusable.values()))
     jobs = [quarantine_items]
     if sales.item_counts.valid_records:
         jobs.append(lambda: warehouse.table(FACT_ORDERS).upsert(star.screened_facts(sales.items)))
     if sales.unusable:
         log.warning("Setting aside items without a usable value: %s", sales.unusable)
-        jobs.append(lambda: warehouse.set_aside().append(kept_out(sales.items, star.UNUSABLE_COLUMN)))
+        unusable = kept_out(sales.items, star.UNUSABLE_COLUMN)
+        jobs.append(lambda: warehouse.set_aside().append_unseen(unusable, "order_id"))
     side_by_side(warehouse.spark, *jobs)
 
 
+def _orders_read(raw_orders: DataFrame, source: Source, sales: _Sales, since: datetime | None) -> Extraction:
+    kept = sales.order_counts.total_records
+    if since is None:
+        return Extraction(kept, kept)
+    read, timed = raw_orders.agg(F.count("*"), F.count(purchase_time(source))).first()
+    return Extraction(read, kept, read - timed - sales.order_counts.untimed)
+
+
+def _items_read(raw_items: DataFrame, sales: _Sales) -> Extraction:
+    return Extraction(0 if sales.items is None else raw_items.count(), sales.item_counts.total_records)
+
+
 def _count(screened: DataFrame, source: Source, *more: Column) -> Row:
     counts = screened.agg(*record_counts(), *more).first()
     log.info("%s: %d rows, %d rejected", source.name, counts.total_records, counts.invalid_records)

@@ -14,17 +14,9 @@ from tillhouse.operators.validation import REASON, judge, record_counts, rejecte
 from tillhouse.plans import corrections, payments
 from tillhouse.plans.customer_files import check_customer_files, merge_customer_files
 from tillhouse.plans.export import export_wide_facts
-from tillhouse.plans.load import (
-    ConstraintViolation,
-    Step,
-    load,
-    load_dates,
-    load_dimension,
-    run_load,
-    utc_now,
-)
+from tillhouse.plans.load import Step, load, load_dates, load_dimension, run_load, utc_now
 from tillhouse.plans.replay import growing_source, replay, restore_exports
-from tillhouse.runtime import scratch_folder
+from tillhouse.runtime import literal_rows, scratch_folder
 from tillhouse.sources.archive import FIRST_LOAD_EXPORT, Archive
 from tillhouse.sources.catalog import (
     CUSTOMERS,
@@ -39,6 +31,7 @@ from tillhouse.sources.catalog import (
 )
 from tillhouse.sources.csv_exports import CsvExports, source_volumes
 from tillhouse.sources.raw import per_source, union_all
+from tillhouse.storage.constraints import ConstraintViolation
 from tillhouse.storage.schema import DIMENSION_OF, STAR_TABLES
 from tillhouse.storage.warehouse import Warehouse
 
@@ -75,6 +68,17 @@ def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.audit().read()
 
 
+def extraction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each source two loads read, kept for validation and held back."""
+    warehouse, reported = Warehouse.temporary(spark), []
+    measures = ("rows_read", "rows_kept", "rows_held_back", "held_without_time")
+    for run_no, source_dir in enumerate(growing_source(Archive(spark, data_dir), TWO_LOADS), start=1):
+        for name, extraction in run_load(spark, source_dir, warehouse.folder.path).extractions.items():
+            counts = {measure: F.lit(getattr(extraction, measure)).cast("bigint") for measure in measures}
+            reported.append({"run_no": run_no, "source_table": name, **counts})
+    return literal_rows(spark, reported)
+
+
 def quarantine_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the quarantines hold after two loads, and how often each row was rejected."""
     warehouse = replay(Archive(spark, data_dir), TWO_LOADS)
@@ -191,8 +195,8 @@ def backfill_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published wide table: every fact with the columns of its four dimensions."""
-    folder = scratch_folder(spark, "export").path
-    return export_wide_facts(archive_star(spark, data_dir), folder).read()
+    folder = scratch_folder(spark, "export") / "wide_facts"
+    return export_wide_facts(archive_star(spark, data_dir), folder.path)
 
 
 def check_min_payment(spark: SparkSession, data_dir: str) -> DataFrame:

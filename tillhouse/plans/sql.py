@@ -28,6 +28,19 @@ def _count(rows: str) -> str:
     return f"(SELECT count(*) FROM {rows})"
 
 
+def _extraction(name: str, run_no: int) -> str:
+    seen = f"(FROM judged_{name} WHERE batch_no <= 21 OR {run_no} > 1)"
+    read, untimed = _count(seen), "0::BIGINT"
+    if name == "items":
+        read = f"if(EXISTS (FROM {_validated('orders', run_no)} WHERE quarantine_reason IS NULL), {read}, 0)"
+    if name == "orders" and run_no > 1:
+        untimed = _count(f"{seen} WHERE {_FIRST_MARK} IS NOT NULL AND ({time('order_purchase_timestamp')}) IS NULL")
+    return f"""
+        SELECT {run_no} AS run_no, '{name}' AS source_table, *, rows_read - rows_kept AS rows_held_back,
+            {untimed} AS held_without_time
+        FROM (SELECT {read} AS rows_read, {_count(_validated(name, run_no))} AS rows_kept)"""
+
+
 def _first_keys(name: str) -> str:
     return f"(SELECT count(DISTINCT {name}_id) FROM clean_{name}s WHERE batch_no <= 21)"
 
@@ -50,6 +63,8 @@ RUN_AUDIT_COUNTS = statement(
     },
 )
 
+EXTRACTION_COUNTS = statement(stacked(_extraction(name, run_no) for run_no in (1, 2) for name in LOADED_SOURCES))
+
 QUARANTINE_LOG = statement(
     stacked(
         f"""SELECT '{name}' AS source_table, row_id, {key} AS raw_key, {detail} AS raw_detail,

@@ -80,7 +80,7 @@ def item_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each order cost against what was paid for it."""
     star = archive_star(spark, data_dir)
-    return reconciliation.payment_reconciliation(star.facts, clean_valid(star.raw, PAYMENTS))
+    return reconciliation.payment_reconciliation(star.order_totals(), clean_valid(star.raw, PAYMENTS))
 
 
 def city_spelling_merge(spark: SparkSession, data_dir: str) -> DataFrame:

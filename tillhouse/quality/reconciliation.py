@@ -13,22 +13,27 @@ from tillhouse.runtime import materialize
 from tillhouse.sources.catalog import ITEMS, ORDERS, PAYMENTS
 from tillhouse.sources.raw import RawData
 
+_SLICE_BITS = 12
+
 
 def item_reconciliation(raw: RawData) -> DataFrame:
     """What a full load does with each raw item row, and which row supplies its fact.
 
     Its ``fate`` is ``no_order``, ``quarantined``, ``set_aside``, ``superseded`` or ``loaded``.
     """
-    orders = clean_valid(raw, ORDERS).select("order_id", F.lit(True).alias("has_order")).distinct()
+    # Items look their order up once per slice of their source, so a huge order is no hot key.
+    sliced, in_slice = raw.rows(ITEMS).withColumn("slice", F.shiftright("row_id", _SLICE_BITS)), ["order_id", "slice"]
+    order_ids = clean_valid(raw, ORDERS).select("order_id", F.lit(True).alias("has_order")).distinct()
+    orders = sliced.select(in_slice).distinct().join(order_ids, "order_id")
     kept_out = (
         F.when(F.isnull("has_order"), "no_order")
         .when(F.isnotnull(REASON), "quarantined")
         .when(unusable_column().isNotNull(), "set_aside")
     )
     key = fact_key(F.col("order_id"), F.col("order_item_id"))
-    cleaned = clean(judge(raw.rows(ITEMS), ITEMS), ITEMS, leave=("order_id",))
+    cleaned = clean(judge(sliced, ITEMS), ITEMS, leave=("order_id",))
     items = materialize(
-        lookup(cleaned, orders, "order_id", "left").select(
+        lookup(cleaned, orders, in_slice, "left").select(
             "batch_no", "row_id", kept_out.alias("fate"), key.alias("fact_key")
         )
     )
@@ -42,14 +47,14 @@ def item_reconciliation(raw: RawData) -> DataFrame:
     )
 
 
-def payment_reconciliation(facts: DataFrame, payments: DataFrame) -> DataFrame:
+def payment_reconciliation(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """What each order cost, freight included, against what was paid for it.
 
     Args:
-        facts: The fact table.
+        orders: The order totals of a star.
         payments: Cleaned payments. One sent twice counts once; one without an amount is ignored.
     """
-    cost = (F.sum("price") + F.sum("freight_value")).cast(MONEY_TOTAL)
+    cost = (F.col("revenue") + F.col("freight")).cast(MONEY_TOTAL)
     paid = (
         payments.select(*PAYMENTS.columns)
         .distinct()
@@ -65,8 +70,7 @@ def payment_reconciliation(facts: DataFrame, payments: DataFrame) -> DataFrame:
         .otherwise("underpaid")
     )
     return (
-        facts.groupBy("order_id")
-        .agg(cost.alias("amount_due"))
+        orders.select("order_id", cost.alias("amount_due"))
         .join(paid, "order_id", "full")
         .select(
             "order_id",

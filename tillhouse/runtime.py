@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -36,6 +37,8 @@ LOCAL_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_BORROWING_SETTINGS = Lock()
+
 
 def start_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for the library's jobs, without a web UI. They also work in any other session.
@@ -53,11 +56,24 @@ def start_session(local_cores: int | None = None, settings: Mapping[str, str] |
     return spark
 
 
-def apply_job_settings(spark: SparkSession, settings: Mapping[str, str] = JOB_SETTINGS) -> None:
-    """Give a session those of the settings for which it has no value of its own."""
-    for name, value in settings.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+def apply_job_settings(spark: SparkSession, settings: Mapping[str, str] = JOB_SETTINGS) -> list[str]:
+    """Give a session those of the settings for which it has no value of its own, and name them."""
+    applied = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in applied:
+        spark.conf.set(name, settings[name])
+    return applied
+
+
+@contextmanager
+def job_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Like :func:`apply_job_settings`, for the duration of a short block."""
+    with _BORROWING_SETTINGS:
+        applied = apply_job_settings(spark, settings)
+        try:
+            yield
+        finally:
+            for name in applied:
+                spark.conf.unset(name)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> ScratchFolder:
@@ -91,9 +107,9 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _written_to(folder: ScratchFolder, rows: DataFrame) -> DataFrame:
-    path = (folder / "rows").path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    target = folder / "rows"
+    rows.write.parquet(target.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(target.pattern)
 
 
 def scanned_bytes(scan: DataFrame) -> int:

@@ -53,4 +53,4 @@ class Archive:
         return self.spark.read.schema(schema).parquet(self._path("customer_file_lines"))
 
     def _path(self, table: str) -> str:
-        return f"{self.folder}/{table}.parquet"
+        return (Location(self.spark, self.folder) / f"{table}.parquet").pattern

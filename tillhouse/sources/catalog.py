@@ -5,16 +5,16 @@ change the source here, or pass ``dataclasses.replace(source, ...)`` to the oper
 """
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from tillhouse.functions.numbers import to_integer, to_money, to_number
+from tillhouse.functions.numbers import is_at_least, to_integer, to_money
 from tillhouse.functions.text import MISSING_TOKENS, category_label, city_name, lower_code, trim, upper_code
-from tillhouse.functions.times import to_time
+from tillhouse.functions.times import time_reader, to_time
 
 Cleaner = Callable[[Column], Column]
 
@@ -45,7 +45,7 @@ def state_length(column: str, length: int = 2) -> Rule:
 def at_least(column: str, label: str, minimum: float = 0.0) -> Rule:
     """The column must be a number that, before any rounding, is not below the minimum."""
     reason = f"{label} less than {minimum} or invalid"
-    return Rule(column, lambda amount: to_number(amount) >= minimum, reason)
+    return Rule(column, lambda amount: is_at_least(amount, minimum), reason)
 
 
 @dataclass(frozen=True, eq=False)
@@ -77,6 +77,14 @@ class Source:
         """All rules, in checking order."""
         return (*map(is_present, self.required), *self.checks)
 
+    def with_time_format(self, time_format: str | None) -> "Source":
+        """This source with its times in the given format instead of ISO; see ``time_reader``."""
+        if time_format is None:
+            return self
+        read_time = time_reader(time_format)
+        columns = {name: read_time if cleaner is to_time else cleaner for name, cleaner in self.columns.items()}
+        return replace(self, columns=columns)
+
     @cached_property
     def schema(self) -> StructType:
         """The schema of its rows as delivered."""

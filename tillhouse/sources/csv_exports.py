@@ -6,19 +6,22 @@ and column order. Only one header line per delivery is read up front; Spark read
 """
 
 import csv
+import json
 import logging
-from collections import defaultdict
+import re
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
+from pathlib import PurePosixPath
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillhouse.files import Location
-from tillhouse.runtime import apply_job_settings
-from tillhouse.sources.catalog import SOURCES, Source, source_named
+from tillhouse.runtime import apply_job_settings, scanned_bytes
+from tillhouse.sources.catalog import ARRIVAL, SOURCES, Source, source_named
 from tillhouse.sources.raw import conform, per_source, spread, union_all
 
 log = logging.getLogger(__name__)
@@ -34,13 +37,17 @@ CSV_DIALECT = {
     "lineSep": "\n",
 }
 
+_URI_SCHEME = "^[^/]*/+"
+# A made row id is the number of the file in its delivery, followed by so many bits for the place in it.
+_PLACE_BITS = 40
+_LARGE_FILE_BYTES = 1 << 30
+
 
 class _Layout(NamedTuple):
     """What deliveries must have in common to be read by one scan."""
 
     header: tuple[str, ...]
     line_end: str
-    implied_batch_no: int | None
 
 
 @dataclass(frozen=True)
@@ -48,7 +55,7 @@ class CsvExports:
     """The CSV exports in a folder.
 
     Rows are ordered by their ``batch_no`` and ``row_id`` columns. Without them, deliveries are
-    numbered in name order and rows in the order of their file.
+    numbered in name order, and rows by the name of their file and their place in it.
 
     Attributes:
         file_names: File or folder names by source name, for sources that are not named after it.
@@ -76,15 +83,15 @@ class CsvExports:
         Raises:
             FileNotFoundError: If the source has no file with a header.
         """
-        paths_by_layout = defaultdict(list)
+        by_layout = defaultdict(dict)
         for number, delivery in enumerate(self._deliveries(source), start=1):
-            if layout := _layout_of(delivery, number):
-                paths_by_layout[layout].append(delivery.pattern)
-        if not paths_by_layout:
+            if layout := _layout_of(delivery):
+                by_layout[layout][number] = delivery
+        if not by_layout:
             raise FileNotFoundError(f"No CSV file for source {source.name!r} in {self.folder}")
         return union_all(
-            conform(self._scan(layout, paths, source), source)
-            for layout, paths in paths_by_layout.items()
+            conform(self._scan(layout, deliveries, source), source)
+            for layout, deliveries in by_layout.items()
         )
 
     def read_all(self, sources: Iterable[Source] = SOURCES) -> dict[Source, DataFrame]:
@@ -112,7 +119,7 @@ class CsvExports:
                 deliveries.append(root / name)
         return deliveries
 
-    def _scan(self, layout: _Layout, paths: list[str], source: Source) -> DataFrame:
+    def _scan(self, layout: _Layout, deliveries: Mapping[int, Location], source: Source) -> DataFrame:
         names = list(layout.header)
         ambiguous = len({name.lower() for name in names if name}) < len(names)
         if ambiguous:
@@ -130,20 +137,50 @@ class CsvExports:
             "recursiveFileLookup": True,
         }
         schema = StructType([StructField(name, StringType()) for name in names])
-        rows = self.spark.read.schema(schema).options(**options).csv(paths)
-        if layout.implied_batch_no is not None:
-            rows = rows.withColumn("batch_no", F.lit(layout.implied_batch_no))
-        if source.numbered and "row_id" not in names:
-            rows = rows.withColumn("row_id", F.monotonically_increasing_id() + 1)
-        return spread(rows) if self.multi_line else rows
-
-
-def _layout_of(delivery: Location, number: int) -> _Layout | None:
+        paths = [delivery.pattern for delivery in deliveries.values()]
+        rows = scan = self.spark.read.schema(schema).options(**options).csv(paths)
+        if self.multi_line and scanned_bytes(scan) > _LARGE_FILE_BYTES * len(scan.inputFiles()):
+            log.warning("One task reads each large file of %s: split them, or switch multi_line off", source.name)
+        lacking = [name for name in ARRIVAL if name in source.schema.names and name not in names]
+        if lacking:
+            rows = _numbered(scan, deliveries, lacking)
+        return spread(rows, scan=scan) if self.multi_line else rows
+
+
+def _numbered(scan: DataFrame, deliveries: Mapping[int, Location], lacking: list[str]) -> DataFrame:
+    """Add the ``batch_no`` or ``row_id`` that files lack. A row keeps them when more deliveries follow."""
+    in_split = Window.partitionBy("_file", "_start").orderBy("_read")
+    # A split has no more rows than bytes, so counting on from its first byte keeps the splits in order.
+    place = F.col("_start") + F.row_number().over(in_split)
+    numbers = {"batch_no": F.col("_delivery"), "row_id": F.shiftleft("_part", _PLACE_BITS) + place}
+    origin = {
+        "_file": F.regexp_replace("_metadata.file_path", _URI_SCHEME, ""),
+        "_start": F.col("_metadata.file_block_start"),
+        "_read": F.monotonically_increasing_id(),
+    }
+    # One row per file, no more than Spark's own listing of them.
+    files = F.broadcast(_file_numbers(scan, deliveries))
+    return scan.withColumns(origin).join(files, "_file", "left").withColumns({name: numbers[name] for name in lacking})
+
+
+def _file_numbers(scan: DataFrame, deliveries: Mapping[int, Location]) -> DataFrame:
+    """For each file of a scan, the number of its delivery and its place there in name order."""
+    numbers = {re.sub(_URI_SCHEME, "", delivery.uri): number for number, delivery in deliveries.items()}
+    files, parts = [], Counter()
+    for file in sorted(re.sub(_URI_SCHEME, "", uri) for uri in scan.inputFiles()):
+        number = next(numbers[path] for path in (file, *map(str, PurePosixPath(file).parents)) if path in numbers)
+        files.append({"_file": file, "_delivery": number, "_part": parts[number]})
+        parts[number] += 1
+    listed = F.from_json(F.lit(json.dumps(files)), "array<struct<_file: string, _delivery: int, _part: long>>")
+    return scan.sparkSession.range(1, numPartitions=1).select(F.inline(listed))
+
+
+def _layout_of(delivery: Location) -> _Layout | None:
     for file in delivery.children() if delivery.is_folder() else [delivery]:
         if line := file.first_line():
             header = tuple(next(csv.reader([line.removeprefix("\ufeff")])))
             line_end = "\r\n" if line.endswith("\r") else "\n"
-            return _Layout(header, line_end, None if "batch_no" in header else number)
+            return _Layout(header, line_end)
     return None
 
 

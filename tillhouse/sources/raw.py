@@ -49,24 +49,27 @@ def _conformed_columns(source: Source, delivered: frozenset[str]) -> tuple[Colum
     return (*columns, F.lit(absent).cast("string").alias(ABSENT_COLUMN))
 
 
-def spread(scan: DataFrame, pieces: Callable[[Location], int] = lambda file: 1) -> DataFrame:
+def spread(
+    rows: DataFrame, pieces: Callable[[Location], int] = lambda file: 1, scan: DataFrame | None = None
+) -> DataFrame:
     """Share out the rows of a scan that would leave most cores idle.
 
     Cleaning rows costs several times as much as moving them, so a shuffle pays where a few tasks
     would have to do all of it. Scans of many pieces, or of very little data, stay as they are.
 
     Args:
-        scan: Rows read straight from files.
+        rows: Rows read from files.
         pieces: How many tasks can share the reading of a file.
+        scan: The plain scan behind the rows, if anything has been added to it.
     """
-    spark = scan.sparkSession
+    spark, scan = rows.sparkSession, rows if scan is None else scan
     tasks = min(spark.sparkContext.defaultParallelism, scanned_bytes(scan) // _SMALLEST_SHARE_BYTES)
     if tasks <= 2:
-        return scan
+        return rows
     readers = accumulate(pieces(Location(spark, unquote(file))) for file in scan.inputFiles())
     if any(2 * so_far >= tasks for so_far in readers):
-        return scan
-    return scan.repartition(tasks, "row_id") if "row_id" in scan.columns else scan.repartition(tasks)
+        return rows
+    return rows.repartition(tasks, "row_id") if "row_id" in rows.columns else rows.repartition(tasks)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

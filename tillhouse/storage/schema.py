@@ -18,7 +18,7 @@ class TableSpec:
     Attributes:
         name: Its folder within the warehouse.
         columns: SQL types by column name.
-        key: The columns that identify a row.
+        key: The columns that identify a row. A table without them is a log, and has no constraints.
         not_null: Columns besides the key that must have a value.
         unique: Columns besides the key whose values must not repeat.
         traced: Whether it also stores the ``batch_no`` and ``row_id`` of each row's origin.
@@ -41,6 +41,16 @@ class TableSpec:
         origin = {"batch_no": "int", "row_id": "bigint"} if self.traced else {}
         return {**self.columns, **origin}
 
+    @property
+    def required(self) -> tuple[str, ...]:
+        """The columns in which no row may have a null."""
+        return tuple(dict.fromkeys((*self.key, *self.unique, *self.not_null)))
+
+    @property
+    def identifiers(self) -> list[list[str]]:
+        """The key and each unique column: whatever no two rows may share."""
+        return [list(self.key), *([name] for name in self.unique)]
+
 
 DIM_CUSTOMER = TableSpec(
     name="dim_customer",

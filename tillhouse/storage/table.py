@@ -5,10 +5,12 @@ halfway. So every change writes new files under ``data/write=<id>/`` and then ad
 ``_commits/`` that lists the table's current files. Files of a write that never committed are not
 part of the table, and a frame read before a change goes on showing the rows of that time.
 
-A table has one writer at a time. Data files are never changed or deleted.
+A table has one writer at a time. Data files are never changed or deleted. Every write to a table
+with a key checks its constraints first, and is refused whole with a ``ConstraintViolation``.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from typing import NamedTuple
 from uuid import uuid4
@@ -17,10 +19,11 @@ from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 
 from tillhouse.files import Location
-from tillhouse.operators.versions import top_per_group
-from tillhouse.runtime import cached, scanned_bytes
+from tillhouse.operators.versions import arrival, top_per_group
+from tillhouse.runtime import cached
 from tillhouse.sources.catalog import ARRIVAL
 from tillhouse.sources.csv_exports import CSV_DIALECT
+from tillhouse.storage.constraints import enforce, require_values
 from tillhouse.storage.journal import Journal
 from tillhouse.storage.schema import TableSpec
 
@@ -51,9 +54,6 @@ class _Commit:
 class Table:
     """A stored table in a folder of its own."""
 
-    # Below this size, writing the whole table again costs less than finding the files to change.
-    SMALL_TABLE_BYTES = 16 * 1024 * 1024
-
     def __init__(self, folder: Location, spec: TableSpec):
         self.spark = folder.spark
         self.folder = folder
@@ -99,17 +99,19 @@ class Table:
         return [f"{self._data.path}/{file}" for file in sorted(retired)]
 
     def append(self, rows: DataFrame, batch: BatchId | None = None) -> None:
-        """Add rows. Given a micro-batch that the table has already taken, do nothing."""
+        """Add rows to a log. Given a micro-batch that the table has already taken, do nothing."""
+        self._require_log()
         current = self._current()
         if not current.includes(batch):
             self._commit(current, added=self._write(rows, resize=True), batch=batch)
 
-    def append_unseen(self, rows: DataFrame) -> None:
-        """Add the source rows whose ``batch_no`` and ``row_id`` the table does not hold yet.
+    def append_unseen(self, rows: DataFrame, *also_by: str) -> None:
+        """Add the source rows that a log lacks, known by ``batch_no``, ``row_id`` and ``also_by``.
 
         Only files whose ``row_id`` range overlaps that of the rows are searched, so rows that
         arrive in the order of their source cost no read at all.
         """
+        self._require_log()
         low, high = rows.agg(F.min("row_id"), F.max("row_id")).first()
         if low is None:
             return
@@ -119,7 +121,7 @@ class Table:
             for file, row_ids in current.files.items()
             if row_ids is None or (row_ids[0] <= high and low <= row_ids[1])
         ]
-        identity = list(ARRIVAL)
+        identity = [*ARRIVAL, *also_by]
         unseen = rows.dropDuplicates(identity)
         if overlapping:
             unseen = unseen.join(self._scan(overlapping), identity, "left_anti")
@@ -129,33 +131,39 @@ class Table:
         """Replace all rows. Given a micro-batch that the table has already taken, do nothing."""
         current = self._current()
         if not current.includes(batch):
-            self._commit(current, added=self._write(rows), removed=current.files, batch=batch)
+            added = self._write(rows)
+            if self.spec.key:
+                enforce(self._scan(added), self.spec)
+            self._commit(current, added=added, removed=current.files, batch=batch)
 
-    def upsert(self, rows: DataFrame, keep_newer: bool = False) -> None:
+    def upsert(self, rows: DataFrame, keep_newer: bool = False, last_by: Sequence[str] = ()) -> None:
         """Insert new keys and replace the whole row of known ones, in whichever partition.
 
-        Only the key column of a large table is searched, and only the files that hold an offered
-        key are written again.
+        Only the files that hold a row that changes are written again. If nothing changes, nothing is
+        written or committed. An offered row also replaces one that has its value in a unique column.
 
         Args:
-            rows: At most one row per key.
+            rows: The rows on offer.
             keep_newer: Keep a stored row that came later in its source than the one offered.
+            last_by: Columns by which the highest of several rows of a key wins, once all have been
+                checked. Without them, a repeated key is refused.
         """
         current = self._current()
-        if not current.files:
-            self._commit(current, added=self._write(rows))
-            return
-        stored, offered = self._scan(current.files), self._conform(rows)
-        if scanned_bytes(stored) < self.SMALL_TABLE_BYTES:
-            merged = self._merge(stored, offered, keep_newer)
-            self._commit(current, added=self._write(merged), removed=current.files)
-            return
-        with cached(offered):
-            # Counting fills the cache, so the joins that follow are planned for the true size.
-            if offered.count():
-                touched = self._files_holding(offered, stored)
-                merged = self._merge_into_files(touched, offered, keep_newer)
-                self._commit(current, added=self._write(merged, resize=True), removed=touched)
+        if last_by:
+            require_values(self._conform(rows), self.spec)
+            rows = top_per_group(rows, self.spec.key, [F.desc(name) for name in last_by], 1, "_age")
+        with ExitStack() as caches:
+            changes, touched = caches.enter_context(cached(self._conform(rows))), []
+            # The check fills the cache, so the joins that follow are planned for the true size.
+            if not enforce(changes, self.spec):
+                return
+            if current.files:
+                stored = self._scan(current.files).withColumn("_file", F.col("_metadata.file_path"))
+                changes = caches.enter_context(cached(self._changes(changes, stored, keep_newer)))
+                if not (displaced := self._displaced_files(changes, stored)):
+                    return
+                touched = [_relative(file) for file in displaced if file]
+            self._commit(current, added=self._write(self._merge(touched, changes), resize=True), removed=touched)
 
     def compact(self) -> None:
         """Rewrite the many small files of frequent small changes into few large ones."""
@@ -164,24 +172,32 @@ class Table:
             added = self._write(self._scan(current.files), resize=True)
             self._commit(current, added=added, removed=current.files)
 
-    def _merge(self, stored: DataFrame, offered: DataFrame, keep_newer: bool) -> DataFrame:
-        both = offered.withColumn("_offered", F.lit(True)).unionByName(stored, allowMissingColumns=True)
-        precedence = (*ARRIVAL, "_offered") if keep_newer else ("_offered",)
-        winners = top_per_group(both, self.spec.key, [F.desc(name) for name in precedence], 1, "_rank")
-        return winners.select(*offered.columns)
-
-    def _files_holding(self, offered: DataFrame, stored: DataFrame) -> list[str]:
-        key = list(self.spec.key)
-        matches = stored.select(*key, "_metadata.file_path").join(offered, key, "left_semi")
-        return [_relative(row.file_path) for row in matches.select("file_path").distinct().collect()]
-
-    def _merge_into_files(self, files: list[str], offered: DataFrame, keep_newer: bool) -> DataFrame:
-        """Like ``_merge``, but the many stored rows whose key is not offered bypass the window."""
-        key, stored = list(self.spec.key), self._scan(files).select(*offered.columns)
-        unaffected = stored.join(offered, key, "left_anti")
+    def _require_log(self) -> None:
+        if self.spec.key:
+            raise TypeError(f"{self.spec.name} has a key, which appending could store twice: use upsert")
+
+    def _changes(self, offered: DataFrame, stored: DataFrame, keep_newer: bool) -> DataFrame:
+        """The offered rows that are new or different, with the ``_file`` of the row that each replaces."""
+        key, whole_row = list(self.spec.key), F.struct(*offered.columns)
+        known = stored.join(offered, key, "left_semi").select(*key, "_file", whole_row.alias("_old"))
+        takes_effect = ~whole_row.eqNullSafe(F.col("_old"))
         if keep_newer:
-            offered = self._merge(stored.join(offered, key, "left_semi"), offered, keep_newer)
-        return unaffected.unionByName(offered)
+            takes_effect &= arrival() >= F.struct(*(F.col("_old")[name].alias(name) for name in ARRIVAL))
+        return offered.join(known, key, "left").where(takes_effect).drop("_old")
+
+    def _displaced_files(self, changes: DataFrame, stored: DataFrame) -> list[str | None]:
+        """The files of the rows that give way to the changes, and None if any change is a new key."""
+        files = changes.select("_file")
+        for name in self.spec.unique:
+            files = files.union(stored.join(changes, name, "left_semi").select("_file"))
+        return [file for (file,) in files.distinct().collect()]
+
+    def _merge(self, files: list[str], changes: DataFrame) -> DataFrame:
+        """The changes, and the rows of these files that they leave in place."""
+        unaffected = self._scan(files)
+        for names in self.spec.identifiers:
+            unaffected = unaffected.join(changes, names, "left_anti")
+        return unaffected.unionByName(changes, allowMissingColumns=True)
 
     def _current(self) -> _Commit:
         number = self._commits.last_number()
@@ -220,12 +236,15 @@ class Table:
             folders = {name: F.expr(value) for name, value in self.spec.partitions.items()}
             # Rebalancing merges small partitions and splits large ones, such as a very busy month.
             rows = rows.withColumns(folders).hint("rebalance", *folders)
+        if self.spec.key:
+            # Readers that look for a key can then skip pages by their statistics.
+            rows = rows.sortWithinPartitions(*self.spec.partitions, *self.spec.key)
         writer = rows.write.format(self.spec.file_format).options(**self._format_options())
         writer.partitionBy(*self.spec.partitions).save(target.path)
         return self._files_in(target)
 
     def _scan(self, files: Iterable[str]) -> DataFrame:
-        paths = [f"{self._data.path}/{file}" for file in files]
+        paths = [(self._data / file).pattern for file in files]
         if not paths:
             no_partitions = dict.fromkeys(self.spec.partitions, F.lit(None).cast("int"))
             return self._conform(self.spark.range(0).limit(0)).withColumns(no_partitions)
@@ -242,7 +261,7 @@ class Table:
         return CSV_DIALECT if self.spec.file_format == "csv" else {}
 
     def _files_in(self, folder: Location) -> list[str]:
-        return sorted(map(_relative, self._reader().load(folder.path).inputFiles()))
+        return sorted(map(_relative, self._reader().load(folder.pattern).inputFiles()))
 
 
 def _relative(file_path: str) -> str:

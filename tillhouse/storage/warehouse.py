@@ -5,13 +5,13 @@ from collections.abc import Mapping
 from datetime import datetime
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.files import Location
 from tillhouse.functions.numbers import money_total
 from tillhouse.functions.times import time_literal
-from tillhouse.operators.star import UNUSABLE_COLUMN
+from tillhouse.operators.star import UNUSABLE_COLUMN, roll_up_facts
 from tillhouse.operators.validation import REASON
 from tillhouse.runtime import apply_job_settings, literal_rows, scratch_folder
 from tillhouse.sources.catalog import ITEMS, SOURCES, Source
@@ -22,6 +22,10 @@ from tillhouse.storage.table import BatchId, MissingTableError, Table
 
 log = logging.getLogger(__name__)
 
+# By source name and then by measure.
+RunCounts = Mapping[str, Mapping[str, int]]
+
+_AUDITED = ("total_records", "valid_records", "invalid_records")
 _MARK_FIELD = "last_processed_timestamp"
 _SET_ASIDE = schema.holding_table("set_aside", ITEMS, UNUSABLE_COLUMN)
 
@@ -87,6 +91,10 @@ class Warehouse:
         """The stored ``dim_date``."""
         return self.table(schema.DIM_DATE).read()
 
+    def order_totals(self, *by: str) -> DataFrame:
+        """The stored facts rolled up to orders; see ``Star.order_totals``."""
+        return roll_up_facts(self.facts, *by)
+
     def register_views(self) -> None:
         """Make the tables that loads have stored, as they are now, available to ``spark.sql``.
 
@@ -136,15 +144,12 @@ class Warehouse:
             time_literal(self.read_mark()).alias("mark"),
         )
 
-    def record_run(
-        self, started: datetime, counts: Mapping[str, Row], batch: BatchId | None = None
-    ) -> None:
+    def record_run(self, started: datetime, counts: RunCounts, batch: BatchId | None = None) -> None:
         """Append a run's record counts, by source name, to the audit under the next run number."""
         audit = self.audit()
         run = {"run_no": audit.version() + 1, "run_timestamp": time_literal(started)}
-        measures = ("total_records", "valid_records", "invalid_records")
         rows = [
-            {**run, "source_table": name, **{measure: count[measure] for measure in measures}}
+            {**run, "source_table": name, **{measure: count[measure] for measure in _AUDITED}}
             for name, count in counts.items()
         ]
         audit.append(literal_rows(self.spark, rows), batch)
@@ -155,19 +160,40 @@ class Warehouse:
         Without a readable mark the answer is None, which makes the next load a full one. That is
         always safe, because loading a row again replaces it.
         """
-        number = self.marks.last_number()
-        if number is None:
-            return None
-        try:
-            return datetime.fromisoformat(self.marks.read(number)[_MARK_FIELD]).replace(tzinfo=None)
-        except (KeyError, TypeError, ValueError, Py4JJavaError) as error:
-            log.warning("Ignoring the unreadable mark %s: %r", self.marks.entry(number).path, error)
-            return None
+        return self._mark_record().get(_MARK_FIELD)
+
+    def advance_mark(
+        self, purchase_time: datetime | None, started: datetime | None = None, counts: RunCounts | None = None
+    ) -> datetime | None:
+        """Move the mark to this time, unless it is already there or later, and return the mark.
 
-    def advance_mark(self, purchase_time: datetime | None) -> datetime | None:
-        """Move the mark to this time, unless it is already there or later, and return the mark."""
+        The start and the counts of the run that moves it are stored with it, for :meth:`audit_marked_run`.
+        """
         mark = self.read_mark()
         if purchase_time is None or (mark is not None and mark >= purchase_time):
             return mark
-        self.marks.write(self.marks.next_number(), {_MARK_FIELD: purchase_time.isoformat(" ")})
+        record = {_MARK_FIELD: purchase_time.isoformat(" ")}
+        if started and counts:
+            audited = {name: {key: count[key] for key in _AUDITED} for name, count in counts.items()}
+            record |= {"started": started.isoformat(" "), "counts": audited}
+        self.marks.write(self.marks.next_number(), record)
         return purchase_time
+
+    def audit_marked_run(self) -> bool:
+        """Add the run that last moved the mark to the audit if it is not there, and tell whether it was added."""
+        record, run = self._mark_record(), BatchId("mark", self.marks.last_number())
+        pending = "counts" in record and not self.audit().has_taken(run)
+        if pending:
+            self.record_run(datetime.fromisoformat(record["started"]), record["counts"], run)
+        return pending
+
+    def _mark_record(self) -> dict:
+        number = self.marks.last_number()
+        if number is None:
+            return {}
+        try:
+            record = self.marks.read(number)
+            return record | {_MARK_FIELD: datetime.fromisoformat(record[_MARK_FIELD]).replace(tzinfo=None)}
+        except (KeyError, TypeError, ValueError, Py4JJavaError) as error:
+            log.warning("Ignoring the unreadable mark %s: %r", self.marks.entry(number).path, error)
+            return {}

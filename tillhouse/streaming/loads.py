@@ -19,18 +19,28 @@ from tillhouse.sources.raw import RawData
 from tillhouse.storage.schema import ACCEPTED_ITEMS, DIMENSION_OF, FACT_ORDERS
 from tillhouse.storage.table import BatchId
 from tillhouse.storage.warehouse import Warehouse
-from tillhouse.streaming.runner import StreamJob
+from tillhouse.streaming.runner import StreamJob, stored_once
 
 
-def order_load(raw_orders: DataFrame, raw: RawData, warehouse: Warehouse) -> StreamJob:
+def order_load(
+    raw_orders: DataFrame, raw: RawData, warehouse: Warehouse, items_complete: bool = False
+) -> StreamJob:
     """Keep the facts and the calendar current from a stream of orders.
 
     Args:
         raw_orders: A stream of raw orders.
-        raw: Supplies the items, anew for each micro-batch. They must be there before their order.
+        raw: Supplies the items. They must be there before their order.
         warehouse: Receives facts, days, each rejected row once, and audit counts per micro-batch.
+        items_complete: No more items will come, so they are screened once instead of in each micro-batch.
     """
     facts = warehouse.create().table(FACT_ORDERS)
+    if items_complete:
+        screened = stored_once(warehouse, "screened_items", star.screen_items(raw.rows(ITEMS)))
+
+    def items_of(orders: DataFrame) -> DataFrame:
+        if items_complete:
+            return star.with_last_order(screened, orders)
+        return star.screen_items(star.with_last_order(raw.rows(ITEMS), orders))
 
     def store(batch: DataFrame, batch_id: BatchId) -> None:
         started = utc_now()
@@ -44,7 +54,7 @@ def order_load(raw_orders: DataFrame, raw: RawData, warehouse: Warehouse) -> Str
         warehouse.record_run(started, {ORDERS.name: order_counts, ITEMS.name: item_counts}, batch_id)
 
     def store_facts(orders: DataFrame) -> Row:
-        with cached(star.screen_items(raw.rows(ITEMS), orders)) as items:
+        with cached(items_of(orders)) as items:
             item_counts, _ = side_by_side(
                 warehouse.spark,
                 items.agg(*record_counts()).first,

@@ -27,7 +27,7 @@ WAVE_ENDS = (8, 16)
 def micro_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts that a stream of orders stores, batch by batch."""
     archive, warehouse = Archive(spark, data_dir), Warehouse.temporary(spark)
-    _feed(archive, lambda orders: loads.order_load(orders, archive, warehouse), ORDERS)
+    _feed(archive, lambda orders: loads.order_load(orders, archive, warehouse, items_complete=True), ORDERS)
     return warehouse.facts
 
 
@@ -62,7 +62,7 @@ def stream_orders_and_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly delivered revenue, kept current from a stream of orders."""
     archive, warehouse = Archive(spark, data_dir), Warehouse.temporary(spark)
-    _feed(archive, lambda orders: totals.monthly_revenue(orders, archive, warehouse), ORDERS)
+    _feed(archive, lambda orders: totals.monthly_revenue(orders, archive, warehouse, items_complete=True), ORDERS)
     return warehouse.table(totals.MONTHLY_REVENUE).read()
 
 

@@ -1,16 +1,22 @@
 """Read arriving files as a stream, and hand each micro-batch to a job."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tillhouse.files import Location
+from tillhouse.runtime import job_settings
 from tillhouse.sources.catalog import Source
 from tillhouse.sources.csv_exports import CSV_DIALECT
 from tillhouse.sources.raw import conform
+from tillhouse.storage.schema import TableSpec
 from tillhouse.storage.table import BatchId
+from tillhouse.storage.warehouse import Warehouse
+
+# Left to itself, Spark skips a file that was modified a week before the newest one that it has seen.
+_ANY_FILE_AGE = "3650000d"
 
 
 @dataclass(frozen=True)
@@ -31,8 +37,8 @@ class Inbox:
     max_bytes_per_batch: str | None = None
 
     def stream(self, source: Source) -> DataFrame:
-        """The source's rows as a stream, ready for validation."""
-        reader = self.spark.readStream
+        """The source's rows as a stream, ready for validation. Every file is read once, however old it is."""
+        reader = self.spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
         if self.max_bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", self.max_bytes_per_batch)
         return self._load(reader, source)
@@ -48,7 +54,8 @@ class Inbox:
 
     def _load(self, reader: DataFrameReader | DataStreamReader, source: Source) -> DataFrame:
         reader = reader.format(self.file_format).options(enforceSchema=False, **self._format_options())
-        return conform(reader.schema(source.schema).load(f"{self.folder}/{source.name}"), source)
+        folder = Location(self.spark, self.folder) / source.name
+        return conform(reader.schema(source.schema).load(folder.pattern), source)
 
     def _format_options(self) -> dict:
         return CSV_DIALECT if self.file_format == "csv" else {}
@@ -59,13 +66,15 @@ class StreamJob:
     """A stream, what to do with each of its micro-batches, and where to keep its progress.
 
     After a stop, Spark offers the unfinished micro-batch again under the same ``BatchId``, so
-    ``store`` must leave the same result whether or not part of it has run before.
+    ``store`` must leave the same result whether or not part of it has run before. ``settings``
+    hold for this stream alone, and only where the session has no value of its own.
     """
 
     rows: DataFrame
     store: Callable[[DataFrame, BatchId], None]
     checkpoint: Location
     output_mode: str = "append"
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start the job, to run at an interval such as ``"5 minutes"`` or until it has caught up."""
@@ -76,14 +85,19 @@ class StreamJob:
             self.store(batch, BatchId(stream, number))
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.rows.writeStream.outputMode(self.output_mode)
-            .foreachBatch(store_batch)
-            .option("checkpointLocation", self.checkpoint.path)
-            .trigger(**trigger)
-            .start()
-        )
+        writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(store_batch)
+        # A stream copies the session's settings when it starts.
+        with job_settings(self.rows.sparkSession, self.settings):
+            return writer.option("checkpointLocation", self.checkpoint.path).trigger(**trigger).start()
 
     def catch_up(self) -> None:
         """Process the files that have arrived since the last run, then stop."""
         self.start().awaitTermination()
+
+
+def stored_once(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
+    """Rows that never change and that a stream looks up by ``order_id``: computed at its first start, then read."""
+    table = warehouse.table(TableSpec(f"stream_state/{name}", dict(rows.dtypes))).create()
+    if not table.version():
+        table.overwrite(rows.sortWithinPartitions("order_id"))
+    return table.read()

@@ -19,7 +19,7 @@ from tillhouse.sources.raw import RawData
 from tillhouse.storage.schema import TableSpec
 from tillhouse.storage.table import BatchId
 from tillhouse.storage.warehouse import Warehouse
-from tillhouse.streaming.runner import StreamJob
+from tillhouse.streaming.runner import StreamJob, stored_once
 
 MONTHLY_REVENUE = TableSpec(
     name="monthly_revenue",
@@ -43,6 +43,13 @@ DAILY_ORDERS = TableSpec(
     key=("purchase_date",),
 )
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # What the current version of each order has added to the totals; no revenue if it added nothing.
 _BOOKINGS = TableSpec(
     name="stream_state/revenue_bookings",
@@ -52,18 +59,28 @@ _BOOKINGS = TableSpec(
 )
 
 
-def monthly_revenue(raw_orders: DataFrame, raw: RawData, warehouse: Warehouse) -> StreamJob:
+def monthly_revenue(
+    raw_orders: DataFrame, raw: RawData, warehouse: Warehouse, items_complete: bool = False
+) -> StreamJob:
     """Keep ``monthly_revenue`` current, taking revenue back when an order is canceled or rebooked.
 
     Args:
         raw_orders: A stream of raw orders.
-        raw: Supplies the items, anew for each micro-batch. They must be there before their order.
+        raw: Supplies the items. They must be there before their order.
         warehouse: Holds the totals, and what each order has added to them.
+        items_complete: No more items will come, so they are summed once instead of in each micro-batch.
     """
     totals, bookings = warehouse.table(MONTHLY_REVENUE).create(), warehouse.table(_BOOKINGS).create()
+    if items_complete:
+        all_revenue = stored_once(warehouse, "order_revenue", _order_revenue(raw.rows(ITEMS)))
+
+    def revenue_of(orders: DataFrame) -> DataFrame:
+        if items_complete:
+            return of_orders(all_revenue, orders)
+        return _order_revenue(of_orders(raw.rows(ITEMS), orders))
 
     def store(batch: DataFrame, batch_id: BatchId) -> None:
-        with staged(_bookings_of(batch, raw.rows(ITEMS))) as offered:
+        with staged(_bookings_of(batch, revenue_of(batch))) as offered:
             booked = bookings.read_stored().join(offered, "order_id", "left_semi")
             # Totals first: their difference is only right while the bookings are still the old ones.
             totals.overwrite(_per_month(totals.read().unionByName(_rebooking(booked, offered))), batch_id)
@@ -79,7 +96,7 @@ def daily_orders(raw_orders: DataFrame, warehouse: Warehouse) -> StreamJob:
 
     The state store remembers each order and day, for as long as the stream lives, because rows count
     however late they are. It is filled by an aggregation, not by ``dropDuplicates``, so that copies
-    of one order are combined before the shuffle.
+    of one order are combined before the shuffle. It is RocksDB, on disk, unless the session names another.
     """
     totals = warehouse.table(DAILY_ORDERS).create()
 
@@ -104,7 +121,7 @@ def daily_orders(raw_orders: DataFrame, warehouse: Warehouse) -> StreamJob:
             F.max(bought).alias("last_purchase"),
         )
     )
-    return StreamJob(sightings, store, warehouse.checkpoint(DAILY_ORDERS), output_mode="update")
+    return StreamJob(sightings, store, warehouse.checkpoint(DAILY_ORDERS), "update", _STATE_ON_DISK)
 
 
 def _per_month(amounts: DataFrame) -> DataFrame:
@@ -120,10 +137,13 @@ def _per_day(counts: DataFrame) -> DataFrame:
     )
 
 
-def _bookings_of(orders: DataFrame, raw_items: DataFrame) -> DataFrame:
+def _order_revenue(raw_items: DataFrame) -> DataFrame:
+    items = latest(star.loadable_items(raw_items), *star.ITEM_KEY)
+    return items.groupBy("order_id").agg(money_total("price").alias("revenue"))
+
+
+def _bookings_of(orders: DataFrame, revenue: DataFrame) -> DataFrame:
     """What the last of the given versions of each order adds to the totals."""
-    items = star.loadable_items(of_orders(raw_items, orders))
-    revenue = latest(items, *star.ITEM_KEY).groupBy("order_id").agg(money_total("price").alias("revenue"))
     bought = F.col("order_purchase_timestamp")
     earns = (F.col("order_status") == star.DELIVERED) & bought.isNotNull()
     booking = {"year": F.year(bought), "month": F.month(bought), "revenue": F.when(earns, F.col("revenue"))}
