@@ -30,8 +30,9 @@ from tillhouse.llm.frames import unwrap_rows, wrap_rows
 from tillhouse.llm.workers import map_column
 
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
-_REMEMBERED_STRETCHES = 1 << 19
-_REMEMBERED_PAIRS = 1 << 18
+# Together about 80 MB, which a worker keeps after the job is over.
+_REMEMBERED_STRETCHES = 1 << 18
+_REMEMBERED_PAIRS = 1 << 16
 _LONGEST_REMEMBERED = 64
 
 
