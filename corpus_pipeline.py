@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import boilerplate, jaccard, mixing, quality, tokenizer
+from tillhouse.llm.frames import WORD
 from tillhouse.llm.queries import LEAST_GOOD_SCORE, MIX, TOKENIZER_MODEL, quality_model, read_table
 from tillhouse.runtime import materialize
 
@@ -27,11 +28,12 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the lines that many documents of a source repeat, and bring ``n_chars`` up to date.
 
-    Documents have no address, so their source is their site; the null source is one too. Every row stays, even
-    a repeated one or one that is left without text.
+    Documents have no address, so their source is their site; the null source is one too. A document that
+    was nothing but such lines goes. Every other row stays, even a repeated one or one that came without text.
     """
     cleaned = boilerplate.remove_boilerplate(docs, site=F.col("source"))
-    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(DOCUMENT_COLUMNS)
+    kept = cleaned.where((F.col("removed_lines") == 0) | F.col("text").rlike(WORD))
+    return kept.withColumn("n_chars", F.length("text").cast("long")).select(DOCUMENT_COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

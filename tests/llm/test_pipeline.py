@@ -39,7 +39,8 @@ def planted(spark, tmp_path_factory) -> dict[str, list]:
 
 
 def test_the_classifier_drops_the_junk_and_nothing_else(planted):
-    assert Counter(row.doc_id for row in planted["quality_classifier"]) == Counter([*range(200), 3, 300, 301, 400, None])
+    kept = Counter(row.doc_id for row in planted["quality_classifier"])
+    assert kept == Counter([*range(200), 3, 300, 301, 400, None])
 
 
 def test_the_footer_goes_and_lengths_follow(planted):
@@ -49,6 +50,13 @@ def test_the_footer_goes_and_lengths_follow(planted):
     assert all(row.n_chars == len(row.text) for row in rows)
 
 
+def test_a_document_of_nothing_but_boilerplate_goes(spark):
+    texts = [FOOTER, f"{FOOTER}\n ", f"own\n{FOOTER}", None, ""]
+    docs = frame(spark, [(number, text, "en", "a", 0) for number, text in enumerate(texts)], DOCUMENTS)
+    kept = corpus_pipeline.drop_boilerplate_lines(spark, docs, "").collect()
+    assert {row.doc_id: row.text for row in kept} == {2: "own", 3: None, 4: ""}
+
+
 def test_one_document_of_each_group_stays(planted):
     assert Counter(row.doc_id for row in planted["jaccard_dedup"]) == Counter([*range(200), 400, None])
 
@@ -64,7 +72,8 @@ def test_all_stages_but_the_last_return_documents(planted):
 
 
 def test_the_tokens_decode_to_the_mix(spark, planted):
-    encoded = frame(spark, [(row.doc_id, row.token_ids) for row in planted["sentencepiece"]], "doc_id long, token_ids array<int>")
+    rows = [(row.doc_id, row.token_ids) for row in planted["sentencepiece"]]
+    encoded = frame(spark, rows, "doc_id long, token_ids array<int>")
     decoded = tokenizer.decode(encoded, tokenizer.model_file(TOKENIZER_MODEL)).collect()
     assert Counter((row.doc_id, row.text) for row in decoded) == Counter(
         (row.doc_id, row.text) for row in planted["source_mixing"]
