@@ -115,7 +115,11 @@ def test_empty_or_unchanged_rows_write_nothing(table, stock):
 
 @pytest.mark.parametrize(
     ("row", "fault"),
-    [((None, 1, "x"), "NOT NULL.*stock.sku"), (("c", 1, None), "NOT NULL.*stock.note"), (("b", 2, "y"), "UNIQUE.*stock.sku")],
+    [
+        ((None, 1, "x"), "NOT NULL.*stock.sku"),
+        (("c", 1, None), "NOT NULL.*stock.note"),
+        (("b", 2, "y"), "UNIQUE.*stock.sku"),
+    ],
 )
 def test_a_write_that_breaks_a_constraint_is_refused_whole(warehouse, stock, row, fault):
     table = warehouse.table(replace(STOCK, not_null=("note",))).create()
