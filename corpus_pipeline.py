@@ -28,10 +28,11 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the lines that many documents of a source repeat, and bring ``n_chars`` up to date.
 
-    Documents have no address, so their source is their site; the null source is one too. A document that
-    was nothing but such lines goes. Every other row stays, even a repeated one or one that came without text.
+    Documents have no address, so their source is their site; the null source is one too. Equal texts count
+    once, so a much-copied document is left whole for the next stage to keep one of. A document that was
+    nothing but such lines goes. Every other row stays, even a repeated one or one that came without text.
     """
-    cleaned = boilerplate.remove_boilerplate(docs, site=F.col("source"))
+    cleaned = boilerplate.remove_boilerplate(docs, site=F.col("source"), count_copies=False)
     kept = cleaned.where((F.col("removed_lines") == 0) | F.col("text").rlike(WORD))
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(DOCUMENT_COLUMNS)
 

@@ -46,6 +46,14 @@ def test_a_line_is_judged_within_its_site_and_stays_exactly_at_the_share(spark):
     }
 
 
+def test_copies_can_count_as_one_page_for_lines_and_for_the_site(spark):
+    rows = [(n, "Menu\nstory", "site") for n in range(20)]
+    rows += [(20, "Menu\nAd\na", "site"), (21, "Menu\nAd\nb", "site"), (22, "Ad\nc", "site"), (23, None, "site")]
+    assert cleaned(spark, rows, max_share=0.5, count_copies=False) == {
+        **dict.fromkeys(range(20), "story"), 20: "a", 21: "b", 22: "c", 23: None
+    }
+
+
 def test_odd_rows_and_clashing_columns(spark):
     long = "\n".join(prose(n, 3) for n in range(50_000))
     rows = [(1, None), (2, ""), (3, "Footer"), (3, "Footer"), (None, f"Footer\r\n{long}\nFooter")]

@@ -57,6 +57,14 @@ def test_a_document_of_nothing_but_boilerplate_goes(spark):
     assert {row.doc_id: row.text for row in kept} == {2: "own", 3: None, 4: ""}
 
 
+def test_a_document_whose_copies_are_a_third_of_its_source_stays_once_and_whole(spark):
+    texts = [prose(0, 60)] * 20 + [prose(seed, 60) for seed in range(1, 41)]
+    docs = frame(spark, [(n, f"{text}\n{FOOTER}", "en", "a", 0) for n, text in enumerate(texts)], DOCUMENTS)
+    docs = materialize(corpus_pipeline.drop_boilerplate_lines(spark, docs, ""))
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert {row.doc_id: row.text for row in kept} == {n: texts[n] for n in (0, *range(20, 60))}
+
+
 def test_one_document_of_each_group_stays(planted):
     assert Counter(row.doc_id for row in planted["jaccard_dedup"]) == Counter([*range(200), 400, None])
 

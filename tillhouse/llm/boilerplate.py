@@ -15,7 +15,9 @@ from tillhouse.runtime import materialize
 _WHITE_SPACE = " \t\r\v\f"
 
 
-def remove_boilerplate(pages: DataFrame, site: Column, max_share: float = 0.05, min_pages: int = 3) -> DataFrame:
+def remove_boilerplate(
+    pages: DataFrame, site: Column, max_share: float = 0.05, min_pages: int = 3, count_copies: bool = True
+) -> DataFrame:
     """Drop every line that is on more than ``max_share`` of its site's pages.
 
     Lines end at a line feed, and are compared without the white space around them. A line counts once per
@@ -30,6 +32,8 @@ def remove_boilerplate(pages: DataFrame, site: Column, max_share: float = 0.05,
         site: What a page belongs to, such as the host of its address.
         max_share: The largest share of a site's pages that a line of content may be on.
         min_pages: A line on fewer pages always stays. Otherwise small sites would lose everything.
+        count_copies: If false, the rows of a site that have the same text count as one page, so that a
+            much-copied page is not taken for boilerplate. All of them are still cleaned and returned.
 
     Returns:
         Every row, with what is left of its ``text`` and the number of ``removed_lines``. These replace input
@@ -39,7 +43,8 @@ def remove_boilerplate(pages: DataFrame, site: Column, max_share: float = 0.05,
     site = F.xxhash64(site.isNull(), site)
     rows = wrap_rows(pages, site=site, page=fingerprint(site, text))
     lines = F.split(F.col("row.text").cast("string"), "\n")
-    hashed = materialize(rows.select("site", "page", F.transform(lines, _line_hash).alias("lines")))
+    hashed = rows.select("site", "page", F.transform(lines, _line_hash).alias("lines"))
+    hashed = materialize(hashed if count_copies else hashed.distinct())
 
     site_sizes = hashed.groupBy("site").agg(F.count("*").alias("site_pages"))
     line_counts = (
