@@ -9,6 +9,7 @@ from tillhouse.operators.cleaning import clean_valid, cleaned_column
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.validation import REASON, accepted, judge, rejected
 from tillhouse.operators.versions import arrival
+from tillhouse.runtime import materialize
 from tillhouse.sources.catalog import KEYED_SOURCES, PAYMENTS, WAREHOUSE_SOURCES, Source
 from tillhouse.sources.raw import RawData, per_source
 
@@ -78,6 +79,8 @@ def open_quarantine(raw: RawData) -> DataFrame:
             "batch_no", "row_id", cleaned_column(source, source.key).alias("key_value"), REASON
         ),
     )
+    # Valid and rejected rows both come from this narrow copy, so each source is read and judged once.
+    judged = materialize(judged)
     key = ["source_table", "key_value"]
     last_valid = accepted(judged).groupBy(*key).agg(F.max(arrival()).alias("last_valid"))
     state = (
