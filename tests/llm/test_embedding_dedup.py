@@ -42,6 +42,13 @@ def test_a_cosine_exactly_at_the_threshold_links(spark):
     assert {row.vec_id: row.component_id for row in found} == {1: 1, 2: 1, 3: 3}
 
 
+@pytest.mark.parametrize(("threshold", "component"), [(0.6, 1), (0.6 + 1e-12, 2)])
+def test_single_precision_vectors_are_compared_in_double_precision(spark, threshold, component):
+    rows = [(1, [1.0, 0.0], 1), (2, [3.0, 4.0], 1), (3, [1.0, -0.0], 1), (4, [1e-44, 0.0], 1)]
+    found = near_duplicate_vectors(frame(spark, rows, VECTORS.replace("double", "float")), threshold).collect()
+    assert {row.vec_id: row.component_id for row in found} == {1: 1, 2: component, 3: 1, 4: 1}
+
+
 def test_odd_rows_link_with_nothing_and_repeated_rows_with_each_other(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(number, vector, 1, "x") for number, vector in enumerate(unusable * 2)]

@@ -54,7 +54,11 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float, block_rows: int
     if threshold > 1:
         raise ValueError("No cosine is above 1")
     embedding = F.col("embedding")
-    rows = vectors.select(F.col("vec_id").cast("long"), "label", embedding.cast("array<double>"))
+    # Single-precision vectors are widened only inside the tasks, so that half as many bytes are moved.
+    is_single = vectors.select(embedding).dtypes[0][1] == "array<float>"
+    rows = vectors.select(
+        F.col("vec_id").cast("long"), "label", embedding.cast("array<float>" if is_single else "array<double>")
+    )
     usable = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & is_finite(embedding)
     usable &= F.exists(embedding, lambda x: x != 0)
     identity = fingerprint("label", "embedding")
@@ -91,8 +95,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float, block_rows: int
 
 
 def _scaled(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """Vectors times a power of two, which changes no cosine but keeps squares from overflowing."""
-    matrix = matrix_of(vectors, width)
+    """Vectors as doubles times a power of two, which changes no cosine but keeps squares from overflowing."""
+    matrix = matrix_of(vectors, width).astype(np.float64, copy=False)
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True, initial=0))[1])
 
 
