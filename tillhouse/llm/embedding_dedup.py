@@ -11,14 +11,14 @@ vectors of one label that lie in neighbouring bands: labels should be clusters.
 """
 
 import math
-from functools import partial
-from itertools import product
+from collections.abc import Iterator
+from itertools import combinations_with_replacement, product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import fingerprint
@@ -26,7 +26,7 @@ from tillhouse.llm.graph import lowest_linked_ids, merge_groups
 from tillhouse.llm.vectors import is_finite, matrix_of, unit_rows
 from tillhouse.llm.workers import add_up
 from tillhouse.operators.joins import lookup
-from tillhouse.runtime import materialize
+from tillhouse.runtime import materialize, staged
 
 _TILE_ROWS = 256
 _STEPS = 3
@@ -62,15 +62,17 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float, block_rows: int
     usable = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & is_finite(embedding)
     usable &= F.exists(embedding, lambda x: x != 0)
     identity = fingerprint("label", "embedding")
-    distinct = materialize(
+    distinct = (
         rows.where(usable)
         .groupBy("label", "embedding")
         .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
         .withColumns({"identity": identity, "width": F.size(embedding)})
     )
-    axes = _principal_axes(distinct)
+    with staged(distinct) as stored:
+        axes = _principal_axes(stored)
+        banded = materialize(stored.withColumn("band", _band(axes[:, 0].copy(), threshold)))
     found = materialize(
-        _block_pairs(distinct, axes, threshold, block_rows)
+        _block_pairs(banded, block_rows)
         .groupBy("label", "width", "left", "right")
         .applyInArrow(
             lambda pair: _link_blocks(pair, axes, threshold),
@@ -79,7 +81,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float, block_rows: int
     )
     links = found.groupBy("identity").agg(F.sum("links").alias("links"))
     results = (
-        distinct.join(links, "identity", "left")
+        banded.join(links, "identity", "left")
         .join(lowest_linked_ids(found.select("node", "root")), "node", "left")
         .select("identity", "copies", "links", F.coalesce("root", "node").alias("root"))
     )
@@ -117,11 +119,10 @@ def _principal_axes(distinct: DataFrame) -> np.ndarray:
     return np.linalg.eigh(scatter).eigenvectors[:, ::-1].copy()
 
 
-def _block_pairs(distinct: DataFrame, axes: np.ndarray, threshold: float, block_rows: int) -> DataFrame:
-    """Each vector once for every pair of blocks, ``left`` and ``right``, in which it may find a link."""
+def _band(first_axis: np.ndarray, threshold: float) -> Column:
+    """The band of each vector along the first axis. Linked vectors lie in one band or in neighbouring ones."""
     # Unit vectors that link are at most this far apart, along any axis.
     band_width = math.sqrt(2 - 2 * threshold + _SLACK)
-    first_axis = axes[:, 0].copy()
 
     @F.arrow_udf("long")
     def band(vectors: pa.Array) -> pa.Array:
@@ -130,7 +131,14 @@ def _block_pairs(distinct: DataFrame, axes: np.ndarray, threshold: float, block_
         leading[common] = (unit_rows(_scaled(vectors.filter(common), len(first_axis))) * first_axis).sum(axis=1)
         return pa.array(np.floor(leading / band_width).astype(np.int64))
 
-    banded = materialize(distinct.withColumn("band", band("embedding")))
+    return band("embedding")
+
+
+def _block_pairs(banded: DataFrame, block_rows: int) -> DataFrame:
+    """Each vector once for every pair of blocks, ``left`` and ``right``, in which it may find a link.
+
+    A block is compared with itself in one of the pairs that it travels to anyway, which ``meets_itself`` marks.
+    """
     beside = Window.partitionBy("label", "width").orderBy("band").rangeBetween(-1, 1)
     bands = (
         banded.groupBy("label", "width", "band")
@@ -139,16 +147,20 @@ def _block_pairs(distinct: DataFrame, axes: np.ndarray, threshold: float, block_
     )
     own = F.array("band", F.pmod("identity.low", "blocks"))
     other = F.array("neighbour.band", "block")
+    lowest, highest = F.array_min("neighbours"), F.array_max("neighbours")
+    first, last = F.array(lowest["band"], F.lit(0)), F.array(highest["band"], highest["blocks"] - 1)
     return (
         lookup(banded, bands, ["label", "width", "band"])
         .withColumn("neighbour", F.explode("neighbours"))
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("neighbour.blocks") - 1)))
+        .withColumn("meets_itself", other == F.when(own == last, first).otherwise(last))
+        .where((own != other) | F.col("meets_itself"))
         .select(
-            *distinct.columns,
+            *banded.drop("band").columns,
             F.least(own, other).alias("left"),
             F.greatest(own, other).alias("right"),
             (own <= other).alias("in_left"),
-            (own >= other).alias("in_right"),
+            "meets_itself",
         )
     )
 
@@ -190,24 +202,29 @@ def _link_tile(
     return rows[linked_rows], columns[linked_columns]
 
 
-def _link_blocks(pair: pa.Table, axes: np.ndarray, threshold: float) -> pa.Table:
-    """For each vector with a link in this pair of blocks: how many, and the lowest id that they lead to."""
+def _tiles(pair: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows and columns of the tiles between two blocks, and within each block that meets itself here."""
+    in_left, meets_itself = pair["in_left"].to_numpy(), pair["meets_itself"].to_numpy()
 
-    def tiles(side: str) -> list[np.ndarray]:
-        members = np.flatnonzero(pair[side].to_numpy())
+    def runs(included: np.ndarray) -> list[np.ndarray]:
+        members = np.flatnonzero(included)
         return [members[at : at + _TILE_ROWS] for at in range(0, len(members), _TILE_ROWS)]
 
+    yield from product(runs(in_left), runs(~in_left))
+    for side in (in_left, ~in_left):
+        yield from combinations_with_replacement(runs(side & meets_itself), 2)
+
+
+def _link_blocks(pair: pa.Table, axes: np.ndarray, threshold: float) -> pa.Table:
+    """For each vector with a link in this pair of blocks: how many, and the lowest id that they lead to."""
     pair = pair.sort_by("node")
     vectors = _Rotated.of(_scaled(pair["embedding"], pair["width"][0].as_py()), axes)
-    link_tile = partial(_link_tile, vectors, threshold)
-    one_block = pair["left"][0] == pair["right"][0]
     copies, nodes = pair["copies"].to_numpy(), pair["node"].to_numpy()
     links, roots = np.zeros(len(pair), np.int64), np.arange(len(pair))
-    for rows, columns in product(tiles("in_left"), tiles("in_right")):
-        if not one_block or rows[0] <= columns[0]:
-            left, right = link_tile(rows, columns)
-            np.add.at(links, left, copies[right])
-            np.add.at(links, right, copies[left])
-            roots = merge_groups(roots, left, right)
+    for rows, columns in _tiles(pair):
+        left, right = _link_tile(vectors, threshold, rows, columns)
+        np.add.at(links, left, copies[right])
+        np.add.at(links, right, copies[left])
+        roots = merge_groups(roots, left, right)
     found = pa.table({"identity": pair["identity"], "links": links, "node": nodes, "root": nodes[roots]})
     return found.filter(links > 0)
