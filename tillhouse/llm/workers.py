@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 
 import tillhouse
 from tillhouse.llm.arrays import run_offsets
-from tillhouse.runtime import scratch_folder
+from tillhouse.runtime import apply_job_settings, scratch_folder
+
+# Spark's own batches hold up to 64 MB of text, in several copies that all lie outside the executor's heap.
+BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 
 _ARCHIVE = "tillhouse-workers.zip"
 _SLICE_LENGTH = 1 << 19
@@ -36,6 +39,19 @@ def ship_package(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(file.path)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ship the package and, unless the session has chosen a size, have rows sent to Python in small batches."""
+    apply_job_settings(spark, BATCH_SETTINGS)
+    ship_package(spark)
+
+
+def _releasing(batches: Iterator[pa.RecordBatch | pa.Array]) -> Iterator[pa.RecordBatch | pa.Array]:
+    """A task's batches. Workers outlive tasks, so the memory that earlier ones have freed is given back first."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+    return batches
+
+
 def slices(values: pa.Array) -> Iterator[slice]:
     """Cut a column of texts or lists into runs that fit the processor's cache. No value is cut."""
     lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
@@ -47,10 +63,10 @@ def map_texts(docs: DataFrame, compute: Callable[[pa.RecordBatch], pa.RecordBatc
     """Turn each slice of rows, bounded by the length of their ``text``, into any number of rows."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _releasing(batches):
             yield from (compute(batch[rows]) for rows in slices(batch["text"]))
 
-    ship_package(docs.sparkSession)
+    _prepare(docs.sparkSession)
     return docs.mapInArrow(apply, schema)
 
 
@@ -58,10 +74,10 @@ def map_column(spark: SparkSession, column: Column, compute: Callable[[pa.Array]
     """Compute one value from each text or list of a column. Other columns never leave the JVM."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in _releasing(batches):
             yield from (compute(batch[rows]) for rows in slices(batch))
 
-    ship_package(spark)
+    _prepare(spark)
     # The mark keeps the optimizer from copying the call into a later filter, which would run it twice.
     return F.arrow_udf(apply, kind).asNondeterministic()(column)
 
@@ -82,7 +98,7 @@ def add_up(rows: DataFrame, tally: Callable[[pa.RecordBatch], np.ndarray], lengt
         return np.frombuffer(pa.decompress(stripe, 8 * min(_STRIPE_LENGTH, length - start), "zstd"))
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = sum(map(tally, batches), np.zeros(length))
+        own = sum(map(tally, _releasing(batches)), np.zeros(length))
         yield from as_rows({at: own[at : at + _STRIPE_LENGTH] for at in range(0, length, _STRIPE_LENGTH)})
 
     def per_stripe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,7 +108,7 @@ def add_up(rows: DataFrame, tally: Callable[[pa.RecordBatch], np.ndarray], lengt
                 stripes[row["start"]] = stripes.get(row["start"], 0) + unpacked(**row)
         yield from as_rows(stripes)
 
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     schema = "start long, stripe binary"
     summed = rows.mapInArrow(per_task, schema).repartition("start").mapInArrow(per_stripe, schema)
     total = np.zeros(length)
