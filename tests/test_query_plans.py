@@ -90,6 +90,12 @@ def test_scans_read_only_the_columns_and_exports_needed(at_scale, odd_archive):
     assert "LessThanOrEqual(batch_no,5)" in plan_of(Archive(at_scale, odd_archive).up_to(5).rows(ORDERS))
 
 
+def test_the_foreign_key_check_reads_each_dimension_source_once(at_scale, odd_archive):
+    plan = plan_of(quality.check_foreign_keys(at_scale, odd_archive))
+    # Two for the facts, and one for each of the four dimensions.
+    assert plan.count("FileScan") == 6
+
+
 def test_top_sellers_need_no_global_sort(at_scale, odd_archive):
     plan = plan_of(analytics.top_sellers(at_scale, odd_archive))
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan

@@ -150,7 +150,7 @@ def test_each_null_and_each_repeat_breaks_a_key(spark):
 def test_an_orphaned_key_was_either_quarantined_or_never_sent(spark):
     rows = {"customers": [customer(" c1 ", state="S")], "sellers": [seller()], "orders": [order()]}
     star = DerivedStar(RawRows(spark, items=[item(), item(number="2")], **rows))
-    assert values(constraints.orphaned_keys(star, star.raw)) == [
+    assert values(constraints.orphaned_keys(star.facts, star.raw)) == [
         ("customer_id", "c1", 2, 20, "quarantined"),
         ("product_id", "p1", 2, 20, "absent"),
     ]

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import money_total
 from tillhouse.operators.cleaning import clean, clean_valid, cleaned_column
 from tillhouse.operators.incremental import of_orders
-from tillhouse.operators.star import Star, calendar, fact_key
-from tillhouse.operators.validation import split, valid_rows
+from tillhouse.operators.star import calendar, fact_key
+from tillhouse.operators.validation import REASON, judge, valid_rows
 from tillhouse.sources.catalog import ITEMS, ORDERS
 from tillhouse.sources.raw import RawData, union_all
 from tillhouse.storage.schema import DIM_DATE, DIMENSION_OF, FACT_ORDERS, TableSpec
@@ -54,36 +54,31 @@ def offered_rows(raw: RawData) -> dict[TableSpec, DataFrame]:
     }
 
 
-def orphaned_keys(star: Star, raw: RawData) -> DataFrame:
-    """The keys that facts hold and their dimension lacks, with the revenue affected.
+def orphaned_keys(facts: DataFrame, raw: RawData) -> DataFrame:
+    """The keys that facts hold and that the dimensions of the raw data lack, with the revenue affected.
 
-    ``cause`` is ``quarantined`` if the dimension's source sent the id in a rejected row, and
-    ``absent`` if it never sent it. All four keys are checked in one pass over the facts.
+    ``cause`` is ``quarantined`` if the dimension's source sent the id only in rejected rows, and
+    ``absent`` if it never sent it. The facts and the source of each dimension are read once.
     """
-    dimensions = {
-        "customer_id": star.customers,
-        "product_id": star.products,
-        "seller_id": star.sellers,
-        "date_key": star.dates,
-    }
     key = ["foreign_key", "key_value"]
-    known = union_all(
-        rows.select(F.lit(name), F.col(name).cast("string")).toDF(*key)
-        for name, rows in dimensions.items()
-    )
-    quarantined = union_all(
-        split(raw.rows(source), source)
-        .rejected.select(F.lit(source.key), cleaned_column(source, source.key), F.lit("quarantined"))
-        .toDF(*key, "cause")
+    sent = [
+        judge(raw.rows(source), source).select(F.lit(source.key), cleaned_column(source, source.key), F.isnull(REASON))
         for source in DIMENSION_OF
+    ]
+    days = calendar(clean_valid(raw, ORDERS)).select(F.lit("date_key"), F.col("date_key").cast("string"), F.lit(True))
+    offered = (
+        union_all(rows.toDF(*key, "valid") for rows in (*sent, days))
+        .groupBy(*key)
+        .agg(F.bool_or("valid").alias("loaded"))
     )
+    cause = F.when(F.isnull("loaded"), "absent").when(~F.col("loaded"), "quarantined")
     return (
-        star.facts.withColumn("date_key", F.col("date_key").cast("string"))
-        .unpivot("price", list(dimensions), *key)
+        facts.withColumn("date_key", F.col("date_key").cast("string"))
+        .unpivot("price", [*(source.key for source in DIMENSION_OF), "date_key"], *key)
         .groupBy(*key)
         .agg(F.count("key_value").alias("fact_rows"), money_total("price").alias("price_total"))
         .where(F.col("fact_rows") > 0)
-        .join(known, key, "left_anti")
-        .join(quarantined.distinct(), key, "left")
-        .fillna("absent", "cause")
+        .join(offered, key, "left")
+        .select(*key, "fact_rows", "price_total", cause.alias("cause"))
+        .where(F.isnotnull("cause"))
     )

@@ -18,7 +18,7 @@ def check_table_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact keys that their dimension lacks, with the revenue affected and the cause."""
     star = archive_star(spark, data_dir)
-    return constraints.orphaned_keys(star, star.raw)
+    return constraints.orphaned_keys(star.facts, star.raw)
 
 
 def validation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
