@@ -1,5 +1,8 @@
 from dataclasses import replace
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -79,6 +82,20 @@ def test_only_files_with_a_changed_row_are_rewritten(table, stock):
     assert values(table.read(), "note") == ["x", "x", "y", "y"]
 
 
+def test_only_the_keys_are_read_from_a_file_that_holds_no_offered_key(table, stock):
+    table.upsert(stock(("a", 10, "x"), ("b", 20, "x")))
+    (file,) = (Path(path) for path in table.data_files() if "aisle=1" in path)
+    # Deliberately spoilt for the test: Spark fails if it reads this column of this file.
+    rows = pq.ParquetFile(file).read()
+    pq.write_table(rows.set_column(rows.column_names.index("note"), "note", pa.array([0.5])), file)
+    file.with_name(f".{file.name}.crc").unlink()
+
+    table.upsert(stock(("b", 20, "y"), ("c", 30, "y")))
+    assert values(table.read_stored().where("aisle > 1"), "sku", "note") == [("b", "y"), ("c", "y")]
+    with pytest.raises(Exception, match="note"):
+        table.read().collect()
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(table, stock):
     table.upsert(stock(("a", 1, "old")))
     with pytest.raises(Exception, match="disk on fire"):

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.storage.schema import TableSpec
@@ -22,20 +22,22 @@ def lacks_value(spec: TableSpec) -> Column:
     return F.array_contains(F.array(*map(F.isnull, spec.required)), True)
 
 
-def require_values(rows: DataFrame, spec: TableSpec, *measures: Column) -> Row:
-    """Raise unless all rows have the values that the table requires. The same pass computes ``measures``."""
+def require_values(rows: DataFrame, spec: TableSpec) -> None:
+    """Raise unless all rows have the values that the table requires."""
     nulls = F.struct(*(F.count_if(F.isnull(name)).alias(name) for name in spec.required))
-    found = rows.agg(F.count_if(lacks_value(spec)).alias("breaking"), nulls.alias("nulls"), *measures).first()
+    found = rows.agg(F.count_if(lacks_value(spec)).alias("breaking"), nulls.alias("nulls")).first()
     if found.breaking:
         raise ConstraintViolation("NOT NULL", spec.name, found.nulls.asDict(), found.breaking)
-    return found
 
 
 def enforce(rows: DataFrame, spec: TableSpec) -> int:
     """Raise unless the rows keep all constraints of a keyed table among themselves, and count them."""
     distinct = F.struct(*(F.count_distinct(*names).alias("+".join(names)) for names in spec.identifiers))
-    found = require_values(rows, spec, F.count("*").alias("rows"), distinct.alias("distinct"))
-    repeats = {name: found.rows - values for name, values in found.distinct.asDict().items()}
+    # Each aggregate beside a distinct count is shuffled with every key, so nulls are only counted once there are any.
+    count, any_lacking, values = rows.agg(F.count("*"), F.bool_or(lacks_value(spec)), distinct).first()
+    if any_lacking:
+        require_values(rows, spec)
+    repeats = {name: count - different for name, different in values.asDict().items()}
     if any(repeats.values()):
         raise ConstraintViolation("UNIQUE", spec.name, repeats, max(repeats.values()))
-    return found.rows
+    return count

@@ -23,6 +23,7 @@ from tillhouse.operators.versions import arrival, top_per_group
 from tillhouse.runtime import cached
 from tillhouse.sources.catalog import ARRIVAL
 from tillhouse.sources.csv_exports import CSV_DIALECT
+from tillhouse.sources.raw import union_all
 from tillhouse.storage.constraints import enforce, require_values
 from tillhouse.storage.journal import Journal
 from tillhouse.storage.schema import TableSpec
@@ -139,8 +140,9 @@ class Table:
     def upsert(self, rows: DataFrame, keep_newer: bool = False, last_by: Sequence[str] = ()) -> None:
         """Insert new keys and replace the whole row of known ones, in whichever partition.
 
-        Only the files that hold a row that changes are written again. If nothing changes, nothing is
-        written or committed. An offered row also replaces one that has its value in a unique column.
+        The table is searched by its key and unique columns alone. Whole rows are read only from the files
+        found that way, and only those with a row that changes are written again. If nothing changes, nothing
+        is written or committed. An offered row also replaces one that has its value in a unique column.
 
         Args:
             rows: The rows on offer.
@@ -157,8 +159,8 @@ class Table:
             # The check fills the cache, so the joins that follow are planned for the true size.
             if not enforce(changes, self.spec):
                 return
-            if current.files:
-                stored = self._scan(current.files).withColumn("_file", F.col("_metadata.file_path"))
+            if current.files and (found := self._files_holding(changes, current.files)):
+                stored = self._scan_by_file(found)
                 changes = caches.enter_context(cached(self._changes(changes, stored, keep_newer)))
                 if not (displaced := self._displaced_files(changes, stored)):
                     return
@@ -176,6 +178,12 @@ class Table:
         if self.spec.key:
             raise TypeError(f"{self.spec.name} has a key, which appending could store twice: use upsert")
 
+    def _files_holding(self, offered: DataFrame, files: Iterable[str]) -> list[str]:
+        """Those of the files that hold the key, or a unique value, of an offered row."""
+        stored = self._scan_by_file(files)
+        found = union_all(stored.join(offered, names, "left_semi").select("_file") for names in self.spec.identifiers)
+        return [_relative(file) for (file,) in found.distinct().collect()]
+
     def _changes(self, offered: DataFrame, stored: DataFrame, keep_newer: bool) -> DataFrame:
         """The offered rows that are new or different, with the ``_file`` of the row that each replaces."""
         key, whole_row = list(self.spec.key), F.struct(*offered.columns)
@@ -250,6 +258,9 @@ class Table:
             return self._conform(self.spark.range(0).limit(0)).withColumns(no_partitions)
         return self._reader().option("basePath", self._data.path).load(paths)
 
+    def _scan_by_file(self, files: Iterable[str]) -> DataFrame:
+        return self._scan(files).withColumn("_file", F.col("_metadata.file_path"))
+
     def _reader(self) -> DataFrameReader:
         folders = {"write": "string", **dict.fromkeys(self.spec.partitions, "int")}
         columns = {**self.spec.stored_columns, **folders}
