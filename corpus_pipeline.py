@@ -5,13 +5,18 @@ the last return the columns of ``documents``; any other column is dropped, whate
 whole texts, and turns an empty table into an empty one.
 """
 
+import argparse
+from collections.abc import Sequence
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.files import Location
 from tillhouse.llm import boilerplate, jaccard, mixing, quality, tokenizer
 from tillhouse.llm.frames import WORD
 from tillhouse.llm.queries import LEAST_GOOD_SCORE, MIX, TOKENIZER_MODEL, quality_model, read_table
-from tillhouse.runtime import materialize
+from tillhouse.runtime import materialize, staged, start_session
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -69,9 +74,32 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each reads what the one before wrote to shared scratch space."""
+    """Apply all stages to ``documents``. Each reads what the one before wrote to shared scratch space.
+
+    A stage's copy is removed once the next is written, so that at most two are stored at a time.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    *earlier, (_, last) = STAGES
-    for _, stage in earlier:
-        docs = materialize(stage(spark, docs, sf_dir))
+    *earlier, last_stored, last = (stage for _, stage in STAGES)
+    with ExitStack() as stored:
+        for stage in earlier:
+            with stored.pop_all():
+                docs = stored.enter_context(staged(stage(spark, docs, sf_dir)))
+        docs = materialize(last_stored(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and store its result as Parquet."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into a filtered and mixed corpus of token ids.")
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    parser.add_argument("--local-cores", type=int, help="run locally on this many cores, without spark-submit")
+    options = parser.parse_args(arguments)
+    spark = start_session(options.local_cores)
+    if Location(spark, options.output).exists():
+        parser.error(f"{options.output} already exists")
+    run(spark, options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

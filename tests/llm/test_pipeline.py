@@ -1,4 +1,6 @@
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -93,6 +95,30 @@ def test_a_corpus_without_words_or_labels_gives_no_tokens(spark, tmp_path, docum
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, documents, [])).collect() == []
 
 
+def test_the_copy_of_a_stage_goes_once_the_next_is_written(spark, tmp_path, monkeypatch):
+    read = []
+
+    def stage(spark, docs, folder):
+        read.append(Path(urlparse(docs.inputFiles()[0]).path))
+        assert not any(file.exists() for file in read[1:-1])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", stage)] * 5)
+    result = corpus_pipeline.run(spark, write_tables(spark, tmp_path, [(1, "text", "a")], []))
+    assert [file.exists() for file in read] == [True, False, False, False, True]
+    assert [row.doc_id for row in result.collect()] == [1]
+
+
+def test_the_command_stores_the_result_and_refuses_a_folder_that_exists(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-2:])
+    documents = [(n, prose(n, 20), "a") for n in range(4)]
+    arguments = [write_tables(spark, tmp_path, documents, []), str(tmp_path / "tokens")]
+    corpus_pipeline.main(arguments)
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(arguments)
+    assert pq.read_table(tmp_path / "tokens")["round_trip"].to_pylist() == [True] * 6
+
+
 def test_the_sample_corpus_loses_its_bad_documents(spark, sample_archive):
     rows = corpus_pipeline.run(spark, sample_archive).drop("token_ids").collect()
     labels = pq.read_table(f"{sample_archive}/labels.parquet").to_pylist()
