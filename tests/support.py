@@ -2,8 +2,10 @@
 
 import importlib
 import inspect
+import random
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import suppress
 from pathlib import Path
 
 import duckdb
@@ -127,6 +129,27 @@ def values(rows: DataFrame, *columns: str) -> list:
     return [row[0] for row in found] if len(columns) == 1 else found
 
 
+def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
+    """The size of the shuffle files that a job writes in a local session."""
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()
+
+    def sizes() -> dict[Path, int]:
+        found = {}
+        for file in (file for folder in folders for file in Path(folder.getPath()).glob("*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                found[file] = file.stat().st_size
+        return found
+
+    earlier = sizes()
+    job()
+    return sum(size for file, size in sizes().items() if file not in earlier)
+
+
+def noise(seed: object, length: int = 1000) -> str:
+    """Made-up hexadecimal text, which a shuffle cannot compress."""
+    return random.Random(str(seed)).randbytes(length // 2).hex()
+
+
 def run_sql(data_dir: str, statement: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with their types as Spark names them, and the rows of a DuckDB statement."""
     with duckdb.connect() as connection:

@@ -9,10 +9,11 @@ from tillhouse.functions.numbers import money_total, sum_where
 from tillhouse.functions.times import month_key, time_literal
 from tillhouse.operators.cleaning import clean_valid
 from tillhouse.operators.incremental import of_orders
+from tillhouse.operators.sifting import having_fingerprints, new_fingerprints, sift
 from tillhouse.operators.star import DELIVERED, build_facts
 from tillhouse.operators.versions import latest
 from tillhouse.plans.load import load_dates
-from tillhouse.runtime import cached
+from tillhouse.runtime import cached, materialize
 from tillhouse.sources.catalog import ITEMS, ORDERS, Source
 from tillhouse.sources.raw import RawData, union_all
 from tillhouse.storage.schema import FACT_ORDERS
@@ -49,9 +50,10 @@ def rebuild_facts(raw: RawData, warehouse: Warehouse, orders: DataFrame) -> None
 def changed_facts(before: DataFrame, after: DataFrame) -> DataFrame:
     """The facts that were added or changed between two states of the fact table."""
     shown = {"date_key": "date_key", "status": "order_status", "price": "price"}
+    after = after.select(*FACT_ORDERS.columns)
+    different = materialize(having_fingerprints(after, materialize(new_fingerprints(after, before))))
     return (
-        _old_and_new(before, after)
-        .where(~F.col("new").eqNullSafe(F.col("old")))
+        _old_and_new(sift(before, different, "fact_key"), different)
         .select(
             "fact_key",
             F.when(F.isnull("old"), "added").otherwise("changed").alias("change"),

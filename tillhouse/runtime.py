@@ -11,7 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.files import ScratchFolder
+from tillhouse.files import Location, ScratchFolder
 
 # The jobs rely on these for their speed, though not for their results.
 JOB_SETTINGS = {
@@ -100,9 +100,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, for long-running jobs: the copy is removed after the block."""
-    with scratch_folder(rows.sparkSession, "step") as folder:
+def staged(rows: DataFrame, within: Location | None = None) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for long-running jobs: the copy is removed after the block.
+
+    It gets a new folder of its own, ``within`` the given one or else in shared scratch space.
+    """
+    spark = rows.sparkSession
+    with ScratchFolder(spark, within.path, "step") if within else scratch_folder(spark, "step") as folder:
         yield _written_to(folder, rows)
 
 

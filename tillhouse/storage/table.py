@@ -9,18 +9,19 @@ A table has one writer at a time. Data files are never changed or deleted. Every
 with a key checks its constraints first, and is refused whole with a ``ConstraintViolation``.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 
 from tillhouse.files import Location
+from tillhouse.operators.sifting import having_fingerprints, new_fingerprints, sift
 from tillhouse.operators.versions import arrival, top_per_group
-from tillhouse.runtime import cached
+from tillhouse.runtime import cached, staged
 from tillhouse.sources.catalog import ARRIVAL
 from tillhouse.sources.csv_exports import CSV_DIALECT
 from tillhouse.sources.raw import union_all
@@ -28,6 +29,11 @@ from tillhouse.storage.constraints import enforce, require_values
 from tillhouse.storage.journal import Journal
 from tillhouse.storage.schema import TableSpec
 
+# From so many rows on, a shuffle costs more than a further small job or file.
+_MANY_ROWS = 100_000
+# The places of at most so many displaced rows are broadcast. More are joined through a shuffle.
+_BROADCAST_PLACES = 2_000_000
+
 
 class MissingTableError(FileNotFoundError):
     """A table was used before it was created."""
@@ -144,6 +150,9 @@ class Table:
         found that way, and only those with a row that changes are written again. If nothing changes, nothing
         is written or committed. An offered row also replaces one that has its value in a unique column.
 
+        Rows are compared by a 128-bit fingerprint, and the rows that stay are copied from file to file, so that
+        only new and changed rows are shuffled whole.
+
         Args:
             rows: The rows on offer.
             keep_newer: Keep a stored row that came later in its source than the one offered.
@@ -154,18 +163,25 @@ class Table:
         if last_by:
             require_values(self._conform(rows), self.spec)
             rows = top_per_group(rows, self.spec.key, [F.desc(name) for name in last_by], 1, "_age")
-        with ExitStack() as caches:
-            changes, touched = caches.enter_context(cached(self._conform(rows))), []
+        with ExitStack() as held:
+            changes = held.enter_context(cached(self._conform(rows)))
             # The check fills the cache, so the joins that follow are planned for the true size.
-            if not enforce(changes, self.spec):
+            if not (count := enforce(changes, self.spec)):
+                return
+            if not (found := self._files_to_compare(changes, count, current.files)):
+                self._commit(current, added=self._write(changes, resize=True))
+                return
+            stored = self._scan_by_place(found)
+            if keep_newer:
+                outdated = self._stage(self._outdated(changes, stored), held)
+                if outdated_count := outdated.count():
+                    changes, count = changes.join(outdated, list(self.spec.key), "left_anti"), count - outdated_count
+            prints = self._stage(new_fingerprints(changes, stored), held)
+            if not (different := prints.count()):
                 return
-            if current.files and (found := self._files_holding(changes, current.files)):
-                stored = self._scan_by_file(found)
-                changes = caches.enter_context(cached(self._changes(changes, stored, keep_newer)))
-                if not (displaced := self._displaced_files(changes, stored)):
-                    return
-                touched = [_relative(file) for file in displaced if file]
-            self._commit(current, added=self._write(self._merge(touched, changes), resize=True), removed=touched)
+            if different < count:
+                changes = held.enter_context(cached(having_fingerprints(changes, prints)))
+            self._merge(current, changes, self._stage(self._displaced(changes, stored), held))
 
     def compact(self) -> None:
         """Rewrite the many small files of frequent small changes into few large ones."""
@@ -178,34 +194,52 @@ class Table:
         if self.spec.key:
             raise TypeError(f"{self.spec.name} has a key, which appending could store twice: use upsert")
 
-    def _files_holding(self, offered: DataFrame, files: Iterable[str]) -> list[str]:
-        """Those of the files that hold the key, or a unique value, of an offered row."""
-        stored = self._scan_by_file(files)
-        found = union_all(stored.join(offered, names, "left_semi").select("_file") for names in self.spec.identifiers)
-        return [_relative(file) for (file,) in found.distinct().collect()]
-
-    def _changes(self, offered: DataFrame, stored: DataFrame, keep_newer: bool) -> DataFrame:
-        """The offered rows that are new or different, with the ``_file`` of the row that each replaces."""
-        key, whole_row = list(self.spec.key), F.struct(*offered.columns)
-        known = stored.join(offered, key, "left_semi").select(*key, "_file", whole_row.alias("_old"))
-        takes_effect = ~whole_row.eqNullSafe(F.col("_old"))
-        if keep_newer:
-            takes_effect &= arrival() >= F.struct(*(F.col("_old")[name].alias(name) for name in ARRIVAL))
-        return offered.join(known, key, "left").where(takes_effect).drop("_old")
-
-    def _displaced_files(self, changes: DataFrame, stored: DataFrame) -> list[str | None]:
-        """The files of the rows that give way to the changes, and None if any change is a new key."""
-        files = changes.select("_file")
-        for name in self.spec.unique:
-            files = files.union(stored.join(changes, name, "left_semi").select("_file"))
-        return [file for (file,) in files.distinct().collect()]
-
-    def _merge(self, files: list[str], changes: DataFrame) -> DataFrame:
-        """The changes, and the rows of these files that they leave in place."""
-        unaffected = self._scan(files)
-        for names in self.spec.identifiers:
-            unaffected = unaffected.join(changes, names, "left_anti")
-        return unaffected.unionByName(changes, allowMissingColumns=True)
+    def _stage(self, rows: DataFrame, held: ExitStack) -> DataFrame:
+        return held.enter_context(staged(rows, within=self.folder))
+
+    def _files_to_compare(self, offered: DataFrame, count: int, files: Collection[str]) -> list[str]:
+        """At least those of the files that hold the key, or a unique value, of one of ``count`` offered rows."""
+        if not files:
+            return []
+        stored = self._scan_by_place(files)
+        if count >= _MANY_ROWS and 2 * count >= stored.count():
+            return list(files)
+        hashes = (F.xxhash64(*names).alias("_hash") for names in self.spec.identifiers)
+        found = union_all(stored.select(value, "_file").join(offered.select(value), "_hash") for value in hashes)
+        return list(self._rows_by_file(found, files))
+
+    def _outdated(self, offered: DataFrame, stored: DataFrame) -> DataFrame:
+        """The keys whose stored row came later in its source than the offered one."""
+        key = list(self.spec.key)
+        known = sift(stored, offered, *key).select(*key, arrival().alias("_stored"))
+        return offered.join(known, key).where(arrival() < F.col("_stored")).select(*key)
+
+    def _displaced(self, changes: DataFrame, stored: DataFrame) -> DataFrame:
+        """The file and place of each stored row that gives way to one of the changes."""
+        return union_all(
+            sift(stored, changes, *names).join(changes, names, "left_semi").select("_file", "_place")
+            for names in self.spec.identifiers
+        )
+
+    def _merge(self, current: _Commit, changes: DataFrame, displaced: DataFrame) -> None:
+        """Store the changes, and write the files of the displaced rows again without them."""
+        touched = self._rows_by_file(displaced, current.files)
+        if not touched:
+            added = self._write(changes, resize=True)
+        elif sum(touched.values()) <= _BROADCAST_PLACES:
+            staying = self._scan_by_place(touched).join(F.broadcast(displaced), displaced.columns, "left_anti")
+            added = self._save(self._with_folders(staying).unionByName(self._resized(changes)))
+        else:
+            staying = self._scan_by_place(touched).join(displaced, displaced.columns, "left_anti")
+            added = self._write(self._conform(staying).unionByName(changes), resize=True)
+        self._commit(current, added=added, removed=touched)
+
+    def _rows_by_file(self, rows: DataFrame, files: Iterable[str]) -> dict[str, int]:
+        """How many of the rows lie in each of these files, if any do."""
+        listed = F.split(F.lit("\n".join(files)), "\n")
+        paths = self.spark.range(1, numPartitions=1).select(F.explode(listed).alias("path"))
+        counts = rows.groupBy("_file").count().join(F.broadcast(paths), F.col("_file") == _file_id("path"))
+        return dict(counts.select("path", "count").collect())
 
     def _current(self) -> _Commit:
         number = self._commits.last_number()
@@ -238,12 +272,17 @@ class Table:
 
     def _write(self, rows: DataFrame, resize: bool = False) -> list[str]:
         """Write new files. ``resize`` is for rows whose partitions no shuffle has just evened out."""
+        return self._save(self._resized(rows) if resize or self.spec.partitions else self._conform(rows))
+
+    def _with_folders(self, rows: DataFrame) -> DataFrame:
+        return self._conform(rows).withColumns({name: F.expr(value) for name, value in self.spec.partitions.items()})
+
+    def _resized(self, rows: DataFrame) -> DataFrame:
+        # Rebalancing merges small partitions and splits large ones, such as a very busy month.
+        return self._with_folders(rows).hint("rebalance", *self.spec.partitions)
+
+    def _save(self, rows: DataFrame) -> list[str]:
         target = self._data / f"write={uuid4().hex}"
-        rows = self._conform(rows)
-        if resize or self.spec.partitions:
-            folders = {name: F.expr(value) for name, value in self.spec.partitions.items()}
-            # Rebalancing merges small partitions and splits large ones, such as a very busy month.
-            rows = rows.withColumns(folders).hint("rebalance", *folders)
         if self.spec.key:
             # Readers that look for a key can then skip pages by their statistics.
             rows = rows.sortWithinPartitions(*self.spec.partitions, *self.spec.key)
@@ -258,8 +297,10 @@ class Table:
             return self._conform(self.spark.range(0).limit(0)).withColumns(no_partitions)
         return self._reader().option("basePath", self._data.path).load(paths)
 
-    def _scan_by_file(self, files: Iterable[str]) -> DataFrame:
-        return self._scan(files).withColumn("_file", F.col("_metadata.file_path"))
+    def _scan_by_place(self, files: Iterable[str]) -> DataFrame:
+        """Rows with the id of their ``_file`` and their ``_place`` in it. Only Parquet numbers its rows."""
+        place = F.col("_metadata.row_index") if self.spec.file_format == "parquet" else F.struct(*self.spec.key)
+        return self._scan(files).withColumns({"_file": _file_id("_metadata.file_path"), "_place": place})
 
     def _reader(self) -> DataFrameReader:
         folders = {"write": "string", **dict.fromkeys(self.spec.partitions, "int")}
@@ -275,5 +316,9 @@ class Table:
         return sorted(map(_relative, self._reader().load(folder.pattern).inputFiles()))
 
 
+def _file_id(path: str) -> Column:
+    return F.xxhash64(F.substring_index(path, "write=", -1))
+
+
 def _relative(file_path: str) -> str:
     return file_path[file_path.rindex("write=") :]
