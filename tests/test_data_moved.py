@@ -76,3 +76,11 @@ def test_changed_facts_are_found_without_shuffling_the_others(warehouse):
     )
     assert moved < WHOLE / 3
     assert found == [("o1_1", "added")]
+
+
+def test_only_repeated_keys_are_shuffled_to_find_the_last_row_on_offer(warehouse):
+    table = warehouse.table(NOTES).create()
+    table.upsert(notes(warehouse, heavy_notes()))
+    offered = notes(warehouse, [(0, "last", "z"), *heavy_notes(), (0, "earlier", "a")])
+    assert shuffled_bytes(warehouse.spark, lambda: table.upsert(offered, last_by=["back"])) < WHOLE / 3
+    assert values(table.read()) == [(0, "last", "z"), *heavy_notes()[1:]]

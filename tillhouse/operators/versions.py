@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.sifting import split_by_hashes
 from tillhouse.sources.catalog import ARRIVAL
 
 
@@ -31,6 +32,17 @@ def latest(rows: DataFrame, *key: str) -> DataFrame:
     return top_per_group(rows, key, newest_first, 1, "_age").drop("_age")
 
 
+def drop_superseded(rows: DataFrame, *key: str, last_by: Sequence[str] = ARRIVAL) -> DataFrame:
+    """Like :func:`latest`, for cached or stored rows of which most are the only one of their key.
+
+    The rows are read three times. In return, only key hashes and the rows of repeated keys are shuffled.
+    """
+    repeated = rows.groupBy(F.xxhash64(*key)).count().where(F.col("count") > 1).drop("count")
+    contested, single = split_by_hashes(rows, repeated, key)
+    winners = top_per_group(contested, key, [F.desc(name) for name in last_by], 1, "_age")
+    return single.unionByName(winners.drop("_age"))
+
+
 def history(
     rows: DataFrame, key: str, tracked: Sequence[str], slice_rows: int = 250_000
 ) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.files import Location
 from tillhouse.operators.sifting import having_fingerprints, new_fingerprints, sift
-from tillhouse.operators.versions import arrival, top_per_group
+from tillhouse.operators.versions import arrival, drop_superseded
 from tillhouse.runtime import cached, staged
 from tillhouse.sources.catalog import ARRIVAL
 from tillhouse.sources.csv_exports import CSV_DIALECT
@@ -157,12 +157,12 @@ class Table:
             rows: The rows on offer.
             keep_newer: Keep a stored row that came later in its source than the one offered.
             last_by: Columns by which the highest of several rows of a key wins, once all have been
-                checked. Without them, a repeated key is refused.
+                checked. The rows are then read several times. Without them, a repeated key is refused.
         """
         current = self._current()
         if last_by:
             require_values(self._conform(rows), self.spec)
-            rows = top_per_group(rows, self.spec.key, [F.desc(name) for name in last_by], 1, "_age")
+            rows = drop_superseded(rows, *self.spec.key, last_by=last_by)
         with ExitStack() as held:
             changes = held.enter_context(cached(self._conform(rows)))
             # The check fills the cache, so the joins that follow are planned for the true size.
