@@ -1,6 +1,7 @@
 """How much the loads shuffle and write. Made-up long ids give each row a known weight."""
 
 from dataclasses import replace
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -84,3 +85,10 @@ def test_only_repeated_keys_are_shuffled_to_find_the_last_row_on_offer(warehouse
     offered = notes(warehouse, [(0, "last", "z"), *heavy_notes(), (0, "earlier", "a")])
     assert shuffled_bytes(warehouse.spark, lambda: table.upsert(offered, last_by=["back"])) < WHOLE / 3
     assert values(table.read()) == [(0, "last", "z"), *heavy_notes()[1:]]
+
+
+def test_items_of_orders_before_the_mark_are_not_shuffled(warehouse):
+    warehouse.advance_mark(datetime(2024, 2, 1))
+    raw = sales(warehouse, order("o7", "2024-03-01"))
+    assert shuffled_bytes(warehouse.spark, lambda: load(raw, warehouse, dimensions=())) < WHOLE / 3
+    assert values(warehouse.facts, "fact_key", "product_id") == [("o7_1", noise(7))]

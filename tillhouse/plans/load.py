@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators import star
 from tillhouse.operators.cleaning import kept_out, screen
 from tillhouse.operators.incremental import bought_after, purchase_time, with_other_versions
+from tillhouse.operators.sifting import sift
 from tillhouse.operators.validation import REASON, accepted, record_counts
 from tillhouse.operators.versions import latest
 from tillhouse.runtime import cached, side_by_side
@@ -114,11 +115,12 @@ def load(
     since = mark and mark - lookback
     log.info("Loading %s", f"the orders bought after {since}" if since else "all orders")
     take = with_other_versions if since and lookback else bought_after
+    taken = take(orders, since, order_source)
 
     with ExitStack() as caches:
         sales, *dimension_counts = side_by_side(
             warehouse.spark,
-            partial(_screen_sales, warehouse, take(orders, since, order_source), order_source, items, caches),
+            partial(_screen_sales, warehouse, taken, order_source, items, caches, incremental=since is not None),
             *(
                 partial(load_dimension, warehouse, source, rows)
                 for source, rows in zip(dimensions, dimension_rows, strict=True)
@@ -181,7 +183,12 @@ class _Sales:
 
 
 def _screen_sales(
-    warehouse: Warehouse, raw_orders: DataFrame, order_source: Source, raw_items: DataFrame, caches: ExitStack
+    warehouse: Warehouse,
+    raw_orders: DataFrame,
+    order_source: Source,
+    raw_items: DataFrame,
+    caches: ExitStack,
+    incremental: bool,
 ) -> _Sales:
     """Screen orders and their items, and store the rejected orders and the purchase days."""
     orders = caches.enter_context(cached(star.screen_orders(raw_orders, order_source)))
@@ -194,7 +201,8 @@ def _screen_sales(
         return _Sales(None, order_counts, _NO_RECORDS, {})
 
     def screen_items() -> _Sales:
-        items = caches.enter_context(cached(star.screen_items(star.with_last_order(raw_items, orders))))
+        candidates = sift(raw_items, accepted(orders), "order_id") if incremental else raw_items
+        items = caches.enter_context(cached(star.screen_items(star.with_last_order(candidates, orders))))
         fault = F.col(star.UNUSABLE_COLUMN)
         counts = _count(items, ITEMS, *(F.count_if(fault == n).alias(n) for n in star.FACT_NUMBERS))
         unusable = {name: counts[name] for name in star.FACT_NUMBERS if counts[name]}
