@@ -6,10 +6,11 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import RawRows, frame, item, noise, order, shuffled_bytes, values
+from tests.support import RawRows, customer, frame, item, noise, order, shuffled_bytes, values
 from tillhouse.operators import sifting
 from tillhouse.plans import corrections
-from tillhouse.plans.load import load
+from tillhouse.plans.load import load, load_dimension
+from tillhouse.sources.catalog import CUSTOMERS
 from tillhouse.storage import table as storage
 from tillhouse.storage.schema import TableSpec
 from tillhouse.storage.warehouse import Warehouse
@@ -36,6 +37,11 @@ def heavy_notes() -> list[tuple]:
     return [(number, noise(number), None) for number in range(ROWS)]
 
 
+def heavy_customers(warehouse) -> RawRows:
+    customers = [*(customer(f"c{n}", noise(n)) for n in range(ROWS)), customer("c0", "last")]
+    return RawRows(warehouse.spark, customers=customers)
+
+
 def sales(warehouse, *later_orders: dict) -> RawRows:
     """Light orders of one day, each with a heavy item."""
     orders = [*(order(f"o{n}") for n in range(ROWS)), *later_orders]
@@ -92,3 +98,10 @@ def test_items_of_orders_before_the_mark_are_not_shuffled(warehouse):
     raw = sales(warehouse, order("o7", "2024-03-01"))
     assert shuffled_bytes(warehouse.spark, lambda: load(raw, warehouse, dimensions=())) < WHOLE / 3
     assert values(warehouse.facts, "fact_key", "product_id") == [("o7_1", noise(7))]
+
+
+def test_loading_a_dimension_again_shuffles_only_its_repeated_keys(warehouse):
+    rows = heavy_customers(warehouse).rows(CUSTOMERS)
+    load_dimension(warehouse, CUSTOMERS, rows)
+    assert shuffled_bytes(warehouse.spark, lambda: load_dimension(warehouse, CUSTOMERS, rows)) < WHOLE / 3
+    assert values(warehouse.customers, "customer_unique_id") == sorted(["last", *map(noise, range(1, ROWS))])

@@ -23,7 +23,7 @@ from tillhouse.operators.cleaning import kept_out, screen
 from tillhouse.operators.incremental import bought_after, purchase_time, with_other_versions
 from tillhouse.operators.sifting import sift
 from tillhouse.operators.validation import REASON, accepted, record_counts
-from tillhouse.operators.versions import latest
+from tillhouse.operators.versions import drop_superseded
 from tillhouse.runtime import cached, side_by_side
 from tillhouse.sources.catalog import ITEMS, ORDERS, Source, source_named
 from tillhouse.sources.csv_exports import CsvExports
@@ -157,7 +157,7 @@ def load_dimension(warehouse: Warehouse, source: Source, rows: DataFrame) -> Row
         counts = _count(screened, source)
         jobs = [partial(_quarantine, warehouse, source, screened, counts)]
         if counts.valid_records:
-            jobs.append(partial(dimension.upsert, latest(accepted(screened), source.key)))
+            jobs.append(partial(dimension.upsert, drop_superseded(accepted(screened), source.key)))
         side_by_side(warehouse.spark, *jobs)
     return counts
 
