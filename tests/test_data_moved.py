@@ -105,3 +105,9 @@ def test_loading_a_dimension_again_shuffles_only_its_repeated_keys(warehouse):
     load_dimension(warehouse, CUSTOMERS, rows)
     assert shuffled_bytes(warehouse.spark, lambda: load_dimension(warehouse, CUSTOMERS, rows)) < WHOLE / 3
     assert values(warehouse.customers, "customer_unique_id") == sorted(["last", *map(noise, range(1, ROWS))])
+
+
+def test_stored_ids_take_less_room_than_their_text(warehouse):
+    table = warehouse.table(NOTES).create()
+    table.upsert(notes(warehouse, heavy_notes()))
+    assert sum(Path(file).stat().st_size for file in table.data_files()) < 0.7 * WHOLE

@@ -29,6 +29,8 @@ from tillhouse.storage.constraints import enforce, require_values
 from tillhouse.storage.journal import Journal
 from tillhouse.storage.schema import TableSpec
 
+# Snappy, the default, leaves random ids at their full length.
+_PARQUET_OPTIONS = {"compression": "zstd"}
 # From so many rows on, a shuffle costs more than a further small job or file.
 _MANY_ROWS = 100_000
 # The places of at most so many displaced rows are broadcast. More are joined through a shuffle.
@@ -310,7 +312,7 @@ class Table:
         return reader.options(**self._format_options())
 
     def _format_options(self) -> dict:
-        return CSV_DIALECT if self.spec.file_format == "csv" else {}
+        return CSV_DIALECT if self.spec.file_format == "csv" else _PARQUET_OPTIONS
 
     def _files_in(self, folder: Location) -> list[str]:
         return sorted(map(_relative, self._reader().load(folder.pattern).inputFiles()))
