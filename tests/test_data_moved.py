@@ -10,7 +10,9 @@ from tests.support import RawRows, customer, frame, item, noise, order, shuffled
 from tillhouse.operators import sifting
 from tillhouse.plans import corrections
 from tillhouse.plans.load import load, load_dimension
+from tillhouse.plans.replay import restore_exports
 from tillhouse.sources.catalog import CUSTOMERS
+from tillhouse.sources.csv_exports import CsvExports
 from tillhouse.storage import table as storage
 from tillhouse.storage.schema import TableSpec
 from tillhouse.storage.warehouse import Warehouse
@@ -111,3 +113,10 @@ def test_stored_ids_take_less_room_than_their_text(warehouse):
     table = warehouse.table(NOTES).create()
     table.upsert(notes(warehouse, heavy_notes()))
     assert sum(Path(file).stat().st_size for file in table.data_files()) < 0.7 * WHOLE
+
+
+def test_restored_exports_are_compressed_and_give_the_same_rows(warehouse, tmp_path):
+    raw, exports = heavy_customers(warehouse), CsvExports(warehouse.spark, str(tmp_path))
+    restore_exports(raw, exports, [CUSTOMERS])
+    assert sum(file.stat().st_size for file in tmp_path.rglob("part-*")) < 0.7 * WHOLE
+    assert values(exports.rows(CUSTOMERS)) == values(raw.rows(CUSTOMERS))

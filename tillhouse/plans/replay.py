@@ -19,8 +19,10 @@ def restore_exports(
     archive: Archive, exports: CsvExports, sources: Iterable[Source], delivery: str = "restored"
 ) -> None:
     """Write the archived rows of each source, unchanged, as one CSV delivery."""
+    # A compressed file cannot be split, which costs nothing where one task reads each file anyway.
+    compression = "gzip" if exports.multi_line else None
     writes = (
-        partial(exports.deliver, archive.delivered(source), source, delivery) for source in sources
+        partial(exports.deliver, archive.delivered(source), source, delivery, compression) for source in sources
     )
     side_by_side(archive.spark, *writes)
 

@@ -104,9 +104,9 @@ class CsvExports:
                 log.warning("Skipping %s: %s", source.name, error)
         return found
 
-    def deliver(self, rows: DataFrame, source: Source, delivery: str) -> None:
-        """Write rows, unchanged, as a new delivery of a source."""
-        rows.write.options(**CSV_DIALECT).csv(f"{self.folder}/{source.name}/{delivery}")
+    def deliver(self, rows: DataFrame, source: Source, delivery: str, compression: str | None = None) -> None:
+        """Write rows, unchanged, as a new delivery of a source, with a ``compression`` such as ``gzip`` if given."""
+        rows.write.options(**CSV_DIALECT).csv(f"{self.folder}/{source.name}/{delivery}", compression=compression)
 
     def _deliveries(self, source: Source) -> list[Location]:
         root = Location(self.spark, self.folder)
