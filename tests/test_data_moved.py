@@ -7,11 +7,11 @@ from pathlib import Path
 import pytest
 
 from tests.support import RawRows, customer, frame, item, noise, order, shuffled_bytes, values
-from tillhouse.operators import sifting
+from tillhouse.operators import sifting, star
 from tillhouse.plans import corrections
 from tillhouse.plans.load import load, load_dimension
 from tillhouse.plans.replay import restore_exports
-from tillhouse.sources.catalog import CUSTOMERS
+from tillhouse.sources.catalog import CUSTOMERS, ITEMS, ORDERS
 from tillhouse.sources.csv_exports import CsvExports
 from tillhouse.storage import table as storage
 from tillhouse.storage.schema import TableSpec
@@ -120,3 +120,11 @@ def test_restored_exports_are_compressed_and_give_the_same_rows(warehouse, tmp_p
     restore_exports(raw, exports, [CUSTOMERS])
     assert sum(file.stat().st_size for file in tmp_path.rglob("part-*")) < 0.7 * WHOLE
     assert values(exports.rows(CUSTOMERS)) == values(raw.rows(CUSTOMERS))
+
+
+def test_orders_are_shuffled_once_to_meet_their_items(warehouse):
+    orders = [*(order(f"o{n}", customer_id=noise(n)) for n in range(ROWS)), order("o0", customer_id="last")]
+    raw, found = RawRows(warehouse.spark, orders=orders, items=[item("o0"), item("o1")]), []
+    items = star.with_last_order(raw.rows(ITEMS), star.screen_orders(raw.rows(ORDERS)))
+    assert shuffled_bytes(warehouse.spark, lambda: found.extend(values(items, "order_id", "customer_id"))) < 1.5 * WHOLE
+    assert found == [("o0", "last"), ("o1", noise(1))]

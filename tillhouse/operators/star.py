@@ -11,7 +11,7 @@ from tillhouse.functions.numbers import round_money
 from tillhouse.operators.cleaning import RAW_ROW, clean, clean_valid, raw_row, screen, where_cleaned
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.validation import REASON, accepted, judge, valid_rows
-from tillhouse.operators.versions import latest
+from tillhouse.operators.versions import drop_superseded, latest
 from tillhouse.sources.archive import Archive
 from tillhouse.sources.catalog import ARRIVAL, CUSTOMERS, ITEMS, ORDERS, PRODUCTS, SELLERS, Source
 from tillhouse.sources.raw import RawData
@@ -104,8 +104,8 @@ def screen_orders(raw_orders: DataFrame, source: Source = ORDERS) -> DataFrame:
 
 
 def with_last_order(items: DataFrame, screened_orders: DataFrame) -> DataFrame:
-    """The items of the valid ones among screened orders, with each order's last values."""
-    return with_order(items, latest(accepted(screened_orders), "order_id"))
+    """The items of the valid ones among screened orders, with each order's last values. Cache the orders."""
+    return with_order(items, drop_superseded(accepted(screened_orders), "order_id"))
 
 
 def screen_items(raw_items: DataFrame) -> DataFrame:
