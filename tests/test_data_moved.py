@@ -14,6 +14,7 @@ from tillhouse.plans.replay import restore_exports
 from tillhouse.sources.catalog import CUSTOMERS, ITEMS, ORDERS
 from tillhouse.sources.csv_exports import CsvExports
 from tillhouse.storage import table as storage
+from tillhouse.storage.constraints import enforce
 from tillhouse.storage.schema import TableSpec
 from tillhouse.storage.warehouse import Warehouse
 
@@ -128,3 +129,9 @@ def test_orders_are_shuffled_once_to_meet_their_items(warehouse):
     items = star.with_last_order(raw.rows(ITEMS), star.screen_orders(raw.rows(ORDERS)))
     assert shuffled_bytes(warehouse.spark, lambda: found.extend(values(items, "order_id", "customer_id"))) < 1.5 * WHOLE
     assert found == [("o0", "last"), ("o1", noise(1))]
+
+
+def test_keys_are_found_unique_without_shuffling_them(warehouse):
+    rows, spec, counts = notes(warehouse, heavy_notes()), replace(NOTES, key=("front",)), []
+    assert shuffled_bytes(warehouse.spark, lambda: counts.append(enforce(rows, spec))) < WHOLE / 3
+    assert counts == [ROWS]

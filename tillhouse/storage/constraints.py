@@ -32,12 +32,15 @@ def require_values(rows: DataFrame, spec: TableSpec) -> None:
 
 def enforce(rows: DataFrame, spec: TableSpec) -> int:
     """Raise unless the rows keep all constraints of a keyed table among themselves, and count them."""
-    distinct = F.struct(*(F.count_distinct(*names).alias("+".join(names)) for names in spec.identifiers))
+    hashes = F.array(*(F.count_distinct(F.xxhash64(*names)) for names in spec.identifiers))
     # Each aggregate beside a distinct count is shuffled with every key, so nulls are only counted once there are any.
-    count, any_lacking, values = rows.agg(F.count("*"), F.bool_or(lacks_value(spec)), distinct).first()
+    count, any_lacking, different_hashes = rows.agg(F.count("*"), F.bool_or(lacks_value(spec)), hashes).first()
     if any_lacking:
         require_values(rows, spec)
-    repeats = {name: count - different for name, different in values.asDict().items()}
-    if any(repeats.values()):
-        raise ConstraintViolation("UNIQUE", spec.name, repeats, max(repeats.values()))
+    # Different hashes prove different keys. Equal ones prove nothing, so the keys themselves then decide.
+    if min(different_hashes) < count:
+        values = rows.agg(*(F.count_distinct(*names).alias("+".join(names)) for names in spec.identifiers)).first()
+        repeats = {name: count - different for name, different in values.asDict().items()}
+        if any(repeats.values()):
+            raise ConstraintViolation("UNIQUE", spec.name, repeats, max(repeats.values()))
     return count
