@@ -135,3 +135,17 @@ def test_keys_are_found_unique_without_shuffling_them(warehouse):
     rows, spec, counts = notes(warehouse, heavy_notes()), replace(NOTES, key=("front",)), []
     assert shuffled_bytes(warehouse.spark, lambda: counts.append(enforce(rows, spec))) < WHOLE / 3
     assert counts == [ROWS]
+
+
+def test_a_correction_and_its_report_shuffle_only_the_facts_of_named_orders(warehouse):
+    load(sales(warehouse), warehouse, dimensions=())
+    before, found = warehouse.facts, []
+
+    def correct() -> None:
+        raw = sales(warehouse, order("o7", "2024-03-01", batch_no=2), order("o8", customer_id="c2", batch_no=2))
+        corrections.apply_corrections(raw, warehouse, after_export=1)
+        movements = corrections.monthly_movements(before, warehouse.facts)
+        found.extend(values(movements, "purchase_month", "changed", "moved_in", "moved_out", "rows_after"))
+
+    assert shuffled_bytes(warehouse.spark, correct) < WHOLE / 3
+    assert found == [(202401, 1, 0, 1, ROWS - 1), (202403, 0, 1, 0, 1)]

@@ -9,7 +9,7 @@ from tillhouse.functions.numbers import money_total, sum_where
 from tillhouse.functions.times import month_key, time_literal
 from tillhouse.operators.cleaning import clean_valid
 from tillhouse.operators.incremental import of_orders
-from tillhouse.operators.sifting import having_fingerprints, new_fingerprints, sift
+from tillhouse.operators.sifting import fingerprint, having_fingerprints, new_fingerprints, sift
 from tillhouse.operators.star import DELIVERED, build_facts
 from tillhouse.operators.versions import latest
 from tillhouse.plans.load import load_dates
@@ -26,7 +26,8 @@ def apply_corrections(raw: RawData, warehouse: Warehouse, after_export: int, ord
         clean_valid(raw, source).where(F.col("batch_no") > after_export).select("order_id")
         for source in (orders, ITEMS)
     )
-    rebuild_facts(raw, warehouse, latest(of_orders(clean_valid(raw, orders), named), "order_id"))
+    candidates = sift(clean_valid(raw, orders), named, "order_id")
+    rebuild_facts(raw, warehouse, latest(of_orders(candidates, named), "order_id"))
 
 
 def backfill(raw: RawData, warehouse: Warehouse, start: date, end: date, orders: Source = ORDERS) -> None:
@@ -43,7 +44,7 @@ def rebuild_facts(raw: RawData, warehouse: Warehouse, orders: DataFrame) -> None
     """Upsert the purchase days and then the facts of cleaned orders, given one row per order."""
     with cached(orders):
         load_dates(warehouse, orders)
-        facts = build_facts(of_orders(raw.rows(ITEMS), orders), orders)
+        facts = build_facts(of_orders(sift(raw.rows(ITEMS), orders, "order_id"), orders), orders)
         warehouse.table(FACT_ORDERS).create().upsert(facts)
 
 
@@ -53,7 +54,7 @@ def changed_facts(before: DataFrame, after: DataFrame) -> DataFrame:
     after = after.select(*FACT_ORDERS.columns)
     different = materialize(having_fingerprints(after, materialize(new_fingerprints(after, before))))
     return (
-        _old_and_new(sift(before, different, "fact_key"), different)
+        _old_and_new(sift(before, different, "fact_key"), different, *shown.values())
         .select(
             "fact_key",
             F.when(F.isnull("old"), "added").otherwise("changed").alias("change"),
@@ -73,7 +74,7 @@ def monthly_movements(before: DataFrame, after: DataFrame) -> DataFrame:
         return F.when(F.isnotnull(state), month_key(F.col(f"{state}.order_purchase_timestamp")))
 
     moves = (
-        _old_and_new(before, after)
+        _old_and_new(before, after, "order_purchase_timestamp", "price")
         .groupBy(month_of("old").alias("old_month"), month_of("new").alias("new_month"))
         .agg(
             F.count("*").alias("facts"),
@@ -109,7 +110,8 @@ def monthly_summary(facts: DataFrame) -> DataFrame:
     )
 
 
-def _old_and_new(before: DataFrame, after: DataFrame) -> DataFrame:
-    values = F.struct(*(name for name in FACT_ORDERS.columns if name != "fact_key"))
+def _old_and_new(before: DataFrame, after: DataFrame, *columns: str) -> DataFrame:
+    """Each fact's ``old`` and ``new`` values of these columns, with a fingerprint that stands for all others."""
+    values = F.struct(*columns, *fingerprint(after.select(*FACT_ORDERS.columns).schema))
     old = before.select("fact_key", values.alias("old"))
     return after.select("fact_key", values.alias("new")).join(old, "fact_key", "left")
