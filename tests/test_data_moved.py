@@ -17,6 +17,7 @@ from tillhouse.storage import table as storage
 from tillhouse.storage.constraints import enforce
 from tillhouse.storage.schema import TableSpec
 from tillhouse.storage.warehouse import Warehouse
+from tillhouse.streaming.loads import order_load
 
 ROWS = 1000
 # The bytes that it takes to shuffle every row once.
@@ -149,3 +150,11 @@ def test_a_correction_and_its_report_shuffle_only_the_facts_of_named_orders(ware
 
     assert shuffled_bytes(warehouse.spark, correct) < WHOLE / 3
     assert found == [(202401, 1, 0, 1, ROWS - 1), (202403, 0, 1, 0, 1)]
+
+
+@pytest.mark.parametrize("items_complete", [True, False])
+def test_a_micro_batch_shuffles_only_the_items_of_its_orders(warehouse, items_complete):
+    orders = RawRows(warehouse.spark, orders=[order("o7")]).rows(ORDERS)
+    job = order_load(orders, sales(warehouse), warehouse, items_complete)
+    assert shuffled_bytes(warehouse.spark, lambda: job.store(job.rows, storage.BatchId("orders", 0))) < WHOLE / 3
+    assert values(warehouse.facts, "fact_key", "product_id") == [("o7_1", noise(7))]

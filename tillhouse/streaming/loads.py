@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Row
 
 from tillhouse.operators import star
 from tillhouse.operators.cleaning import kept_out, screen
+from tillhouse.operators.sifting import sift
 from tillhouse.operators.validation import accepted, record_counts
 from tillhouse.operators.versions import latest
 from tillhouse.plans.load import load_dates, utc_now
@@ -38,9 +39,9 @@ def order_load(
         screened = stored_once(warehouse, "screened_items", star.screen_items(raw.rows(ITEMS)))
 
     def items_of(orders: DataFrame) -> DataFrame:
-        if items_complete:
-            return star.with_last_order(screened, orders)
-        return star.screen_items(star.with_last_order(raw.rows(ITEMS), orders))
+        candidates = sift(screened if items_complete else raw.rows(ITEMS), accepted(orders), "order_id")
+        items = star.with_last_order(candidates, orders)
+        return items if items_complete else star.screen_items(items)
 
     def store(batch: DataFrame, batch_id: BatchId) -> None:
         started = utc_now()
