@@ -1,7 +1,7 @@
 """How much the loads shuffle and write. Made-up long ids give each row a known weight."""
 
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -158,3 +158,12 @@ def test_a_micro_batch_shuffles_only_the_items_of_its_orders(warehouse, items_co
     job = order_load(orders, sales(warehouse), warehouse, items_complete)
     assert shuffled_bytes(warehouse.spark, lambda: job.store(job.rows, storage.BatchId("orders", 0))) < WHOLE / 3
     assert values(warehouse.facts, "fact_key", "product_id") == [("o7_1", noise(7))]
+
+
+def test_a_backfill_shuffles_only_orders_that_were_ever_in_its_period(warehouse):
+    others = (order(f"o{n}", customer_id=noise(n)) for n in range(ROWS))
+    orders = [order("o1", "2024-03-01"), *others, order("o2", "2024-03-02")]
+    raw = RawRows(warehouse.spark, orders=orders, items=[item("o1"), item("o2"), item("o3")])
+    march = date(2024, 3, 1), date(2024, 4, 1)
+    assert shuffled_bytes(warehouse.spark, lambda: corrections.backfill(raw, warehouse, *march)) < WHOLE / 3
+    assert values(warehouse.facts, "fact_key", "date_key") == [("o2_1", 20240302)]

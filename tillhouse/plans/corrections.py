@@ -37,7 +37,10 @@ def backfill(raw: RawData, warehouse: Warehouse, start: date, end: date, orders:
     """
     bought = F.col("order_purchase_timestamp")
     in_period = (bought >= time_literal(start)) & (bought < time_literal(end))
-    rebuild_facts(raw, warehouse, latest(clean_valid(raw, orders), "order_id").where(in_period))
+    versions = clean_valid(raw, orders)
+    # All versions of an order pass or none does, so the last one still decides.
+    candidates = sift(versions, versions.where(in_period), "order_id")
+    rebuild_facts(raw, warehouse, latest(candidates, "order_id").where(in_period))
 
 
 def rebuild_facts(raw: RawData, warehouse: Warehouse, orders: DataFrame) -> None:
