@@ -167,3 +167,10 @@ def test_a_backfill_shuffles_only_orders_that_were_ever_in_its_period(warehouse)
     march = date(2024, 3, 1), date(2024, 4, 1)
     assert shuffled_bytes(warehouse.spark, lambda: corrections.backfill(raw, warehouse, *march)) < WHOLE / 3
     assert values(warehouse.facts, "fact_key", "date_key") == [("o2_1", 20240302)]
+
+
+def test_a_large_dimension_is_first_stored_without_shuffling_it(warehouse, monkeypatch):
+    monkeypatch.setattr(storage, "_MANY_ROWS", ROWS)
+    rows = heavy_customers(warehouse).rows(CUSTOMERS)
+    assert shuffled_bytes(warehouse.spark, lambda: load_dimension(warehouse, CUSTOMERS, rows)) < WHOLE / 3
+    assert warehouse.customers.count() == ROWS

@@ -171,7 +171,7 @@ class Table:
             if not (count := enforce(changes, self.spec)):
                 return
             if not (found := self._files_to_compare(changes, count, current.files)):
-                self._commit(current, added=self._write(changes, resize=True))
+                self._commit(current, added=self._write(changes, resize=count < _MANY_ROWS))
                 return
             stored = self._scan_by_place(found)
             if keep_newer:
